@@ -49,6 +49,11 @@ def publish_clean(complaints: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.table(CLEAN_TABLE).replace(clean_complaints(complaints))
 
 
+def range_checks() -> dict[str, Column]:
+    """The checks that the months and years of cleaned complaints are plausible."""
+    return {"month_range": check_range(MONTH, *MONTH_RANGE), "year_range": check_range(YEAR, *YEAR_RANGE)}
+
+
 def quality_gate(complaints: DataFrame, warehouse: Warehouse) -> GateResult:
     """Run all checks in one scan. An absent column fails its own check and is null to the others."""
     absent = missing_columns(complaints, FIELDS)
@@ -57,8 +62,7 @@ def quality_gate(complaints: DataFrame, warehouse: Warehouse) -> GateResult:
         "has_rows": check_has_rows(),
         "required_columns": F.lit(len(absent)),
         "date_is_timestamp": F.lit(int(dict(cleaned.dtypes)[RECORDED] != "timestamp_ntz")),
-        "month_range": check_range(MONTH, *MONTH_RANGE),
-        "year_range": check_range(YEAR, *YEAR_RANGE),
+        **range_checks(),
         "totals_match": check_totals(YEAR, ID),
     }
     results = warehouse.table(CHECKS_TABLE).replace(run_checks(cleaned, checks))

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import profiling, sketches
+from tallyhouse.operators import checks, cleaning, profiling, sketches
+from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.complaints import cases, discovery, ingest, models, profile, quality, reports
-from tallyhouse.plans.complaints.schema import FIELDS, ID, MONTH, POSITION, YEAR
+from tallyhouse.plans.complaints.schema import FIELDS, ID, MONTH, POSITION, RECORDED, YEAR, clean_complaints
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.exports import emit
 from tallyhouse.sources.scratch import fresh_path
@@ -199,3 +200,70 @@ def impute_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely each recent complaint is to carry an arrest id."""
     return models.model_arrests(_complaints(spark, data_dir), Warehouse.scratch(spark))
+
+
+def checked_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaints as stored, once they are known to have all required columns."""
+    return cleaning.require_columns(_complaints(spark, data_dir), FIELDS)
+
+
+def trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaints without the padding that keeps equal labels apart."""
+    return cleaning.trim_strings(_complaints(spark, data_dir))
+
+
+def numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaints with a dense ``id`` in order of arrival, since their own id is no key."""
+    return assign_row_id(_complaints(spark, data_dir), [POSITION])
+
+
+def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each complaint was recorded and when its arrest was made, as timestamps."""
+    times = [RECORDED, "arrest_date"]
+    return cleaning.coerce_timestamp(_complaints(spark, data_dir).select(POSITION, *times), times)
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the complaints as CSV with their padding and pasted notes, and return them as read back."""
+    return emit(_complaints(spark, data_dir), fresh_path(spark, "complaints-csv"), (), "csv")
+
+
+def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 complaints to arrive, which a search without filters gives."""
+    return reports.search(_complaints(spark, data_dir))
+
+
+def by_known_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaint counts by ascending year, without the rows whose year is unreadable."""
+    return reports.yearly_counts(_complaints(spark, data_dir), dropna=True).orderBy("complaint_year")
+
+
+def shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of complaint rows and fields."""
+    return profiling.profile_shape(_fields(spark, data_dir))
+
+
+def cleaned_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's type and number of values after cleaning: a quick look that shuffles no values."""
+    return profiling.profile_columns(clean_complaints(_fields(spark, data_dir))).drop("min_value", "max_value")
+
+
+def period_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least and greatest year, month and time of recording."""
+    return profiling.profile_min_max(clean_complaints(_complaints(spark, data_dir)), [YEAR, MONTH, RECORDED])
+
+
+def range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that years and months are plausible, without writing a result."""
+    return checks.run_checks(clean_complaints(_complaints(spark, data_dir)), quality.range_checks())
+
+
+def totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check only that the yearly counts account for every row, without writing a result."""
+    cleaned = clean_complaints(_complaints(spark, data_dir))
+    return checks.run_checks(cleaned, {"totals_match": checks.check_totals(YEAR, ID)})
+
+
+def id_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and repeated ids for which a table keyed by complaint id would refuse the complaints."""
+    return checks.key_violations(_complaints(spark, data_dir), [ID])

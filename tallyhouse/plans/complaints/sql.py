@@ -174,3 +174,39 @@ WITH RECURSIVE pairs AS (
     SELECT case_id, count(DISTINCT complaint_id) AS case_complaints, count(DISTINCT arrest) AS case_arrests
     FROM members JOIN pairs USING (complaint_id) GROUP BY case_id)
 SELECT * FROM members JOIN sizes USING (case_id)"""
+
+STORED = "SELECT * FROM complaints"
+
+TRIMMED = f"SELECT row_pos, {', '.join(f'{stripped(name)} AS {name}' for name in FIELDS)} FROM complaints"
+
+NUMBERED = "SELECT *, row_number() OVER (ORDER BY row_pos) - 1 AS id FROM complaints"
+
+EVENT_TIMES = f"""
+SELECT row_pos, {timestamp(RECORDED)} AS {RECORDED}, {timestamp("arrest_date")} AS arrest_date FROM complaints"""
+
+CSV_EXPORT = "SELECT row_pos, nullif(COLUMNS(* EXCLUDE (row_pos)), '') FROM complaints"
+
+FIRST_ROWS = "SELECT * FROM complaints ORDER BY row_pos LIMIT 100"
+
+COUNTS_BY_KNOWN_YEAR = f"SELECT * FROM ({COUNTS_BY_YEAR}) WHERE complaint_year IS NOT NULL"
+
+SHAPE = "SELECT count(*) AS row_count, 14 AS column_count FROM complaints"
+
+CLEANED_COLUMNS = f"""
+SELECT column_name, col_position,
+       CASE kind WHEN 'integer' THEN 'bigint' WHEN 'timestamp' THEN 'timestamp_ntz' ELSE 'string' END AS data_type,
+       kind = 'timestamp' AS is_datetime, row_count, non_null
+FROM (SELECT * RENAME (data_type AS kind) FROM ({COLUMN_PROFILE})) WHERE stage = 'clean'
+"""
+
+PERIOD_EXTREMES = f"""
+SELECT {", ".join(f"{end}({name}) AS {end}_{name}" for name in (YEAR, MONTH, RECORDED) for end in ("min", "max"))}
+FROM ({CLEANED})"""
+
+RANGE_CHECKS = f"SELECT * FROM ({CHECK_RESULTS}) WHERE check_name IN ('month_range', 'year_range')"
+
+TOTALS_CHECK = f"SELECT * FROM ({CHECK_RESULTS}) WHERE check_name = 'totals_match'"
+
+ID_VIOLATIONS = f"""
+SELECT {ID}, count(*) AS row_count, if({ID} IS NULL, 'null_key', 'repeated_key') AS violation
+FROM complaints GROUP BY {ID} HAVING {ID} IS NULL OR count(*) > 1"""

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.cleaning import coerce_numeric, normalize_category
+from tallyhouse.operators.filtering import lookup_by_id
 from tallyhouse.plans.mortality import records, reports, request_log
 from tallyhouse.plans.mortality.records import ID, POSITION
 from tallyhouse.sources.datasets import read_dataset
@@ -90,3 +92,30 @@ def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the yearly distribution of deaths and rates."""
     return reports.yearly_quantiles(_raw(spark, data_dir))
+
+
+def matching_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records for men in 2020: a query with filters but no paging."""
+    return _id_first(records.find_records(_numbered(spark, data_dir), {"sex": "Male", "report_year": "2020"}))
+
+
+def browse(spark: SparkSession, data_dir: str, offset: int = 10, limit: int = 25) -> DataFrame:
+    """A page of all records: a query with paging but no filters."""
+    return _id_first(records.find_records(_numbered(spark, data_dir), offset=offset, limit=limit))
+
+
+def record_by_id(spark: SparkSession, data_dir: str, record_id: int = 10) -> DataFrame:
+    """The record with an id, or no row if there is none."""
+    return _id_first(lookup_by_id(_numbered(spark, data_dir).drop(POSITION), record_id))
+
+
+def sex_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which label each delivered spelling of the sex column becomes, and for how many records."""
+    spellings = _raw(spark, data_dir).groupBy("sex").count()
+    labelled = spellings.selectExpr("sex AS spelling", "sex", "count AS record_count")
+    return normalize_category(labelled, "sex", records.SEX_SYNONYMS)
+
+
+def numeric_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's deaths and rates as numbers, null where withheld or unreadable."""
+    return coerce_numeric(_raw(spark, data_dir).select(POSITION, *reports.MEASURES), reports.MEASURES)

@@ -96,3 +96,19 @@ SELECT row_pos, cause AS leading_cause, rate AS death_rate, lower_quartile, uppe
        if(rate < lower_quartile, 'low', 'high') AS side
 FROM rates JOIN quartiles USING (cause)
 WHERE rate < lower_quartile - margin - 0.000001 OR rate > upper_quartile + margin + 0.000001"""
+
+MATCHING_RECORDS = f"WITH {_RECORDS} SELECT id, {_COLUMN_LIST} FROM records WHERE sex = 'Male' AND report_year = 2020"
+
+UNFILTERED_PAGE = f"WITH {_RECORDS} SELECT id, {_COLUMN_LIST} FROM records ORDER BY id LIMIT 25 OFFSET 10"
+
+RECORD_BY_ID = f"WITH {_RECORDS} SELECT id, {_COLUMN_LIST} FROM records WHERE id = 10"
+
+SEX_LABELS = f"""
+WITH {_RECORDS}
+SELECT raw.sex AS spelling, records.sex, count(*) AS record_count
+FROM mortality_records raw JOIN records USING (row_pos) GROUP BY ALL"""
+
+NUMERIC_FIGURES = f"""
+SELECT row_pos, {number("deaths")} AS deaths, {number("death_rate")} AS death_rate,
+       {number("age_adjusted_death_rate")} AS age_adjusted_death_rate
+FROM mortality_records"""

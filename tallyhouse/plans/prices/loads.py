@@ -65,7 +65,7 @@ def initialize_tables(
 ) -> LoadResult:
     """Reset every loadable series to the same vintage in all three tables, creating the absent ones."""
     snapshot = _pull(source, pull_date)
-    rows = stamp_lineage(snapshot.rows, F.col("source_vintage"), loaded_at)
+    rows = snapshot.stamped(loaded_at)
     tables = [series_table(warehouse, name) for name in TABLE_OF_METHOD.values()]
     run_together(warehouse.spark, *(partial(load_sound_rows, table, rows, "trunc") for table in tables))
     return LoadResult(read_tables(warehouse), warehouse.table(INITIAL_REPORT_TABLE).replace(snapshot.report))
@@ -81,8 +81,7 @@ def load(
     """
     name = TABLE_OF_METHOD[require_method(method)]
     snapshot = _pull(source, pull_date)
-    stamped = stamp_lineage(snapshot.rows, F.col("source_vintage"), loaded_at)
-    rows = load_sound_rows(series_table(warehouse, name), stamped, method)
+    rows = load_sound_rows(series_table(warehouse, name), snapshot.stamped(loaded_at), method)
     return LoadResult(rows, warehouse.table(f"{name}_report").replace(snapshot.report))
 
 
@@ -119,7 +118,7 @@ def compare_methods(source: VintageSource, warehouse: Warehouse, first_pull: Mom
     _, snapshot = run_together(
         warehouse.spark, lambda: initialize_tables(source, warehouse, first_pull), lambda: _pull(source, later_pull)
     )
-    rows = stamp_lineage(snapshot.rows, F.col("source_vintage"))
+    rows = snapshot.stamped()
 
     def load_and_repeat(method: str, name: str) -> None:
         table = series_table(warehouse, name)

@@ -9,12 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import Moment
+from tallyhouse.operators.merging import load_table, new_keys
+from tallyhouse.operators.paging import fetch_ordered
+from tallyhouse.operators.ranking import tail_summary
 from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.prices import audits, command_log, loads, revisions, trends
 from tallyhouse.plans.prices.backfill import backfill
 from tallyhouse.plans.prices.deliveries import FILES_SCHEMA, Deliveries, read_deliveries
 from tallyhouse.plans.prices.loads import INITIAL_PULL_DATE, TABLE_OF_METHOD
-from tallyhouse.plans.prices.vintages import LINES_SCHEMA, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog, releases_as_of
+from tallyhouse.plans.prices.vintages import (
+    KEY,
+    LINES_SCHEMA,
+    RELEASES_SCHEMA,
+    SERIES_SCHEMA,
+    Catalog,
+    releases_as_of,
+)
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import Warehouse
 
@@ -204,3 +214,41 @@ def inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each stored series' next value, to hold the next release against."""
     return trends.trend_forecast(_store(spark, data_dir))
+
+
+def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line with its month stripped and its value as a number."""
+    return _catalog(spark, data_dir).lines()
+
+
+def current_vintages(spark: SparkSession, data_dir: str, pull_date: Moment = PULL_DATE) -> DataFrame:
+    """The rows, with their lineage, that any load would start from."""
+    return _catalog(spark, data_dir).as_of(pull_date).stamped(loaded_at=pull_date)
+
+
+def unseen_months(spark: SparkSession, data_dir: str, pull_date: Moment = PULL_DATE) -> DataFrame:
+    """The rows of the current vintages that the stored table lacks."""
+    return new_keys(current_vintages(spark, data_dir, pull_date), _store(spark, data_dir), KEY)
+
+
+def replace_whole_table(spark: SparkSession, data_dir: str, pull_date: Moment = PULL_DATE) -> DataFrame:
+    """Make the stored table just the current vintages, which also drops the series that have none."""
+    table = loads.series_table(_with_stored_copy(spark, data_dir, "trunc"), TABLE_OF_METHOD["trunc"])
+    return load_table(table, current_vintages(spark, data_dir, pull_date), KEY, "trunc")
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the two tables that are absent beside the stored ``cpi_inc``, and return all three."""
+    warehouse = _with_stored_copy(spark, data_dir, "inc")
+    loads.create_tables(warehouse)
+    return loads.read_tables(warehouse)
+
+
+def stored_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table by series and month."""
+    return fetch_ordered(_store(spark, data_dir), KEY)
+
+
+def stored_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last five months and the size of every stored series, as a quick look after a load."""
+    return tail_summary(_store(spark, data_dir), "dates", ["series_id"], count_name="series_rows")

@@ -246,3 +246,17 @@ SELECT series_id, count(*) AS point_count, exp(regr_slope(ln(cpi), month)) AS mo
        {_period("max(month) + 1")} AS next_dates,
        exp(regr_intercept(ln(cpi), month) + regr_slope(ln(cpi), month) * (max(month) + 1)) AS forecast_cpi
 FROM positive GROUP BY series_id HAVING count(*) >= 3"""
+
+NORMALIZED_LINES = f"WITH {_VINTAGES} SELECT * FROM lines"
+
+CURRENT_VINTAGES = f"WITH {_SNAPSHOTS} SELECT * FROM new"
+
+UNSEEN_MONTHS = f"{CURRENT_VINTAGES} ANTI JOIN cpi_store USING (series_id, dates)"
+
+CREATED_TABLES = "SELECT 'cpi_inc' AS table_name, * FROM cpi_store"
+
+STORED_IN_ORDER = "SELECT * FROM cpi_store ORDER BY series_id, dates"
+
+STORED_TAILS = """
+SELECT *, count(*) OVER (PARTITION BY series_id) AS series_rows FROM cpi_store
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY dates DESC) <= 5"""

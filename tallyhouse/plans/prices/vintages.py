@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.joins import asof_join, join_lookup
+from tallyhouse.operators.merging import stamp_lineage
 from tallyhouse.sources.scratch import materialize
 
 KEY = ["series_id", "dates"]
@@ -31,6 +32,10 @@ class Snapshot:
     rows: DataFrame
     report: DataFrame
 
+    def stamped(self, loaded_at: Moment | None = None) -> DataFrame:
+        """The rows as a series table holds them, loaded at the given time or now."""
+        return stamp_lineage(self.rows, F.col("source_vintage"), loaded_at)
+
     def sound_series(self) -> DataFrame:
         return self.report.where("outcome = 'ok'").select("series_id", "source_vintage")
 

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.aggregates import average, count_rows
+from tallyhouse.operators.checks import validate_required_fields
+from tallyhouse.operators.ranking import top_k_groups
 from tallyhouse.operators.synonyms import learn_synonyms
 from tallyhouse.plans.users import reports, signups
 from tallyhouse.sources.datasets import read_dataset
@@ -58,3 +61,31 @@ def learn_country_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a country among stored and new users to the name it should be counted under."""
     everyone = reports.stored_and_new_users(_users(spark, data_dir), _requests(spark, data_dir))
     return learn_synonyms(everyone, "country").toDF("country", "canonical_country", "user_count", "match_kind")
+
+
+def total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored users."""
+    return count_rows(_users(spark, data_dir), "total_users")
+
+
+def average_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of the stored users' known ages."""
+    return average(_users(spark, data_dir), "age", "average_age")
+
+
+def largest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three countries with most stored users."""
+    return top_k_groups(_users(spark, data_dir), "country", 3, "user_count")
+
+
+def incomplete_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored users that a sign-up would be turned down for today, with the fields they lack."""
+    _, incomplete = validate_required_fields(_users(spark, data_dir), signups.USER_FIELDS)
+    return incomplete
+
+
+def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored users as JSON lines, and return them as read back."""
+    output = fresh_path(spark, "users-json")
+    write_json_lines(_users(spark, data_dir), output)
+    return read_json_lines(spark, output, signups.USERS_SCHEMA)

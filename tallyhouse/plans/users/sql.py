@@ -54,3 +54,16 @@ REPEATED_NAMES = f"""
 SELECT lower({stripped("username")}) AS name_key, count(*) AS row_count, count(DISTINCT username) AS spelling_count,
        count(DISTINCT (age, country)) AS profile_count
 FROM registered_users WHERE name_key <> '' GROUP BY name_key HAVING count(*) > 1"""
+
+TOTAL_USERS = "SELECT count(*) AS total_users FROM registered_users"
+
+AVERAGE_AGE = "SELECT avg(age) AS average_age FROM registered_users"
+
+INCOMPLETE_USERS = """
+SELECT *, concat_ws(',', CASE WHEN coalesce(username, '') = '' THEN 'username' END,
+                    CASE WHEN age IS NULL THEN 'age' END,
+                    CASE WHEN coalesce(country, '') = '' THEN 'country' END) AS missing_names
+FROM registered_users WHERE missing_names <> ''
+"""
+
+STORED_USERS = "SELECT * FROM registered_users"
