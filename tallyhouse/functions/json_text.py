@@ -37,5 +37,6 @@ def is_string_member(body: ColumnOrName, member: str, text: ColumnOrName) -> Col
     The body is parsed again only for the rare text, such as ``42``, that another type could have given.
     """
     value = F.from_json(body, f"{quoted(member)} variant", _STRICT)[member]
-    typed_as_string = F.equal_null(F.schema_of_variant(value), F.lit("STRING"))
-    return F.when(F.rlike(text, F.lit(_COULD_BE_OTHER_TYPE)), typed_as_string).otherwise(F.isnotnull(text))
+    as_string = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    doubtful = F.rlike(text, F.lit(_COULD_BE_OTHER_TYPE))
+    return F.when(doubtful, F.equal_null(as_string, text)).otherwise(F.isnotnull(text))

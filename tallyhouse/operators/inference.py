@@ -25,6 +25,12 @@ LENIENT_PARSERS: Parsers = {**STRICT_PARSERS, "integer": to_whole_number}
 _STARTS_LIKE_NUMBER = r"\A\p{IsWhite_Space}*+[-+.\d]"
 _HAS_YEAR = r"(?<!\d)\d{4}(?!\d)"
 
+# Formats that read the same text differently, month first and day first. A column uses one of each pair.
+_RIVAL_FORMATS = (("M/d/yyyy", "d/M/yyyy"), ("M-d-yyyy", "d-M-yyyy"))
+
+# Just over one vote: files that nearly all agree overrule a single value, which may be a typing error.
+_POOLED_WEIGHT = 1.25
+
 
 def is_typed(text: ColumnOrName) -> Column:
     """Whether text reads as a number or a date."""
@@ -56,26 +62,36 @@ def guess_dates(values: DataFrame, column_keys: Sequence[str], name: str, value:
     ``column_keys`` identify one column of one file, and ``name`` is what such columns share across files.
     A column holds dates if most of its non-blank values are dates, or most of those under its name.
 
-    A value such as ``03/04/2025`` has two readings. It gets the format that reads more of its own column;
-    if the column cannot tell, the one that reads more under the name; and failing that, month first.
-    Values without a reading stay, with nulls.
+    A value such as ``03/04/2025`` has two readings, but a column has one order of day and month. Its
+    values with a single reading vote on it, all columns of the name together cast one more vote, and
+    month first wins a tie. Values without a reading stay, with nulls.
     """
-    formats = list(DATE_FORMATS)
-    readings = F.when(F.rlike(value, F.lit(_HAS_YEAR)), F.array(*(to_timestamp(value, [f]) for f in formats)))
-    read = compute_once(values, _readings=readings)
-
-    counters = ["_values", "_dates", *(f"_format_{place}" for place in range(len(formats)))]
-    counted = [strip_to_null(value), F.array_max("_readings"), *(F.get("_readings", n) for n in range(len(formats)))]
-    own = read.groupBy(*column_keys, name).agg(*(F.count(what).alias(c) for what, c in zip(counted, counters)))
-    pooled = own.groupBy(name).agg(*(F.sum(counter).alias(f"_all{counter}") for counter in counters))
-    support = [f"array(_format_{place}, _all_format_{place}, {-place})" for place in range(len(formats))]
+    parsed = F.struct(*(to_timestamp(value, [each]).alias(each) for each in DATE_FORMATS))
+    read = compute_once(values, _readings=F.when(F.rlike(value, F.lit(_HAS_YEAR)), parsed))
+    reading = {each: F.col(f"_readings.{quoted(each)}") for each in DATE_FORMATS}
+    month_first, day_first = (F.coalesce(*map(reading.get, side)) for side in zip(*_RIVAL_FORMATS))
+    vote = F.isnotnull(day_first).cast("int") - F.isnotnull(month_first).cast("int")
+
+    own = read.groupBy(*column_keys, name).agg(
+        (F.count(F.coalesce(*reading.values())) * 2 - F.count(strip_to_null(value))).alias("_date_lead"),
+        F.sum(vote).alias("_day_lead"),
+        F.sum(F.abs(vote)).alias("_votes"),
+    )
+    pooled = own.groupBy(name).agg(
+        F.sum("_date_lead").alias("_pooled_date_lead"),
+        F.zeroifnull(F.try_divide(F.sum("_day_lead"), F.sum("_votes"))).alias("_pooled_vote"),
+    )
     date_columns = (
         join_lookup(own, pooled, [name], null_safe=True)
-        .where("2 * _dates > _values OR 2 * _all_dates > _all_values")
-        .select(*column_keys, F.array(*map(F.expr, support)).alias("_support"))
+        .where("_date_lead > 0 OR _pooled_date_lead > 0")
+        .selectExpr(*column_keys, f"_day_lead + {_POOLED_WEIGHT} * _pooled_vote > 0 AS _day_first")
     )
 
-    options = F.arrays_zip("_support", F.lit(formats).alias("_format"), "_readings")
-    best = F.array_max(F.filter(options, lambda option: F.isnotnull(option["_readings"])))
-    chosen = compute_once(join_lookup(read, date_columns, column_keys), _best=best)
-    return chosen.selectExpr(*map(quoted, values.columns), "_best._format AS date_format", "_best._readings AS parsed_at")
+    for month_format, day_format in _RIVAL_FORMATS:
+        reading[month_format] = F.when(~F.col("_day_first"), reading[month_format])
+        reading[day_format] = F.when(F.col("_day_first"), reading[day_format])
+    return join_lookup(read, date_columns, column_keys).select(
+        *map(quoted, values.columns),
+        F.coalesce(*(F.when(F.isnotnull(time), each) for each, time in reading.items())).alias("date_format"),
+        F.coalesce(*reading.values()).alias("parsed_at"),
+    )
