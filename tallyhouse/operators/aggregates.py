@@ -66,7 +66,7 @@ def with_shares(counts: DataFrame, count: str, shares: Mapping[str, str]) -> Dat
     result = counts
     for name, within in shares.items():
         totals = counts.groupBy(quoted(within)).agg(F.sum(count).alias(name))
-        result = join_lookup(result, totals, [within], null_safe=True).withColumn(name, F.try_divide(count, name))
+        result = join_lookup(result, totals, [within]).withColumn(name, F.try_divide(count, name))
     return result
 
 

@@ -82,7 +82,7 @@ def guess_dates(values: DataFrame, column_keys: Sequence[str], name: str, value:
         F.zeroifnull(F.try_divide(F.sum("_day_lead"), F.sum("_votes"))).alias("_pooled_vote"),
     )
     date_columns = (
-        join_lookup(own, pooled, [name], null_safe=True)
+        join_lookup(own, pooled, [name])
         .where("_date_lead > 0 OR _pooled_date_lead > 0")
         .selectExpr(*column_keys, f"_day_lead + {_POOLED_WEIGHT} * _pooled_vote > 0 AS _day_first")
     )

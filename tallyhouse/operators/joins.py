@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import quoted
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
-) -> DataFrame:
-    """Join rows, of which one key may have very many, to an aggregate with one row per key.
-
-    Adaptive execution broadcasts the lookup if it measures small and otherwise splits a hot key over
-    many tasks. It can split only when both sides come straight from a shuffle, which an aggregate on
-    the same keys does not; rebalancing the lookup restores that shape.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have very many, to a lookup with one row per key. Null matches null.
+
+    Spark broadcasts the lookup if it measures small and otherwise splits a hot key over many tasks. It
+    will not split a join that shares its partitioning with an aggregation before or after it, though. A
+    null-safe join is partitioned by expressions of its own, so it never does.
     """
-    lookup = lookup.hint("rebalance")
-    if not null_safe:
-        return rows.join(lookup, list(keys), how)
     twins = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
-    matches = [F.equal_null(quoted(key), twin) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items()))
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 

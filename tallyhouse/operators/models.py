@@ -100,7 +100,7 @@ def _feature_values(rows: DataFrame, kept: Sequence[str], features: Sequence[str
 
 
 def _match(rows: DataFrame, identity: Sequence[str], features: Sequence[str], model: DataFrame) -> DataFrame:
-    return join_lookup(_feature_values(rows, identity, features), model, ["feature", "value"], "left", null_safe=True)
+    return join_lookup(_feature_values(rows, identity, features), model, ["feature", "value"], "left")
 
 
 def _log_odds(rate: Column) -> Column:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.scratch import pin_partitions
 
 # A 64-bit position is read as section, block and place in the block. Positions are unique, so a block
-# has at most 2**20 rows, a section at most 2**22 blocks, and there are at most 2**22 sections.
-_BLOCK_BITS = 20
-_SECTION_BITS = 22
+# has at most 2**16 rows, a section at most 2**24 blocks, and there are at most 2**24 sections.
+_BLOCK_BITS = 16
+_SECTION_BITS = 24
+_NULL_BLOCK = -(2**62)
 
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -36,21 +36,21 @@ def assign_row_id(df: DataFrame, order_by: Sequence[str], name: str = "id", star
 
 
 def block_of(position: str) -> Column:
-    """The block that a unique integer position falls in."""
-    return F.shiftright(F.col(quoted(position)).cast("bigint"), _BLOCK_BITS).alias("_block")
+    """The block that a unique integer position falls in. A null position comes before all others."""
+    return F.expr(f"coalesce(shiftright(bigint({quoted(position)}), {_BLOCK_BITS}), {_NULL_BLOCK}) AS _block")
 
 
 def block_offsets(df: DataFrame, position: str, groups: Sequence[str] = ()) -> DataFrame:
     """For each group and ``_block``, the group's number of ``rows_before`` the block.
 
-    Only the position and group columns are read, and only block counts are shuffled.
+    Only the position and the groups, which must not be null, are read, and only counts are shuffled.
     """
     blocks = df.groupBy(*groups, block_of(position)).count()
     blocks = blocks.withColumn("_section", F.shiftright("_block", _SECTION_BITS))
     sections = blocks.groupBy(*groups, "_section").agg(F.sum("count").alias("count"))
     sections = sections.select(*groups, "_section", _sum_before(groups, "_section").alias("_earlier"))
     blocks = blocks.withColumn("_in_section", _sum_before([*groups, "_section"], "_block"))
-    blocks = join_lookup(blocks, sections, [*groups, "_section"], null_safe=True)
+    blocks = blocks.join(sections, [*groups, "_section"])
     return blocks.selectExpr(*groups, "_block", "_earlier + _in_section AS rows_before")
 
 
@@ -60,7 +60,7 @@ def number_blocks(
     """Number the rows of the blocks in ``offsets``. Filter the offsets to sort only the blocks you need."""
     keys = [*groups, "_block"]
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(quoted(position)))
-    placed = join_lookup(df.select("*", block_of(position)), offsets, keys, null_safe=True)
+    placed = df.select("*", block_of(position)).join(offsets, keys)
     return placed.withColumn(name, F.col("rows_before") + place + (start - 1)).drop("_block", "rows_before")
 
 
@@ -79,22 +79,17 @@ def running_total(df: DataFrame, groups: Sequence[str], order_by: str, weight: s
 
     A large group is spread over as many range partitions as it needs. Null group values form groups.
     """
-    keys = [*groups, "_slice"]
-    sliced = _sorted_slices(df, [*groups, order_by])
-    offsets = (
-        sliced.groupBy(*keys)
-        .agg(F.sum(weight).alias("count"))
-        .select(
-            *keys,
-            _sum_before(groups, "_slice").alias("_earlier"),
-            F.sum("count").over(Window.partitionBy(*groups)).alias("group_total"),
-        )
+    keys = ["_group", "_slice"]
+    sliced = _sorted_slices(df, [*groups, order_by]).withColumn("_group", F.struct(*groups))
+    subtotals = sliced.groupBy(*keys).agg(F.sum(weight).alias("count"))
+    offsets = subtotals.select(
+        *keys,
+        _sum_before(["_group"], "_slice").alias("_earlier"),
+        F.sum("count").over(Window.partitionBy("_group")).alias("group_total"),
     )
     in_slice = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    placed = join_lookup(sliced, offsets, keys, null_safe=True)
-    return placed.withColumn("running_total", F.col("_earlier") + F.sum(weight).over(in_slice)).drop(
-        "_slice", "_earlier"
-    )
+    total = F.col("_earlier") + F.sum(weight).over(in_slice)
+    return sliced.join(offsets, keys).withColumn("running_total", total).drop(*keys, "_earlier")
 
 
 def _sorted_slices(df: DataFrame, order_by: Sequence[str]) -> DataFrame:

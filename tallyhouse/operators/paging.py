@@ -29,7 +29,7 @@ def paginate(df: DataFrame, order_by: Sequence[str], offset: int = 0, limit: int
         return fetch_ordered(df, order_by).offset(offset).limit(limit)
     if limit is None and offset <= SHALLOW_PAGE_ROWS:
         skipped = fetch_ordered(df.select(*map(quoted, order_by)), order_by).limit(offset)
-        return join_lookup(df, skipped, order_by, "left_anti", null_safe=True) if offset else df
+        return join_lookup(df, skipped, order_by, "left_anti") if offset else df
     place_on_page = F.col("_row") - offset
     rest = assign_row_id(df, order_by, "_row").where(place_on_page >= 0)
     return (rest if limit is None else rest.where(place_on_page < limit)).drop("_row")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import running_total
+from tallyhouse.sources.scratch import materialize
 
 
 def order_statistics(
@@ -48,5 +49,7 @@ def quartile_outliers(
     margin = (upper - lower) * reach
     side = F.when(lower - margin - candidate > tolerance, "low")
     side = side.when(candidate - (upper + margin) > tolerance, "high")
-    compared = join_lookup(df, order_statistics(df, groups, value, places), groups, null_safe=True)
+    # Once their size is known, the quartiles of few groups reach the rows without a shuffle.
+    quartiles = materialize(order_statistics(df, groups, value, places), "quartiles")
+    compared = join_lookup(df, quartiles, groups)
     return compared.withColumn("side", side).where(F.isnotnull("side"))

@@ -54,4 +54,4 @@ def _top_k_with_size(
     sizes = df.groupBy(*map(quoted, groups)).agg(F.count("*").alias(count_name))
     if not groups:
         return first.withColumn(count_name, sizes.scalar())
-    return join_lookup(first, sizes, groups, null_safe=True)
+    return join_lookup(first, sizes, groups)

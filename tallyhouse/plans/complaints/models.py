@@ -85,7 +85,7 @@ def model_arrests(complaints: DataFrame, warehouse: Warehouse, holdout_year: int
 def predict_arrest(complaints: DataFrame, weights: DataFrame) -> DataFrame:
     """Apply saved weights to any complaints: the ``probability``, and the offense's rate as ``baseline``."""
     rates = weights.where("feature = 'offense'").selectExpr("value AS offense", "(hits + 1) / (rows + 2) AS baseline")
-    inputs = join_lookup(_arrest_inputs(complaints), rates, ["offense"], "left", null_safe=True)
+    inputs = join_lookup(_arrest_inputs(complaints), rates, ["offense"], "left")
     return apply_evidence_weights(inputs.fillna({"baseline": 0.5}), weights, ARREST_FEATURES)
 
 

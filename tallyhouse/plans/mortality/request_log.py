@@ -94,4 +94,4 @@ def _matches(records: DataFrame, columns: Sequence[str], filters: DataFrame) ->
         .selectExpr(ID, *(f"if(shape & {1 << slot}L = 0, NULL, text_{slot}) AS text_{slot}" for slot in slots))
     )
     asked = filters.selectExpr("filter_id", *(f"wanted[{slot}] AS text_{slot}" for slot in slots))
-    return join_lookup(offers, asked, asked.columns[1:], null_safe=True).select("filter_id", ID)
+    return join_lookup(offers, asked, asked.columns[1:]).select("filter_id", ID)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.operators.checks import key_violations
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.prices.vintages import KEY, Catalog, key_counts, key_finding, vintage_label
 
 
@@ -37,14 +38,11 @@ def catalog_audit(catalog: Catalog) -> DataFrame:
 
 def lineage_audit(stored: DataFrame, catalog: Catalog) -> DataFrame:
     """The stored rows that the vintage named in their lineage does not bear out."""
-    counted = catalog.releases.join(key_counts(catalog.lines(), "release_id"), "release_id", "left")
-    sources = counted.select("series_id", vintage_label(), key_finding().alias("soundness"))
+    sources = catalog.findings().select("series_id", vintage_label(), F.col("finding").alias("soundness"))
     published = catalog.lines_of(catalog.releases).groupBy(*KEY, vintage_label())
     published = published.agg(F.max("cpi").alias("source_cpi"), F.lit(True).alias("published"))
-    compared = stored.join(published, [*KEY, "source_vintage"], "left").join(
-        sources, ["series_id", "source_vintage"], "left"
-    )
-    findings = compared.selectExpr(
+    compared = stored.join(published, [*KEY, "source_vintage"], "left")
+    findings = join_lookup(compared, sources, ["series_id", "source_vintage"], "left").selectExpr(
         "*",
         """CASE WHEN source_vintage IS NULL THEN 'no_lineage'
                 WHEN soundness IS NULL THEN 'unknown_release'

@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment, day_literal, timestamp_literal
 from tallyhouse.operators.aggregates import latest_per_key
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merging import stamp_lineage
-from tallyhouse.plans.prices.vintages import (
-    KEY,
-    RELEASES_SCHEMA,
-    SERIES_SCHEMA,
-    Catalog,
-    key_counts,
-    key_finding,
-    vintage_label,
-)
+from tallyhouse.plans.prices.vintages import KEY, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog, vintage_label
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table, Warehouse
@@ -52,8 +45,8 @@ def backfill(
 
 
 def _merge_step(catalog: Catalog, releases: DataFrame, table: Table, ledger: Table) -> None:
-    counted = releases.join(key_counts(catalog.lines(), "release_id"), "release_id", "left")
-    judged = materialize(counted.select(*releases.columns, key_finding().alias("finding")), "step")
+    own_lines = join_lookup(catalog.raw_lines, releases, ["release_id"], "left_semi")
+    judged = materialize(Catalog(releases, own_lines).findings(), "step")
     stored = table.read()
     arriving = stamp_lineage(catalog.lines_of(judged.where("finding = 'ok'")), vintage_label())
     table.replace(latest_per_key(stored.unionByName(arriving.select(stored.columns)), KEY, ["source_vintage"]))

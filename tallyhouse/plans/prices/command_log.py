@@ -16,7 +16,7 @@ from tallyhouse.operators.aggregates import latest_per_key
 from tallyhouse.operators.merging import LOAD_METHODS
 from tallyhouse.operators.numbering import sort_and_number
 from tallyhouse.plans.prices.loads import TABLE_OF_METHOD, LoadResult, load_sound_rows, read_tables, series_table
-from tallyhouse.plans.prices.vintages import KEY, Catalog, key_counts, key_finding, releases_as_of
+from tallyhouse.plans.prices.vintages import KEY, Catalog, releases_as_of
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
@@ -29,15 +29,13 @@ _TURN = ["issued_at", "pull_id"]
 
 def resolve_commands(pulls: DataFrame, catalog: Catalog) -> DataFrame:
     """Each command's release and ``outcome``: ``unknown_method``, ``no_release``, ``unsound`` or ``loaded``."""
-    counted = catalog.releases.join(key_counts(catalog.lines(), "release_id"), "release_id", "left")
-    releases = counted.select(*catalog.releases.columns, "line_count", key_finding().alias("finding"))
     outcome = (
         F.when(~F.equal_null(F.col("load_method").isin(*LOAD_METHODS), F.lit(True)), "unknown_method")
         .when(F.isnull("release_id"), "no_release")
         .when(F.col("finding") != "ok", "unsound")
         .otherwise("loaded")
     )
-    return materialize(releases_as_of(pulls, releases).withColumn("outcome", outcome), "commands")
+    return materialize(releases_as_of(pulls, catalog.findings()).withColumn("outcome", outcome), "commands")
 
 
 def run_commands(pulls: DataFrame, catalog: Catalog, warehouse: Warehouse) -> LoadResult:

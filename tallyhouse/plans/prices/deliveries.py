@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import header_name, strip
 from tallyhouse.operators.csv_records import file_records, with_header
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_counts, key_finding, vintage_label
 from tallyhouse.sources.csv_files import with_file_text
@@ -67,7 +68,7 @@ class Deliveries:
         report = self.headers().join(key_counts(lines, "file_id"), "file_id", "left")
         report = report.select(*self.files.drop("csv_text").columns, vintage_label(), outcome.alias("outcome"))
         report = materialize(report, "files")
-        sound = lines.join(report.where("outcome <> 'ok'"), "file_id", "left_anti")
+        sound = join_lookup(lines, report.where("outcome <> 'ok'"), ["file_id"], "left_anti")
         return Snapshot(sound.select("*", vintage_label()), report)
 
     def as_of(self, pull_date: Moment) -> Snapshot:

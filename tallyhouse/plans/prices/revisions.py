@@ -1,6 +1,6 @@
 """How published values changed from release to release. Unsound releases are passed over throughout.
 
-Windows here span one month of one series, which has at most one row per release day.
+Every window here has at most one row per release day of a series.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment
 from tallyhouse.functions.periods import is_period
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merging import compare_snapshots, stamp_lineage
 from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA, Catalog, VintageSource, releases_as_of, vintage_label
 from tallyhouse.session import run_together
@@ -47,7 +48,7 @@ def compare_vintages(source: VintageSource, old_pull: Moment, new_pull: Moment)
     """Label each month by its change between two pull dates, for the series that are loadable on both."""
     old, new = source.as_of(old_pull), source.as_of(new_pull)
     in_both = old.sound_series().join(new.sound_series(), "series_id", "left_semi")
-    return compare_snapshots(old.rows, new.rows, KEY, ["cpi"]).join(in_both.hint("rebalance"), "series_id", "left_semi")
+    return join_lookup(compare_snapshots(old.rows, new.rows, KEY, ["cpi"]), in_both, ["series_id"], "left_semi")
 
 
 def revision_history(catalog: Catalog) -> DataFrame:
@@ -64,18 +65,15 @@ def revision_history(catalog: Catalog) -> DataFrame:
 
 def release_changes(catalog: Catalog) -> DataFrame:
     """Per release, the months added, removed, revised and left unchanged since the previous one."""
-    kinds = ("added", "revised", "unchanged")
-    counts = (
-        _changes(catalog)
-        .groupBy("series_id", "release_date", "previous_date", "previous_lines")
-        .agg(*(F.count_if(F.col("change_kind") == kind).alias(f"{kind}_keys") for kind in kinds))
-    )
-    return counts.selectExpr(
+    kinds = [F.count_if(F.col("change_kind") == kind).alias(f"{kind}_keys") for kind in ("added", "revised", "unchanged")]
+    counts = _changes(catalog).groupBy("series_id", "release_date").agg(F.count("*").alias("keys"), *kinds)
+    in_order = Window.partitionBy("series_id").orderBy("release_date")
+    return counts.select(
         "series_id",
         "release_date",
-        "previous_date",
+        F.lag("release_date").over(in_order).alias("previous_date"),
         "added_keys",
-        "previous_lines - revised_keys - unchanged_keys AS removed_keys",
+        (F.lag("keys", default=0).over(in_order) - F.expr("revised_keys + unchanged_keys")).alias("removed_keys"),
         "revised_keys",
         "unchanged_keys",
     )

@@ -60,7 +60,7 @@ class Catalog:
 
     def lines_of(self, releases: DataFrame) -> DataFrame:
         """The lines of the given releases, each with its release's columns."""
-        return self.lines().join(releases, "release_id")
+        return join_lookup(self.lines(), releases, ["release_id"])
 
     def as_of(self, pull_date: Moment) -> Snapshot:
         released = F.when(F.col("release_date") <= day_literal(pull_date), F.struct("release_date", "release_id"))
@@ -71,28 +71,26 @@ class Catalog:
         outcome = F.when(F.isnull("release_id"), "no_release").otherwise(key_finding())
         report = chosen.join(key_counts(lines, "series_id"), "series_id", "left")
         report = materialize(report.select("series_id", "source_vintage", outcome.alias("outcome")), "choice")
-        return Snapshot(lines.join(report.where("outcome <> 'ok'"), "series_id", "left_anti"), report)
+        return Snapshot(join_lookup(lines, report.where("outcome <> 'ok'"), ["series_id"], "left_anti"), report)
 
-    def sound_releases(self) -> DataFrame:
-        """The sound releases with their ``line_count``."""
-        counted = self.releases.join(key_counts(self.lines(), "release_id"), "release_id")
-        return counted.where(key_finding() == "ok").select(*self.releases.columns, "line_count")
+    def findings(self) -> DataFrame:
+        """The catalogued releases with their ``line_count`` and their :func:`key_finding`."""
+        counted = self.releases.join(key_counts(self.lines(), "release_id"), "release_id", "left")
+        return counted.select(*self.releases.columns, "line_count", key_finding().alias("finding"))
 
     def timeline(self) -> DataFrame:
-        """The sound releases in order: ``vintage_no`` of ``vintage_count``, and their neighbours.
+        """The sound releases in order: ``vintage_no`` of ``vintage_count``, and the ``next_date``.
 
         A series has at most one release a day, which bounds its window.
         """
+        sound = key_counts(self.lines(), "release_id").where(key_finding() == "ok")
         series = Window.partitionBy("series_id")
         in_order = series.orderBy("release_date", "release_id")
-        return self.sound_releases().withColumns(
-            {
-                "vintage_no": F.row_number().over(in_order),
-                "vintage_count": F.count("*").over(series),
-                "previous_date": F.lag("release_date").over(in_order),
-                "previous_lines": F.lag("line_count", default=0).over(in_order),
-                "next_date": F.lead("release_date").over(in_order),
-            }
+        return self.releases.join(sound, "release_id", "left_semi").select(
+            "*",
+            F.row_number().over(in_order).alias("vintage_no"),
+            F.count("*").over(series).alias("vintage_count"),
+            F.lead("release_date").over(in_order).alias("next_date"),
         )
 
 

@@ -34,7 +34,7 @@ def country_profile(users: DataFrame, requests: DataFrame) -> DataFrame:
         F.avg("age").alias("average_age"),
     )
     medians = exact_median(everyone, ["country"], "age", "median_age")
-    return join_lookup(counts, medians, ["country"], "left", null_safe=True)
+    return join_lookup(counts, medians, ["country"], "left")
 
 
 def repeated_names(users: DataFrame) -> DataFrame:
