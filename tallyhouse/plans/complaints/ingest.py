@@ -16,7 +16,7 @@ from tallyhouse.operators.csv_records import file_records, with_header
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import sort_and_number
 from tallyhouse.operators.tuning import compute_once, spread
-from tallyhouse.plans.complaints.schema import FIELDS, ID, REQUIRED_HEADERS, complaint_year
+from tallyhouse.plans.complaints.schema import FIELDS, ID, POSITION, REQUIRED_HEADERS, complaint_year
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import list_files, with_file_text
 from tallyhouse.sources.scratch import materialize
@@ -31,11 +31,19 @@ SUMMARY_CHECK_TABLE = "complaints_export_summary_check"
 Exports = DataFrame | str
 
 
-def open_exports(spark: SparkSession, exports: Exports) -> DataFrame:
+def open_exports(spark: SparkSession, exports: Exports, first_id: int = 1) -> DataFrame:
     """The exports as a frame. The files of a folder keep their ``file_name`` and are numbered by it."""
     if isinstance(exports, DataFrame):
         return exports
-    return with_file_text(sort_and_number(list_files(spark, exports), ["file_name"], "file_id", 1), exports)
+    return with_file_text(sort_and_number(list_files(spark, exports), ["file_name"], "file_id", first_id), exports)
+
+
+def stored_complaints(warehouse: Warehouse) -> DataFrame:
+    """The ingested table, with the ``row_pos`` by which the other jobs tell the order of arrival."""
+    stored = warehouse.table(COMPLAINTS_TABLE).read()
+    if POSITION in stored.columns:
+        return stored
+    return stored.selectExpr(f"file_id * {2**31} + record_no AS {POSITION}", *FIELDS)
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -54,12 +62,14 @@ def ingest_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
 def append_new_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Append all records whose id the complaints table lacks, and return them as read back.
 
-    A record without an id could not be recognized in a second run, so it is set aside too.
+    A record without an id could not be recognized in a second run, so it is set aside too. The
+    files of a folder are numbered on from the stored ones.
     """
-    files = open_exports(warehouse.spark, exports)
-    records = _parse(files)
     table = warehouse.table(COMPLAINTS_TABLE)
     stored = table.read()
+    last_id = None if isinstance(exports, DataFrame) else stored.agg(F.max("file_id")).first()[0]
+    files = open_exports(warehouse.spark, exports, (last_id or 0) + 1)
+    records = _parse(files)
     identified = records.where(f"complete AND {ID} IS NOT NULL").select("file_id", "record_no", *FIELDS)
     unseen = join_lookup(identified, stored.select(ID).distinct(), [ID], "left_anti")
     new_rows = stored.limit(0).unionByName(unseen, allowMissingColumns=True)

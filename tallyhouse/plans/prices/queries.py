@@ -17,14 +17,7 @@ from tallyhouse.plans.prices import audits, command_log, loads, revisions, trend
 from tallyhouse.plans.prices.backfill import backfill
 from tallyhouse.plans.prices.deliveries import FILES_SCHEMA, Deliveries, read_deliveries
 from tallyhouse.plans.prices.loads import INITIAL_PULL_DATE, TABLE_OF_METHOD
-from tallyhouse.plans.prices.vintages import (
-    KEY,
-    LINES_SCHEMA,
-    RELEASES_SCHEMA,
-    SERIES_SCHEMA,
-    Catalog,
-    releases_as_of,
-)
+from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA, Catalog, releases_as_of
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import Warehouse
 
@@ -34,8 +27,7 @@ ARCHIVE_TIME = "2025-07-01"
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    releases = read_dataset(spark, data_dir, "cpi_releases", RELEASES_SCHEMA)
-    return Catalog(releases, read_dataset(spark, data_dir, "cpi_rows", LINES_SCHEMA))
+    return Catalog.from_folder(spark, data_dir)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

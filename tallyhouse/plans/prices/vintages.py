@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment, day_literal
@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.joins import asof_join, join_lookup
 from tallyhouse.operators.merging import stamp_lineage
+from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.scratch import materialize
 
 KEY = ["series_id", "dates"]
@@ -52,6 +53,12 @@ class Catalog:
     releases: DataFrame
     raw_lines: DataFrame
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> Catalog:
+        """The ``cpi_releases`` and ``cpi_rows`` data sets of a folder."""
+        releases = read_dataset(spark, data_dir, "cpi_releases", RELEASES_SCHEMA)
+        return cls(releases, read_dataset(spark, data_dir, "cpi_rows", LINES_SCHEMA))
+
     def lines(self) -> DataFrame:
         """Every line, catalogued or not, with its stripped ``dates`` and numeric ``cpi``."""
         return self.raw_lines.select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,18 +57,22 @@ def audit_json_lines(spark: SparkSession, path: str, schema: StructType | str) -
     )
 
 
+def json_object(columns: Sequence[str]) -> Column:
+    """The named columns of a row as JSON text, null members included."""
+    return F.to_json(F.struct(*map(quoted, columns)), _JSON_DIALECT)
+
+
 def write_json_array(df: DataFrame, path: str, order_by: Sequence[ColumnOrName]) -> None:
     """Write rows as one JSON array, one element per line.
 
     A small result is a single file. A large one is written in parallel, and its part files joined in
     name order are the array.
     """
-    element = F.to_json(F.struct(*map(quoted, df.columns)), _JSON_DIALECT)
     closing_line = df.sparkSession.sql("SELECT true AS _closes")
     lines = df.withColumn("_closes", F.lit(False)).unionByName(closing_line, allowMissingColumns=True)
     closes = F.col("_closes")
     lead = F.when(F.monotonically_increasing_id() == 0, "[").when(closes, "").otherwise(",")
-    text = F.concat(lead, F.when(closes, "]").otherwise(element))
+    text = F.concat(lead, F.when(closes, "]").otherwise(json_object(df.columns)))
     lines.orderBy("_closes", *order_by).select(text).write.text(path)
 
 
