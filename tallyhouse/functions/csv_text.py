@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import ColumnOrName
 from tallyhouse.functions.text import BYTE_ORDER_MARK
 
-# In these templates %1$s stands for the delimiter and %2$s for the quote. A quote has a meaning only at
-# the start of a field, and a carriage return only before a line feed.
-_FIELD = r"(?:%2$s(?:[^%2$s]++|%2$s%2$s)*+%2$s)?+(?:[^%1$s\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:[%1$s]{_FIELD})*+"
-_TERMINATED_FIELD = rf"\G({_FIELD})[%1$s]"
+# In these templates D stands for the delimiter and Q for the quote. A quote has a meaning only at the
+# start of a field, and a carriage return only before a line feed.
+_FIELD = r"(?:Q(?:[^Q]++|QQ)*+Q)?+(?:[^D\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:[D]{_FIELD})*+"
+_TERMINATED_FIELD = rf"\G({_FIELD})[D]"
 
 
 def split_records(text: ColumnOrName, delimiter: Column | str = ",", quote: Column | str = '"') -> Column:
@@ -58,7 +58,9 @@ def field_value(fields: ColumnOrName, position: Column) -> Column:
 
 def _raw_fields(record: ColumnOrName, delimiter: Column | str, quote: Column | str) -> Column:
     terminated = F.concat(record, F.lit(delimiter))
-    return F.regexp_extract_all(terminated, _pattern(_TERMINATED_FIELD, delimiter, quote))
+    minding_quotes = F.regexp_extract_all(terminated, _pattern(_TERMINATED_FIELD, delimiter, quote))
+    at_every_delimiter = F.split(record, F.concat(F.lit("\\"), F.lit(delimiter)))
+    return F.coalesce(F.when(F.contains(record, F.lit(quote)), minding_quotes), at_every_delimiter)
 
 
 def _without_mark(text: ColumnOrName) -> Column:
@@ -66,4 +68,4 @@ def _without_mark(text: ColumnOrName) -> Column:
 
 
 def _pattern(template: str, delimiter: Column | str, quote: Column | str) -> Column:
-    return F.format_string(template, F.lit(delimiter), F.lit(quote))
+    return F.replace(F.replace(F.lit(template), F.lit("D"), F.lit(delimiter)), F.lit("Q"), F.lit(quote))

@@ -42,7 +42,8 @@ def to_timestamp(text: ColumnOrName, formats: Sequence[str] = DEFAULT_DATE_FORMA
     unknown = [name for name in formats if name not in DATE_FORMATS]
     if unknown:
         raise ValueError(f"unknown date formats {unknown}; choose from {list(DATE_FORMATS)}")
-    return F.coalesce(*(_parse(text, name) for name in formats))
+    shortcut = [_parse_fixed_width(text)] if formats[0] == "M/d/yyyy" else []
+    return F.coalesce(*shortcut, *(_parse(text, name) for name in formats))
 
 
 def to_day(text: ColumnOrName, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
@@ -76,3 +77,9 @@ def _parse(text: ColumnOrName, format_name: str) -> Column:
     if "MMM" in format_name:
         rearranged = F.try_to_date(rearranged, "yyyy-MMM-d")
     return F.when(F.rlike(text, pattern), rearranged.try_cast("timestamp_ntz"))
+
+
+def _parse_fixed_width(text: ColumnOrName) -> Column:
+    """``MM/dd/yyyy``, the form of most delivered dates, can be cut up by position."""
+    rearranged = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))
+    return F.when(F.rlike(text, F.lit(r"\A\d\d/\d\d/[1-9]\d{3}\z")), rearranged).try_cast("timestamp_ntz")

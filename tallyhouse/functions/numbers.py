@@ -12,22 +12,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnOrName
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import padded
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_INTEGER = r"\A[+-]?\d++\z"
-_ZERO = r"\A[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = padded(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
+_INTEGER = padded(r"[+-]?\d++")
+_ZERO = padded(r"[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?")
+
+# The usual forms, which cannot overflow and can be cast as they are.
+_PLAIN_NUMBER = r"\A\d{1,18}+(?:\.\d*+)?+ *+\z"
+_PLAIN_INTEGER = r"\A\d{1,18}+\z"
 
 
 def to_number(text: ColumnOrName) -> Column:
     """A stripped decimal literal of finite value as a double; anything else is null."""
-    value = F.regexp_substr(strip(text), F.lit(_NUMBER)).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    value = _literal(text).try_cast("double")
+    finite = F.when(_matches(text, _NUMBER), F.when(F.abs(value) < math.inf, value))
+    return F.coalesce(F.when(_matches(text, _PLAIN_NUMBER), F.trim(text)).try_cast("double"), finite)
 
 
 def to_integer(text: ColumnOrName) -> Column:
     """Stripped, optionally signed digits within 64 bits as a bigint; ``7.0`` and ``1e3`` are null."""
-    return F.regexp_substr(strip(text), F.lit(_INTEGER)).try_cast("bigint")
+    return F.when(_matches(text, _INTEGER), _literal(text)).try_cast("bigint")
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
@@ -36,14 +41,14 @@ def to_whole_number(text: ColumnOrName) -> Column:
     The test is exact at any length: a value is integral when it has the same significant digits as
     the nearest integer. Going through a double would accept ``7.0000000000000001``.
     """
-    literal = strip(text)
+    literal = _literal(text)
     nearest = literal.try_cast("decimal(19,0)").try_cast("bigint")
-    at_least_one = F.rlike(literal, F.lit(_NUMBER)) & (F.abs(literal.try_cast("double")) >= 1)
-    integral = _significant_digits(literal) == _significant_digits(nearest.cast("string"))
-    return (
-        F.when(F.rlike(literal, F.lit(_INTEGER)), literal.try_cast("bigint"))
-        .when(F.rlike(literal, F.lit(_ZERO)), 0)
-        .when(at_least_one, F.when(integral, nearest))
+    at_least_one = F.when(_matches(text, _NUMBER), F.abs(literal.try_cast("double")) >= 1)
+    integral = F.equal_null(_significant_digits(text), _significant_digits(nearest.cast("string")))
+    return F.coalesce(
+        F.when(_matches(text, _PLAIN_INTEGER), F.trim(text)).try_cast("bigint"),
+        F.when(at_least_one, F.when(integral, nearest)),
+        F.when(_matches(text, _ZERO), 0),
     )
 
 
@@ -59,5 +64,13 @@ def percent(part: Column, whole: Column, places: int | None = None) -> Column:
     return F.bround(exact, places).cast("double")
 
 
-def _significant_digits(literal: Column) -> Column:
+def _matches(text: ColumnOrName, pattern: str) -> Column:
+    return F.rlike(text, F.lit(pattern))
+
+
+def _literal(text: ColumnOrName) -> Column:
+    return F.regexp_extract(text, _NUMBER, 1)
+
+
+def _significant_digits(literal: ColumnOrName) -> Column:
     return F.btrim(F.regexp_replace(literal, r"[eE].*|\D", ""), F.lit("0"))

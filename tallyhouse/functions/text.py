@@ -18,13 +18,19 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def padded(pattern: str) -> str:
-    """A regular expression for text that is ``pattern`` in full, apart from outer white space."""
-    return rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+    """A regular expression for text that is ``pattern``, its first group, apart from outer white space."""
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
 
 
 def strip(text: ColumnOrName) -> Column:
-    """Remove outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space.
+
+    Most text ends in visible ASCII on both sides once plain spaces are gone, and skips the slower search.
+    """
+    trimmed = F.trim(text)
+    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
+    visible_ends = (F.least(first, last) >= "!") & (F.greatest(first, last) <= "~")
+    return F.coalesce(F.when(visible_ends, trimmed), F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: ColumnOrName) -> Column:
@@ -44,6 +50,8 @@ def canonical_label(text: ColumnOrName, synonyms: Mapping[str, str]) -> Column:
     if not synonyms:
         return title_case(label)
     lowered = {spelling.lower(): canonical for spelling, canonical in synonyms.items()}
+    # A label that title case would give anyway is found faster by looking it up too.
+    lowered = {name.lower(): name for name in lowered.values() if name == name.title()} | lowered
     lookup = F.create_map(*(F.lit(item) for pair in lowered.items() for item in pair))
     return F.coalesce(F.try_element_at(lookup, F.lower(label)), title_case(label))
 

@@ -64,6 +64,15 @@ def number_blocks(
     return placed.withColumn(name, F.col("rows_before") + place + (start - 1)).drop("_block", "rows_before")
 
 
+def row_ids_within(few_rows: DataFrame, table: DataFrame, position: str, name: str = "id") -> DataFrame:
+    """Give a few rows of a table the ids that :func:`assign_row_id` would, without shuffling the table."""
+    positions = table.select(quoted(position))
+    their_blocks = few_rows.select(block_of(position))
+    neighbours = positions.select("*", block_of(position)).join(their_blocks, "_block", "left_semi").drop("_block")
+    ids = number_blocks(neighbours, block_offsets(positions, position), position, name)
+    return few_rows.join(ids, position).select(*map(quoted, few_rows.columns), name)
+
+
 def sort_and_number(df: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Sort by columns of any type and number the rows. Writing the result gives files in that order."""
     tagged = _sorted_slices(df, order_by).withColumn("_tag", F.monotonically_increasing_id())

@@ -15,6 +15,11 @@ from tallyhouse.operators.numbering import assign_row_id
 SHALLOW_PAGE_ROWS = 10_000
 
 
+def is_shallow(offset: int, limit: int | None) -> bool:
+    """Whether a page ends within the first :data:`SHALLOW_PAGE_ROWS` rows."""
+    return limit is not None and offset + limit <= SHALLOW_PAGE_ROWS
+
+
 def paginate(df: DataFrame, order_by: Sequence[str], offset: int = 0, limit: int | None = None) -> DataFrame:
     """Skip ``offset`` rows and take ``limit``, or all the rest, in an order that identifies each row.
 
@@ -25,7 +30,7 @@ def paginate(df: DataFrame, order_by: Sequence[str], offset: int = 0, limit: int
         raise ValueError(f"offset is negative: {offset}")
     if limit is not None and limit < 0:
         raise ValueError(f"limit is negative: {limit}")
-    if limit is not None and offset + limit <= SHALLOW_PAGE_ROWS:
+    if is_shallow(offset, limit):
         return fetch_ordered(df, order_by).offset(offset).limit(limit)
     if limit is None and offset <= SHALLOW_PAGE_ROWS:
         skipped = fetch_ordered(df.select(*map(quoted, order_by)), order_by).limit(offset)

@@ -94,9 +94,15 @@ def frequent_values(df: DataFrame, top: int = 15) -> DataFrame:
     return top_k(counts, [F.desc("row_count"), F.asc("column_value")], top, ["column_name"])
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """The exact number of ``distinct_values`` for every column that has a value."""
-    return cells(df).distinct().groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+def value_counts(df: DataFrame) -> DataFrame:
+    """The ``row_count`` of every ``column_name`` and ``column_value`` of a table of text.
+
+    Each column has a row for null, even if it counts 0, so that no column is missing from a profile.
+    """
+    values = df.unpivot([], None, "column_name", "column_value").withColumn("_rows", F.lit(1))
+    no_nulls = df.sparkSession.sql("SELECT 0 AS _rows").withColumn("column_name", F.explode(F.lit(df.columns)))
+    counted = values.unionByName(no_nulls, allowMissingColumns=True).groupBy("column_name", "column_value")
+    return counted.agg(F.sum("_rows").alias("row_count"))
 
 
 def profile_key_duplicates(df: DataFrame, key: str) -> DataFrame:

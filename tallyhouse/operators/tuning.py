@@ -15,9 +15,9 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Share a scan of few splits among all cores ahead of heavy per-row work; a large scan is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < len(df.inputFiles()) < cores or df.rdd.getNumPartitions() >= cores:
+    if not 0 < len(df.inputFiles()) < cores or df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *unique_key)

@@ -26,12 +26,12 @@ _ORIGIN = ["file_id", "record_no"]
 
 def infer_export_types(files: DataFrame) -> DataFrame:
     """The type that each column of each file would get on its own; one dirty value makes it text."""
-    return infer_types(file_cells(spread(files)), ["file_id", "col_position", "column_name"], "raw_value")
+    return infer_types(file_cells(spread(files, "file_id")), ["file_id", "col_position", "column_name"], "raw_value")
 
 
 def parse_export_dates(files: DataFrame) -> DataFrame:
     """Every value of every file's date columns, with the format guessed for it and its time."""
-    values = file_cells(spread(files.select("file_id", "csv_text"))).dropna(subset="raw_value")
+    values = file_cells(spread(files.select("file_id", "csv_text"), "file_id")).dropna(subset="raw_value")
     return guess_dates(values, ["file_id", "col_position"], "column_name", "raw_value")
 
 
@@ -44,10 +44,10 @@ def ingest_unknown_layout(exports: Exports, warehouse: Warehouse, agreement: flo
     width, and ``_unreadable_values`` with the text that did not fit its column's type.
     """
     files = open_exports(warehouse.spark, exports)
-    layouts = _name_columns(materialize(detect_layouts(spread(files)).drop("csv_text"), "layouts"))
+    layouts = _name_columns(materialize(detect_layouts(spread(files, "file_id")).drop("csv_text"), "layouts"))
     layouts = warehouse.table(f"{DETECTED_TABLE}_layouts").replace(layouts)
     names = _table_columns(layouts)
-    texts = materialize(_text_table(spread(files.select("file_id", "csv_text")), layouts, names), "texts")
+    texts = materialize(_text_table(spread(files.select("file_id", "csv_text"), "file_id"), layouts, names), "texts")
 
     complete = texts.where(F.isnull("_ragged")).drop("_ragged")
     conversions = inferred_conversions(complete.drop(*_ORIGIN), LENIENT_PARSERS, agreement) if names else {}

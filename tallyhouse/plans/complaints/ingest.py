@@ -114,7 +114,7 @@ def _with_verdict(files: DataFrame) -> DataFrame:
 def _parse(files: DataFrame) -> DataFrame:
     """Every record of the accepted files: its raw text, whether it is ``complete``, and its fields by name."""
     positions = F.transform(F.lit(list(REQUIRED_HEADERS)), lambda name: F.array_position("header", name).cast("int"))
-    accepted = compute_once(_with_verdict(spread(files)).where("passed"), positions=positions)
+    accepted = compute_once(_with_verdict(spread(files, "file_id")).where("passed"), positions=positions)
     records = file_records(accepted.select("file_id", "column_count", "positions", "csv_text")).where("record_no > 0")
     values = [f"nullif(get(fields, positions[{place}] - 1), '') AS {name}" for place, name in enumerate(FIELDS)]
     return compute_once(records, fields=split_fields("record")).selectExpr(

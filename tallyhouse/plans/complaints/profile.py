@@ -7,25 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.dates import to_timestamp
+from tallyhouse.functions.numbers import percent, to_whole_number
 from tallyhouse.operators.aggregates import subtotals, with_previous_step
 from tallyhouse.operators.cleaning import require_columns
 from tallyhouse.operators.paging import limit_rows
-from tallyhouse.operators.profiling import (
-    distinct_counts,
-    null_counts,
-    profile_columns,
-    profile_key_duplicates,
-    profile_value_counts,
-)
+from tallyhouse.operators.profiling import null_counts, profile_key_duplicates, profile_value_counts, value_counts
 from tallyhouse.operators.sketches import distinct_estimate, distinct_sketch
-from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.complaints.reports import yearly_counts
 from tallyhouse.plans.complaints.schema import (
     FIELDS,
     ID,
     POSITION,
-    TYPED_FIELDS,
+    RECORDED,
+    WHOLE_NUMBER_FIELDS,
     clean_complaints,
     complaint_year,
     precinct,
@@ -52,28 +47,41 @@ def write_profile_report(complaints: DataFrame, warehouse: Warehouse) -> dict[st
 
 
 def column_profile(complaints: DataFrame) -> DataFrame:
-    """Every field's profile at the stages ``raw`` and ``clean``.
+    """Every field's profile at the stages ``raw`` and ``clean``, from one scan.
 
-    Cleaning touches four fields. They are profiled in both forms, under the names ``raw:FIELD`` and
-    ``clean:FIELD``; the others are profiled once, as ``raw,clean:FIELD``.
+    Both stages are read off the counts of the stored values, so each different value is parsed once.
     """
-    raw_copies = spread(complaints.select(*FIELDS)).withColumns({f"raw:{name}": F.col(name) for name in TYPED_FIELDS})
-    labels = {name: f"clean:{name}" if name in TYPED_FIELDS else f"raw,clean:{name}" for name in FIELDS}
-    staged = clean_complaints(raw_copies).withColumnsRenamed(labels)
-    profiled = profile_columns(staged).join(distinct_counts(staged), "column_name", "left")
-
-    field = F.substring_index("column_name", ":", -1)
-    return profiled.select(
-        F.explode(F.split(F.substring_index("column_name", ":", 1), ",")).alias("stage"),
-        field.alias("column_name"),
-        F.array_position(F.lit(list(FIELDS)), field).cast("int").alias("col_position"),
-        F.expr("decode(data_type, 'bigint', 'integer', 'timestamp_ntz', 'timestamp', 'text') AS data_type"),
+    name, stored = F.col("column_name"), F.col("column_value")
+    clean_type = F.when(name.isin(*WHOLE_NUMBER_FIELDS), "integer").when(name == RECORDED, "timestamp").otherwise("text")
+    values = value_counts(complaints.select(*FIELDS)).withColumns(
+        {
+            "as_integer": F.when(clean_type == "integer", to_whole_number(stored)),
+            "as_time": F.when(clean_type == "timestamp", to_timestamp(stored)),
+        }
+    )
+    values = values.selectExpr("*", "coalesce(string(as_integer), string(as_time)) AS parsed")
+    columns = values.groupBy("column_name").agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(nvl2(column_value, row_count, 0)) AS stored_values"),
+        F.expr("sum(nvl2(parsed, row_count, 0)) AS parsed_values"),
+        F.expr("count(column_value) AS stored_distinct"),
+        F.expr("count(DISTINCT parsed) AS parsed_distinct"),
+        F.expr("coalesce(string(min(as_integer)), string(min(as_time))) AS lowest"),
+        F.expr("coalesce(string(max(as_integer)), string(max(as_time))) AS highest"),
+    )
+    stages = F.create_map(F.lit("raw"), F.lit("text"), F.lit("clean"), clean_type)
+    position = F.array_position(F.lit(list(FIELDS)), name).cast("int").alias("col_position")
+    return columns.select("*", position, F.explode(stages).alias("stage", "data_type")).selectExpr(
+        "stage",
+        "column_name",
+        "col_position",
+        "data_type",
         "row_count",
-        "non_null",
-        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
-        percent(F.expr("row_count - non_null"), F.col("row_count")).alias("null_percent"),
-        "min_value",
-        "max_value",
+        "if(data_type = 'text', stored_values, parsed_values) AS non_null",
+        "if(data_type = 'text', stored_distinct, parsed_distinct) AS distinct_values",
+        "try_divide(100D * (row_count - non_null), row_count) AS null_percent",
+        "if(data_type = 'text', NULL, lowest) AS min_value",
+        "if(data_type = 'text', NULL, highest) AS max_value",
     )
 
 

@@ -74,7 +74,7 @@ def ingest_unknown_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the complaints with year, month and precinct as integers and the date as a timestamp."""
-    return quality.publish_clean(spread(_complaints(spark, data_dir)), Warehouse.scratch(spark))
+    return quality.publish_clean(spread(_complaints(spark, data_dir), POSITION), Warehouse.scratch(spark))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,6 @@ PRECINCT = "complaint_precinct_code"
 
 STORED_SCHEMA = ", ".join([f"{POSITION} bigint", *(f"{field} string" for field in FIELDS)])
 WHOLE_NUMBER_FIELDS = (YEAR, MONTH, PRECINCT)
-TYPED_FIELDS = (*WHOLE_NUMBER_FIELDS, RECORDED)
 
 # Inclusive bounds of plausible values.
 YEAR_RANGE = (2000, 2100)

@@ -42,13 +42,13 @@ def list_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third page of five of the records for women in 2021. ``sort`` names no column and is ignored."""
     filters = {"sex": "Female", "report_year": "2021", "sort": "newest"}
     output = fresh_path(spark, "records-page")
-    return _id_first(records.list_records(_numbered(spark, data_dir), output, filters, offset=10, limit=5))
+    return _id_first(records.list_records(_raw(spark, data_dir), output, filters, offset=10, limit=5))
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the records for women, after the first ten, as CSV, and return them as read back."""
-    numbered, output = _numbered(spark, data_dir), fresh_path(spark, "records-csv")
-    return _id_first(records.list_records(numbered, output, {"sex": "Female"}, offset=10, output_format="csv"))
+    raw, output = _raw(spark, data_dir), fresh_path(spark, "records-csv")
+    return _id_first(records.list_records(raw, output, {"sex": "Female"}, offset=10, output_format="csv"))
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def matching_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def browse(spark: SparkSession, data_dir: str, offset: int = 10, limit: int = 25) -> DataFrame:
     """A page of all records: a query with paging but no filters."""
-    return _id_first(records.find_records(_numbered(spark, data_dir), offset=offset, limit=limit))
+    return _id_first(records.find_records(_raw(spark, data_dir), offset=offset, limit=limit))
 
 
 def record_by_id(spark: SparkSession, data_dir: str, record_id: int = 10) -> DataFrame:

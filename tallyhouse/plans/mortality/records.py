@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.cleaning import normalize_category, trim_strings
 from tallyhouse.operators.filtering import filter_any_column
-from tallyhouse.operators.numbering import assign_row_id
-from tallyhouse.operators.paging import paginate
+from tallyhouse.operators.numbering import assign_row_id, row_ids_within
+from tallyhouse.operators.paging import is_shallow, paginate
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.exports import emit
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 
 RECORDS_TABLE = "mortality"
@@ -46,8 +47,18 @@ def publish_records(raw: DataFrame | str, warehouse: Warehouse) -> DataFrame:
 def find_records(
     records: DataFrame, filters: Mapping[str, object] | None = None, offset: int = 0, limit: int | None = None
 ) -> DataFrame:
-    """One page, in id order, of the numbered records that match all filters."""
-    return paginate(filter_any_column(records.drop(POSITION), filters or {}), [ID], offset, limit)
+    """One page, in id order, of the records that match all filters. They may be published or still raw.
+
+    Raw positions sort as ids do, so a short page is cut first and only its own records are numbered.
+    """
+    wanted = {name: text for name, text in (filters or {}).items() if name != POSITION}
+    if ID in records.columns:
+        return paginate(filter_any_column(records, wanted), [ID], offset, limit).drop(POSITION)
+    if ID in wanted or not is_shallow(offset, limit):
+        matches = materialize(filter_any_column(number_records(records), wanted), "matches")
+        return find_records(matches, None, offset, limit)
+    page = paginate(filter_any_column(clean_records(records), wanted), [POSITION], offset, limit)
+    return row_ids_within(page, records, POSITION, ID).drop(POSITION)
 
 
 def list_records(

@@ -76,22 +76,32 @@ def _read_requests(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _matches(records: DataFrame, columns: Sequence[str], filters: DataFrame) -> DataFrame:
-    """Every ``filter_id`` and ``id`` that match, by an equi-join.
+    """Every ``filter_id`` and ``id`` that match.
 
     A filter's shape is the set of columns it names, as a bit mask. A record is offered once for each
-    shape in use, with its other columns blanked, and meets at most one filter per shape. The work thus
-    grows with the records, times a number that the table's width bounds, but not with the requests.
+    shape in use, under the combined hash of its values in those columns, and the filter with that hash
+    checks the values themselves. The work thus grows with the records, times a number that the table's
+    width bounds, but not with the requests.
     """
-    slots = range(len(columns))
-    shape = " + ".join(f"if(wanted[{slot}] IS NULL, 0L, {1 << slot}L)" for slot in slots)
-    shapes = filters.selectExpr(f"collect_set({shape})").scalar()
-    texts = records.selectExpr(ID, *(f"string({quoted(name)}) AS text_{slot}" for slot, name in enumerate(columns)))
-    filled = " + ".join(f"if(text_{slot} IS NULL, 0L, {1 << slot}L)" for slot in slots)
-    offers = (
-        texts.select("*", F.expr(filled).alias("filled"))
-        .select("*", F.explode(shapes).alias("shape"))
-        .where("shape & filled = shape")
-        .selectExpr(ID, *(f"if(shape & {1 << slot}L = 0, NULL, text_{slot}) AS text_{slot}" for slot in slots))
+
+    def over_columns(template: str, operator: str = ", ") -> str:
+        parts = (template.format(n=n, bit=f"{1 << n}L", column=quoted(name)) for n, name in enumerate(columns))
+        return operator.join(parts)
+
+    asked = filters.selectExpr(
+        "filter_id",
+        "wanted",
+        over_columns("nvl2(wanted[{n}], {bit}, 0)", " | ") + " AS shape",
+        over_columns("nvl2(wanted[{n}], xxhash64({n}, wanted[{n}]), 0)", " ^ ") + " AS signature",
+    )
+    hashed = records.selectExpr(
+        ID, "inline(array(struct(" + over_columns("string({column}) AS text_{n}, xxhash64({n}, string({column})) AS hash_{n}") + ")))"
+    )
+    offers = hashed.withColumn("shape", F.explode(asked.agg(F.collect_set("shape")).scalar())).selectExpr(
+        ID,
+        "shape",
+        over_columns("if(shape & {bit} = 0, 0, hash_{n})", " ^ ") + " AS signature",
+        *(f"if(shape & {1 << n}L = 0, NULL, text_{n}) AS text_{n}" for n in range(len(columns))),
     )
-    asked = filters.selectExpr("filter_id", *(f"wanted[{slot}] AS text_{slot}" for slot in slots))
-    return join_lookup(offers, asked, asked.columns[1:]).select("filter_id", ID)
+    values_agree = over_columns("(wanted[{n}] IS NULL OR wanted[{n}] = text_{n})", " AND ")
+    return offers.join(asked, ["shape", "signature"]).where(values_agree).select("filter_id", ID)

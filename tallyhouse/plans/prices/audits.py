@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.operators.checks import key_violations
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.plans.prices.vintages import KEY, Catalog, key_counts, key_finding, vintage_label
+from tallyhouse.plans.prices.vintages import KEY, Catalog, key_finding, summarize_vintages, vintage_label
 
 
 def unloadable_keys(catalog: Catalog) -> DataFrame:
@@ -21,13 +21,7 @@ def unloadable_keys(catalog: Catalog) -> DataFrame:
 
 def catalog_audit(catalog: Catalog) -> DataFrame:
     """Every release that is catalogued or has lines: its size, its span of months and a ``finding``."""
-    delivered = key_counts(
-        catalog.lines(),
-        "release_id",
-        F.count_if(F.isnull("cpi")).alias("null_values"),
-        F.min("dates").alias("first_dates"),
-        F.max("dates").alias("last_dates"),
-    )
+    delivered = summarize_vintages(catalog.lines(), "release_id")
     counts = ["line_count", "null_values"]
     finding = F.when(F.isnull("series_id"), "not_in_catalog").otherwise(key_finding())
     audited = catalog.releases.join(delivered, "release_id", "full_outer").fillna(0, counts)

@@ -18,7 +18,7 @@ from tallyhouse.functions.text import header_name, strip
 from tallyhouse.operators.csv_records import file_records, with_header
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.tuning import compute_once
-from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_counts, key_finding, vintage_label
+from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_finding, summarize_vintages, vintage_label
 from tallyhouse.sources.csv_files import with_file_text
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
@@ -65,7 +65,7 @@ class Deliveries:
         """Judge every file by its header and keys: the lines of the sound ones, and an outcome per file."""
         lines = materialize(self.lines(), "lines")
         outcome = F.when(F.col("outcome") == "ok", key_finding()).otherwise(F.col("outcome"))
-        report = self.headers().join(key_counts(lines, "file_id"), "file_id", "left")
+        report = self.headers().join(summarize_vintages(lines, "file_id"), "file_id", "left")
         report = report.select(*self.files.drop("csv_text").columns, vintage_label(), outcome.alias("outcome"))
         report = materialize(report, "files")
         sound = join_lookup(lines, report.where("outcome <> 'ok'"), ["file_id"], "left_anti")

@@ -82,7 +82,7 @@ def upsert_changed_only(spark: SparkSession, data_dir: str, pull_date: Moment =
 
 def load_from_files(spark: SparkSession, data_dir: str, pull_date: Moment = FILES_PULL_DATE) -> DataFrame:
     """Upsert each series' latest delivered file into the stored table."""
-    source, warehouse = Deliveries(spread(_files(spark, data_dir))), _with_stored_copy(spark, data_dir, "inc")
+    source, warehouse = Deliveries(spread(_files(spark, data_dir), "file_id")), _with_stored_copy(spark, data_dir, "inc")
     return loads.load("inc", source, warehouse, pull_date, loaded_at=pull_date).rows
 
 
@@ -126,7 +126,7 @@ def file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and values of all readable delivered files."""
-    return read_deliveries(Deliveries(spread(_files(spark, data_dir))), Warehouse.scratch(spark)).drop("arrived_at")
+    return read_deliveries(Deliveries(spread(_files(spark, data_dir), "file_id")), Warehouse.scratch(spark)).drop("arrived_at")
 
 
 def asof_release(spark: SparkSession, data_dir: str) -> DataFrame:

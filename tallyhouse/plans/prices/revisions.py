@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment
-from tallyhouse.functions.periods import is_period
+from tallyhouse.functions.periods import is_period, month_index, period_text
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merging import compare_snapshots, stamp_lineage
-from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA, Catalog, VintageSource, releases_as_of, vintage_label
+from tallyhouse.operators.tuning import compute_once
+from tallyhouse.plans.prices.vintages import (
+    KEY,
+    SERIES_SCHEMA,
+    Catalog,
+    VintageSource,
+    normalize_lines,
+    releases_as_of,
+    vintage_label,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table, Warehouse
@@ -30,11 +39,11 @@ def archive_table(warehouse: Warehouse) -> Table:
 def archive_vintages(catalog: Catalog, warehouse: Warehouse, loaded_at: Moment | None = None) -> DataFrame:
     """Replace the archive by all catalogued lines, sound or not, and set the uncatalogued ones aside.
 
-    The archive has a folder per release date. Range partitioning spreads a date on which most series
-    release over many files and gives a quiet date a single one.
+    The archive has a folder per release date. Rebalancing splits a date on which most series release
+    over many files, and gives a quiet date a single one.
     """
-    lines = stamp_lineage(catalog.lines_of(catalog.releases), vintage_label(), loaded_at)
-    laid_out = lines.repartitionByRange("source_vintage", "release_id", "line_no")
+    dated = join_lookup(catalog.raw_lines, catalog.releases, ["release_id"])
+    laid_out = normalize_lines(stamp_lineage(dated, vintage_label(), loaded_at).hint("rebalance", "source_vintage"))
     strays = catalog.raw_lines.join(catalog.releases, "release_id", "left_anti")
     archive, _ = run_together(
         warehouse.spark,
@@ -81,16 +90,17 @@ def release_changes(catalog: Catalog) -> DataFrame:
 
 def first_versus_latest(catalog: Catalog) -> DataFrame:
     """Each month's first and latest non-null value, and how often it changed in between."""
-    publications = catalog.lines_of(catalog.timeline()).where(F.isnotnull("cpi"))
     before = F.lag("cpi").over(Window.partitionBy(*KEY).orderBy("vintage_no"))
-    compared = publications.withColumn("revised", F.col("cpi") != before).groupBy(*KEY)
-    return compared.agg(
+    lines = compute_once(catalog.lines_of(catalog.timeline()), value=F.col("cpi"))
+    publications = lines.dropna(subset="value").selectExpr(*KEY, "vintage_no", "release_date", "value AS cpi")
+    months = publications.withColumn("revised", F.col("cpi") != before).groupBy(*KEY).agg(
         F.min("release_date").alias("first_release"),
         F.min_by("cpi", "vintage_no").alias("first_cpi"),
         F.max("release_date").alias("latest_release"),
         F.max_by("cpi", "vintage_no").alias("latest_cpi"),
         F.count_if("revised").alias("revision_count"),
-    ).selectExpr("*", "latest_cpi - first_cpi AS total_revision")
+    )
+    return months.selectExpr("*", "latest_cpi - first_cpi AS total_revision")
 
 
 def method_drift(catalog: Catalog) -> DataFrame:
@@ -114,11 +124,9 @@ def value_known_at_pull(pulls: DataFrame, catalog: Catalog) -> DataFrame:
     The answer is worked out once per release and then looked up, so pulls never meet lines.
     """
     timeline = materialize(catalog.timeline(), "timeline")
-    newest = (
-        catalog.lines()
-        .where(is_period("dates") & F.isnotnull("cpi"))
-        .groupBy("release_id")
-        .agg(F.max("dates").alias("dates"), F.max_by("cpi", "dates").alias("cpi_then"))
+    monthly = compute_once(catalog.lines(), month=F.when(is_period("dates"), month_index("dates")), value=F.col("cpi"))
+    newest = monthly.dropna(subset=["month", "value"]).groupBy("release_id").agg(
+        period_text(F.max("month")).alias("dates"), F.max_by("value", "month").alias("cpi_then")
     )
     today = catalog.lines_of(timeline.where(F.isnull("next_date"))).selectExpr(*KEY, "cpi AS cpi_now")
     answers = timeline.join(newest, "release_id", "left").join(today, KEY, "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.functions.numbers import to_number
+from tallyhouse.functions.periods import is_period, month_index, period_text
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.joins import asof_join, join_lookup
 from tallyhouse.operators.merging import stamp_lineage
@@ -61,13 +62,11 @@ class Catalog:
 
     def lines(self) -> DataFrame:
         """Every line, catalogued or not, with its stripped ``dates`` and numeric ``cpi``."""
-        return self.raw_lines.select(
-            "release_id", "line_no", strip("date_text").alias("dates"), to_number("cpi_text").alias("cpi")
-        )
+        return normalize_lines(self.raw_lines)
 
     def lines_of(self, releases: DataFrame) -> DataFrame:
-        """The lines of the given releases, each with its release's columns."""
-        return join_lookup(self.lines(), releases, ["release_id"])
+        """The :meth:`lines` of the given releases, each with its release's columns."""
+        return normalize_lines(join_lookup(self.raw_lines, releases, ["release_id"]))
 
     def as_of(self, pull_date: Moment) -> Snapshot:
         released = F.when(F.col("release_date") <= day_literal(pull_date), F.struct("release_date", "release_id"))
@@ -76,13 +75,13 @@ class Catalog:
         lines = materialize(self.lines_of(chosen).select(*KEY, "cpi", "source_vintage"), "vintages")
 
         outcome = F.when(F.isnull("release_id"), "no_release").otherwise(key_finding())
-        report = chosen.join(key_counts(lines, "series_id"), "series_id", "left")
+        report = chosen.join(summarize_vintages(lines, "series_id"), "series_id", "left")
         report = materialize(report.select("series_id", "source_vintage", outcome.alias("outcome")), "choice")
         return Snapshot(join_lookup(lines, report.where("outcome <> 'ok'"), ["series_id"], "left_anti"), report)
 
     def findings(self) -> DataFrame:
         """The catalogued releases with their ``line_count`` and their :func:`key_finding`."""
-        counted = self.releases.join(key_counts(self.lines(), "release_id"), "release_id", "left")
+        counted = self.releases.join(summarize_vintages(self.lines(), "release_id"), "release_id", "left")
         return counted.select(*self.releases.columns, "line_count", key_finding().alias("finding"))
 
     def timeline(self) -> DataFrame:
@@ -90,7 +89,7 @@ class Catalog:
 
         A series has at most one release a day, which bounds its window.
         """
-        sound = key_counts(self.lines(), "release_id").where(key_finding() == "ok")
+        sound = summarize_vintages(self.lines(), "release_id").where(key_finding() == "ok")
         series = Window.partitionBy("series_id")
         in_order = series.orderBy("release_date", "release_id")
         return self.releases.join(sound, "release_id", "left_semi").select(
@@ -106,13 +105,37 @@ def vintage_label(release_date: str = "release_date") -> Column:
     return F.col(release_date).cast("string").alias("source_vintage")
 
 
-def key_counts(lines: DataFrame, vintage: str, *extra: Column) -> DataFrame:
-    """Per vintage, the counts that :func:`key_finding` needs. The shuffle is by vintage and month."""
-    return lines.groupBy(vintage).agg(
+def normalize_lines(raw_lines: DataFrame) -> DataFrame:
+    """Replace ``date_text`` and ``cpi_text`` by ``dates`` and ``cpi``."""
+    parsed = raw_lines.withColumns({"dates": strip("date_text"), "cpi": to_number("cpi_text")})
+    return parsed.drop("date_text", "cpi_text")
+
+
+def summarize_vintages(lines: DataFrame, vintage: str) -> DataFrame:
+    """Per vintage: the counts that :func:`key_finding` needs, its ``null_values`` and its span of keys.
+
+    Counting different keys would shuffle every line. Instead each task marks the months it sees in 64-bit
+    masks, and only those are shuffled; a key that is no month gets a mask of its own, so the count is exact.
+    Spark computes only the columns that the caller goes on to use.
+    """
+    months = lines.withColumn("month", F.when(is_period("dates"), month_index("dates")))
+    odd_key = F.when(F.isnull("month"), F.col("dates")).alias("odd_key")
+    masks = months.groupBy(vintage, F.shiftright("month", 6), odd_key).agg(
         F.count("*").alias("line_count"),
         F.count("dates").alias("filled_keys"),
-        F.count_distinct("dates").alias("distinct_keys"),
-        *extra,
+        F.expr("bit_count(bit_or(shiftleft(1L, coalesce(month, 0) & 63))) AS distinct_keys"),
+        F.count_if(F.isnull("cpi")).alias("null_values"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+    )
+
+    def key_at(month: str) -> Column:
+        return F.nvl2(month, period_text(F.col(month)), "odd_key")
+
+    return masks.groupBy(vintage).agg(
+        *(F.sum(name).alias(name) for name in ("line_count", "filled_keys", "distinct_keys", "null_values")),
+        F.min(key_at("first_month")).alias("first_dates"),
+        F.max(key_at("last_month")).alias("last_dates"),
     )
 
 

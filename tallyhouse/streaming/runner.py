@@ -44,12 +44,17 @@ class MicroBatch:
     tag: str
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        if not table.has_write(self.tag):
-            table.append(rows, tag=self.tag)
+        self._write_once(table, table.append, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        if not table.has_write(self.tag):
-            table.replace(rows, tag=self.tag)
+        self._write_once(table, table.replace, rows)
+
+    def _write_once(self, table: Table, write: Callable[..., DataFrame], rows: DataFrame) -> None:
+        if table.has_write(self.tag):
+            # Spark commits a batch's state only when the batch is read.
+            self.rows.write.format("noop").mode("overwrite").save()
+        else:
+            write(rows, tag=self.tag)
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -74,13 +79,7 @@ def drain(
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            # State is committed only when the batch is read, so it is read even if all writes are skipped.
-            rows.count()
-            write(MicroBatch(rows, f"{query_id}.{batch_id}"))
-        finally:
-            rows.unpersist()
+        write(MicroBatch(rows, f"{query_id}.{batch_id}"))
 
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(availableNow=True)
     with _defaults(spark, LARGE_STATE_SETTINGS if mode == "update" else {}):

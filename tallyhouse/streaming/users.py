@@ -23,8 +23,12 @@ def register(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     refusals = warehouse.table(REJECTED_TABLE, rejected(judged).schema)
 
     def write(batch: MicroBatch) -> None:
-        batch.append(users, accepted(batch.rows))
-        batch.append(refusals, rejected(batch.rows))
+        requests = batch.rows.persist()
+        try:
+            batch.append(users, accepted(requests))
+            batch.append(refusals, rejected(requests))
+        finally:
+            requests.unpersist()
 
     drain(judged, warehouse, SIGNED_UP_TABLE, write, "update")
     return users.create_if_absent().read()
