@@ -142,7 +142,8 @@ def argument_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(handler: Callable[[Warehouse, Namespace], int | None], *positionals: str) -> ArgumentParser:
-        added = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
+        purpose = handler.__doc__
+        added = commands.add_parser(handler.__name__.replace("_", "-"), help=purpose, description=purpose)
         added.set_defaults(handler=handler)
         for name in positionals:
             added.add_argument(name)

@@ -39,9 +39,12 @@ def strip_to_null(text: ColumnOrName) -> Column:
 
 
 def title_case(text: ColumnOrName) -> Column:
-    """Capitalize every run of letters, so ``non-binary`` gives ``Non-Binary``."""
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    """Capitalize every run of letters, so ``non-binary`` gives ``Non-Binary``.
+
+    ``initcap`` works on words, so each run is lent a leading space for the moment.
+    """
+    as_words = F.regexp_replace(text, r"\p{L}++", " $0")
+    return F.regexp_replace(F.initcap(as_words), r" (?=\p{L})", "")
 
 
 def canonical_label(text: ColumnOrName, synonyms: Mapping[str, str]) -> Column:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The default of spark.sql.files.openCostInBytes, below which Spark does not cut a file.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
@@ -16,8 +19,11 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(df: DataFrame, *unique_key: str) -> DataFrame:
-    """Share a scan of few splits among all cores ahead of heavy per-row work; a large scan is left alone."""
+    """Share a small input among all cores ahead of heavy per-row work.
+
+    A compressed file of a few megabytes is read by one task, however many rows it holds. An input whose
+    estimated size gives every core a split of its own is left alone, so large tables are never shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if not 0 < len(df.inputFiles()) < cores or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *unique_key)
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores, *unique_key) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else df

@@ -31,5 +31,7 @@ def linked_cases(complaints: DataFrame) -> DataFrame:
     # Each arrest is counted once, at its first complaint.
     members = links.groupBy("complaint_id").agg(F.expr("count_if(complaint_id = first_id) AS arrests"))
     members = members.join(roots, "complaint_id", "left").withColumn("case_id", F.coalesce("root", "complaint_id"))
-    sizes = members.groupBy("case_id").agg(F.count("*").alias("case_complaints"), F.sum("arrests").alias("case_arrests"))
+    sizes = members.groupBy("case_id").agg(
+        F.count("*").alias("case_complaints"), F.sum("arrests").alias("case_arrests")
+    )
     return join_lookup(members, sizes, ["case_id"]).select("complaint_id", *sizes.columns)

@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.tuning import compute_once, spread
 from tallyhouse.plans.complaints.ingest import Exports, open_exports
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 DETECTED_TABLE = "complaints_detected"
@@ -35,6 +35,7 @@ def parse_export_dates(files: DataFrame) -> DataFrame:
     return guess_dates(values, ["file_id", "col_position"], "column_name", "raw_value")
 
 
+@scratch_scope()
 def ingest_unknown_layout(exports: Exports, warehouse: Warehouse, agreement: float = 0.9) -> DataFrame:
     """Create one typed table from files of unknown layout, and return it as read back.
 

@@ -19,7 +19,7 @@ from tallyhouse.operators.tuning import compute_once, spread
 from tallyhouse.plans.complaints.schema import FIELDS, ID, POSITION, REQUIRED_HEADERS, complaint_year
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import list_files, with_file_text
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 COMPLAINTS_TABLE = "complaints"
@@ -76,6 +76,7 @@ def append_new_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     return _with_reports(lambda: table.append(new_rows), files, records, warehouse, require_id=True)
 
 
+@scratch_scope()
 def summarize_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Write the complaint counts per known year, and whether they add up to the accepted records."""
     files = open_exports(warehouse.spark, exports)
@@ -123,7 +124,11 @@ def _parse(files: DataFrame) -> DataFrame:
 
 
 def _with_reports(
-    action: Callable[[], DataFrame], files: DataFrame, records: DataFrame, warehouse: Warehouse, require_id: bool = False
+    action: Callable[[], DataFrame],
+    files: DataFrame,
+    records: DataFrame,
+    warehouse: Warehouse,
+    require_id: bool = False,
 ) -> DataFrame:
     """Run a job's main action while writing its refused files and quarantined records."""
     refused = check_headers(files).where("NOT passed").drop("passed")

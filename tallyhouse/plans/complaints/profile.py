@@ -14,6 +14,7 @@ from tallyhouse.operators.cleaning import require_columns
 from tallyhouse.operators.paging import limit_rows
 from tallyhouse.operators.profiling import null_counts, profile_key_duplicates, profile_value_counts, value_counts
 from tallyhouse.operators.sketches import distinct_estimate, distinct_sketch
+from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.complaints.reports import yearly_counts
 from tallyhouse.plans.complaints.schema import (
     FIELDS,
@@ -21,7 +22,6 @@ from tallyhouse.plans.complaints.schema import (
     POSITION,
     RECORDED,
     WHOLE_NUMBER_FIELDS,
-    clean_complaints,
     complaint_year,
     precinct,
 )
@@ -52,8 +52,9 @@ def column_profile(complaints: DataFrame) -> DataFrame:
     Both stages are read off the counts of the stored values, so each different value is parsed once.
     """
     name, stored = F.col("column_name"), F.col("column_value")
-    clean_type = F.when(name.isin(*WHOLE_NUMBER_FIELDS), "integer").when(name == RECORDED, "timestamp").otherwise("text")
-    values = value_counts(complaints.select(*FIELDS)).withColumns(
+    typed = F.when(name.isin(*WHOLE_NUMBER_FIELDS), "integer").when(name == RECORDED, "timestamp")
+    clean_type = typed.otherwise("text")
+    values = value_counts(spread(complaints, POSITION).select(*FIELDS)).withColumns(
         {
             "as_integer": F.when(clean_type == "integer", to_whole_number(stored)),
             "as_time": F.when(clean_type == "timestamp", to_timestamp(stored)),

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import to_timestamp
 from tallyhouse.functions.numbers import to_whole_number
 from tallyhouse.operators.aggregates import latest_per_key
-from tallyhouse.operators.checks import check_has_rows, check_range, check_totals, failed_rules, out_of_range, run_checks
+from tallyhouse.operators.checks import (
+    check_has_rows,
+    check_range,
+    check_totals,
+    failed_rules,
+    out_of_range,
+    run_checks,
+)
 from tallyhouse.operators.cleaning import coercion_losses, missing_columns, require_columns
-from tallyhouse.operators.tuning import compute_once
+from tallyhouse.operators.tuning import compute_once, spread
 from tallyhouse.plans.complaints.schema import (
     FIELDS,
     ID,
@@ -86,13 +93,17 @@ def row_rules() -> dict[str, Column]:
 
 def quarantine(complaints: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the passing rows cleaned and the failing ones raw with their ``reasons``; return the latter."""
-    parsed = with_year_and_month(require_columns(complaints, FIELDS))
-    judged = parsed.withColumn("reasons", failed_rules(row_rules())).drop("_year", "_month")
-    passing = clean_complaints(judged.where(F.isnull("reasons")).drop("reasons"))
+    reasons = failed_rules(row_rules())
+
+    def judge(rows: DataFrame) -> DataFrame:
+        return with_year_and_month(rows).withColumn("reasons", reasons).drop("_year", "_month")
+
+    failing = judge(require_columns(complaints, FIELDS)).dropna(subset="reasons")
+    passing = clean_complaints(judge(spread(complaints, POSITION)).where(F.isnull("reasons")).drop("reasons"))
     passed, failed, expected = run_together(
         warehouse.spark,
         lambda: warehouse.table(PASSED_TABLE).replace(passing),
-        lambda: warehouse.table(QUARANTINE_TABLE).replace(judged.dropna(subset="reasons")),
+        lambda: warehouse.table(QUARANTINE_TABLE).replace(failing),
         complaints.count,
     )
     written = passed.select().union(failed.select()).count()

@@ -163,7 +163,7 @@ def search(
 
 
 def by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the complaint counts per year as JSON, unknown years last, and return them in that order."""
+    """Emit the complaint counts per year as JSON, unknown years last, and return them as read back."""
     return reports.emit_yearly_counts(_complaints(spark, data_dir), fresh_path(spark, "complaints-by-year"))
 
 

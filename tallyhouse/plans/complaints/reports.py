@@ -29,9 +29,8 @@ def yearly_counts(complaints: DataFrame, dropna: bool = False) -> DataFrame:
 
 
 def emit_yearly_counts(complaints: DataFrame, output: str) -> DataFrame:
-    """Write the yearly counts as a JSON array by ascending year, unknown last, and return them so."""
-    order = [F.asc_nulls_last("complaint_year")]
-    return emit(yearly_counts(complaints), output, order).orderBy(order)
+    """Write the yearly counts as a JSON array by ascending year, unknown last, and return them as read back."""
+    return emit(yearly_counts(complaints), output, [F.asc_nulls_last("complaint_year")])
 
 
 def monthly_trend(complaints: DataFrame) -> DataFrame:

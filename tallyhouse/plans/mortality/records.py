@@ -12,7 +12,7 @@ from tallyhouse.operators.numbering import assign_row_id, row_ids_within
 from tallyhouse.operators.paging import is_shallow, paginate
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.exports import emit
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 RECORDS_TABLE = "mortality"
@@ -37,10 +37,13 @@ def number_records(raw: DataFrame) -> DataFrame:
     return clean_records(assign_row_id(raw, [POSITION], ID))
 
 
-def publish_records(raw: DataFrame | str, warehouse: Warehouse) -> DataFrame:
-    """Replace the records table, from a frame with ``row_pos`` or from CSV files, and return it as read back."""
+def publish_records(raw: DataFrame | str, warehouse: Warehouse, multi_line: bool = True) -> DataFrame:
+    """Replace the records table, from a frame with ``row_pos`` or from CSV files, and return it as read back.
+
+    Clear ``multi_line`` if no field holds a line break, so that a large file is read by many tasks.
+    """
     if not isinstance(raw, DataFrame):
-        raw = scan_csv(warehouse.spark, raw, multi_line=True, position=POSITION)
+        raw = scan_csv(warehouse.spark, raw, multi_line=multi_line, position=POSITION)
     return warehouse.table(RECORDS_TABLE).replace(number_records(raw))
 
 
@@ -61,6 +64,7 @@ def find_records(
     return row_ids_within(page, records, POSITION, ID).drop(POSITION)
 
 
+@scratch_scope()
 def list_records(
     records: DataFrame,
     output: str,

@@ -84,24 +84,22 @@ def _matches(records: DataFrame, columns: Sequence[str], filters: DataFrame) ->
     width bounds, but not with the requests.
     """
 
-    def over_columns(template: str, operator: str = ", ") -> str:
-        parts = (template.format(n=n, bit=f"{1 << n}L", column=quoted(name)) for n, name in enumerate(columns))
-        return operator.join(parts)
+    def per_column(template: str) -> list[str]:
+        return [template.format(n=n, bit=f"{1 << n}L", column=quoted(name)) for n, name in enumerate(columns)]
 
     asked = filters.selectExpr(
         "filter_id",
         "wanted",
-        over_columns("nvl2(wanted[{n}], {bit}, 0)", " | ") + " AS shape",
-        over_columns("nvl2(wanted[{n}], xxhash64({n}, wanted[{n}]), 0)", " ^ ") + " AS signature",
-    )
-    hashed = records.selectExpr(
-        ID, "inline(array(struct(" + over_columns("string({column}) AS text_{n}, xxhash64({n}, string({column})) AS hash_{n}") + ")))"
+        " | ".join(per_column("nvl2(wanted[{n}], {bit}, 0)")) + " AS shape",
+        " ^ ".join(per_column("nvl2(wanted[{n}], xxhash64({n}, wanted[{n}]), 0)")) + " AS signature",
     )
+    texts = records.selectExpr(ID, *per_column("string({column}) AS text_{n}"))
+    hashed = texts.selectExpr("*", *per_column("xxhash64({n}, text_{n}) AS hash_{n}"))
     offers = hashed.withColumn("shape", F.explode(asked.agg(F.collect_set("shape")).scalar())).selectExpr(
         ID,
         "shape",
-        over_columns("if(shape & {bit} = 0, 0, hash_{n})", " ^ ") + " AS signature",
-        *(f"if(shape & {1 << n}L = 0, NULL, text_{n}) AS text_{n}" for n in range(len(columns))),
+        " ^ ".join(per_column("if(shape & {bit} = 0, 0, hash_{n})")) + " AS signature",
+        *per_column("if(shape & {bit} = 0, NULL, text_{n}) AS text_{n}"),
     )
-    values_agree = over_columns("(wanted[{n}] IS NULL OR wanted[{n}] = text_{n})", " AND ")
+    values_agree = " AND ".join(per_column("(wanted[{n}] IS NULL OR wanted[{n}] = text_{n})"))
     return offers.join(asked, ["shape", "signature"]).where(values_agree).select("filter_id", ID)

@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merging import stamp_lineage
 from tallyhouse.plans.prices.vintages import KEY, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog, vintage_label
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Table, Warehouse
 
 BACKFILL_TABLE = "cpi_backfill"
@@ -44,6 +44,7 @@ def backfill(
     return table.read()
 
 
+@scratch_scope()
 def _merge_step(catalog: Catalog, releases: DataFrame, table: Table, ledger: Table) -> None:
     own_lines = join_lookup(catalog.raw_lines, releases, ["release_id"], "left_semi")
     judged = materialize(Catalog(releases, own_lines).findings(), "step")

@@ -18,7 +18,7 @@ from tallyhouse.operators.numbering import sort_and_number
 from tallyhouse.plans.prices.loads import TABLE_OF_METHOD, LoadResult, load_sound_rows, read_tables, series_table
 from tallyhouse.plans.prices.vintages import KEY, Catalog, releases_as_of
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 REFUSED_COMMANDS_TABLE = "cpi_refused_commands"
@@ -38,6 +38,7 @@ def resolve_commands(pulls: DataFrame, catalog: Catalog) -> DataFrame:
     return materialize(releases_as_of(pulls, catalog.findings()).withColumn("outcome", outcome), "commands")
 
 
+@scratch_scope()
 def run_commands(pulls: DataFrame, catalog: Catalog, warehouse: Warehouse) -> LoadResult:
     """Apply the log to the three tables, creating the absent ones. The report lists the refused commands."""
     commands = resolve_commands(pulls, catalog)

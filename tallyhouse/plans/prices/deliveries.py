@@ -17,7 +17,7 @@ from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import header_name, strip
 from tallyhouse.operators.csv_records import file_records, with_header
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.tuning import compute_once
+from tallyhouse.operators.tuning import compute_once, spread
 from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_finding, summarize_vintages, vintage_label
 from tallyhouse.sources.csv_files import with_file_text
 from tallyhouse.sources.scratch import materialize
@@ -53,7 +53,8 @@ class Deliveries:
     def lines(self) -> DataFrame:
         """``dates`` and ``cpi`` of every line of the readable files, with the file's other columns."""
         positions = {f"{name}_at": F.array_position("names", name).cast("int") for name in ("date", "cpi")}
-        readable = compute_once(_check_header(self.files).where("outcome = 'ok'"), **positions)
+        checked = _check_header(spread(self.files, "file_id"))
+        readable = compute_once(checked.where("outcome = 'ok'"), **positions)
         records = compute_once(file_records(readable).where("record_no > 0"), fields=split_fields("record"))
         return records.select(
             *self.files.drop("csv_text").columns,

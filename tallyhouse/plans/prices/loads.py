@@ -17,7 +17,7 @@ from tallyhouse.operators.numbering import sort_and_number
 from tallyhouse.operators.ranking import tail_summary
 from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA, Snapshot, VintageSource
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Table, Warehouse
 
 # Each load method keeps its own table.
@@ -43,7 +43,8 @@ def series_table(warehouse: Warehouse, name: str) -> Table:
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create those of the three tables that are absent. A load also creates the table it writes to."""
-    run_together(warehouse.spark, *(series_table(warehouse, name).create_if_absent for name in TABLE_OF_METHOD.values()))
+    tables = [series_table(warehouse, name) for name in TABLE_OF_METHOD.values()]
+    run_together(warehouse.spark, *(table.create_if_absent for table in tables))
 
 
 def read_tables(warehouse: Warehouse) -> DataFrame:
@@ -60,6 +61,7 @@ def load_sound_rows(table: Table, rows: DataFrame, method: str) -> DataFrame:
     return load_table(table, rows, KEY, method, groups=["series_id"], check_keys=False)
 
 
+@scratch_scope()
 def initialize_tables(
     source: VintageSource, warehouse: Warehouse, pull_date: Moment = INITIAL_PULL_DATE, loaded_at: Moment | None = None
 ) -> LoadResult:
@@ -71,6 +73,7 @@ def initialize_tables(
     return LoadResult(read_tables(warehouse), warehouse.table(INITIAL_REPORT_TABLE).replace(snapshot.report))
 
 
+@scratch_scope()
 def load(
     method: str, source: VintageSource, warehouse: Warehouse, pull_date: Moment, loaded_at: Moment | None = None
 ) -> LoadResult:
@@ -85,6 +88,7 @@ def load(
     return LoadResult(rows, warehouse.table(f"{name}_report").replace(snapshot.report))
 
 
+@scratch_scope()
 def load_changes(
     source: VintageSource, warehouse: Warehouse, pull_date: Moment, loaded_at: Moment | None = None
 ) -> LoadResult:
@@ -110,6 +114,7 @@ def preview_load(source: VintageSource, stored: DataFrame, pull_date: Moment) ->
     return snapshot.sound_series().join(counts, "series_id")
 
 
+@scratch_scope()
 def compare_methods(source: VintageSource, warehouse: Warehouse, first_pull: Moment, later_pull: Moment) -> DataFrame:
     """Initialize the tables, load a later vintage by each table's method, and return their tails.
 

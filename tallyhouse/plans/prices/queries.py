@@ -12,7 +12,6 @@ from tallyhouse.functions.dates import Moment
 from tallyhouse.operators.merging import load_table, new_keys
 from tallyhouse.operators.paging import fetch_ordered
 from tallyhouse.operators.ranking import tail_summary
-from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.prices import audits, command_log, loads, revisions, trends
 from tallyhouse.plans.prices.backfill import backfill
 from tallyhouse.plans.prices.deliveries import FILES_SCHEMA, Deliveries, read_deliveries
@@ -30,8 +29,8 @@ def _catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog.from_folder(spark, data_dir)
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "cpi_files", FILES_SCHEMA)
+def _deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    return Deliveries(read_dataset(spark, data_dir, "cpi_files", FILES_SCHEMA))
 
 
 def _pulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +81,8 @@ def upsert_changed_only(spark: SparkSession, data_dir: str, pull_date: Moment =
 
 def load_from_files(spark: SparkSession, data_dir: str, pull_date: Moment = FILES_PULL_DATE) -> DataFrame:
     """Upsert each series' latest delivered file into the stored table."""
-    source, warehouse = Deliveries(spread(_files(spark, data_dir), "file_id")), _with_stored_copy(spark, data_dir, "inc")
-    return loads.load("inc", source, warehouse, pull_date, loaded_at=pull_date).rows
+    warehouse = _with_stored_copy(spark, data_dir, "inc")
+    return loads.load("inc", _deliveries(spark, data_dir), warehouse, pull_date, loaded_at=pull_date).rows
 
 
 def load_preview(spark: SparkSession, data_dir: str, pull_date: Moment = PULL_DATE) -> DataFrame:
@@ -121,12 +120,12 @@ def show_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from its header whether each delivered file can be read."""
-    return Deliveries(_files(spark, data_dir)).headers().select("file_id", "header_names", "outcome")
+    return _deliveries(spark, data_dir).headers().select("file_id", "header_names", "outcome")
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and values of all readable delivered files."""
-    return read_deliveries(Deliveries(spread(_files(spark, data_dir), "file_id")), Warehouse.scratch(spark)).drop("arrived_at")
+    return read_deliveries(_deliveries(spark, data_dir), Warehouse.scratch(spark)).drop("arrived_at")
 
 
 def asof_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,8 +74,9 @@ def revision_history(catalog: Catalog) -> DataFrame:
 
 def release_changes(catalog: Catalog) -> DataFrame:
     """Per release, the months added, removed, revised and left unchanged since the previous one."""
-    kinds = [F.count_if(F.col("change_kind") == kind).alias(f"{kind}_keys") for kind in ("added", "revised", "unchanged")]
-    counts = _changes(catalog).groupBy("series_id", "release_date").agg(F.count("*").alias("keys"), *kinds)
+    kinds = ("added", "revised", "unchanged")
+    by_kind = [F.count_if(F.col("change_kind") == kind).alias(f"{kind}_keys") for kind in kinds]
+    counts = _changes(catalog).groupBy("series_id", "release_date").agg(F.count("*").alias("keys"), *by_kind)
     in_order = Window.partitionBy("series_id").orderBy("release_date")
     return counts.select(
         "series_id",

@@ -224,7 +224,8 @@ LEFT JOIN available USING (series_id) LEFT JOIN named USING (series_id) GROUP BY
 
 PERIOD_GAPS = f"""
 WITH {_MONTHS}, calendar AS (
-    SELECT series_id, unnest(range(min(month), max(month))) AS month FROM months WHERE cpi IS NOT NULL GROUP BY series_id
+    SELECT series_id, unnest(range(min(month), max(month))) AS month
+    FROM months WHERE cpi IS NOT NULL GROUP BY series_id
 ), uncovered AS (
     SELECT *, month - row_number() OVER (PARTITION BY series_id ORDER BY month) AS run
     FROM calendar LEFT JOIN months USING (series_id, month) WHERE cpi IS NULL)

@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import to_whole_number
 from tallyhouse.operators.checks import missing_fields
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Table, Warehouse
 
 USERS_TABLE = "users"
@@ -73,6 +73,7 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).drop(*USER_FIELDS)
 
 
+@scratch_scope()
 def register(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append one user per valid request, log the others, and return the users table as read back.
 

@@ -4,12 +4,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class _Stage(Folder):
+    """A folder under a name made up on the spot. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, fresh_path(spark, label))
+
+    def remove(self) -> None:
+        self._storage.delete(self._locate(), True)
+
+
+_stages_in_scope: ContextVar[list[_Stage]] = ContextVar("stages_in_scope")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -36,9 +54,27 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     Besides cutting lineage, this tells the optimizer the frame's true size and lets later steps read
     only the columns they need.
     """
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stage = _Stage(df.sparkSession, label)
+    df.write.parquet(stage.path)
+    _stages_in_scope.get([]).append(stage)
+    return df.sparkSession.read.schema(df.schema).parquet(stage.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what :func:`materialize` wrote within a block, or a decorated job, once that ends.
+
+    This is for jobs that write their results to tables. A frame that is returned unevaluated still needs
+    its intermediate results, which are then left to the retention rule of the checkpoint folder.
+    """
+    stages: list[_Stage] = []
+    outer = _stages_in_scope.set(stages)
+    try:
+        yield
+    finally:
+        _stages_in_scope.reset(outer)
+        for stage in stages:
+            stage.remove()
 
 
 def pin_partitions(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Table, Warehouse
 
 # Used unless the session says otherwise: state that grows with the input must not live on the heap.
@@ -77,6 +78,7 @@ def drain(
     """Hand all input that has arrived to ``write``, batch by batch, saving progress under ``name``."""
     spark = warehouse.spark
 
+    @scratch_scope()
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(MicroBatch(rows, f"{query_id}.{batch_id}"))

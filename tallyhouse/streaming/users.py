@@ -40,7 +40,9 @@ def track_countries(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(COUNTRY_STATS_TABLE, COUNTRY_STATS_SCHEMA).create_if_absent()
 
     def write(batch: MicroBatch) -> None:
-        added = batch.rows.selectExpr("country", "1L AS user_count", "received_at AS last_received_at", "age AS age_sum")
+        added = batch.rows.selectExpr(
+            "country", "1L AS user_count", "received_at AS last_received_at", "age AS age_sum"
+        )
         totals = (
             added.unionByName(table.read().drop("average_age"))
             .groupBy("country")

@@ -22,8 +22,10 @@ def export_line(complaint_id, year="2025", note=""):
 
 
 def _complaints():
-    years = [str(LONG_MAX), str(LONG_MAX - 1), str(-LONG_MAX - 1), str(LONG_MAX + 1), "1e400", "\u30002021\u2028", "２０２１"]
-    days = ["2025-03-09 02:30:00", "2/29/2023", "2024-02-29T24:00:00", "2020-1-5", "12/31/2100", "\n1/1/2000\n", "1582-10-10"]
+    limits = [LONG_MAX, LONG_MAX - 1, -LONG_MAX - 1, LONG_MAX + 1]
+    years = [*map(str, limits), "1e400", "　2021 ", "２０２１"]
+    impossible = ["2/29/2023", "2024-02-29T24:00:00", "2020-1-5"]
+    days = ["2025-03-09 02:30:00", *impossible, "12/31/2100", "\n1/1/2000\n", "1582-10-10"]
     labels = ["😀", "\uffee", "", " ", "a,b", "NA", None]
     odd = [
         dict(full_complaint_id=label, complaint_year_number=year, record_create_date=day, offense_category=label)
@@ -118,7 +120,8 @@ _VINTAGES = {
 
 def _cpi_pulls():
     days = [dt.datetime.combine(day, dt.time(23, 59)) for day in _VINTAGES]
-    commands = [(method, day) for method in ("append", "trunc", "inc", "INC", None) for day in [*days[::-1], None, *days[:2]]]
+    methods = ["append", "trunc", "inc", "INC", None]
+    commands = [(method, day) for method in methods for day in [*days[::-1], None, *days[:2]]]
     return [(-number, -1, method, day, NOON) for number, (method, day) in enumerate(commands, 1)]
 
 
@@ -141,6 +144,7 @@ def _cpi_files():
 
 
 def odd_rows():
+    namesakes = [("É", 2**31 - 1, "x"), (" é", 2**31 - 1, "x"), ("é", None, "")]
     stored_values = [1.0, None, 1e-300, float("inf"), None, -1.0, 2.0, 3.0]
     labels = ["2023-05-01", "2024-01-15", "2024-03-01", "2024-04-01", "2024-06-01", "2024-6-1", None, "2025-02-15"]
     return {
@@ -148,7 +152,7 @@ def odd_rows():
         "complaint_files": _complaint_files(),
         "mortality_records": _mortality_records(),
         "record_requests": _record_requests(),
-        "registered_users": [(None, None, None)] * 100 + [("É", 2**31 - 1, "x"), (" é", 2**31 - 1, "x"), ("é", None, "")],
+        "registered_users": [(None, None, None)] * 100 + namesakes,
         "user_requests": _user_requests(),
         "cpi_releases": [(-number, -1, day) for number, day in enumerate(_VINTAGES, 1)],
         "cpi_rows": [
@@ -159,7 +163,8 @@ def odd_rows():
         + [(-99, line_no, None, "1") for line_no in range(700)],
         "cpi_files": _cpi_files(),
         "cpi_store": [
-            (-1, f"2023:{month:02d}", value, label, None) for month, (value, label) in enumerate(zip(stored_values, labels), 1)
+            (-1, f"2023:{month:02d}", value, label, None)
+            for month, (value, label) in enumerate(zip(stored_values, labels), 1)
         ],
         "cpi_pulls": _cpi_pulls(),
     }

@@ -60,7 +60,8 @@ def test_summary(spark, data_dir, files):
     counts = Counter()
     for _, complaint_id, year, *_ in brute_force.export_records(files):
         counts[brute_force.whole(year)] += complaint_id is not None
-    assert_same_rows(queries.files_to_summary(spark, data_dir), [item for item in counts.items() if item[0] is not None])
+    del counts[None]
+    assert_same_rows(queries.files_to_summary(spark, data_dir), counts.items())
 
 
 def test_inferred_types(spark, data_dir, files):
@@ -109,7 +110,8 @@ def test_one_table_from_files_of_all_layouts(frame, warehouse):
         return file.getvalue()
 
     table = discovery.ingest_unknown_layout(frame(FILES, *enumerate(render(*layout) for layout in layouts)), warehouse)
-    assert table.dtypes[2:] == [("case_no", "bigint"), ("score", "double"), ("seen", "timestamp_ntz"), ("note", "string")]
+    types = [("case_no", "bigint"), ("score", "double"), ("seen", "timestamp_ntz"), ("note", "string")]
+    assert table.dtypes[2:] == types
     assert_same_rows(
         table,
         [(file, n, n, score, dt.datetime(2025, 1, n), note) for file in range(16) for n, score, _, note in records],
@@ -154,7 +156,8 @@ def test_ambiguous_dates_follow_their_column_then_their_name(frame):
     assert_same_rows(
         parsed,
         [(1, "seen", "d/M/yyyy", 4)] * 3
-        + [(1, "seen", None, None), (2, "seen", "M/d/yyyy", 3), (2, "seen", "M/d/yyyy", 4), (2, "seen", "d MMM yyyy", 3)]
+        + [(1, "seen", None, None)]
+        + [(2, "seen", "M/d/yyyy", 3), (2, "seen", "M/d/yyyy", 4), (2, "seen", "d MMM yyyy", 3)]
         + [(3, "seen", "d/M/yyyy", 4), (3, "other", "M/d/yyyy", 3)],
     )
 

@@ -42,7 +42,7 @@ def test_frequent_values(spark, any_dir):
     reported = rows(queries.approx_frequent_values(spark, any_dir))
     for name, counts in value_counts(any_dir).items():
         total = counts.total()
-        found = {value: estimate for column, value, estimate, non_null in reported if (column, non_null) == (name, total)}
+        found = {value: estimate for column, value, estimate, size in reported if (column, size) == (name, total)}
         assert {value for value in counts if counts[value] >= 0.002 * total} <= set(found)
         assert all(counts[value] >= 0.001 * total >= abs(found[value] - counts[value]) for value in found)
 
@@ -51,7 +51,12 @@ def test_ids_by_period(spark, any_dir):
     ids = defaultdict(list)
     for row in stored(any_dir, "complaints"):
         place, year = whole(row[PRECINCT]), whole(row[YEAR])
-        grains = [("precinct_year", place, year), ("precinct", place, None), ("year", None, year), ("total", None, None)]
+        grains = [
+            ("precinct_year", place, year),
+            ("precinct", place, None),
+            ("year", None, year),
+            ("total", None, None),
+        ]
         for group in grains if row[ID] is not None else []:
             ids[group].append(row[ID])
     result = rows(queries.approx_ids_by_period(spark, any_dir))
@@ -81,7 +86,8 @@ def test_review_sample(spark, any_dir):
     assert len({row[3] for row in sample}) == len(sample)
     for category, _, _, position, complaint_id, motive in sample:
         row = table[position]
-        assert (category, complaint_id, motive) == (strip(row["offense_category"]), row[ID], row["bias_motive_description"])
+        assert category == strip(row["offense_category"])
+        assert (complaint_id, motive) == (row[ID], row["bias_motive_description"])
 
 
 def test_samples_are_uniform_and_depend_only_on_the_seed(spark):
@@ -123,7 +129,8 @@ def test_imputed_categories_are_as_good_as_the_commonest_per_motive(spark, sampl
 def test_the_arrest_model_beats_the_rate_per_offense(spark, sample_dir, warehouse):
     trained, held_out = defaultdict(list), {}
     for row in stored(sample_dir, "complaints"):
-        offense, arrested, year = strip(row["offense_description"]), bool(strip(row["arrest_id"])), whole(row[YEAR]) or 0
+        offense, arrested = strip(row["offense_description"]), bool(strip(row["arrest_id"]))
+        year = whole(row[YEAR]) or 0
         if 2000 <= year <= 2024:
             trained[offense].append(arrested)
         elif 2025 <= year <= 2100:
@@ -162,7 +169,8 @@ def test_synonyms_merge_rare_variants_but_not_rivals(frame):
     table = frame("country string", *((name,) for name, count in counts.items() for _ in range(count)))
     learned = {row.spelling: row for row in learn_synonyms(table, "country").collect()}
     assert {name: row.row_count for name, row in learned.items()} == counts
-    assert {name: (row.canonical, row.match_kind) for name, row in learned.items() if row.match_kind != "canonical"} == {
+    merged = {name: (row.canonical, row.match_kind) for name, row in learned.items() if row.match_kind != "canonical"}
+    assert merged == {
         **dict.fromkeys(["Nortmark", "Notmark", "Northmrak"], ("Northmark", "misspelling")),
         " NORTHMARK": ("Northmark", "case_or_padding"),
         "new  Vale": ("New Vale", "case_or_padding"),

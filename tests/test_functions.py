@@ -27,9 +27,10 @@ def evaluate(frame):
 
 def number_texts():
     short = ["".join(chars) for size in range(5) for chars in itertools.product("017.e-+ ", repeat=size)]
-    limits = [f"{sign}{2**63 + step}{tail}" for sign in ("", "-") for step in (-1, 0, 1) for tail in ("", ".0", "0e-1", ".4")]
+    tails = ["", ".0", "0e-1", ".4"]
+    limits = [f"{sign}{2**63 + step}{tail}" for sign in ("", "-") for step in (-1, 0, 1) for tail in tails]
     long = ["7." + "0" * 60, "7." + "0" * 60 + "1", "0" * 60 + "7", "0." + "0" * 59 + "7e60", "9" * 400]
-    exponents = ["1e18", "1e19", "1e400", "1e-400", "0e999999999", "1e-999999999", "1e999999999", "0.99999999999999999999"]
+    exponents = ["1e18", "1e19", "1e400", "1e-400", "0e999999999", "1e-999999999", "1e999999999", "0." + "9" * 20]
     junk = [None, "NaN", "inf", "Infinity", "1d", "2f", "0x1F", "1,000", "1_0", "１２", "\x017", "7\n", "\xa07\u3000"]
     return [*short, *limits, *long, *exponents, *junk]
 
@@ -54,7 +55,7 @@ def test_exact_halves_of_a_percent_go_to_the_even_digit(frame):
 
 
 def test_dates(evaluate):
-    days = [(y, m, d) for y in ("0000", "1900", "2024", "24") for m in ("0", "2", "02", "13") for d in ("1", "29", "30")]
+    days = list(itertools.product(["0000", "1900", "2024", "24"], ["0", "2", "02", "13"], ["1", "29", "30"]))
     times = ["", " 02:30:00", "T23:59:59", " 24:00:00", " 10:00:60", " 1:00:00", " 10:00", "T10:00:00Z", " 10:00:00.5"]
     texts = [
         *(f"{m}/{d}/{y}" for y, m, d in days),
@@ -67,7 +68,8 @@ def test_dates(evaluate):
 
 def test_other_date_formats(evaluate):
     texts = ["31/1/2020", "2020/1/31", "1-31-2020", "31-01-2020", "31.1.2020", "31 JAN 2020", "Jan 31, 2020"]
-    parsed = evaluate(lambda value: dates.to_timestamp(value, list(dates.DATE_FORMATS)), [*texts, "30 Feb 2020", "1 Foo 2020"])
+    formats = list(dates.DATE_FORMATS)
+    parsed = evaluate(lambda value: dates.to_timestamp(value, formats), [*texts, "30 Feb 2020", "1 Foo 2020"])
     assert parsed == {**dict.fromkeys(texts, dt.datetime(2020, 1, 31)), "30 Feb 2020": None, "1 Foo 2020": None}
     with pytest.raises(ValueError, match="unknown date formats"):
         dates.to_timestamp("value", ["yy"])
@@ -121,8 +123,8 @@ def test_csv_text_handles_huge_fields_and_wide_records(evaluate):
 
 
 def test_json_bodies(frame):
-    values = ['"x"', '""', '" "', '"34"', '"[1]"', '"true"', '"\\"q"', "34", "34.0", "3.5", "0", "1e10", "1e400", "true"]
-    values += ["false", "null", "[]", '{"a":1,"a":2}', "NaN", "01", "'x'"]
+    values = ['"x"', '""', '" "', '"34"', '"[1]"', '"true"', '"\\"q"', "34", "34.0", "3.5", "0", "1e10", "1e400"]
+    values += ["true", "false", "null", "[]", '{"a":1,"a":2}', "NaN", "01", "'x'"]
     valid = '{"username": "a", "age": 1, "country": "b"}'
     bodies = [
         *(valid[:-1] + f', "{name}": {value}}}' for name in ("username", "age", "country", "Age") for value in values),

@@ -81,7 +81,8 @@ def test_yearly_counts_are_emitted_with_unknown_years_last(complaints, tmp_path)
 
 
 def test_records_published_from_csv_can_be_paged_in_both_formats(warehouse, tmp_path):
-    (tmp_path / "deaths.csv").write_text('Year,Leading Cause,Sex\n2021," Fever, ""dry""",f\n2020,Fall,M\n2021,NA, FEMALE\n')
+    delivered = 'Year,Leading Cause,Sex\n2021," Fever, ""dry""",f\n2020,Fall,M\n2021,NA, FEMALE\n'
+    (tmp_path / "deaths.csv").write_text(delivered)
     published = records.publish_records(str(tmp_path / "deaths.csv"), warehouse)
 
     records.list_records(published, str(tmp_path / "json"), {"Sex": "Female"}, offset=1)
@@ -89,7 +90,9 @@ def test_records_published_from_csv_can_be_paged_in_both_formats(warehouse, tmp_
         [{"Year": 2021, "Leading Cause": None, "Sex": "Female", "id": 2}]
     ]
     records.list_records(published, str(tmp_path / "csv"), limit=2, output_format="CSV")
-    assert part_texts(tmp_path / "csv") == ['Year,Leading Cause,Sex,id\n2021,"Fever, ""dry""",Female,0\n2020,Fall,Male,1\n']
+    assert part_texts(tmp_path / "csv") == [
+        'Year,Leading Cause,Sex,id\n2021,"Fever, ""dry""",Female,0\n2020,Fall,Male,1\n'
+    ]
 
 
 def test_records_need_no_sex_column(frame, warehouse):

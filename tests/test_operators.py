@@ -29,13 +29,14 @@ def test_required_columns_are_matched_exactly_and_reported_sorted(frame):
 
 def test_categories_use_synonyms_in_any_case_and_keep_nulls(frame):
     table = frame("sex string", (" m",), ("F",), ("NOT stated",), (None,))
-    assert rows(cleaning.normalize_category(table, "sex", {"M": "Male"})) == [("Male",), ("F",), ("Not Stated",), (None,)]
+    labels = cleaning.normalize_category(table, "sex", {"M": "Male"})
+    assert rows(labels) == [("Male",), ("F",), ("Not Stated",), (None,)]
     assert rows(cleaning.normalize_category(table, "sex", {}))[0] == ("M",)
     assert cleaning.normalize_category(table, "Sex", {}) is table
 
 
 def test_headers_must_stay_distinct(frame):
-    assert cleaning.normalize_headers(frame("a int, b int").toDF("﻿ DATE ", "Cpi")).columns == ["date", "cpi"]
+    assert cleaning.normalize_headers(frame("a int, b int").toDF("\ufeff DATE ", "Cpi")).columns == ["date", "cpi"]
     with pytest.raises(ValueError, match="collide"):
         cleaning.normalize_headers(frame("a int, b int").toDF("CPI", "cpi "))
 
@@ -74,7 +75,8 @@ def test_names_with_dots_spaces_and_backticks(frame):
     ],
 )
 def test_text_filters(frame, filters, ids):
-    table = frame("id int, year int, rate double, label string", (1, 2021, 2.0, "a"), (2, 2021, 3.0, "A"), (3, None, None, None))
+    records = [(1, 2021, 2.0, "a"), (2, 2021, 3.0, "A"), (3, None, None, None)]
+    table = frame("id int, year int, rate double, label string", *records)
     assert [row.id for row in filtering.filter_any_column(table, filters).collect()] == ids
 
 
@@ -138,7 +140,8 @@ def test_required_fields_accept_zero_and_white_space(frame):
 
 def test_checks_on_bounds_and_totals(frame):
     table = frame("month int, id int", (1, 1), (12, None), (None, 1))
-    results = checks.run_checks(table, {"range": checks.check_range("month", 1, 12), "sum": checks.check_totals("month", "id")})
+    wanted = {"range": checks.check_range("month", 1, 12), "sum": checks.check_totals("month", "id")}
+    results = checks.run_checks(table, wanted)
     assert rows(results) == [("range", 0, True), ("sum", 2, False)]
 
 

@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.plans.prices import backfill, command_log, loads, queries, revisions
 from tallyhouse.plans.prices.deliveries import UNREADABLE_FILES_TABLE, Deliveries, read_deliveries
 from tallyhouse.plans.prices.vintages import LINES_SCHEMA, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, Warehouse
 from tests import brute_force
 from tests.helpers import assert_same_rows, physical_plan, rows, stored
 
@@ -50,7 +50,8 @@ def test_the_three_methods_treat_revised_and_withdrawn_months_differently(catalo
 
 def test_an_older_vintage_overwrites_a_newer_one(catalog, warehouse):
     loads.load("inc", catalog, warehouse, NEW)
-    assert first_series(loads.load("inc", catalog, warehouse, OLD).rows) == [(1.0, OLD), (2.0, OLD), (3.9, OLD), (4.0, NEW)]
+    table = loads.load("inc", catalog, warehouse, OLD).rows
+    assert first_series(table) == [(1.0, OLD), (2.0, OLD), (3.9, OLD), (4.0, NEW)]
 
 
 def test_bad_arguments_write_nothing(catalog, warehouse):
@@ -74,9 +75,12 @@ def test_loading_changes_counts_them_and_then_finds_none(catalog, warehouse):
 
 def test_a_command_log_equals_its_loads_run_one_by_one(catalog, warehouse, frame):
     commands = [(method, day) for day in (NEW, OLD) for method in loads.TABLE_OF_METHOD]
-    log = [(n, 1, method, dt.datetime.fromisoformat(day), dt.datetime(2025, 6, n)) for n, (method, day) in enumerate(commands, 1)]
+    log = [
+        (n, 1, method, dt.datetime.fromisoformat(day), dt.datetime(2025, 6, n))
+        for n, (method, day) in enumerate(commands, 1)
+    ]
     one_series = Catalog(catalog.releases.where("series_id = 1"), catalog.raw_lines)
-    one_by_one = type(warehouse).scratch(warehouse.spark)
+    one_by_one = Warehouse.scratch(warehouse.spark)
     for _, _, method, pull_date, issued_at in log:
         loads.load(method, one_series, one_by_one, pull_date, issued_at)
 
@@ -85,7 +89,8 @@ def test_a_command_log_equals_its_loads_run_one_by_one(catalog, warehouse, frame
     command_log.run_commands(frame(command_log.PULLS_SCHEMA, *log[:2]), catalog, warehouse)
     result = command_log.run_commands(frame(command_log.PULLS_SCHEMA, *log[2:], *refused), catalog, warehouse)
     assert_same_rows(result.rows, rows(loads.read_tables(one_by_one)))
-    assert_same_rows(result.report.select("pull_id", "outcome"), [(7, "unknown_method"), (8, "no_release"), (9, "unsound")])
+    reasons = [(7, "unknown_method"), (8, "no_release"), (9, "unsound")]
+    assert_same_rows(result.report.select("pull_id", "outcome"), reasons)
 
 
 def test_a_backfill_survives_a_stop_between_writing_and_recording(catalog, warehouse, monkeypatch):
@@ -120,7 +125,8 @@ def test_the_listing_is_in_key_order_across_files(frame, warehouse, configure):
     keys = [(n % 3, str(n)) for n in range(300)]
     loads.series_table(warehouse, "cpi_inc").replace(frame(SERIES_SCHEMA, *keys))
     files = sorted(loads.show_table(warehouse, "cpi_inc").inputFiles())
-    listed = [(row["line_no"], row["series_id"], row["dates"]) for file in files for row in pq.read_table(file).to_pylist()]
+    written = [row for file in files for row in pq.read_table(file).to_pylist()]
+    listed = [(row["line_no"], row["series_id"], row["dates"]) for row in written]
     assert len(files) > 1 and listed == [(n, *key) for n, key in enumerate(sorted(keys), 1)]
 
 
@@ -150,7 +156,12 @@ def test_load_from_files(spark, odd_dir):
 
 
 def test_a_delivery_folder_reports_its_missing_and_unusable_files_by_name(spark, warehouse, tmp_path):
-    texts = {"good.csv": "﻿DATE,CPI\n2023:12,3.9 \n", "empty.csv": "", "twice.csv": "date,cpi\nx,1\nx,2", "lost.csv": None}
+    texts = {
+        "good.csv": "﻿DATE,CPI\n2023:12,3.9 \n",
+        "empty.csv": "",
+        "twice.csv": "date,cpi\nx,1\nx,2",
+        "lost.csv": None,
+    }
     folder = tmp_path / "delivery"
     folder.mkdir()
     announced = [f"{n},{n},{OLD},{OLD} 08:00:00,{name}" for n, name in enumerate(texts, 1)]

@@ -6,11 +6,13 @@ import io
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.session import run_together
 from tallyhouse.sources import csv_files, exports, scratch
 from tests.helpers import assert_same_rows, part_texts, rows
 
@@ -60,6 +62,17 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_staged_within_it(spark):
+    def file_of(staged):
+        return Path(urlparse(staged.inputFiles()[0]).path)
+
+    earlier = file_of(scratch.materialize(spark.range(3)))
+    with scratch.scratch_scope():
+        [within] = run_together(spark, lambda: file_of(scratch.materialize(spark.range(3))))
+        assert within.exists()
+    assert earlier.exists() and not within.parent.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
