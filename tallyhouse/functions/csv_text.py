@@ -1,7 +1,7 @@
 """Records and fields of a CSV file that is held in one cell.
 
 Spark's CSV reader applies one header to all files and pads short records silently. Deliveries need a
-verdict for each file and each record, so they are split with two regular expressions instead. Both are
+verdict for each file and each record, so they are split with regular expressions instead. All are
 possessive: they neither backtrack nor recurse, however long a field is.
 """
 
@@ -19,6 +19,10 @@ _FIELD = r"(?:Q(?:[^Q]++|QQ)*+Q)?+(?:[^D\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:[D]{_FIELD})*+"
 _TERMINATED_FIELD = rf"\G({_FIELD})[D]"
 
+# In part of a file, the last field's quote may still be open.
+_BEGUN_FIELD = r"(?:Q(?:[^Q]++|QQ)*+Q?+)?+[^D\n]*+"
+_BEGUN_RECORD = rf"(?!\r?\n|\z){_BEGUN_FIELD}(?:[D]{_BEGUN_FIELD})*+"
+
 
 def split_records(text: ColumnOrName, delimiter: Column | str = ",", quote: Column | str = '"') -> Column:
     """The records of a file, header included, without the byte-order mark and empty lines."""
@@ -56,6 +60,25 @@ def field_value(fields: ColumnOrName, position: Column) -> Column:
     return F.nullif(F.get(fields, position - 1), F.lit(""))
 
 
+def outline(
+    lines: ColumnOrName, delimiter: Column | str = ",", quote: Column | str = '"', starts_open: bool = False
+) -> Column:
+    """For text that ends in a line feed: the ``records`` begun in it, the ``first_length``, and ``ends_open``.
+
+    ``starts_open`` reads the text as the rest of a quoted field. It ends in an open quote if one more line
+    would not be a record of its own.
+    """
+
+    def describe(begun: Column) -> Column:
+        ends_open = F.element_at(begun, -1) != "next"
+        records = (F.size(begun) - 1 + ends_open.cast("int")).alias("records")
+        return F.struct(records, F.length(begun[0]).alias("first_length"), ends_open.alias("ends_open"))
+
+    extended = F.concat(F.lit(quote if starts_open else ""), lines, F.lit("next"))
+    records = F.regexp_extract_all(extended, _pattern(_BEGUN_RECORD, delimiter, quote), 0)
+    return F.transform(F.array(records), describe)[0]
+
+
 def _raw_fields(record: ColumnOrName, delimiter: Column | str, quote: Column | str) -> Column:
     terminated = F.concat(record, F.lit(delimiter))
     minding_quotes = F.regexp_extract_all(terminated, _pattern(_TERMINATED_FIELD, delimiter, quote))

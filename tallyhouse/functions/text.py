@@ -25,12 +25,12 @@ def padded(pattern: str) -> str:
 def strip(text: ColumnOrName) -> Column:
     """Remove outer Unicode white space.
 
-    Most text ends in visible ASCII on both sides once plain spaces are gone, and skips the slower search.
+    Most text has visible ASCII at both ends, which its outer bytes show, and skips the slower search.
     """
-    trimmed = F.trim(text)
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    visible_ends = (F.least(first, last) >= "!") & (F.greatest(first, last) <= "~")
-    return F.coalesce(F.when(visible_ends, trimmed), F.btrim(text, F.lit(WHITE_SPACE)))
+    value = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(value.cast("binary"), -1, 1)
+    visible_ends = value.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.coalesce(F.when(visible_ends, value), F.btrim(value, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: ColumnOrName) -> Column:

@@ -29,16 +29,17 @@ def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
     return df
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip every text column. Nulls stay null and other types are left alone."""
-    return df.withColumns({name: strip(quoted(name)) for name, kind in df.dtypes if kind == "string"})
+def trim_strings(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
+    """Strip every text column but those in ``skip``. Nulls stay null and other types are left alone."""
+    texts = [name for name, kind in df.dtypes if kind == "string" and name not in skip]
+    return df.withColumns({name: strip(quoted(name)) for name in texts})
 
 
 def normalize_category(df: DataFrame, column: str, synonyms: Mapping[str, str]) -> DataFrame:
     """Replace a column's labels by their synonyms or their title case, if the frame has that column."""
     if column not in df.columns:
         return df
-    return df.withColumn(column, canonical_label(quoted(column), synonyms))
+    return df.withColumn(column, canonical_label(named(column).cast("string"), synonyms))
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -94,8 +95,13 @@ def coercion_losses(df: DataFrame, parsers: Mapping[str, Callable[[str], Column]
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("row_count"), F.min(position).alias(f"first_{position}"))
     )
+    return values.where(lost_in_parsing(parsers))
+
+
+def lost_in_parsing(parsers: Mapping[str, Callable[[str], Column]]) -> Column:
+    """Whether the parser for a row's ``column_name`` gives null for its ``raw_value``."""
     lost = F.lit(False)
     for parse in dict.fromkeys(parsers.values()):
         columns = [name for name in parsers if parsers[name] is parse]
         lost |= F.col("column_name").isin(columns) & F.isnull(parse("raw_value"))
-    return values.where(lost)
+    return lost

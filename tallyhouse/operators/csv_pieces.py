@@ -1,0 +1,111 @@
+"""Cutting large CSV files into pieces, so that no file is parsed by one task or has to fit in one.
+
+A piece is a row like a whole file. Its ``csv_text`` has the file's header and some whole records, and
+``first_record_no`` tells where these stand in the file. That is 0 for the piece that starts the file.
+Files use commas and double quotes, unless they come with ``delimiter`` and ``quote`` columns.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.csv_text import first_record, outline, split_records
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.tuning import compute_once, spread
+from tallyhouse.sources.scratch import materialize
+
+FIRST_RECORD = "first_record_no"
+DIALECT = ["delimiter", "quote"]
+
+# A file held in a cell is cut from this size on, into pieces of this many records.
+LARGE_CELL_BYTES = 2**20
+PIECE_RECORDS = 2**11
+
+# A file read line by line is cut about every so many lines.
+BLOCK_LINES = 2**14
+
+# Once every core has this much to read, even a cell of the largest possible size holds nobody up.
+_BALANCED_BYTES_PER_CORE = 2**28
+
+
+def dialect_of(files: DataFrame) -> list[Column]:
+    """The files' own delimiter and quote as arguments for the CSV functions; none if they have the usual ones."""
+    return [F.col(name) for name in DIALECT if name in files.columns]
+
+
+def first_pieces(files: DataFrame) -> DataFrame:
+    """One row per file, with at least its header in ``csv_text``."""
+    return files.where(F.col(FIRST_RECORD) == 0).drop(FIRST_RECORD) if FIRST_RECORD in files.columns else files
+
+
+def share_out(files: DataFrame) -> DataFrame:
+    """Files with a ``file_id``, as pieces that keep all cores equally busy."""
+    pieces = files if FIRST_RECORD in files.columns else _cut_cells(files)
+    return spread(pieces, "file_id", FIRST_RECORD, bytes_per_core=_BALANCED_BYTES_PER_CORE)
+
+
+def pieces_from_lines(lines: DataFrame) -> DataFrame:
+    """Assemble pieces from each ``line`` of a ``file_name``, ordered by ``split`` and consecutive ``line_no``.
+
+    A block of lines cannot tell whether it starts inside a quoted field, so it is outlined both ways.
+    The outlines alone then decide it, and a block that does start there hands the end of that record
+    back to the piece in which the record began.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    block, dialect = F.expr(f"struct(split, line_no DIV {BLOCK_LINES} AS part) AS block"), dialect_of(lines)
+    blocks = lines.groupBy("file_name", block, *dialect).agg(
+        F.make_valid_utf8(F.concat(F.array_join(in_order, "\n"), F.lit("\n"))).alias("text")
+    )
+    outlines = {"outside": outline("text", *dialect), "inside": outline("text", *dialect, starts_open=True)}
+    blocks = materialize(blocks.withColumns(outlines), "blocks")
+    placed = blocks.join(materialize(_place_blocks(blocks.drop("text")), "places"), ["file_name", "block"])
+
+    handed_back = F.sort_array(F.collect_list(F.expr("struct(block, left(text, cut) AS text)")))["text"]
+    endings = placed.where("cut > 0").groupBy("file_name", F.col("previous_piece").alias(FIRST_RECORD))
+    endings = materialize(endings.agg(F.array_join(handed_back, "").alias("ending")), "endings")
+    pieces = placed.where("records > 0").join(endings, ["file_name", FIRST_RECORD], "left")
+    own_text = F.concat_ws("", F.substr("text", F.col("cut") + 1), "ending").alias("csv_text")
+    return _repeat_headers(materialize(pieces.select("file_name", FIRST_RECORD, own_text, *dialect), "pieces"))
+
+
+def _cut_cells(files: DataFrame) -> DataFrame:
+    def piece(start: Column) -> Column:
+        header = F.when(start > 0, F.get("_records", 0))
+        text = F.concat_ws("\r\n", header, F.slice("_records", start + 1, PIECE_RECORDS))
+        return F.struct(start.cast("bigint").alias(FIRST_RECORD), text.alias("csv_text"))
+
+    large = F.octet_length("csv_text") > LARGE_CELL_BYTES
+    split = compute_once(files, _records=F.when(large, split_records("csv_text", *dialect_of(files))))
+    starts = F.sequence(F.lit(0), F.array_size("_records") - 1, F.lit(PIECE_RECORDS))
+    uncut = F.expr(f"array(struct(0L AS {FIRST_RECORD}, csv_text))")
+    pieces = F.when(F.array_size("_records") > PIECE_RECORDS, F.transform(starts, piece)).otherwise(uncut)
+    return split.select(*files.drop("csv_text").columns, F.inline(pieces))
+
+
+def _place_blocks(outlines: DataFrame) -> DataFrame:
+    """Per block: the ``records`` that begin in it, the first one's number, and the ``cut`` ahead of that one.
+
+    Some blocks end the same way however they start, and settle the matter. After the last such block,
+    only the number of blocks that flip it counts. The window has one short row per block.
+    """
+    in_order = Window.partitionBy("file_name").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = outlines.withColumn("flips", F.count_if(F.expr("outside.ends_open > inside.ends_open")).over(earlier))
+    settled = F.expr("if(outside.ends_open = inside.ends_open, int(inside.ends_open) - flips, NULL)")
+    starts_inside = (F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)) + F.col("flips")) % 2 == 1
+    decided = counted.withColumn("starts_inside", starts_inside).selectExpr(
+        "file_name",
+        "block",
+        "if(starts_inside, inside.records - 1, outside.records) AS records",
+        "if(starts_inside, inside.first_length, 0) AS cut",
+    )
+    numbered = decided.withColumn(FIRST_RECORD, F.zeroifnull(F.sum("records").over(earlier)))
+    return numbered.withColumn("previous_piece", F.max(F.when(F.col("records") > 0, F.col(FIRST_RECORD))).over(earlier))
+
+
+def _repeat_headers(pieces: DataFrame) -> DataFrame:
+    header = first_record("csv_text", *dialect_of(pieces)).alias("header")
+    headers = materialize(first_pieces(pieces).select("file_name", header), "headers")
+    text = F.concat_ws("\r\n", F.when(F.col(FIRST_RECORD) > 0, F.col("header")), "csv_text")
+    return join_lookup(pieces, headers, ["file_name"]).withColumn("csv_text", text).drop("header", *DIALECT)

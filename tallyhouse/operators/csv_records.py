@@ -1,4 +1,4 @@
-"""From a frame with one CSV file per row, in ``csv_text``, to its records. None of these steps shuffles."""
+"""From CSV files or pieces of them, one per row in ``csv_text``, to their records and layouts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import field_count, first_record, split_fields, split_records
+from tallyhouse.operators.csv_pieces import DIALECT, FIRST_RECORD, dialect_of
 from tallyhouse.operators.inference import is_typed
 from tallyhouse.operators.tuning import compute_once
 
@@ -16,15 +17,20 @@ DELIMITERS = (",", ";", "\t", "|")
 QUOTES = ('"', "'")
 
 
-def with_header(files: DataFrame, delimiter: Column | str = ",", quote: Column | str = '"') -> DataFrame:
+def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the fields of each file's first record; null for a file without records."""
-    return compute_once(files, header=split_fields(first_record("csv_text", delimiter, quote), delimiter, quote))
+    dialect = dialect_of(files)
+    return compute_once(files, header=split_fields(first_record("csv_text", *dialect), *dialect))
 
 
-def file_records(files: DataFrame, delimiter: Column | str = ",", quote: Column | str = '"') -> DataFrame:
+def file_records(files: DataFrame) -> DataFrame:
     """Replace each file by its records: ``record_no``, with the first at 0, and the raw ``record``."""
-    records = F.posexplode(split_records("csv_text", delimiter, quote)).alias("record_no", "record")
-    return files.select("*", records).drop("csv_text")
+    listed = F.posexplode(split_records("csv_text", *dialect_of(files))).alias("record_no", "record")
+    records = files.select("*", listed).drop("csv_text")
+    if FIRST_RECORD not in files.columns:
+        return records
+    own = records.where(f"record_no > 0 OR {FIRST_RECORD} = 0")
+    return own.withColumn("record_no", F.expr(f"record_no + greatest({FIRST_RECORD} - 1, 0)")).drop(FIRST_RECORD)
 
 
 def file_cells(files: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def file_cells(files: DataFrame) -> DataFrame:
     """
     records = compute_once(file_records(with_header(files)), _fields=split_fields("record"))
     complete = records.where(F.size("_fields") == F.size("header"))
-    carried = [name for name in files.columns if name != "csv_text"]
+    carried = files.drop("csv_text", FIRST_RECORD).columns
     listed = complete.select(*carried, "record_no", F.posexplode(F.arrays_zip("header", "_fields")))
     return listed.selectExpr(
         *carried,
@@ -46,45 +52,57 @@ def file_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def detect_layouts(files: DataFrame) -> DataFrame:
-    """Add each file's ``delimiter``, ``quote``, first record as ``header``, and ``has_header``.
+def detect_dialects(files: DataFrame) -> DataFrame:
+    """Replace each file's text by its ``delimiter`` and ``quote``.
 
     Every dialect is tried on the whole file. The best one splits the first record at all, and gives most
     records that same width; ties go to the one that opens more fields with its quote, then to the wider.
-    The first record is a header if it holds no number or date and none of its fields recurs below it.
     """
-    dialects = enumerate(product(DELIMITERS, QUOTES))
-    best = F.array_max(F.array(*(_rate_dialect(-rank, *dialect) for rank, dialect in dialects)))
-    detected = compute_once(files, _best=best).select(*files.columns, "_best.delimiter", "_best.quote")
-    delimiter, quote = F.col("delimiter"), F.col("quote")
+    identity = files.drop("csv_text", FIRST_RECORD).columns
+    ratings = [_rate_dialect(-rank, *dialect) for rank, dialect in enumerate(product(DELIMITERS, QUOTES))]
+    rated = files.select(*identity, F.inline(F.array(*ratings))).dropna(subset="delimiter")
+    totals = rated.groupBy(*identity, *DIALECT, "preference").agg(
+        F.expr("struct(max(width) > 1, try_divide(sum(regular), sum(records)), sum(quoted), max(width)) AS fit")
+    )
+    best = F.max_by(F.struct(*DIALECT), F.struct("fit", "preference")).alias("_best")
+    return totals.groupBy(*identity).agg(best).select(*identity, "_best.*")
+
+
+def detect_headers(files: DataFrame) -> DataFrame:
+    """Replace each file's text by its first record, as ``header``, and ``has_header``.
+
+    The first record is a header if it holds no number or date and none of its fields recurs below it,
+    other than in a repeat of the whole record.
+    """
+    dialect = dialect_of(files)
 
     def repeats_a_name(record: Column) -> Column:
-        fields = split_fields(record, delimiter, quote)
+        fields = split_fields(record, *dialect)
         same = F.zip_with(fields, "header", lambda field, name: F.nullif(name, F.lit("")) == field)
         return F.size(F.array_intersect(same, F.lit([True, False]))) == 2
 
-    holds_data = F.exists("header", is_typed) | F.exists(split_records("csv_text", delimiter, quote), repeats_a_name)
-    return compute_once(with_header(detected, delimiter, quote), has_header=~holds_data)
+    holds_data = F.exists("header", is_typed) | F.exists(split_records("csv_text", *dialect), repeats_a_name)
+    pieces = compute_once(with_header(files), has_header=~holds_data)
+    whole_files = pieces.groupBy(*files.drop("csv_text", FIRST_RECORD).columns, "header")
+    return whole_files.agg(F.bool_and("has_header").alias("has_header"))
 
 
 def _rate_dialect(preference: int, delimiter: str, quote: str) -> Column:
-    """A struct that sorts higher the better the dialect fits, or null if its characters never occur."""
+    """A struct of the counts that show how well the dialect fits, or null if it is plainly not the one."""
 
     def rate(widths: Column) -> Column:
         first = F.get(widths, 0)
-        regular = F.try_divide(F.size(widths) - F.size(F.array_remove(widths, first)), F.size(widths))
         return F.struct(
-            (first > 1).alias("splits"),
-            regular.alias("regular"),
-            F.regexp_count("csv_text", F.lit(rf"(?:\A|[{delimiter}\n]){quote}")).alias("quoted"),
-            first.alias("width"),
-            F.lit(preference).alias("preference"),
             F.lit(delimiter).alias("delimiter"),
             F.lit(quote).alias("quote"),
+            F.lit(preference).alias("preference"),
+            first.alias("width"),
+            F.size(widths).alias("records"),
+            (F.size(widths) - F.size(F.array_remove(widths, first))).alias("regular"),
+            F.regexp_count("csv_text", F.lit(rf"(?:\A|[{delimiter}\n]){quote}")).alias("quoted"),
         )
 
     records = split_records("csv_text", delimiter, quote)
     rating = F.transform(F.array(F.transform(records, lambda r: field_count(r, delimiter, quote))), rate)[0]
-    for character in {delimiter, quote} - {DELIMITERS[0], QUOTES[0]}:
-        rating = F.when(F.contains("csv_text", F.lit(character)), rating)
-    return rating
+    in_header = F.contains(first_record("csv_text", delimiter, quote), F.lit(delimiter))
+    return rating if delimiter == DELIMITERS[0] else F.when(in_header, rating)

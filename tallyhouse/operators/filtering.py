@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -12,21 +12,26 @@ from tallyhouse.functions.names import named
 from tallyhouse.functions.numbers import to_whole_number
 
 
-def filter_any_column(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
-    """Keep rows in which the text form of every named column equals the wanted text.
+def matches_texts(df: DataFrame, filters: Mapping[str, object]) -> Column:
+    """Whether the text form of every named column equals the wanted text.
 
     Names that are not exactly a column are ignored, and a null on either side never matches.
     """
-    types = {field.name: field.dataType for field in df.schema}
-    for name, wanted in filters.items():
-        if name not in types:
+    matches = F.lit(True)
+    for field in df.schema:
+        if field.name not in filters:
             continue
-        text = F.lit(wanted).cast("string")
-        df = df.where(named(name).cast("string") == text)
-        if isinstance(types[name], IntegralType):
+        text = F.lit(filters[field.name]).cast("string")
+        matches &= named(field.name).cast("string") == text
+        if isinstance(field.dataType, IntegralType):
             # A comparison of text is not pushed into the scan; this implied one is.
-            df = df.where(named(name) == text.try_cast(types[name]))
-    return df
+            matches = (named(field.name) == text.try_cast(field.dataType)) & matches
+    return matches
+
+
+def filter_any_column(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
+    """Keep the rows for which :func:`matches_texts` holds."""
+    return df.where(matches_texts(df, filters))
 
 
 def filter_optional_typed(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyhouse.functions.text import strip_to_null
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.profiling import cells
 from tallyhouse.operators.tuning import compute_once
+from tallyhouse.sources.scratch import materialize
 
 Parsers = Mapping[str, Callable[[ColumnOrName], Column]]
 
@@ -49,11 +50,15 @@ def infer_types(
     return counted.select(*groups, "non_null", kind.alias("inferred_type"))
 
 
-def inferred_conversions(df: DataFrame, parsers: Parsers = STRICT_PARSERS, agreement: float = 1.0) -> dict[str, Column]:
-    """For each text column that has a better type, the expression that converts it. This scans the table."""
+def column_types(df: DataFrame, parsers: Parsers = STRICT_PARSERS, agreement: float = 1.0) -> dict[str, str]:
+    """The type of each text column that has a better one. This scans the table."""
     verdicts = infer_types(cells(df), ["column_name"], "column_value", parsers, agreement)
-    types = dict(verdicts.select("column_name", "inferred_type").collect())
-    return {name: parsers[types[name]](quoted(name)) for name in df.columns if types.get(name, "text") != "text"}
+    return dict(verdicts.where("inferred_type <> 'text'").select("column_name", "inferred_type").collect())
+
+
+def apply_types(df: DataFrame, types: Mapping[str, str], parsers: Parsers = STRICT_PARSERS) -> DataFrame:
+    """Convert text columns to the types of :func:`column_types`."""
+    return df.withColumns({name: parsers[kind](quoted(name)) for name, kind in types.items()})
 
 
 def guess_dates(values: DataFrame, column_keys: Sequence[str], name: str, value: str) -> DataFrame:
@@ -67,16 +72,17 @@ def guess_dates(values: DataFrame, column_keys: Sequence[str], name: str, value:
     month first wins a tie. Values without a reading stay, with nulls.
     """
     parsed = F.struct(*(to_timestamp(value, [each]).alias(each) for each in DATE_FORMATS))
-    read = compute_once(values, _readings=F.when(F.rlike(value, F.lit(_HAS_YEAR)), parsed))
+    readings = F.when(F.rlike(value, F.lit(_HAS_YEAR)), parsed)
     reading = {each: F.col(f"_readings.{quoted(each)}") for each in DATE_FORMATS}
     month_first, day_first = (F.coalesce(*map(reading.get, side)) for side in zip(*_RIVAL_FORMATS))
     vote = F.isnotnull(day_first).cast("int") - F.isnotnull(month_first).cast("int")
 
-    own = read.groupBy(*column_keys, name).agg(
+    own = compute_once(values, _readings=readings).groupBy(*column_keys, name).agg(
         (F.count(F.coalesce(*reading.values())) * 2 - F.count(strip_to_null(value))).alias("_date_lead"),
         F.sum(vote).alias("_day_lead"),
         F.sum(F.abs(vote)).alias("_votes"),
     )
+    own = materialize(own, "votes")
     pooled = own.groupBy(name).agg(
         F.sum("_date_lead").alias("_pooled_date_lead"),
         F.zeroifnull(F.try_divide(F.sum("_day_lead"), F.sum("_votes"))).alias("_pooled_vote"),
@@ -90,7 +96,8 @@ def guess_dates(values: DataFrame, column_keys: Sequence[str], name: str, value:
     for month_format, day_format in _RIVAL_FORMATS:
         reading[month_format] = F.when(~F.col("_day_first"), reading[month_format])
         reading[day_format] = F.when(F.col("_day_first"), reading[day_format])
-    return join_lookup(read, date_columns, column_keys).select(
+    dates = join_lookup(values, materialize(date_columns, "columns"), column_keys)
+    return compute_once(dates, _readings=readings).select(
         *map(quoted, values.columns),
         F.coalesce(*(F.when(F.isnotnull(time), each) for each, time in reading.items())).alias("date_format"),
         F.coalesce(*reading.values()).alias("parsed_at"),

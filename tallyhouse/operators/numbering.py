@@ -1,86 +1,51 @@
 """Dense row numbers and running totals without sorting a table or a group in one task.
 
-Both cut the order into pieces of bounded size, total each piece, and add the total of the earlier
-pieces to a count within the piece.
+Both cut the order into slices, one per shuffle partition, total each slice, and add the total of the
+earlier slices to a count within the slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.names import named, quoted
 from tallyhouse.sources.scratch import pin_partitions
 
-# A 64-bit position is read as section, block and place in the block. Positions are unique, so a block
-# has at most 2**16 rows, a section at most 2**24 blocks, and there are at most 2**24 sections.
-_BLOCK_BITS = 16
-_SECTION_BITS = 24
-_NULL_BLOCK = -(2**62)
-
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# How far the estimated start of a slice may be off, as a share of the slice.
+_SLICE_TOLERANCE = 0.25
+
 
 def assign_row_id(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int = 0) -> DataFrame:
     """Number rows without gaps in ascending order of ``order_by``, whose columns must identify a row.
 
-    Ids depend on those values only, never on partitioning or on which tasks were retried.
+    Ids depend on those values only, never on partitioning or on which tasks were retried. The result is
+    sorted, so writing it gives files that each hold one range of ids.
     """
     if len(order_by) == 1 and isinstance(df.schema[order_by[0]].dataType, IntegralType):
-        return number_blocks(df, block_offsets(df, order_by[0]), order_by[0], name, start=start)
-    return sort_and_number(df, order_by, name, start)
-
+        sliced = _slice_by_position(df, order_by[0])
+    else:
+        sliced = _slice_by_any_key(df, order_by)
+    return sliced.select(*map(quoted, df.columns), (F.col("_earlier") + F.col("_place") + start).alias(name))
 
-def block_of(position: str) -> Column:
-    """The block that a unique integer position falls in. A null position comes before all others."""
-    return F.expr(f"coalesce(shiftright(bigint({quoted(position)}), {_BLOCK_BITS}), {_NULL_BLOCK}) AS _block")
 
+def rows_at_positions(table: DataFrame, position: str, wanted: Sequence[int], name: str = "id") -> DataFrame:
+    """The rows at a few positions, with the ids that :func:`assign_row_id` would give them.
 
-def block_offsets(df: DataFrame, position: str, groups: Sequence[str] = ()) -> DataFrame:
-    """For each group and ``_block``, the group's number of ``rows_before`` the block.
-
-    Only the position and the groups, which must not be null, are read, and only counts are shuffled.
+    An id is the number of lower positions. Those are counted in the position column, and no row is shuffled.
     """
-    blocks = df.groupBy(*groups, block_of(position)).count()
-    blocks = blocks.withColumn("_section", F.shiftright("_block", _SECTION_BITS))
-    sections = blocks.groupBy(*groups, "_section").agg(F.sum("count").alias("count"))
-    sections = sections.select(*groups, "_section", _sum_before(groups, "_section").alias("_earlier"))
-    blocks = blocks.withColumn("_in_section", _sum_before([*groups, "_section"], "_block"))
-    blocks = blocks.join(sections, [*groups, "_section"])
-    return blocks.selectExpr(*groups, "_block", "_earlier + _in_section AS rows_before")
-
-
-def number_blocks(
-    df: DataFrame, offsets: DataFrame, position: str, name: str, groups: Sequence[str] = (), start: int = 0
-) -> DataFrame:
-    """Number the rows of the blocks in ``offsets``. Filter the offsets to sort only the blocks you need."""
-    keys = [*groups, "_block"]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(quoted(position)))
-    placed = df.select("*", block_of(position)).join(offsets, keys)
-    return placed.withColumn(name, F.col("rows_before") + place + (start - 1)).drop("_block", "rows_before")
-
-
-def row_ids_within(few_rows: DataFrame, table: DataFrame, position: str, name: str = "id") -> DataFrame:
-    """Give a few rows of a table the ids that :func:`assign_row_id` would, without shuffling the table."""
-    positions = table.select(quoted(position))
-    their_blocks = few_rows.select(block_of(position))
-    neighbours = positions.select("*", block_of(position)).join(their_blocks, "_block", "left_semi").drop("_block")
-    ids = number_blocks(neighbours, block_offsets(positions, position), position, name)
-    return few_rows.join(ids, position).select(*map(quoted, few_rows.columns), name)
-
-
-def sort_and_number(df: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Sort by columns of any type and number the rows. Writing the result gives files in that order."""
-    tagged = _sorted_slices(df, order_by).withColumn("_tag", F.monotonically_increasing_id())
-    offsets = tagged.groupBy("_slice").count().select("_slice", _sum_before((), "_slice").alias("_earlier"))
-    place = F.col("_tag").bitwiseAND((1 << _PLACE_BITS) - 1)
-    # There is one offset per shuffle partition, whatever the size of the table.
-    numbered = tagged.join(F.broadcast(offsets), "_slice").withColumn(name, F.col("_earlier") + place + start)
-    return numbered.drop("_slice", "_tag", "_earlier")
+    starts = sorted(wanted)
+    up_to_last = table.where((named(position) <= max(starts, default=0)) | F.isnull(named(position)))
+    row_id = _rows_before_slice(up_to_last, position, starts)
+    found = _with_slice(table.where(named(position).isin(starts)), position, starts)
+    return found.select(*map(quoted, table.columns), row_id.alias(name))
 
 
 def running_total(df: DataFrame, groups: Sequence[str], order_by: str, weight: str) -> DataFrame:
@@ -92,15 +57,52 @@ def running_total(df: DataFrame, groups: Sequence[str], order_by: str, weight: s
     sliced = _sorted_slices(df, [*groups, order_by]).withColumn("_group", F.struct(*groups))
     subtotals = sliced.groupBy(*keys).agg(F.sum(weight).alias("count"))
     offsets = subtotals.select(
-        *keys,
-        _sum_before(["_group"], "_slice").alias("_earlier"),
-        F.sum("count").over(Window.partitionBy("_group")).alias("group_total"),
+        *keys, _earlier_slices("_group"), F.sum("count").over(Window.partitionBy("_group")).alias("group_total")
     )
     in_slice = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_earlier") + F.sum(weight).over(in_slice)
     return sliced.join(offsets, keys).withColumn("running_total", total).drop(*keys, "_earlier")
 
 
+def _slice_by_position(df: DataFrame, position: str) -> DataFrame:
+    """Two scans of the position column fix the slices and their sizes, so rows are shuffled once and not stored."""
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [number / slices for number in range(1, slices + 1)]
+    positions = df.select(named(position).alias("_position"))
+    starts = sorted(set(map(int, positions.approxQuantile("_position", shares, _SLICE_TOLERANCE / slices))))[:-1]
+    in_order = _with_slice(df, position, starts).repartitionById(len(starts) + 1, "_slice")
+    placed = in_order.sortWithinPartitions(quoted(position)).withColumn("_place", _place_in_partition())
+    return placed.withColumn("_earlier", _rows_before_slice(df, position, starts))
+
+
+def _slice_by_any_key(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    placed = _sorted_slices(df, order_by).withColumn("_place", _place_in_partition())
+    offsets = placed.groupBy("_slice").count().select("_slice", _earlier_slices())
+    # There is one offset per shuffle partition, whatever the size of the table.
+    return placed.join(F.broadcast(offsets), "_slice")
+
+
+def _with_slice(df: DataFrame, position: str, starts: Sequence[int]) -> DataFrame:
+    """Add ``_slice``, the number of ascending ``starts`` at or below the position, by binary search."""
+    sliced = df.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(starts).bit_length())):
+        further = F.col("_slice") + 2**power
+        reached = F.try_element_at(_integer_array(starts), further) <= named(position)
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return sliced
+
+
+def _rows_before_slice(df: DataFrame, position: str, starts: Sequence[int]) -> Column:
+    """Count the slices, one number for each, and return the rows before a row's ``_slice`` as an expression."""
+    sizes = dict(_with_slice(df, position, starts).groupBy("_slice").count().collect())
+    totals = accumulate((sizes.get(number, 0) for number in range(len(starts))), initial=0)
+    return F.get(_integer_array(list(totals)), "_slice")
+
+
+def _integer_array(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
+
+
 def _sorted_slices(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Range bounds are sampled and differ between evaluations, so the slices are computed only once."""
     order = [quoted(name) for name in order_by]
@@ -108,6 +110,10 @@ def _sorted_slices(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return pin_partitions(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def _sum_before(groups: Sequence[str], piece: str) -> Column:
-    earlier = Window.partitionBy(*groups).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("count").over(earlier), F.lit(0))
+def _place_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
+def _earlier_slices(*groups: str) -> Column:
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_earlier")

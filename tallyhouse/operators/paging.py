@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.names import named, quoted
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import assign_row_id
 
@@ -31,7 +31,7 @@ def paginate(df: DataFrame, order_by: Sequence[str], offset: int = 0, limit: int
     if limit is not None and limit < 0:
         raise ValueError(f"limit is negative: {limit}")
     if is_shallow(offset, limit):
-        return fetch_ordered(df, order_by).offset(offset).limit(limit)
+        return fetch_ordered(_up_to_row(df, order_by[0], offset + limit), order_by).offset(offset).limit(limit)
     if limit is None and offset <= SHALLOW_PAGE_ROWS:
         skipped = fetch_ordered(df.select(*map(quoted, order_by)), order_by).limit(offset)
         return join_lookup(df, skipped, order_by, "left_anti") if offset else df
@@ -48,3 +48,15 @@ def limit_rows(df: DataFrame, order_by: Sequence[str], limit: int = 100) -> Data
 def fetch_ordered(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """All rows in ascending order, by a range-partitioned sort."""
     return df.orderBy(*map(quoted, order_by))
+
+
+def _up_to_row(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Drop the rows whose key is beyond that of the first ``rows``.
+
+    The bound is found without the other columns. It then reaches their scan, which skips every row group
+    that starts later, so a page of a wide table does not decode the table.
+    """
+    if df.columns == [key]:
+        return df
+    bound = fetch_ordered(df.select(quoted(key)), [key]).limit(rows).agg(F.max(quoted(key))).scalar()
+    return df.where((named(key) <= bound) | F.isnull(named(key)))

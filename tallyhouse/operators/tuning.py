@@ -18,12 +18,12 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def spread(df: DataFrame, *unique_key: str) -> DataFrame:
+def spread(df: DataFrame, *unique_key: str, bytes_per_core: int = _SMALLEST_SPLIT_BYTES) -> DataFrame:
     """Share a small input among all cores ahead of heavy per-row work.
 
     A compressed file of a few megabytes is read by one task, however many rows it holds. An input whose
-    estimated size gives every core a split of its own is left alone, so large tables are never shuffled.
+    estimated size gives every core ``bytes_per_core`` is left alone, so large tables are never shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, *unique_key) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else df
+    return df.repartition(cores, *unique_key) if estimated_bytes < cores * bytes_per_core else df

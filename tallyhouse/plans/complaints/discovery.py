@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import field_value, split_fields
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.csv_records import detect_layouts, file_cells, file_records
-from tallyhouse.operators.inference import LENIENT_PARSERS, guess_dates, infer_types, inferred_conversions
+from tallyhouse.operators.cleaning import lost_in_parsing
+from tallyhouse.operators.csv_pieces import dialect_of, share_out
+from tallyhouse.operators.csv_records import detect_dialects, detect_headers, file_cells, file_records
+from tallyhouse.operators.inference import LENIENT_PARSERS, apply_types, column_types, guess_dates, infer_types
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.tuning import compute_once, spread
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.complaints.ingest import Exports, open_exports
 from tallyhouse.session import run_together
+from tallyhouse.sources.csv_files import with_file_text
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
@@ -26,12 +29,12 @@ _ORIGIN = ["file_id", "record_no"]
 
 def infer_export_types(files: DataFrame) -> DataFrame:
     """The type that each column of each file would get on its own; one dirty value makes it text."""
-    return infer_types(file_cells(spread(files, "file_id")), ["file_id", "col_position", "column_name"], "raw_value")
+    return infer_types(file_cells(share_out(files)), ["file_id", "col_position", "column_name"], "raw_value")
 
 
 def parse_export_dates(files: DataFrame) -> DataFrame:
     """Every value of every file's date columns, with the format guessed for it and its time."""
-    values = file_cells(spread(files.select("file_id", "csv_text"), "file_id")).dropna(subset="raw_value")
+    values = file_cells(share_out(files)).dropna(subset="raw_value")
     return guess_dates(values, ["file_id", "col_position"], "column_name", "raw_value")
 
 
@@ -44,24 +47,32 @@ def ingest_unknown_layout(exports: Exports, warehouse: Warehouse, agreement: flo
     ``_layouts`` with what was detected per file, ``_ragged_records`` with the records of the wrong
     width, and ``_unreadable_values`` with the text that did not fit its column's type.
     """
-    files = open_exports(warehouse.spark, exports)
-    layouts = _name_columns(materialize(detect_layouts(spread(files, "file_id")).drop("csv_text"), "layouts"))
+    pieces = share_out(_with_dialects(warehouse, exports))
+    layouts = _name_columns(materialize(detect_headers(pieces), "layouts"))
     layouts = warehouse.table(f"{DETECTED_TABLE}_layouts").replace(layouts)
     names = _table_columns(layouts)
-    texts = materialize(_text_table(spread(files.select("file_id", "csv_text"), "file_id"), layouts, names), "texts")
+    texts = materialize(_text_table(pieces, layouts, names), "texts")
 
     complete = texts.where(F.isnull("_ragged")).drop("_ragged")
-    conversions = inferred_conversions(complete.drop(*_ORIGIN), LENIENT_PARSERS, agreement) if names else {}
+    types = column_types(complete.drop(*_ORIGIN), LENIENT_PARSERS, agreement) if names else {}
     ragged = texts.dropna(subset="_ragged").selectExpr(*_ORIGIN, "_ragged AS record")
     table, _, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.table(DETECTED_TABLE).replace(complete.withColumns(conversions)),
+        lambda: warehouse.table(DETECTED_TABLE).replace(apply_types(complete, types, LENIENT_PARSERS)),
         lambda: warehouse.table(f"{DETECTED_TABLE}_ragged_records").replace(ragged),
-        lambda: warehouse.table(f"{DETECTED_TABLE}_unreadable_values").replace(_unreadable(complete, conversions)),
+        lambda: warehouse.table(f"{DETECTED_TABLE}_unreadable_values").replace(_unreadable(complete, types)),
     )
     return table
 
 
+def _with_dialects(warehouse: Warehouse, exports: Exports) -> DataFrame:
+    """For detection, large files are cut as if they had the usual dialect. They are then opened anew in their own."""
+    dialects = materialize(detect_dialects(share_out(open_exports(warehouse.spark, exports))), "dialects")
+    if isinstance(exports, DataFrame):
+        return exports.select("file_id", "csv_text").join(dialects, "file_id")
+    return with_file_text(dialects, exports)
+
+
 def _name_columns(layouts: DataFrame) -> DataFrame:
     """Add ``column_names``; the second use of a name in a file ends in ``__2``.
 
@@ -97,12 +108,12 @@ def _table_columns(layouts: DataFrame) -> list[str]:
 
 def _text_table(files: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
     """One text column per name. ``_ragged`` holds the raw record if its width is wrong."""
-    delimiter, quote = F.col("delimiter"), F.col("quote")
     wanted = F.lit(names).cast("array<string>")
     positions = F.transform(wanted, lambda name: F.array_position("column_names", name).cast("int"))
-    described = compute_once(files.join(layouts, "file_id"), positions=positions)
-    records = file_records(described, delimiter, quote).where("record_no > 0 OR NOT has_header")
-    return compute_once(records, fields=split_fields("record", delimiter, quote)).select(
+    shapes = layouts.select("file_id", "has_header", "width", "column_names")
+    described = compute_once(join_lookup(files, shapes, ["file_id"]), positions=positions)
+    records = file_records(described).where("record_no > 0 OR NOT has_header")
+    return compute_once(records, fields=split_fields("record", *dialect_of(files))).select(
         "file_id",
         F.expr("record_no + if(has_header, 0, 1) AS record_no"),
         F.expr("if(size(fields) = width, NULL, record) AS _ragged"),
@@ -110,7 +121,7 @@ def _text_table(files: DataFrame, layouts: DataFrame, names: list[str]) -> DataF
     )
 
 
-def _unreadable(texts: DataFrame, conversions: dict[str, Column]) -> DataFrame:
-    lost = [F.when(F.isnull(typed), F.col(quoted(name))) for name, typed in conversions.items()]
-    by_column = F.map_from_arrays(F.lit(list(conversions)), F.array(*lost)).cast("map<string,string>")
-    return texts.select(*_ORIGIN, F.explode(by_column).alias("column_name", "raw_value")).dropna(subset="raw_value")
+def _unreadable(texts: DataFrame, types: dict[str, str]) -> DataFrame:
+    typed = F.map_from_arrays(F.lit(list(types)), F.array(*map(quoted, types))).cast("map<string,string>")
+    values = texts.select(*_ORIGIN, F.explode(typed).alias("column_name", "raw_value")).dropna(subset="raw_value")
+    return values.where(lost_in_parsing({name: LENIENT_PARSERS[kind] for name, kind in types.items()}))

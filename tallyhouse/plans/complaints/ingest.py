@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import split_fields
+from tallyhouse.operators.csv_pieces import FIRST_RECORD, first_pieces, share_out
 from tallyhouse.operators.csv_records import file_records, with_header
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.numbering import sort_and_number
-from tallyhouse.operators.tuning import compute_once, spread
+from tallyhouse.operators.numbering import assign_row_id
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.complaints.schema import FIELDS, ID, POSITION, REQUIRED_HEADERS, complaint_year
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import list_files, with_file_text
@@ -30,12 +31,14 @@ SUMMARY_CHECK_TABLE = "complaints_export_summary_check"
 
 Exports = DataFrame | str
 
+_POSITIONS_PER_FILE = 2**36
+
 
 def open_exports(spark: SparkSession, exports: Exports, first_id: int = 1) -> DataFrame:
     """The exports as a frame. The files of a folder keep their ``file_name`` and are numbered by it."""
     if isinstance(exports, DataFrame):
         return exports
-    return with_file_text(sort_and_number(list_files(spark, exports), ["file_name"], "file_id", first_id), exports)
+    return with_file_text(assign_row_id(list_files(spark, exports), ["file_name"], "file_id", first_id), exports)
 
 
 def stored_complaints(warehouse: Warehouse) -> DataFrame:
@@ -43,14 +46,15 @@ def stored_complaints(warehouse: Warehouse) -> DataFrame:
     stored = warehouse.table(COMPLAINTS_TABLE).read()
     if POSITION in stored.columns:
         return stored
-    return stored.selectExpr(f"file_id * {2**31} + record_no AS {POSITION}", *FIELDS)
+    return stored.selectExpr(f"file_id * {_POSITIONS_PER_FILE} + record_no AS {POSITION}", *FIELDS)
 
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Per file: ``column_count``, the sorted ``missing_columns``, ``extra_count`` and whether it ``passed``."""
-    return _with_verdict(files).drop("csv_text", "header")
+    return _with_verdict(first_pieces(files)).drop("csv_text", "header")
 
 
+@scratch_scope()
 def ingest_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Create or replace the complaints table from the exports and return it as read back."""
     files = open_exports(warehouse.spark, exports)
@@ -59,6 +63,7 @@ def ingest_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     return _with_reports(lambda: warehouse.table(COMPLAINTS_TABLE).replace(accepted), files, records, warehouse)
 
 
+@scratch_scope()
 def append_new_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Append all records whose id the complaints table lacks, and return them as read back.
 
@@ -115,10 +120,10 @@ def _with_verdict(files: DataFrame) -> DataFrame:
 def _parse(files: DataFrame) -> DataFrame:
     """Every record of the accepted files: its raw text, whether it is ``complete``, and its fields by name."""
     positions = F.transform(F.lit(list(REQUIRED_HEADERS)), lambda name: F.array_position("header", name).cast("int"))
-    accepted = compute_once(_with_verdict(spread(files, "file_id")).where("passed"), positions=positions)
-    records = file_records(accepted.select("file_id", "column_count", "positions", "csv_text")).where("record_no > 0")
+    accepted = compute_once(_with_verdict(share_out(files)).where("passed"), positions=positions)
+    records = file_records(accepted.select("file_id", FIRST_RECORD, "column_count", "positions", "csv_text"))
     values = [f"nullif(get(fields, positions[{place}] - 1), '') AS {name}" for place, name in enumerate(FIELDS)]
-    return compute_once(records, fields=split_fields("record")).selectExpr(
+    return compute_once(records.where("record_no > 0"), fields=split_fields("record")).selectExpr(
         "file_id", "record_no", "record", "size(fields) = column_count AS complete", *values
     )
 

@@ -47,7 +47,7 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up a copy of the stored complaints with the exported records of unseen ids; return those."""
     warehouse = Warehouse.scratch(spark)
-    stored = _complaints(spark, data_dir).selectExpr("*", "bigint(NULL) AS file_id", "int(NULL) AS record_no")
+    stored = _complaints(spark, data_dir).selectExpr("*", "bigint(NULL) AS file_id", "bigint(NULL) AS record_no")
     warehouse.table(ingest.COMPLAINTS_TABLE).replace(stored)
     return ingest.append_new_exports(_exports(spark, data_dir), warehouse).select("file_id", *FIELDS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import coerce_numeric, normalize_category
 from tallyhouse.operators.filtering import lookup_by_id
+from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.plans.mortality import records, reports, request_log
 from tallyhouse.plans.mortality.records import ID, POSITION
 from tallyhouse.sources.datasets import read_dataset
@@ -60,8 +61,9 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged request for a single record."""
-    return request_log.lookup_records(_numbered(spark, data_dir), _requests(spark, data_dir))
+    """Answer every logged request for a single record. Only the records that were asked for are cleaned."""
+    numbered = assign_row_id(_raw(spark, data_dir), [POSITION], ID)
+    return records.clean_records(request_log.lookup_records(numbered, _requests(spark, data_dir)))
 
 
 def list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matching_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records for men in 2020: a query with filters but no paging."""
-    return _id_first(records.find_records(_numbered(spark, data_dir), {"sex": "Male", "report_year": "2020"}))
+    return _id_first(records.find_records(_raw(spark, data_dir), {"sex": "Male", "report_year": "2020"}))
 
 
 def browse(spark: SparkSession, data_dir: str, offset: int = 10, limit: int = 25) -> DataFrame:
@@ -105,8 +107,9 @@ def browse(spark: SparkSession, data_dir: str, offset: int = 10, limit: int = 25
 
 
 def record_by_id(spark: SparkSession, data_dir: str, record_id: int = 10) -> DataFrame:
-    """The record with an id, or no row if there is none."""
-    return _id_first(lookup_by_id(_numbered(spark, data_dir).drop(POSITION), record_id))
+    """The record with an id, or no row if there is none. Only the record at that offset can have it."""
+    candidate = records.find_records(_raw(spark, data_dir), offset=max(record_id, 0), limit=1)
+    return _id_first(lookup_by_id(candidate, record_id))
 
 
 def sex_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import normalize_category, trim_strings
-from tallyhouse.operators.filtering import filter_any_column
-from tallyhouse.operators.numbering import assign_row_id, row_ids_within
+from tallyhouse.operators.filtering import filter_any_column, matches_texts
+from tallyhouse.operators.numbering import assign_row_id, rows_at_positions
 from tallyhouse.operators.paging import is_shallow, paginate
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.exports import emit
-from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 RECORDS_TABLE = "mortality"
@@ -25,10 +25,10 @@ SEX_SYNONYMS = {"M": "Male", "F": "Female"}
 
 def clean_records(raw: DataFrame) -> DataFrame:
     """Strip all text and, if there is a sex column under a name in any case, standardize its labels."""
-    cleaned = trim_strings(raw)
-    for name in raw.columns:
-        if name.lower() == "sex":
-            cleaned = normalize_category(cleaned, name, SEX_SYNONYMS)
+    sex_columns = [name for name in raw.columns if name.lower() == "sex"]
+    cleaned = trim_strings(raw, skip=sex_columns)
+    for name in sex_columns:
+        cleaned = normalize_category(cleaned, name, SEX_SYNONYMS)
     return cleaned
 
 
@@ -50,21 +50,22 @@ def publish_records(raw: DataFrame | str, warehouse: Warehouse, multi_line: bool
 def find_records(
     records: DataFrame, filters: Mapping[str, object] | None = None, offset: int = 0, limit: int | None = None
 ) -> DataFrame:
-    """One page, in id order, of the records that match all filters. They may be published or still raw.
+    """One page, by id, of the records that match all filters. They may be published or still raw.
 
-    Raw positions sort as ids do, so a short page is cut first and only its own records are numbered.
+    Raw positions sort as ids do, so the page is cut by position and only its own records are cleaned.
     """
     wanted = {name: text for name, text in (filters or {}).items() if name != POSITION}
-    if ID in records.columns:
-        return paginate(filter_any_column(records, wanted), [ID], offset, limit).drop(POSITION)
-    if ID in wanted or not is_shallow(offset, limit):
-        matches = materialize(filter_any_column(number_records(records), wanted), "matches")
-        return find_records(matches, None, offset, limit)
-    page = paginate(filter_any_column(clean_records(records), wanted), [POSITION], offset, limit)
-    return row_ids_within(page, records, POSITION, ID).drop(POSITION)
+    if ID in records.columns or ID in wanted:
+        numbered = records if ID in records.columns else number_records(records)
+        return paginate(filter_any_column(numbered, wanted), [ID], offset, limit).drop(POSITION)
+    positions = paginate(filter_any_column(clean_records(records), wanted).select(POSITION), [POSITION], offset, limit)
+    if is_shallow(offset, limit):
+        page = rows_at_positions(records, POSITION, [position for (position,) in positions.collect()], ID)
+    else:
+        page = _number_matches(records, wanted, *positions.agg(F.min(POSITION), F.max(POSITION)).first())
+    return clean_records(page).drop(POSITION)
 
 
-@scratch_scope()
 def list_records(
     records: DataFrame,
     output: str,
@@ -73,5 +74,14 @@ def list_records(
     limit: int | None = None,
     output_format: str = "json",
 ) -> DataFrame:
-    """Write the page of :func:`find_records` as a JSON array or as CSV, and return it as read back."""
-    return emit(find_records(records, filters, offset, limit), output, [ID], output_format)
+    """Write the page of :func:`find_records` in id order, as a JSON array or as CSV; return it as read back."""
+    sorted_by_numbering = ID not in records.columns and not is_shallow(offset, limit)
+    return emit(find_records(records, filters, offset, limit), output, [ID], output_format, sorted_by_numbering)
+
+
+def _number_matches(raw: DataFrame, wanted: Mapping[str, object], first: int | None, last: int | None) -> DataFrame:
+    """The matching raw records between two positions, with ids. Of all others only the position is shuffled."""
+    cleaned = clean_records(raw.withColumn("_raw", F.struct("*")))
+    on_page = F.col(POSITION).between(F.lit(first), F.lit(last)) & matches_texts(cleaned, wanted)
+    numbered = assign_row_id(cleaned.select(POSITION, F.when(on_page, F.col("_raw")).alias("_raw")), [POSITION], ID)
+    return numbered.where(F.isnotnull("_raw")).select("_raw.*", ID)

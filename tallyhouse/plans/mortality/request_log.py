@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.numbering import block_offsets, number_blocks
+from tallyhouse.operators.numbering import running_total
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.mortality.records import ID, POSITION
 from tallyhouse.sources.scratch import materialize
@@ -26,40 +26,35 @@ def lookup_records(records: DataFrame, requests: DataFrame) -> DataFrame:
 def resolve_pages(records: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request without a ``record_id``: its ``outcome``, ``page_rows``, ``first_id`` and ``last_id``.
 
-    Requests with the same filters share one evaluation. Its matches are counted in blocks, and only the
-    blocks up to the deepest page asked for are put in order.
+    Requests with the same filters share one evaluation, whose matches are kept as bit masks over the ids.
+    A running count of the bits leads to the masks that hold a page's ends, so no match is ever sorted.
     """
     columns = [name for name in records.columns if name != POSITION]
     pages = _read_requests(requests.where(F.isnull("record_id")), columns)
-    filters = (
-        pages.where("outcome = 'ok' AND satisfiable")
-        .groupBy("wanted")
-        .agg(F.min("request_id").alias("filter_id"), F.max(F.coalesce("last_place", "first_place")).alias("depth"))
-    )
+    filters = pages.dropna(subset="wanted").groupBy("wanted").agg(F.min("request_id").alias("filter_id"))
     filters = materialize(filters, "filters")
-    matches = materialize(_matches(records, columns, filters), "matches")
-
-    offsets = join_lookup(block_offsets(matches, ID, ["filter_id"]), filters.drop("wanted"), ["filter_id"])
-    places = number_blocks(matches, offsets.where("rows_before <= depth").drop("depth"), ID, "place", ["filter_id"])
-    totals = matches.groupBy("filter_id").agg(F.count("*").alias("matches"), F.max(ID).alias("final_id"))
+    masks = materialize(_match_masks(records, columns, filters), "matches")
+    totals = masks.groupBy("filter_id").agg(F.sum("bits").alias("matches"))
 
     sized = join_lookup(pages, filters.join(totals, "filter_id"), ["wanted"], "left").selectExpr(
-        "*",
-        "CASE WHEN outcome <> 'ok' THEN NULL WHEN matches IS NULL OR NOT satisfiable THEN 0"
-        " ELSE greatest(least(matches - first_place, page_limit), 0) END AS page_rows",
-    )
-    # A page that is open-ended or runs past the matches finds no place, and ends at the final match.
-    ends = sized.selectExpr("*", "explode(array(first_place, last_place)) AS place")
-    ends = ends.join(places, ["filter_id", "place"], "left").withColumn(
-        "end_id", F.when(F.col("page_rows") > 0, F.coalesce(ID, "final_id"))
+        "request_id",
+        "outcome",
+        "filter_id",
+        "first_place",
+        "if(outcome = 'ok', greatest(least(coalesce(matches, 0) - first_place, page_limit), 0), NULL) AS page_rows",
     )
-    return ends.groupBy("request_id", "outcome", "page_rows").agg(
-        F.min("end_id").alias("first_id"), F.max("end_id").alias("last_id")
+    ends = sized.selectExpr(
+        "*", "explode_outer(if(page_rows > 0, array(first_place, first_place + page_rows - 1), NULL)) AS place"
     )
+    found = _with_id_at_place(ends, masks).groupBy("request_id", "outcome", "page_rows")
+    return found.agg(F.min(ID).alias("first_id"), F.max(ID).alias("last_id"))
 
 
 def _read_requests(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each request's bounds, as places from 0, and ``wanted``: one text per column, null if unfiltered."""
+    """Each request's bounds and ``wanted``: one text per column, null where the column is not filtered.
+
+    ``wanted`` is null as a whole if the request is refused, or asks for a null and so matches nothing.
+    """
     first_mentions = F.transform(
         F.lit(list(columns)),
         lambda name: F.get("filters", F.array_position("filters.col_name", name).cast("int") - 1),
@@ -69,37 +64,51 @@ def _read_requests(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
         "CASE WHEN page_offset < 0 THEN 'bad_offset' WHEN page_limit < 0 THEN 'bad_limit' ELSE 'ok' END AS outcome",
         "page_limit",
         "coalesce(page_offset, 0) AS first_place",
-        "if(page_limit > 0, try_add(coalesce(page_offset, 0), page_limit - 1), NULL) AS last_place",
-        "terms.wanted AS wanted",
-        "forall(terms, term -> term IS NULL OR term.wanted IS NOT NULL) AS satisfiable",
+        "if(outcome = 'ok' AND forall(terms, t -> t IS NULL OR t.wanted IS NOT NULL), terms.wanted, NULL) AS wanted",
     )
 
 
-def _matches(records: DataFrame, columns: Sequence[str], filters: DataFrame) -> DataFrame:
-    """Every ``filter_id`` and ``id`` that match.
+def _match_masks(records: DataFrame, columns: Sequence[str], filters: DataFrame) -> DataFrame:
+    """Per ``filter_id`` and ``block`` of 64 ids: the ``mask`` of the matching records and its number of ``bits``.
 
-    A filter's shape is the set of columns it names, as a bit mask. A record is offered once for each
-    shape in use, under the combined hash of its values in those columns, and the filter with that hash
-    checks the values themselves. The work thus grows with the records, times a number that the table's
-    width bounds, but not with the requests.
+    A filter's shape is the set of columns it names, or the id alone if that is among them. A record is
+    offered once for each shape in use, under the combined hash of its values in those columns, and the
+    filters with that hash check the values themselves. The work thus grows with the records, times a
+    number that the table's width bounds, but not with the requests.
     """
 
     def per_column(template: str) -> list[str]:
         return [template.format(n=n, bit=f"{1 << n}L", column=quoted(name)) for n, name in enumerate(columns)]
 
+    id_place = columns.index(ID)
+    id_shape, named_columns = f"{1 << id_place}L", " | ".join(per_column("nvl2(wanted[{n}], {bit}, 0)"))
     asked = filters.selectExpr(
-        "filter_id",
-        "wanted",
-        " | ".join(per_column("nvl2(wanted[{n}], {bit}, 0)")) + " AS shape",
-        " ^ ".join(per_column("nvl2(wanted[{n}], xxhash64({n}, wanted[{n}]), 0)")) + " AS signature",
+        "*",
+        f"nvl2(wanted[{id_place}], {id_shape}, {named_columns}) AS shape",
+        " ^ ".join(per_column("if(shape & {bit} = 0, 0, xxhash64({n}, wanted[{n}]))")) + " AS signature",
     )
     texts = records.selectExpr(ID, *per_column("string({column}) AS text_{n}"))
-    hashed = texts.selectExpr("*", *per_column("xxhash64({n}, text_{n}) AS hash_{n}"))
+    hashed = compute_once(texts, **{f"hash_{n}": F.xxhash64(F.lit(n), f"text_{n}") for n in range(len(columns))})
     offers = hashed.withColumn("shape", F.explode(asked.agg(F.collect_set("shape")).scalar())).selectExpr(
         ID,
-        "shape",
         " ^ ".join(per_column("if(shape & {bit} = 0, 0, hash_{n})")) + " AS signature",
-        *per_column("if(shape & {bit} = 0, NULL, text_{n}) AS text_{n}"),
+        *per_column(f"if(shape & ({{bit}} | {id_shape}) = 0, NULL, text_{{n}}) AS text_{{n}}"),
     )
     values_agree = " AND ".join(per_column("(wanted[{n}] IS NULL OR wanted[{n}] = text_{n})"))
-    return offers.join(asked, ["shape", "signature"]).where(values_agree).select("filter_id", ID)
+    blocks = offers.join(asked, "signature").where(values_agree).groupBy("filter_id", F.expr(f"{ID} DIV 64 AS block"))
+    return blocks.agg(F.expr(f"bit_or(shiftleft(1L, int({ID} % 64))) AS mask")).withColumn("bits", F.bit_count("mask"))
+
+
+def _with_id_at_place(ends: DataFrame, masks: DataFrame) -> DataFrame:
+    """Add the id of the match that has each row's ``place``, from 0, among those of its ``filter_id``.
+
+    A mask covers at most 64 consecutive places, so it is listed under one or two stretches of 64, and a
+    place is compared only with the masks of its own stretch.
+    """
+    covering = running_total(masks, ["filter_id"], "block", "bits").selectExpr(
+        "filter_id AS mask_filter", "block", "mask", "running_total - bits AS low", "running_total - 1 AS high"
+    )
+    listed = covering.selectExpr("*", "explode(sequence(low DIV 64, high DIV 64)) AS stretch")
+    covers = F.expr("filter_id = mask_filter AND place DIV 64 = stretch AND place BETWEEN low AND high")
+    bit = "get(filter(sequence(0, 63), bit -> bit_get(mask, bit) = 1), int(place - low))"
+    return ends.join(listed, covers, "left").selectExpr(*ends.columns, f"block * 64 + {bit} AS {ID}")

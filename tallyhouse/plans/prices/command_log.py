@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import latest_per_key
 from tallyhouse.operators.merging import LOAD_METHODS
-from tallyhouse.operators.numbering import sort_and_number
+from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.plans.prices.loads import TABLE_OF_METHOD, LoadResult, load_sound_rows, read_tables, series_table
 from tallyhouse.plans.prices.vintages import KEY, Catalog, releases_as_of
 from tallyhouse.session import run_together
@@ -66,7 +66,7 @@ def load_journal(pulls: DataFrame, catalog: Catalog) -> DataFrame:
     # A reload deletes what the series' previous reload wrote. Numbering the commands finds that one
     # without a window over a series, which may have any number of commands.
     reloads = loaded.where("load_method = 'trunc'").select("series_id", *_TURN, "line_count")
-    reloads = sort_and_number(reloads, ["series_id", *_TURN], "turn")
+    reloads = assign_row_id(reloads, ["series_id", *_TURN], "turn")
     earlier = reloads.selectExpr("series_id", "turn + 1 AS turn", "line_count AS old_rows")
     replaced = reloads.join(earlier, ["series_id", "turn"]).select("pull_id", "old_rows")
 

@@ -15,9 +15,10 @@ from tallyhouse.functions.csv_text import field_value, split_fields
 from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import header_name, strip
+from tallyhouse.operators.csv_pieces import FIRST_RECORD, first_pieces, share_out
 from tallyhouse.operators.csv_records import file_records, with_header
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.tuning import compute_once, spread
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_finding, summarize_vintages, vintage_label
 from tallyhouse.sources.csv_files import with_file_text
 from tallyhouse.sources.scratch import materialize
@@ -33,7 +34,7 @@ FILES_SCHEMA = f"{_ANNOUNCED}, csv_text string"
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Vintage files, one per row, with a null ``csv_text`` for a file that is missing."""
+    """Vintage files or their pieces, one per row, with a null ``csv_text`` for a file that is missing."""
 
     files: DataFrame
 
@@ -45,19 +46,23 @@ class Deliveries:
         )
         return cls(with_file_text(manifest, folder))
 
+    @property
+    def _file_columns(self) -> list[str]:
+        return self.files.drop("csv_text", FIRST_RECORD).columns
+
     def headers(self) -> DataFrame:
         """Each file's normalized ``header_names`` and the ``outcome``: ``ok``, or why it cannot be read."""
-        checked = _check_header(self.files).withColumn("header_names", F.array_join("names", ","))
+        checked = _check_header(first_pieces(self.files)).withColumn("header_names", F.array_join("names", ","))
         return checked.drop("csv_text", "names")
 
     def lines(self) -> DataFrame:
         """``dates`` and ``cpi`` of every line of the readable files, with the file's other columns."""
         positions = {f"{name}_at": F.array_position("names", name).cast("int") for name in ("date", "cpi")}
-        checked = _check_header(spread(self.files, "file_id"))
+        checked = _check_header(share_out(self.files))
         readable = compute_once(checked.where("outcome = 'ok'"), **positions)
         records = compute_once(file_records(readable).where("record_no > 0"), fields=split_fields("record"))
         return records.select(
-            *self.files.drop("csv_text").columns,
+            *self._file_columns,
             strip(field_value("fields", F.col("date_at"))).alias("dates"),
             to_number(field_value("fields", F.col("cpi_at"))).alias("cpi"),
         )
@@ -67,7 +72,7 @@ class Deliveries:
         lines = materialize(self.lines(), "lines")
         outcome = F.when(F.col("outcome") == "ok", key_finding()).otherwise(F.col("outcome"))
         report = self.headers().join(summarize_vintages(lines, "file_id"), "file_id", "left")
-        report = report.select(*self.files.drop("csv_text").columns, vintage_label(), outcome.alias("outcome"))
+        report = report.select(*self._file_columns, vintage_label(), outcome.alias("outcome"))
         report = materialize(report, "files")
         sound = join_lookup(lines, report.where("outcome <> 'ok'"), ["file_id"], "left_anti")
         return Snapshot(sound.select("*", vintage_label()), report)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment
 from tallyhouse.operators.merging import changed_rows, compare_snapshots, load_table, require_method, stamp_lineage
-from tallyhouse.operators.numbering import sort_and_number
+from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.ranking import tail_summary
 from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA, Snapshot, VintageSource
 from tallyhouse.session import run_together
@@ -138,7 +138,7 @@ def compare_methods(source: VintageSource, warehouse: Warehouse, first_pull: Mom
 def show_table(warehouse: Warehouse, name: str) -> DataFrame:
     """Write ``NAME_listing``, a series table in key order within and across files, with ``line_no`` from 1."""
     rows = series_table(warehouse, name).read()
-    listing = sort_and_number(rows, KEY, "line_no", start=1).select("line_no", *rows.columns)
+    listing = assign_row_id(rows, KEY, "line_no", start=1).select("line_no", *rows.columns)
     return warehouse.table(f"{name}_listing").replace(listing)
 
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import named, quoted
 from tallyhouse.operators.cleaning import normalize_series
-from tallyhouse.operators.inference import inferred_conversions
-from tallyhouse.operators.numbering import sort_and_number
+from tallyhouse.operators.csv_pieces import FIRST_RECORD, dialect_of, first_pieces, pieces_from_lines
+from tallyhouse.operators.inference import apply_types, column_types
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.numbering import assign_row_id
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 
 # The texts that spreadsheet and data-frame tools conventionally write for a missing value.
@@ -22,6 +25,11 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Files up to this size are read whole, by one task and without a shuffle.
+WHOLE_FILE_BYTES = 2**25
+
+_CSV_NAMES = "*.[cC][sS][vV]"
+
 
 def scan_csv(
     spark: SparkSession,
@@ -47,11 +55,11 @@ def scan_csv(
             "_split": F.col("_metadata.file_block_start"),
             "_record": F.monotonically_increasing_id(),
         }
-        rows = sort_and_number(rows.withColumns(origin), list(origin), position).drop(*origin)
+        rows = assign_row_id(rows.withColumns(origin), list(origin), position).drop(*origin)
     if missing_tokens:
         rows = rows.withColumns({name: F.when(~named(name).isin(*missing_tokens), named(name)) for name in fields})
     if infer_types:
-        rows = rows.withColumns(inferred_conversions(rows.select(*map(quoted, fields))))
+        rows = apply_types(rows, column_types(rows.select(*map(quoted, fields))))
     return rows
 
 
@@ -65,13 +73,6 @@ def create_table_from_csv(table: Table, path: str, multi_line: bool = False) ->
     return table.replace(scan_csv(table.spark, path, missing_tokens=(), multi_line=multi_line))
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty ``*.csv`` file of a folder: ``file_name`` and ``csv_text``, under 2 GB each."""
-    return _csv_folder(spark, folder).selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "string(content) AS csv_text"
-    )
-
-
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every ``*.csv`` file of a folder, including the empty ones that scans skip."""
     names = [(unquote(uri.rpartition("/")[2]),) for uri in _csv_folder(spark, folder).inputFiles()]
@@ -79,16 +80,46 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_file_text(wanted: DataFrame, folder: str) -> DataFrame:
-    """Add the ``csv_text`` of each row's ``file_name``: empty for an empty file, null for a missing one."""
+    """Add the ``csv_text`` of each row's ``file_name``: empty for an empty file, null for a missing one.
+
+    A large file is read by many tasks and gives a row for each of its pieces.
+    """
     spark = wanted.sparkSession
-    present = list_files(spark, folder).withColumn("_empty", F.lit(""))
-    texts = wanted.join(present, "file_name", "left").join(read_whole_files(spark, folder), "file_name", "left")
-    return texts.withColumn("csv_text", F.coalesce("csv_text", "_empty")).drop("_empty")
+    # Once its size is known, a short list reaches the texts without their being shuffled.
+    wanted = materialize(wanted, "wanted")
+    texts = _read_pieces(wanted, folder)
+    present = list_files(spark, folder).withColumn("csv_text", F.lit(""))
+    without_text = wanted.join(first_pieces(texts), "file_name", "left_anti").join(present, "file_name", "left")
+    files = join_lookup(texts, wanted, ["file_name"]).unionByName(without_text.withColumn(FIRST_RECORD, F.lit(0)))
+    return files.select(*wanted.columns, "csv_text", FIRST_RECORD)
+
+
+def _read_pieces(wanted: DataFrame, folder: str) -> DataFrame:
+    spark = wanted.sparkSession
+    files, is_large = _csv_folder(spark, folder), F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    small_files = _whole_texts(files.where(~is_large))
+    if files.where(is_large).isEmpty():
+        return small_files
+    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_CSV_NAMES).where(is_large)
+    lines = lines.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+    )
+    dialects = wanted.select("file_name", *dialect_of(wanted)).distinct()
+    return small_files.unionByName(pieces_from_lines(join_lookup(lines, dialects, ["file_name"])))
+
+
+def _whole_texts(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", f"0L AS {FIRST_RECORD}", "string(content) AS csv_text"
+    )
 
 
 def _csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     with _missing_path_as_error(folder):
-        return spark.read.format("binaryFile").load(str(folder), pathGlobFilter="*.[cC][sS][vV]")
+        return spark.read.format("binaryFile").load(str(folder), pathGlobFilter=_CSV_NAMES)
 
 
 @contextmanager

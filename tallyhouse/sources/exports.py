@@ -83,13 +83,16 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | str) ->
     return elements.select(F.inline(F.array(record)))
 
 
-def emit(df: DataFrame, path: str, order_by: Sequence[ColumnOrName], output_format: str = "json") -> DataFrame:
+def emit(
+    df: DataFrame, path: str, order_by: Sequence[ColumnOrName], output_format: str = "json", presorted: bool = False
+) -> DataFrame:
     """Write a query result and return it as read back.
 
-    The format ``csv``, in any case, gives CSV; every other format gives a JSON array.
+    The format ``csv``, in any case, gives CSV; every other format gives a JSON array. ``presorted`` spares
+    CSV the sort, for rows that are in order already.
     """
     if output_format.lower() == "csv":
-        write_csv(df, path, order_by)
+        write_csv(df, path, () if presorted else order_by)
         return read_csv(df.sparkSession, path, df.schema)
     write_json_array(df, path, order_by)
     return read_json_array(df.sparkSession, path, df.schema)

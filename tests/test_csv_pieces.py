@@ -1,0 +1,103 @@
+"""Large CSV files give the same records in pieces as whole. The awkward fields are made up for the tests."""
+
+import csv
+import io
+import random
+
+import pytest
+
+from tallyhouse.functions.csv_text import split_fields
+from tallyhouse.operators import csv_pieces
+from tallyhouse.operators.csv_records import file_records, with_header
+from tallyhouse.plans.complaints import discovery, ingest
+from tallyhouse.plans.complaints.schema import ID
+from tallyhouse.plans.prices.deliveries import Deliveries
+from tallyhouse.sources import csv_files
+from tests.helpers import assert_same_rows, rows
+from tests.odd_data import HEADER, export_line
+
+
+@pytest.fixture(autouse=True)
+def every_file_is_large(monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(csv_pieces, "LARGE_CELL_BYTES", 20)
+    monkeypatch.setattr(csv_pieces, "PIECE_RECORDS", 3)
+    monkeypatch.setattr(csv_pieces, "BLOCK_LINES", 3)
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+
+
+@pytest.fixture
+def texts():
+    """Files in which a line alone does not show whether it is a record or part of a quoted field."""
+    draw = random.Random(1)
+    fields = ["a", "", "é😀", '5" nail', '""', '"\n"', '"a,b\r\nc,d"', '"\n""\n"",""x\n"', '"' + "😀,y\n\n" * 9 + '"']
+
+    def records(count):
+        return "".join(",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(count))
+
+    return {
+        "a b+c%20é.csv": "\ufeffx,y,z\n" + records(150),
+        "late_header.csv": "\n" * 7 + '"x\n\n\n\n",y,z\r\n' + records(40) + "last,without,break",
+        "plain.csv": "n\n" + "\n".join(map(str, range(30))),
+        "blank.csv": "\r\n" * 30,
+        "small.csv": "n\n1",
+        "empty.csv": "",
+    }
+
+
+def assert_pieces_hold(pieces, texts):
+    expected = []
+    for name, text in texts.items():
+        lines = [line for line in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if line]
+        expected += [(name, lines[0], number, line) for number, line in enumerate(lines)]
+    records = file_records(with_header(pieces))
+    assert_same_rows(records.select("file_name", "header", "record_no", split_fields("record")), expected)
+    assert_same_rows(csv_pieces.first_pieces(pieces).select("file_name"), zip([*texts, "lost.csv"]))
+    assert rows(pieces.where("csv_text IS NULL").select("file_name")) == [("lost.csv",)]
+    assert max(len(text or "") for (text,) in rows(pieces.select("csv_text"))) < 400
+
+
+def test_pieces_of_files_on_disk(frame, tmp_path, texts):
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    wanted = frame("file_name string", *zip([*texts, "lost.csv"]))
+    assert_pieces_hold(csv_files.with_file_text(wanted, tmp_path), texts)
+
+
+def test_pieces_of_files_in_cells(frame, texts):
+    numbered = [(number, *file) for number, file in enumerate([*texts.items(), ("lost.csv", None)])]
+    files = frame("file_id bigint, file_name string, csv_text string", *numbered)
+    assert_pieces_hold(csv_pieces.share_out(files), texts)
+
+
+def test_a_large_export_gets_one_verdict_and_keeps_its_record_numbers(tmp_path, warehouse):
+    records = [export_line(str(n), note='"two\nlines"') for n in range(1, 21)]
+    (tmp_path / "good.csv").write_text("\n".join([HEADER, *records, "ragged"]))
+    (tmp_path / "wrong.csv").write_text("\n".join([HEADER.lower(), *records]))
+    table = ingest.ingest_exports(str(tmp_path), warehouse)
+    assert_same_rows(table.select("record_no", ID), [(n, str(n)) for n in range(1, 21)])
+    assert rows(warehouse.table(ingest.REFUSED_FILES_TABLE).read().select("file_name")) == [("wrong.csv",)]
+    assert rows(warehouse.table(ingest.QUARANTINED_RECORDS_TABLE).read()) == [(1, 21, "ragged", "field_count")]
+
+
+def test_a_month_repeated_in_another_piece_makes_the_file_unsound(frame):
+    sound = "date,cpi\n" + "".join(f"2023:{month:02d},1\n" for month in range(1, 13))
+    files = [(1, None, sound), (2, None, sound + "2023:01,2")]
+    vetted = Deliveries(frame("file_id bigint, release_date date, csv_text string", *files)).vet()
+    assert_same_rows(vetted.report.select("file_id", "outcome"), [(1, "ok"), (2, "repeated_key")])
+    assert rows(vetted.rows.select("file_id")) == [(1,)] * 12
+
+
+@pytest.mark.parametrize("on_disk", [True, False])
+def test_large_files_of_unknown_layout_are_cut_in_their_own_dialect(frame, tmp_path, warehouse, on_disk):
+    notes = ["plain"] * 4 + ["a;b|c,d", "it's\ntwo lines", 'say "hi"']
+    records = [(n, notes[n % len(notes)]) for n in range(1, 60)]
+    texts = []
+    for delimiter, quote in [(";", "'"), ("|", '"'), (",", '"')]:
+        file = io.StringIO()
+        csv.writer(file, delimiter=delimiter, quotechar=quote).writerows([("n", "note"), *records])
+        texts.append(file.getvalue() + "ragged")
+        (tmp_path / f"{len(texts)}.csv").write_bytes(texts[-1].encode())
+    exports = str(tmp_path) if on_disk else frame("file_id bigint, csv_text string", *enumerate(texts, 1))
+    table = discovery.ingest_unknown_layout(exports, warehouse)
+    assert_same_rows(table, [(file, n, n, note) for file in (1, 2, 3) for n, note in records])

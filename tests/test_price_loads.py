@@ -157,7 +157,7 @@ def test_load_from_files(spark, odd_dir):
 
 def test_a_delivery_folder_reports_its_missing_and_unusable_files_by_name(spark, warehouse, tmp_path):
     texts = {
-        "good.csv": "﻿DATE,CPI\n2023:12,3.9 \n",
+        "good.csv": "\ufeffDATE,CPI\n2023:12,3.9 \n",
         "empty.csv": "",
         "twice.csv": "date,cpi\nx,1\nx,2",
         "lost.csv": None,
