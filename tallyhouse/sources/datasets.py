@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """Scan one data set. A declared schema saves the job that would read it from the files."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return reader.parquet(dataset_path(data_dir, name))

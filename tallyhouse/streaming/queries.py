@@ -1,4 +1,4 @@
-"""The streaming jobs, run on the data sets of a folder: each is replayed in full, with a restart midway."""
+"""The streaming jobs, run on a folder's data sets: each is replayed in full, with a restart on the way."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.prices.vintages import SERIES_SCHEMA
-from tallyhouse.sources.datasets import read_dataset
+from tallyhouse.sources.datasets import dataset_path, read_dataset
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming import complaints, prices, users
 from tallyhouse.streaming.replay import StreamingJob, replay
 
 
 def _replay(spark: SparkSession, data_dir: str, dataset: str, job: StreamingJob) -> DataFrame:
-    return replay(read_dataset(spark, data_dir, dataset), job, Warehouse.scratch(spark))
+    return replay(dataset_path(data_dir, dataset), job, Warehouse.scratch(spark))
 
 
 def complaints_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Feeding stored rows through a streaming job, to build its tables from history or rehearse a restart."""
+"""Feeding a stored data set through a streaming job, to build its tables from history."""
 
 from __future__ import annotations
 
+import glob
+import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
 from tallyhouse.sources.scratch import fresh_path
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import Inbox
@@ -15,15 +16,19 @@ from tallyhouse.streaming.runner import Inbox
 StreamingJob = Callable[[Inbox, Warehouse], DataFrame]
 
 
-def replay(rows: DataFrame, job: StreamingJob, warehouse: Warehouse) -> DataFrame:
-    """Deliver all rows, unchanged, in two halves, and return the job's final table.
+def replay(path: str, job: StreamingJob, warehouse: Warehouse) -> DataFrame:
+    """Stream all Parquet files at a path through a job, and return the job's final table.
 
-    The job stops after the first half and resumes from its saved progress for the second. The halves are
-    drawn by a hash of the row, so each brings rows that are late for the other.
+    The job runs on the first file alone and stops, then resumes from its saved progress for all others.
+    A job that cannot write or resume thus fails early. A folder is streamed in place; a single file is
+    first cut into several, since a stream advances file by file.
     """
-    inbox = Inbox(fresh_path(warehouse.spark, "inbox"))
-    in_first_half = F.xxhash64(*map(quoted, rows.columns)) < 0
-    rows.where(in_first_half).write.parquet(inbox.path)
-    job(inbox, warehouse)
-    rows.where(~in_first_half).write.parquet(inbox.path, mode="append")
-    return job(inbox, warehouse)
+    spark = warehouse.spark
+    stored = spark.read.parquet(path)
+    if len(stored.inputFiles()) == 1:
+        path = fresh_path(spark, "inbox")
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / 2)).parquet(path)
+        stored = spark.read.schema(stored.schema).parquet(path)
+    first_name = unquote(min(stored.inputFiles()).rpartition("/")[2])
+    job(Inbox(path, pattern=glob.escape(first_name)), warehouse)
+    return job(Inbox(path), warehouse)

@@ -24,13 +24,16 @@ LARGE_STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files arrive, and how many of their bytes make one micro-batch."""
+    """A folder in which Parquet files arrive, the bytes that make one micro-batch, and the names to take."""
 
     path: str
     batch_bytes: int = 256 * 2**30
+    pattern: str = "*"
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes).parquet(str(self.path))
+        """By default Spark would silently skip a file that was written a week before the newest one."""
+        options = {"maxBytesPerTrigger": self.batch_bytes, "pathGlobFilter": self.pattern, "maxFileAge": "36500d"}
+        return spark.readStream.schema(schema).options(**options).parquet(str(self.path))
 
 
 @dataclass(frozen=True)
