@@ -10,8 +10,11 @@ from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.names import named, quoted
 from tallyhouse.functions.numbers import percent
+from tallyhouse.operators.checks import key_violations
 from tallyhouse.operators.cleaning import TIME_TYPES
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ranking import top_k, top_k_groups
+from tallyhouse.sources.scratch import materialize
 
 
 def cells(df: DataFrame) -> DataFrame:
@@ -114,11 +117,13 @@ def profile_key_duplicates(df: DataFrame, key: str) -> DataFrame:
 def key_conflicts(df: DataFrame, key: str) -> DataFrame:
     """For each repeated non-null key: its rows, its different rows and the columns on which they differ.
 
-    A column differs if its extremes do or if it is null in only some rows. Unlike a set of the values,
-    that takes constant space however many rows share the key.
+    The key column alone shows which keys repeat, and only their rows are compared. A column differs if
+    its extremes do or if it is null in only some rows, which takes constant space for any number of rows.
     """
     fields = [name for name in df.columns if name != key]
-    variants = df.where(F.isnotnull(quoted(key))).groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_rows"))
+    repeated = materialize(key_violations(df, [key]).where("violation = 'repeated_key'").select(quoted(key)), "keys")
+    their_rows = join_lookup(df, repeated, [key], "left_semi")
+    variants = their_rows.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_rows"))
     variant_count = F.count("*")
 
     def if_differing(name: str) -> Column:

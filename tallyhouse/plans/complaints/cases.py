@@ -23,7 +23,7 @@ def linked_cases(complaints: DataFrame) -> DataFrame:
     ids = complaints.dropna(subset="arrest_id").select(
         strip_to_null(ID).alias("complaint_id"), strip_to_null("arrest_id").alias("arrest_id")
     )
-    pairs = ids.dropna().where(F.col("complaint_id") != PLACEHOLDER_ID).distinct()
+    pairs = materialize(ids.dropna().where(F.col("complaint_id") != PLACEHOLDER_ID).distinct(), "pairs")
     firsts = pairs.groupBy("arrest_id").agg(F.min("complaint_id").alias("first_id"))
     links = materialize(join_lookup(pairs, firsts, ["arrest_id"]).drop("arrest_id"), "arrests")
     roots = connected_components(links, "complaint_id", "first_id").withColumnRenamed("node", "complaint_id")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tallyhouse.functions.numbers import percent, to_whole_number
 from tallyhouse.operators.aggregates import subtotals, with_previous_step
 from tallyhouse.operators.cleaning import require_columns
 from tallyhouse.operators.paging import limit_rows
-from tallyhouse.operators.profiling import null_counts, profile_key_duplicates, profile_value_counts, value_counts
+from tallyhouse.operators.profiling import null_counts, profile_value_counts, value_counts
 from tallyhouse.operators.sketches import distinct_estimate, distinct_sketch
 from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.complaints.reports import yearly_counts
@@ -35,15 +33,24 @@ ID_SKETCHES_TABLE = "complaints_id_sketches"
 def write_profile_report(complaints: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Write the report, one table per section, and return the sections by name as read back."""
     require_columns(complaints, FIELDS)
-    sections = {
-        "columns": column_profile(complaints),
-        "first_rows": limit_rows(complaints, [POSITION], 5),
-        "top_categories": profile_value_counts(complaints, "offense_category"),
-        "id_duplicates": profile_key_duplicates(complaints, ID),
-        "earliest_years": limit_rows(yearly_counts(complaints, dropna=True), ["complaint_year"], 10),
-    }
-    writes = [partial(warehouse.table(f"{REPORT_FOLDER}/{name}").replace, rows) for name, rows in sections.items()]
-    return dict(zip(sections, run_together(warehouse.spark, *writes)))
+
+    def write(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: warehouse.table(f"{REPORT_FOLDER}/{name}").replace(rows)}
+
+    def write_columns_and_ids() -> dict[str, DataFrame]:
+        written = write("columns", column_profile(complaints))
+        ids = written["columns"].where(f"stage = 'raw' AND column_name = '{ID}'")
+        figures = ["distinct_values AS distinct_ids", "row_count", "row_count - distinct_values AS duplicate_rows"]
+        return written | write("id_duplicates", ids.selectExpr(*figures))
+
+    sections = run_together(
+        warehouse.spark,
+        write_columns_and_ids,
+        lambda: write("first_rows", limit_rows(complaints, [POSITION], 5)),
+        lambda: write("top_categories", profile_value_counts(complaints, "offense_category")),
+        lambda: write("earliest_years", yearly_counts(complaints, dropna=True).orderBy("complaint_year").limit(10)),
+    )
+    return {name: rows for written in sections for name, rows in written.items()}
 
 
 def column_profile(complaints: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_timestamp
+from tallyhouse.functions.names import quoted
 from tallyhouse.functions.numbers import to_whole_number
 from tallyhouse.operators.aggregates import latest_per_key
 from tallyhouse.operators.checks import (
@@ -93,13 +94,12 @@ def row_rules() -> dict[str, Column]:
 
 def quarantine(complaints: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the passing rows cleaned and the failing ones raw with their ``reasons``; return the latter."""
-    reasons = failed_rules(row_rules())
-
-    def judge(rows: DataFrame) -> DataFrame:
-        return with_year_and_month(rows).withColumn("reasons", reasons).drop("_year", "_month")
-
-    failing = judge(require_columns(complaints, FIELDS)).dropna(subset="reasons")
-    passing = clean_complaints(judge(spread(complaints, POSITION)).where(F.isnull("reasons")).drop("reasons"))
+    reasons, columns = failed_rules(row_rules()), [quoted(name) for name in complaints.columns]
+    judged = with_year_and_month(require_columns(complaints, FIELDS))
+    failing = judged.where(F.isnotnull(reasons)).select(*columns, reasons.alias("reasons"))
+    # Year and month were parsed for the rules, and are not parsed again.
+    sound = with_year_and_month(spread(complaints, POSITION)).where(F.isnull(reasons))
+    passing = clean_complaints(sound).withColumns({YEAR: F.col("_year"), MONTH: F.col("_month")}).select(*columns)
     passed, failed, expected = run_together(
         warehouse.spark,
         lambda: warehouse.table(PASSED_TABLE).replace(passing),

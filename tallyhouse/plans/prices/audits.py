@@ -9,12 +9,18 @@ from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.operators.checks import key_violations
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.prices.vintages import KEY, Catalog, key_finding, summarize_vintages, vintage_label
+from tallyhouse.sources.scratch import materialize
 
 
 def unloadable_keys(catalog: Catalog) -> DataFrame:
-    """The null and repeated months of every release, with the lines on which they stand."""
+    """The null and repeated months of every release, with the lines on which they stand.
+
+    The unsound releases are found first, so that only their lines are shuffled.
+    """
+    unsound = summarize_vintages(catalog.lines(), "release_id").where(key_finding() != "ok")
+    lines = catalog.lines_of(materialize(unsound.select("release_id"), "unsound"))
     span = [F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")]
-    return key_violations(catalog.lines(), ["release_id", "dates"], *span).selectExpr(
+    return key_violations(lines, ["release_id", "dates"], *span).selectExpr(
         "release_id", "dates", "violation", "row_count AS line_count", "first_line", "last_line"
     )
 
@@ -31,9 +37,11 @@ def catalog_audit(catalog: Catalog) -> DataFrame:
 
 
 def lineage_audit(stored: DataFrame, catalog: Catalog) -> DataFrame:
-    """The stored rows that the vintage named in their lineage does not bear out."""
-    sources = catalog.findings().select("series_id", vintage_label(), F.col("finding").alias("soundness"))
-    published = catalog.lines_of(catalog.releases).groupBy(*KEY, vintage_label())
+    """The stored rows that the vintage named in their lineage does not bear out. No other vintage is parsed."""
+    labels = stored.select("series_id", "source_vintage").distinct()
+    cited = catalog.releases.select("*", vintage_label()).join(labels, labels.columns, "left_semi")
+    sources = catalog.only(cited).findings().select(*labels.columns, F.col("finding").alias("soundness"))
+    published = catalog.lines_of(cited).groupBy(*KEY, "source_vintage")
     published = published.agg(F.max("cpi").alias("source_cpi"), F.lit(True).alias("published"))
     compared = stored.join(published, [*KEY, "source_vintage"], "left")
     findings = join_lookup(compared, sources, ["series_id", "source_vintage"], "left").selectExpr(

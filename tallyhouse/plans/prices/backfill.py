@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment, day_literal, timestamp_literal
 from tallyhouse.operators.aggregates import latest_per_key
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merging import stamp_lineage
 from tallyhouse.plans.prices.vintages import KEY, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog, vintage_label
 from tallyhouse.session import run_together
@@ -46,8 +45,7 @@ def backfill(
 
 @scratch_scope()
 def _merge_step(catalog: Catalog, releases: DataFrame, table: Table, ledger: Table) -> None:
-    own_lines = join_lookup(catalog.raw_lines, releases, ["release_id"], "left_semi")
-    judged = materialize(Catalog(releases, own_lines).findings(), "step")
+    judged = materialize(catalog.only(releases).findings(), "step")
     stored = table.read()
     arriving = stamp_lineage(catalog.lines_of(judged.where("finding = 'ok'")), vintage_label())
     table.replace(latest_per_key(stored.unionByName(arriving.select(stored.columns)), KEY, ["source_vintage"]))

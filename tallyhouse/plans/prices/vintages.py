@@ -68,6 +68,10 @@ class Catalog:
         """The :meth:`lines` of the given releases, each with its release's columns."""
         return normalize_lines(join_lookup(self.raw_lines, releases, ["release_id"]))
 
+    def only(self, releases: DataFrame) -> Catalog:
+        """The given releases and their lines, so that no other line is parsed or checked."""
+        return Catalog(releases, join_lookup(self.raw_lines, releases, ["release_id"], "left_semi"))
+
     def as_of(self, pull_date: Moment) -> Snapshot:
         released = F.when(F.col("release_date") <= day_literal(pull_date), F.struct("release_date", "release_id"))
         latest = self.releases.groupBy("series_id").agg(F.max(released).alias("latest"))

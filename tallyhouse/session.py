@@ -15,6 +15,7 @@ T = TypeVar("T")
 # These only affect speed; every job gives the same rows in a session that lacks them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
