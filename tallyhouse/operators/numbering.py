@@ -19,9 +19,6 @@ from tallyhouse.sources.scratch import pin_partitions
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
-# How far the estimated start of a slice may be off, as a share of the slice.
-_SLICE_TOLERANCE = 0.25
-
 
 def assign_row_id(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int = 0) -> DataFrame:
     """Number rows without gaps in ascending order of ``order_by``, whose columns must identify a row.
@@ -43,7 +40,8 @@ def rows_at_positions(table: DataFrame, position: str, wanted: Sequence[int], na
     """
     starts = sorted(wanted)
     up_to_last = table.where((named(position) <= max(starts, default=0)) | F.isnull(named(position)))
-    row_id = _rows_before_slice(up_to_last, position, starts)
+    sizes = dict(_with_slice(up_to_last, position, starts).groupBy("_slice").count().collect())
+    row_id = _rows_before_slice([sizes.get(number, 0) for number in range(len(starts))])
     found = _with_slice(table.where(named(position).isin(starts)), position, starts)
     return found.select(*map(quoted, table.columns), row_id.alias(name))
 
@@ -65,14 +63,14 @@ def running_total(df: DataFrame, groups: Sequence[str], order_by: str, weight: s
 
 
 def _slice_by_position(df: DataFrame, position: str) -> DataFrame:
-    """Two scans of the position column fix the slices and their sizes, so rows are shuffled once and not stored."""
-    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [number / slices for number in range(1, slices + 1)]
-    positions = df.select(named(position).alias("_position"))
-    starts = sorted(set(map(int, positions.approxQuantile("_position", shares, _SLICE_TOLERANCE / slices))))[:-1]
+    """The position column alone fixes the slices and their sizes, so rows are shuffled once and not stored."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select(quoted(position)).repartitionByRange(partitions, quoted(position))
+    slices = sorted(ranged.groupBy(F.spark_partition_id()).agg(F.min(quoted(position)), F.count("*")).collect())
+    starts, sizes = [start for _, start, _ in slices[1:]], [size for _, _, size in slices]
     in_order = _with_slice(df, position, starts).repartitionById(len(starts) + 1, "_slice")
-    placed = in_order.sortWithinPartitions(quoted(position)).withColumn("_place", _place_in_partition())
-    return placed.withColumn("_earlier", _rows_before_slice(df, position, starts))
+    placed = in_order.sortWithinPartitions(quoted(position))
+    return placed.withColumns({"_place": _place_in_partition(), "_earlier": _rows_before_slice(sizes)})
 
 
 def _slice_by_any_key(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -92,11 +90,8 @@ def _with_slice(df: DataFrame, position: str, starts: Sequence[int]) -> DataFram
     return sliced
 
 
-def _rows_before_slice(df: DataFrame, position: str, starts: Sequence[int]) -> Column:
-    """Count the slices, one number for each, and return the rows before a row's ``_slice`` as an expression."""
-    sizes = dict(_with_slice(df, position, starts).groupBy("_slice").count().collect())
-    totals = accumulate((sizes.get(number, 0) for number in range(len(starts))), initial=0)
-    return F.get(_integer_array(list(totals)), "_slice")
+def _rows_before_slice(sizes: Sequence[int]) -> Column:
+    return F.get(_integer_array(list(accumulate(sizes, initial=0))), "_slice")
 
 
 def _integer_array(values: Sequence[int]) -> Column:

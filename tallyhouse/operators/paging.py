@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import assign_row_id
 
 # Up to this depth a page is cut from each task's first rows; beyond it the rows are numbered in parallel.
-SHALLOW_PAGE_ROWS = 10_000
+SHALLOW_PAGE_ROWS = 1_000
 
 
 def is_shallow(offset: int, limit: int | None) -> bool:

@@ -1,4 +1,8 @@
-"""Approximate profiles from fixed-size summaries: one scan, and no shuffle of the values themselves."""
+"""Approximate profiles from fixed-size summaries: one scan, and no shuffle of the values themselves.
+
+Every task of the scan makes its own sketches. They are merged in two steps, since a single task would be
+sent hundreds of thousands of them from a very large table.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +21,11 @@ _REGISTER_BITS = 14
 # A frequent-items sketch that tracks m items miscounts by at most 3.5 / m of the rows.
 _MISCOUNT_FACTOR = 3.5
 
+# A KLL sketch of this size is exact up to as many values, and beyond that misranks by about 0.15% of them.
+_QUANTILE_SKETCH_SIZE = 2048
+
+_TASKS_PER_MERGE = 512
+
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate a column's non-null values into a sketch that ``hll_union_agg`` can merge with others.
@@ -33,15 +42,19 @@ def distinct_estimate(sketch: str, values: str) -> Column:
 
 def approx_distinct(df: DataFrame) -> DataFrame:
     """Per column: the exact ``non_null`` count and the ``distinct_estimate``."""
+    partial = df.groupBy(_merge_group()).agg(
+        *(F.count(quoted(name)).alias(f"_values_{place}") for place, name in enumerate(df.columns)),
+        *(distinct_sketch(name).alias(f"_sketch_{place}") for place, name in enumerate(df.columns)),
+    )
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(quoted(name)).alias("non_null"),
-            distinct_sketch(name).alias("_sketch"),
+            F.zeroifnull(F.sum(f"_values_{place}")).alias("non_null"),
+            F.hll_union_agg(f"_sketch_{place}").alias("_sketch"),
         )
-        for name in df.columns
+        for place, name in enumerate(df.columns)
     ]
-    sketches = df.agg(F.array(*summaries).alias("_columns")).select(F.inline("_columns"))
+    sketches = partial.agg(F.array(*summaries).alias("_columns")).select(F.inline("_columns"))
     return sketches.select("column_name", "non_null", distinct_estimate("_sketch", "non_null"))
 
 
@@ -51,23 +64,38 @@ def approx_frequent_values(df: DataFrame, share: float = 0.002) -> DataFrame:
     The sketch is sized to miscount by well under a quarter of ``share`` and cut at three quarters of it.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(_MISCOUNT_FACTOR / (share / 6))
-    heaviest = F.call_function("approx_top_k", F.col("column_value"), F.lit(reported), F.lit(tracked))
-    sketches = cells(df).groupBy("column_name").agg(heaviest.alias("_heaviest"), F.count("*").alias("non_null"))
+    sketches = _sketch_and_merge(
+        cells(df),
+        ["column_name"],
+        F.expr(f"approx_top_k_accumulate(column_value, {tracked})"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {reported}) AS _heaviest"),
+    )
     listed = sketches.select("column_name", F.inline("_heaviest").alias("column_value", "count_estimate"), "non_null")
     return listed.where(F.col("count_estimate") >= F.col("non_null") * (share * 0.75))
 
 
 def approx_quantiles(
-    df: DataFrame, groups: Sequence[str], columns: Sequence[str], percent_points: Sequence[int], accuracy: int = 10_000
+    df: DataFrame, groups: Sequence[str], columns: Sequence[str], percent_points: Sequence[int]
 ) -> DataFrame:
-    """Per group, column and percent point: a value whose rank is right to within ``1 / accuracy``."""
+    """Per group, column of doubles and percent point: the ``value_count`` and one of the values as ``estimate``."""
     values = df.unpivot(list(groups), [quoted(name) for name in columns], "column_name", "_value")
-    estimates = F.percentile_approx("_value", [point / 100 for point in percent_points], accuracy)
-    summaries = (
-        values.where(F.isnotnull("_value"))
-        .groupBy(*groups, "column_name")
-        .agg(F.count("*").alias("value_count"), estimates.alias("_estimates"))
+    sketches = _sketch_and_merge(
+        values.where(F.isnotnull("_value")),
+        [*groups, "column_name"],
+        F.expr(f"kll_sketch_agg_double(_value, {_QUANTILE_SKETCH_SIZE})"),
+        F.expr("kll_merge_agg_double(_sketch) AS _sketch"),
     )
-    by_point = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "_estimates"))
-    listed = summaries.select("*", by_point.alias("percent_point", "estimate"))
-    return listed.select(*groups, "column_name", "percent_point", "value_count", "estimate")
+    estimates = F.kll_sketch_get_quantile_double("_sketch", F.lit([point / 100 for point in percent_points]))
+    by_point = F.explode(F.map_from_arrays(F.lit(list(percent_points)), estimates))
+    listed = sketches.select("*", by_point.alias("percent_point", "estimate"))
+    return listed.select(*groups, "column_name", "percent_point", F.col("non_null").alias("value_count"), "estimate")
+
+
+def _sketch_and_merge(values: DataFrame, groups: Sequence[str], sketch: Column, merged: Column) -> DataFrame:
+    """Per group, its ``non_null`` rows and the aggregate ``merged`` over its partial sketches, named ``_sketch``."""
+    partial = values.groupBy(*groups, _merge_group()).agg(F.count("*").alias("_rows"), sketch.alias("_sketch"))
+    return partial.groupBy(*groups).agg(F.sum("_rows").alias("non_null"), merged)
+
+
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}")

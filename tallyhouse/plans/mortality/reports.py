@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
@@ -32,7 +32,7 @@ def leading_causes(raw: DataFrame, top: int = 3) -> DataFrame:
     """The causes with most deaths per year, sex and population group, over all districts."""
     groups = ["report_year", "sex", "race_ethnicity"]
     known = current_figures(raw).dropna(subset=["deaths", "leading_cause"])
-    totals = known.groupBy(*groups, "leading_cause").agg(F.sum("deaths").alias("total_deaths"))
+    totals = known.groupBy(*groups, "leading_cause").agg(_total_deaths())
     return top_k(totals, [F.desc("total_deaths"), F.asc("leading_cause")], top, groups)
 
 
@@ -43,7 +43,7 @@ def death_totals(raw: DataFrame) -> DataFrame:
         {"district_id": "district", "report_year": "year"},
         F.count("*").alias("record_count"),
         F.count_if(F.isnull("deaths")).alias("unknown_count"),
-        F.sum("deaths").alias("total_deaths"),
+        _total_deaths(),
     )
 
 
@@ -63,3 +63,8 @@ def rate_outliers(raw: DataFrame) -> DataFrame:
 def yearly_quantiles(raw: DataFrame) -> DataFrame:
     """Approximate percent points of the deaths and both rates per year."""
     return approx_quantiles(coerce_numeric(raw, MEASURES), ["report_year"], MEASURES, PERCENT_POINTS)
+
+
+def _total_deaths() -> Column:
+    """Absurd figures must not fail the job: only a total beyond 64 bits is lost, as null."""
+    return F.sum(F.col("deaths").cast("decimal(19,0)")).try_cast("bigint").alias("total_deaths")

@@ -1,5 +1,6 @@
 """What the complaint, mortality and user jobs write beside the rows they return."""
 
+import csv
 import datetime as dt
 import json
 
@@ -8,6 +9,7 @@ import pytest
 from tallyhouse.plans.complaints import profile, quality, reports
 from tallyhouse.plans.complaints.schema import RECORDED, STORED_SCHEMA, YEAR
 from tallyhouse.plans.mortality import records
+from tallyhouse.plans.mortality.reports import death_totals
 from tallyhouse.plans.users import signups
 from tallyhouse.plans.users.reports import user_stats
 from tallyhouse.sources.exports import write_json_lines
@@ -113,3 +115,23 @@ def test_registering_creates_the_table_and_logs_the_rejected(frame, warehouse, t
         "average_age": 0.0,
         "top_countries": [{"country": "Vale", "user_count": 2}],
     }
+
+
+@pytest.mark.parametrize(
+    ("filters", "offset", "limit"),
+    [({"sex": "Male"}, 2, 3), ({"sex": "Male"}, 2, None), ({}, 2500, 9), ({"id": "7"}, 0, None), ({}, 3000, None)],
+)
+def test_raw_records_are_exported_in_id_order_across_files(spark, tmp_path, filters, offset, limit):
+    raw = spark.range(3000).selectExpr("id * id AS row_pos", "if(id % 3 = 0, ' m', 'f') AS sex").repartition(4)
+    table = [{"sex": "Female" if n % 3 else "Male", "id": str(n)} for n in range(3000)]
+    records.list_records(raw, str(tmp_path / "out"), filters, offset, limit, "csv")
+    written = [record for text in part_texts(tmp_path / "out") for record in csv.DictReader(text.splitlines())]
+    assert written == [record for record in table if filters.items() <= record.items()][offset:][:limit]
+
+
+def test_absurd_death_counts_do_not_fail_the_totals(frame):
+    figures = [(1, 2**63 - 1), (1, 2**63 - 1), (2, 1 - 2**63)]
+    schema = "row_pos int, district_id int, deaths string, leading_cause string, report_year int, sex string"
+    table = [(n, district, str(deaths), str(n)) for n, (district, deaths) in enumerate(figures)]
+    totals = death_totals(frame(f"{schema}, race_ethnicity string", *table)).where("grain IN ('district', 'total')")
+    assert_same_rows(totals.select("district_id", "total_deaths"), [(1, None), (2, 1 - 2**63), (None, 2**63 - 1)])
