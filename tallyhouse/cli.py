@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,16 +13,21 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.filtering import lookup_by_id
 from tallyhouse.operators.merging import LOAD_METHODS
 from tallyhouse.plans.complaints import ingest, profile, quality, reports
+from tallyhouse.plans.complaints import queries as complaint_queries
 from tallyhouse.plans.complaints.schema import POSITION
+from tallyhouse.plans.mortality import queries as mortality_queries
 from tallyhouse.plans.mortality import records
-from tallyhouse.plans.prices import loads
+from tallyhouse.plans.prices import command_log, loads
+from tallyhouse.plans.prices import queries as price_queries
 from tallyhouse.plans.prices.backfill import backfill
 from tallyhouse.plans.prices.deliveries import Deliveries
 from tallyhouse.plans.prices.vintages import Catalog, VintageSource
+from tallyhouse.plans.users import queries as user_queries
 from tallyhouse.plans.users import signups
 from tallyhouse.plans.users.reports import user_stats
 from tallyhouse.session import build_session
 from tallyhouse.sources.exports import emit, json_object
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming import complaints as complaint_streams
 from tallyhouse.streaming import prices as price_streams
@@ -30,6 +36,19 @@ from tallyhouse.streaming.runner import Inbox
 
 CHECK_FAILED, BAD_REQUEST = 1, 2
 
+_AREAS = {
+    "complaints": complaint_queries,
+    "mortality": mortality_queries,
+    "prices": price_queries,
+    "users": user_queries,
+}
+QUERIES = {
+    f"{area}.{name}": function
+    for area, module in _AREAS.items()
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
 STREAMS = {
     "complaints-by-year": complaint_streams.count_by_year,
     "complaints-daily-quality": complaint_streams.monitor_daily_quality,
@@ -101,7 +120,7 @@ def records_get(warehouse: Warehouse, args: Namespace) -> None:
 def users_register(warehouse: Warehouse, args: Namespace) -> None:
     """Append the valid sign-ups among Parquet files of requests to the users table."""
     requests = warehouse.spark.read.schema(signups.REQUESTS_SCHEMA).parquet(args.requests)
-    print(f"{signups.register(requests, warehouse).count()} users in the table")
+    print(f"{signups.register(requests, warehouse, args.batch).count()} users in the table")
 
 
 def users_stats(warehouse: Warehouse, _: Namespace) -> None:
@@ -111,12 +130,27 @@ def users_stats(warehouse: Warehouse, _: Namespace) -> None:
 
 def prices_init(warehouse: Warehouse, args: Namespace) -> None:
     """Reset the three series tables to the vintages of a pull date."""
-    _print_counts(loads.initialize_tables(_vintages(warehouse, args), warehouse, args.pull_date).report, "outcome")
+    result = loads.initialize_tables(_vintages(warehouse, args), warehouse, args.pull_date, args.loaded_at)
+    _print_counts(result.report, "outcome")
 
 
 def prices_load(warehouse: Warehouse, args: Namespace) -> None:
     """Load the vintages of a pull date by one method into its table."""
-    _print_counts(loads.load(args.method, _vintages(warehouse, args), warehouse, args.pull_date).report, "outcome")
+    result = loads.load(args.method, _vintages(warehouse, args), warehouse, args.pull_date, args.loaded_at)
+    _print_counts(result.report, "outcome")
+
+
+def prices_load_changes(warehouse: Warehouse, args: Namespace) -> None:
+    """Upsert only the new and revised values of a pull date."""
+    result = loads.load_changes(_vintages(warehouse, args), warehouse, args.pull_date, args.loaded_at)
+    _print_counts(result.report, "outcome")
+
+
+def prices_run_log(warehouse: Warehouse, args: Namespace) -> None:
+    """Apply Parquet files of load commands to the three series tables, and count the refused ones."""
+    commands = warehouse.spark.read.schema(command_log.PULLS_SCHEMA).parquet(args.commands)
+    result = command_log.run_commands(commands, Catalog.from_folder(warehouse.spark, args.catalog), warehouse)
+    _print_counts(result.report, "outcome")
 
 
 def prices_backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -135,6 +169,28 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     STREAMS[args.job](Inbox(args.inbox), warehouse)
 
 
+def list_queries(_warehouse: Warehouse, _: Namespace) -> None:
+    """Print the name and purpose of everything that the query command can run."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__}")
+
+
+def query(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a query on a folder of data sets, and store its result as the table results/NAME."""
+    if args.name not in QUERIES:
+        raise ValueError(f"{args.name!r} is no query; see list-queries")
+    result = QUERIES[args.name](warehouse.spark, args.data)
+    print(f"{warehouse.table(f'results/{args.name}').replace(result).count()} rows written")
+
+
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the appends of a table into one folder, and print the folders that are no longer read."""
+    table = warehouse.table(args.table)
+    table.compact()
+    for path in table.superseded_paths():
+        print(path)
+
+
 def argument_parser() -> ArgumentParser:
     """One subcommand per function above, named and described by it."""
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -167,26 +223,33 @@ def argument_parser() -> ArgumentParser:
     page.add_argument("--limit", type=int)
     page.add_argument("--format", default="json")
 
-    command(users_register, "requests")
+    command(users_register, "requests").add_argument("--batch", help="a name under which they are taken only once")
     command(users_stats)
 
-    init, load = command(prices_init), command(prices_load)
+    init, load, load_changes = command(prices_init), command(prices_load), command(prices_load_changes, "pull_date")
     init.add_argument("--pull-date", default=loads.INITIAL_PULL_DATE)
     load.add_argument("method", choices=LOAD_METHODS)
     load.add_argument("pull_date")
-    for loader in (init, load):
+    for loader in (init, load, load_changes):
+        loader.add_argument("--loaded-at", help="the load time to record, instead of now")
         source = loader.add_mutually_exclusive_group(required=True)
         source.add_argument("--catalog", help="a folder with the cpi_releases and cpi_rows data sets")
         source.add_argument("--deliveries", help="a folder with CSV files and their manifest.csv")
+    command(prices_run_log, "commands", "catalog")
     command(prices_backfill, "catalog").add_argument("--through", help="the last release date to merge")
     command(prices_show, "table")
 
     streams = command(stream)
     streams.add_argument("job", choices=STREAMS)
     streams.add_argument("inbox")
+
+    command(list_queries)
+    command(query, "name", "data")
+    command(compact, "table")
     return parser
 
 
+@scratch_scope()
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = argument_parser().parse_args(argv)

@@ -54,6 +54,22 @@ def check_headers(files: DataFrame) -> DataFrame:
     return _with_verdict(first_pieces(files)).drop("csv_text", "header")
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose header and records repeat those of ``first_file_id``, which an ingest would count twice.
+
+    Line endings and empty lines do not matter. Files are compared by a 128-bit fingerprint of their
+    numbered records, so equal files never have to meet in one task.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "record_no", "record")) for seed in (1, 2)]
+    prints = file_records(share_out(files)).groupBy("file_id").agg(
+        F.array(*halves).alias("fingerprint"), F.max("record_no").alias("record_count")
+    )
+    prints = materialize(prints.where("record_count > 0"), "fingerprints")
+    firsts = prints.groupBy("fingerprint").agg(F.min("file_id").alias("first_file_id"))
+    repeats = join_lookup(prints, firsts, ["fingerprint"]).where("file_id > first_file_id")
+    return repeats.select("file_id", "first_file_id", "record_count")
+
+
 @scratch_scope()
 def ingest_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Create or replace the complaints table from the exports and return it as read back."""

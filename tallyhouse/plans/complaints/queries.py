@@ -39,6 +39,11 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.check_headers(_exports(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exports that were delivered more than once, before their records are counted twice."""
+    return ingest.resent_files(_exports(spark, data_dir))
+
+
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the complaints table from the exports, with every field as delivered."""
     return ingest.ingest_exports(_exports(spark, data_dir), Warehouse.scratch(spark)).select("file_id", *FIELDS)

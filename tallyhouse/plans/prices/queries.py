@@ -207,6 +207,12 @@ def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trend_forecast(_store(spark, data_dir))
 
 
+def forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading the delivered files, hold the first new value in each against the stored series' trend."""
+    delivered = _deliveries(spark, data_dir).lines().select("file_id", *KEY, "cpi")
+    return trends.check_against_forecast(_store(spark, data_dir), delivered)
+
+
 def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line with its month stripped and its value as a number."""
     return _catalog(spark, data_dir).lines()

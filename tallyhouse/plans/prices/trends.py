@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import is_period, month_index, period_text
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.plans.prices.vintages import KEY
 
 MIN_TREND_POINTS = 3
 
@@ -59,6 +61,17 @@ def trend_forecast(stored: DataFrame) -> DataFrame:
     )
 
 
+def check_against_forecast(stored: DataFrame, delivered: DataFrame, tolerance_percent: float = 5.0) -> DataFrame:
+    """The delivered lines for each stored series' next month, with their distance from its forecast.
+
+    A value that is missing or further off than the tolerance is not ``plausible``: it may be rebased or mistyped.
+    """
+    forecasts = trend_forecast(stored).selectExpr("series_id", "next_dates AS dates", "forecast_cpi")
+    off_percent = (F.try_divide("cpi", "forecast_cpi") - 1) * 100
+    plausible = F.coalesce(F.abs(off_percent) <= tolerance_percent, F.lit(False))
+    return join_lookup(delivered, forecasts, KEY).withColumns({"off_percent": off_percent, "plausible": plausible})
+
+
 def _monthly(stored: DataFrame) -> DataFrame:
     return stored.where(is_period("dates")).select("series_id", "dates", "cpi", month_index("dates").alias("month"))
 

@@ -63,6 +63,12 @@ def learn_country_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_synonyms(everyone, "country").toDF("country", "canonical_country", "user_count", "match_kind")
 
 
+def by_merged_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count stored and new users per country under the learned names, so that typing errors split no country."""
+    everyone = reports.stored_and_new_users(_users(spark, data_dir), _requests(spark, data_dir))
+    return reports.merged_country_counts(everyone)
+
+
 def total_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored users."""
     return count_rows(_users(spark, data_dir), "total_users")

@@ -9,6 +9,7 @@ from tallyhouse.functions.text import strip_to_null
 from tallyhouse.operators.aggregates import table_stats
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.quantiles import exact_median
+from tallyhouse.operators.synonyms import learn_synonyms
 from tallyhouse.plans.users.signups import USER_FIELDS, accepted, judge_requests
 from tallyhouse.sources.scratch import materialize
 
@@ -37,6 +38,16 @@ def country_profile(users: DataFrame, requests: DataFrame) -> DataFrame:
     return join_lookup(counts, medians, ["country"], "left")
 
 
+def merged_country_counts(users: DataFrame) -> DataFrame:
+    """Users per country once misspelled, recased and padded names are merged, and how many were moved there."""
+    spellings = learn_synonyms(users, "country")
+    return spellings.groupBy(F.col("canonical").alias("country")).agg(
+        F.sum("row_count").alias("user_count"),
+        F.count("*").alias("spelling_count"),
+        F.expr("sum(if(spelling <=> canonical, 0, row_count)) AS moved_users"),
+    )
+
+
 def repeated_names(users: DataFrame) -> DataFrame:
     """The names, ignoring case and padding, that several rows hold, and how those rows vary."""
     named = users.withColumn("name_key", F.lower(strip_to_null("username"))).dropna(subset="name_key")

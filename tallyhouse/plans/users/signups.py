@@ -74,16 +74,22 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def register(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+def register(requests: DataFrame, warehouse: Warehouse, batch: str | None = None) -> DataFrame:
     """Append one user per valid request, log the others, and return the users table as read back.
 
-    The table has no key, so equal users from different requests all stay.
+    The table has no key, so equal users from different requests all stay. Name the ``batch`` to make the
+    job safe to run again: each table then takes that batch only once.
     """
     users = users_table(warehouse).create_if_absent()
     judged = materialize(judge_requests(requests), "requests")
+
+    def append_once(table: Table, rows: DataFrame) -> None:
+        if batch is None or not table.has_write(batch):
+            table.append(rows, tag=batch)
+
     run_together(
         warehouse.spark,
-        lambda: users.append(accepted(judged)),
-        lambda: warehouse.table(REJECTED_TABLE).append(rejected(judged)),
+        lambda: append_once(users, accepted(judged)),
+        lambda: append_once(warehouse.table(REJECTED_TABLE), rejected(judged)),
     )
     return users.read()

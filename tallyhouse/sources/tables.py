@@ -25,7 +25,7 @@ from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import fresh_path
 
 _FULL, _ADDED = "full", "added"
-_WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>{_FULL}|{_ADDED})(?:-(?P<tag>.+))?")
+_WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>{_FULL}|{_ADDED})(?:-(?P<tag>[\w.-]+))?")
 
 
 class Table:
@@ -72,6 +72,11 @@ class Table:
             return self.replace(rows, tag=tag)
         return self._write(conform(rows, self._schema or self.read().schema), _ADDED, tag)
 
+    def compact(self) -> DataFrame:
+        """Rewrite a table that has had appends as one folder of well-sized files, and return it as read back."""
+        rows = self.read()
+        return self.replace(rows.hint("rebalance")) if len(self._current_writes()) > 1 else rows
+
     def has_write(self, tag: str) -> bool:
         """Whether a write with this tag took effect, so that a repeated step can be skipped."""
         return any(write["tag"] == tag and self._succeeded(write) for write in self._all_writes())
@@ -103,6 +108,8 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
         number = max((int(write["number"]) for write in self._all_writes()), default=0) + 1
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        if not _WRITE_NAME.fullmatch(name):
+            raise ValueError(f"{tag!r} cannot name a write; use letters, digits, dots and dashes")
         rows.write.parquet(self._folder.child(name), partitionBy=list(partition_by) or None)
         if not self._folder.holds(f"{name}/_SUCCESS"):
             raise RuntimeError("tables need the output committer's _SUCCESS marker, which is switched off")

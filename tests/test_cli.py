@@ -83,3 +83,28 @@ def test_prices(run, folder, odd_dir):
     run("prices-load", "inc", "1999-01-01", "--catalog", odd_dir, status=cli.BAD_REQUEST)
     assert run("prices-show", "cpi_inc") == ["2 rows listed"]
     assert run("prices-backfill", odd_dir, "--through", "1999-01-01") == ["0 rows in the table"]
+
+
+def test_price_changes_and_command_logs(run, odd_dir, warehouse):
+    run("prices-load-changes", "2025-02-15", "--catalog", odd_dir, "--loaded-at", NOON)
+    assert rows(warehouse.table("cpi_inc").read().select("loaded_at").distinct()) == [(NOON,)]
+    refused = run("prices-run-log", f"{odd_dir}/cpi_pulls.parquet", odd_dir)
+    assert [json.loads(line)["outcome"] for line in refused] == ["no_release", "unknown_method", "unsound"]
+
+
+def test_a_named_batch_is_registered_once_even_after_compacting(run, frame, tmp_path):
+    request = (1, NOON, '{"username": "sam", "age": 30, "country": "Vale"}')
+    frame(REQUESTS_SCHEMA, request).write.parquet(str(tmp_path / "requests"))
+    register = ("users-register", tmp_path / "requests", "--batch")
+    assert run(*register, "monday") == run(*register, "monday") == ["1 users in the table"]
+    assert len(run("compact", "users")) == 2
+    assert run(*register, "monday") == ["1 users in the table"]
+    assert run(*register, "tuesday") == ["2 users in the table"]
+    run(*register, "../elsewhere", status=cli.BAD_REQUEST)
+
+
+def test_every_query_has_a_purpose_and_can_be_run_by_name(run, odd_dir, warehouse):
+    assert all(line.endswith(".") for line in run("list-queries"))
+    assert run("query", "users.largest_countries", odd_dir) == ["3 rows written"]
+    assert warehouse.table("results/users.largest_countries").read().columns == ["place", "country", "user_count"]
+    run("query", "users.unheard_of", odd_dir, status=cli.BAD_REQUEST)

@@ -166,3 +166,13 @@ def test_guessed_dates_of_the_exports_equal_those_read_in_the_known_formats(spar
     guessed = queries.guess_date_formats(spark, sample_dir).collect()
     assert {row.column_name.strip().lower() for row in guessed} == {"record create date", "arrest date"}
     assert [row.parsed_at for row in guessed] == [brute_force.timestamp(row.raw_value) for row in guessed]
+
+
+def test_resent_files(frame, files):
+    first, second = export_line("a"), export_line("b")
+    texts = [f"{HEADER}\n{first}\n{second}", f"\ufeff{HEADER}\r\n{first}\r\n\r\n{second}\r\n", HEADER, HEADER]
+    texts += [f"{HEADER}\n{second}\n{first}", *(file["csv_text"] for file in files), texts[0]]
+    parsed = [brute_force.parse_csv(text) for text in texts]
+    repeats = [(n, parsed.index(file), len(file[1])) for n, file in enumerate(parsed) if file in parsed[:n]]
+    expected = [repeat for repeat in repeats if repeat[2]]
+    assert_same_rows(ingest.resent_files(frame(FILES, *enumerate(texts))), expected)

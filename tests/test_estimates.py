@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tallyhouse.operators import sketches
 from tallyhouse.operators.ranking import stratified_sample
 from tallyhouse.operators.synonyms import learn_synonyms
 from tallyhouse.plans.complaints import models, queries
@@ -191,3 +192,25 @@ def test_country_synonyms_equal_those_from_comparing_all_pairs(spark, sample_dir
 
     assert any(kind == "misspelling" for *_, kind in learned)
     assert [row[1].lower() for row in learned] == [correct(row[0].strip().lower()) for row in learned]
+
+
+def test_merged_countries_keep_every_user(spark, any_dir):
+    totals = defaultdict(Counter)
+    for spelling, country, count, _ in rows(users.learn_country_synonyms(spark, any_dir)):
+        totals[country].update(users=count, spellings=1, moved=count * (spelling != country))
+    expected = [(country, total["users"], total["spellings"], total["moved"]) for country, total in totals.items()]
+    assert_same_rows(users.by_merged_country(spark, any_dir), expected)
+    assert sum(row[1] for row in expected) == users.register(spark, any_dir).count()
+
+
+def test_sketches_keep_their_accuracy_when_full_and_merged_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 3)
+    size = 600_000
+    label = "CASE WHEN id % 500 = 0 THEN 'frequent' WHEN id < 599 THEN 'rare' ELSE string(id) END AS label"
+    table = spark.range(0, size, 1, 12).selectExpr("double(id) AS value", label)
+    estimates = [estimate for _, _, estimate in rows(sketches.approx_distinct(table))]
+    assert estimates == pytest.approx([size, size], rel=0.03)
+    [(_, value, count, _)] = rows(sketches.approx_frequent_values(table))
+    assert value == "frequent" and count == pytest.approx(size / 500, abs=size / 1000)
+    quantiles = [row.estimate for row in sketches.approx_quantiles(table, [], ["value"], [1, 50, 99]).collect()]
+    assert quantiles == pytest.approx([size * 0.01, size * 0.5, size * 0.99], abs=size / 200)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.prices import backfill, command_log, loads, queries, revisions
+from tallyhouse.plans.prices import backfill, command_log, loads, queries, revisions, trends
 from tallyhouse.plans.prices.deliveries import UNREADABLE_FILES_TABLE, Deliveries, read_deliveries
 from tallyhouse.plans.prices.vintages import LINES_SCHEMA, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog
 from tallyhouse.sources.tables import Table, Warehouse
@@ -178,3 +178,22 @@ def test_a_delivery_folder_reports_its_missing_and_unusable_files_by_name(spark,
     assert first_series(result.rows) == [(3.9, OLD)] and result.rows.count() == 1
     outcomes = [("good.csv", "ok"), ("twice.csv", "repeated_key"), *unreadable]
     assert_same_rows(result.report.select("file_name", "outcome"), outcomes)
+
+
+def test_forecast_check(spark, data_dir):
+    forecasts = {(row[0], row[3]): row[4] for row in rows(queries.trend_forecast(spark, data_dir))}
+    expected = []
+    for file in stored(data_dir, "cpi_files"):
+        for month, value in brute_force.vintage_lines(file["csv_text"]):
+            if forecast := forecasts.get((file["series_id"], month)):
+                off = None if value is None else (value / forecast - 1) * 100
+                plausible = off is not None and abs(off) <= 5
+                expected.append((file["file_id"], file["series_id"], month, value, forecast, off, plausible))
+    assert_same_rows(queries.forecast_check(spark, data_dir), expected)
+
+
+def test_a_rebased_or_missing_value_is_implausible(frame):
+    table = frame(SERIES_SCHEMA, *((1, f"2023:{month}", 2.0**month) for month in (10, 11, 12)))
+    lines = [(1, "2023:12", 1.0), (1, "2024:01", 8200.0), (1, "2024:01", 100.0), (1, "2024:01", None)]
+    checked = trends.check_against_forecast(table, frame(SERIES_SCHEMA, *lines))
+    assert_same_rows(checked.select("cpi", "plausible"), [(8200.0, True), (100.0, False), (None, False)])

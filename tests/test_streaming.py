@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +14,7 @@ from tallyhouse.plans.prices.deliveries import FILES_SCHEMA
 from tallyhouse.plans.users.signups import REJECTED_TABLE, REQUESTS_SCHEMA
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import complaints, prices, queries, users
+from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import Inbox
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows, stored
@@ -131,3 +134,27 @@ def test_revision_alerts(spark, data_dir):
         if store.get((file["series_id"], month), value) != value
     ]
     assert_same_rows(queries.cpi_revision_alerts(spark, data_dir), expected)
+
+
+def test_a_file_written_long_before_it_arrives_still_counts(inbox, deliver, warehouse):
+    deliver(STORED_SCHEMA, complaint(1))
+    complaints.count_by_year(inbox, warehouse)
+    earlier = set(Path(inbox.path).iterdir())
+    deliver(STORED_SCHEMA, complaint(2))
+    for file in set(Path(inbox.path).iterdir()) - earlier:
+        os.utime(file, (10**9, 10**9))
+    assert rows(complaints.count_by_year(inbox, warehouse)) == [(None, 0, 2)]
+
+
+def test_a_folder_is_replayed_in_place_with_a_restart(inbox, deliver, warehouse):
+    runs = []
+
+    def job(source, target):
+        summary = complaints.count_by_year(source, target)
+        runs.append((source.path, summary.first().row_count))
+        return summary
+
+    for position in range(3):
+        deliver(STORED_SCHEMA, complaint(position))
+    replay(inbox.path, job, warehouse)
+    assert runs == [(inbox.path, 1), (inbox.path, 3)]
