@@ -22,6 +22,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_by_id(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A faster :func:`join_lookup` for one integer key, in which null matches nothing.
+
+    The key's complement is also an expression of the join's own, and is still a single machine word.
+    """
+    matches = F.expr(f"~{quoted(key)} = ~_lookup_id")
+    return rows.join(lookup.withColumnRenamed(key, "_lookup_id"), matches, how).drop("_lookup_id")
+
+
 def asof_join(probes: DataFrame, releases: DataFrame, keys: Sequence[str], day: str, released: str) -> DataFrame:
     """Add to every probe the columns of its key's latest release on or before its day, or nulls.
 

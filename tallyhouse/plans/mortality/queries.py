@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import coerce_numeric, normalize_category
 from tallyhouse.operators.filtering import lookup_by_id
-from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.plans.mortality import records, reports, request_log
 from tallyhouse.plans.mortality.records import ID, POSITION
 from tallyhouse.sources.datasets import read_dataset
@@ -61,9 +60,8 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged request for a single record. Only the records that were asked for are cleaned."""
-    numbered = assign_row_id(_raw(spark, data_dir), [POSITION], ID)
-    return records.clean_records(request_log.lookup_records(numbered, _requests(spark, data_dir)))
+    """Answer every logged request for a single record."""
+    return request_log.lookup_records(_raw(spark, data_dir), _requests(spark, data_dir))
 
 
 def list_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyhouse.operators.numbering import assign_row_id, rows_at_positions
 from tallyhouse.operators.paging import is_shallow, paginate
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.exports import emit
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 
 RECORDS_TABLE = "mortality"
@@ -47,6 +48,17 @@ def publish_records(raw: DataFrame | str, warehouse: Warehouse, multi_line: bool
     return warehouse.table(RECORDS_TABLE).replace(number_records(raw))
 
 
+def records_with_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records, published or still raw, whose ``id`` is in ``ids``.
+
+    Of raw records only the positions are numbered, and only the wanted rows are cleaned.
+    """
+    if ID in records.columns:
+        return records.join(ids.distinct(), ID, "left_semi")
+    places = assign_row_id(records.select(POSITION), [POSITION], ID).join(ids.distinct(), ID, "left_semi")
+    return clean_records(records.join(materialize(places, "places"), POSITION))
+
+
 def find_records(
     records: DataFrame, filters: Mapping[str, object] | None = None, offset: int = 0, limit: int | None = None
 ) -> DataFrame:

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_by_id, join_lookup
 from tallyhouse.operators.numbering import running_total
 from tallyhouse.operators.tuning import compute_once
-from tallyhouse.plans.mortality.records import ID, POSITION
+from tallyhouse.plans.mortality.records import ID, POSITION, records_with_ids
 from tallyhouse.sources.scratch import materialize
 
 
 def lookup_records(records: DataFrame, requests: DataFrame) -> DataFrame:
-    """For every request with a ``record_id``: whether it was ``found``, and that record's columns."""
-    wanted = requests.select("request_id", "record_id").dropna(subset="record_id")
+    """For every request with a ``record_id``: whether it was ``found``, and that record's columns.
+
+    The records may be published or still raw.
+    """
+    wanted = requests.dropna(subset="record_id").selectExpr("request_id", f"record_id AS {ID}")
     columns = [quoted(name) for name in records.columns if name not in (ID, POSITION)]
-    answered = wanted.join(records, F.col("record_id") == F.col(ID), "left")
-    return answered.select(*wanted.columns, F.isnotnull(ID).alias("found"), *columns)
+    answers = records_with_ids(records, wanted.select(ID)).select(ID, F.lit(True).alias("found"), *columns)
+    return join_by_id(wanted, answers, ID, "left").fillna({"found": False}).withColumnRenamed(ID, "record_id")
 
 
 def resolve_pages(records: DataFrame, requests: DataFrame) -> DataFrame:

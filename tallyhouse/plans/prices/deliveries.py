@@ -17,7 +17,7 @@ from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import header_name, strip
 from tallyhouse.operators.csv_pieces import FIRST_RECORD, first_pieces, share_out
 from tallyhouse.operators.csv_records import file_records, with_header
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_by_id
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_finding, summarize_vintages, vintage_label
 from tallyhouse.sources.csv_files import with_file_text
@@ -74,7 +74,7 @@ class Deliveries:
         report = self.headers().join(summarize_vintages(lines, "file_id"), "file_id", "left")
         report = report.select(*self._file_columns, vintage_label(), outcome.alias("outcome"))
         report = materialize(report, "files")
-        sound = join_lookup(lines, report.where("outcome <> 'ok'"), ["file_id"], "left_anti")
+        sound = join_by_id(lines, report.where("outcome <> 'ok'"), "file_id", "left_anti")
         return Snapshot(sound.select("*", vintage_label()), report)
 
     def as_of(self, pull_date: Moment) -> Snapshot:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment
 from tallyhouse.functions.periods import is_period, month_index, period_text
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_by_id
 from tallyhouse.operators.merging import compare_snapshots, stamp_lineage
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.prices.vintages import (
@@ -42,7 +42,7 @@ def archive_vintages(catalog: Catalog, warehouse: Warehouse, loaded_at: Moment |
     The archive has a folder per release date. Rebalancing splits a date on which most series release
     over many files, and gives a quiet date a single one.
     """
-    dated = join_lookup(catalog.raw_lines, catalog.releases, ["release_id"])
+    dated = join_by_id(catalog.raw_lines, catalog.releases, "release_id")
     laid_out = normalize_lines(stamp_lineage(dated, vintage_label(), loaded_at).hint("rebalance", "source_vintage"))
     strays = catalog.raw_lines.join(catalog.releases, "release_id", "left_anti")
     archive, _ = run_together(
@@ -57,7 +57,7 @@ def compare_vintages(source: VintageSource, old_pull: Moment, new_pull: Moment)
     """Label each month by its change between two pull dates, for the series that are loadable on both."""
     old, new = source.as_of(old_pull), source.as_of(new_pull)
     in_both = old.sound_series().join(new.sound_series(), "series_id", "left_semi")
-    return join_lookup(compare_snapshots(old.rows, new.rows, KEY, ["cpi"]), in_both, ["series_id"], "left_semi")
+    return join_by_id(compare_snapshots(old.rows, new.rows, KEY, ["cpi"]), in_both, "series_id", "left_semi")
 
 
 def revision_history(catalog: Catalog) -> DataFrame:

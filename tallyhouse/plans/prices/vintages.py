@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import Moment, day_literal
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.periods import is_period, month_index, period_text
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.joins import asof_join, join_lookup
+from tallyhouse.operators.joins import asof_join, join_by_id
 from tallyhouse.operators.merging import stamp_lineage
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.scratch import materialize
@@ -66,11 +66,11 @@ class Catalog:
 
     def lines_of(self, releases: DataFrame) -> DataFrame:
         """The :meth:`lines` of the given releases, each with its release's columns."""
-        return normalize_lines(join_lookup(self.raw_lines, releases, ["release_id"]))
+        return normalize_lines(join_by_id(self.raw_lines, releases, "release_id"))
 
     def only(self, releases: DataFrame) -> Catalog:
         """The given releases and their lines, so that no other line is parsed or checked."""
-        return Catalog(releases, join_lookup(self.raw_lines, releases, ["release_id"], "left_semi"))
+        return Catalog(releases, join_by_id(self.raw_lines, releases, "release_id", "left_semi"))
 
     def as_of(self, pull_date: Moment) -> Snapshot:
         released = F.when(F.col("release_date") <= day_literal(pull_date), F.struct("release_date", "release_id"))
@@ -81,7 +81,7 @@ class Catalog:
         outcome = F.when(F.isnull("release_id"), "no_release").otherwise(key_finding())
         report = chosen.join(summarize_vintages(lines, "series_id"), "series_id", "left")
         report = materialize(report.select("series_id", "source_vintage", outcome.alias("outcome")), "choice")
-        return Snapshot(join_lookup(lines, report.where("outcome <> 'ok'"), ["series_id"], "left_anti"), report)
+        return Snapshot(join_by_id(lines, report.where("outcome <> 'ok'"), "series_id", "left_anti"), report)
 
     def findings(self) -> DataFrame:
         """The catalogued releases with their ``line_count`` and their :func:`key_finding`."""
@@ -123,7 +123,8 @@ def summarize_vintages(lines: DataFrame, vintage: str) -> DataFrame:
     Spark computes only the columns that the caller goes on to use.
     """
     months = lines.withColumn("month", F.when(is_period("dates"), month_index("dates")))
-    odd_key = F.when(F.isnull("month"), F.col("dates")).alias("odd_key")
+    # Empty rather than null for a month, since rows with a null key bypass Spark's fastest hash map.
+    odd_key = F.when(F.isnull("month"), F.col("dates")).otherwise("").alias("odd_key")
     masks = months.groupBy(vintage, F.shiftright("month", 6), odd_key).agg(
         F.count("*").alias("line_count"),
         F.count("dates").alias("filled_keys"),

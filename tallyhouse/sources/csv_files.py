@@ -10,12 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import field_value, split_fields
 from tallyhouse.functions.names import named, quoted
 from tallyhouse.operators.cleaning import normalize_series
 from tallyhouse.operators.csv_pieces import FIRST_RECORD, dialect_of, first_pieces, pieces_from_lines
+from tallyhouse.operators.csv_records import file_records, with_header
 from tallyhouse.operators.inference import apply_types, column_types
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import assign_row_id
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 
@@ -28,6 +31,9 @@ MISSING_TOKENS = (
 # Files up to this size are read whole, by one task and without a shuffle.
 WHOLE_FILE_BYTES = 2**25
 
+# Reading in pieces takes about this many times the work of Spark's own reader.
+_PIECEWISE_COST = 6
+
 _CSV_NAMES = "*.[cC][sS][vV]"
 
 
@@ -42,20 +48,20 @@ def scan_csv(
     """Read a CSV file, or a folder of files with the same header, as a table.
 
     Empty fields and ``missing_tokens`` are null. Inferring types takes one more scan. Set ``multi_line``
-    if quoted fields hold line breaks; a file is then read by one task instead of being split. With
-    ``position``, a column of that name numbers the records by file name and then in file order.
+    if quoted fields hold line breaks; Spark then cannot split a file, so one that would keep the other
+    cores waiting is read in pieces. With ``position``, a column of that name numbers the records by file
+    name and then in file order.
     """
     options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
     with _missing_path_as_error(path):
         rows = spark.read.options(**options).csv(str(path))
     fields = rows.columns
-    if position:
-        origin = {
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "_record": F.monotonically_increasing_id(),
-        }
-        rows = assign_row_id(rows.withColumns(origin), list(origin), position).drop(*origin)
+    if multi_line and _has_outsized_file(spark, path):
+        rows = _scan_in_pieces(spark, path, fields)
+    elif position:
+        origin = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+        rows = rows.withColumn("_origin", F.expr(origin))
+    rows = (assign_row_id(rows, ["_origin"], position) if position else rows).drop("_origin")
     if missing_tokens:
         rows = rows.withColumns({name: F.when(~named(name).isin(*missing_tokens), named(name)) for name in fields})
     if infer_types:
@@ -94,19 +100,37 @@ def with_file_text(wanted: DataFrame, folder: str) -> DataFrame:
     return files.select(*wanted.columns, "csv_text", FIRST_RECORD)
 
 
+def _has_outsized_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(str(path))
+    largest, total = files.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
+    return largest > max(WHOLE_FILE_BYTES, _PIECEWISE_COST * total / spark.sparkContext.defaultParallelism)
+
+
+def _scan_in_pieces(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    pieces = pieces_from_lines(_lines(spark.read.text(str(path), lineSep="\n")))
+    if with_header(first_pieces(pieces)).select("header").distinct().count() > 1:
+        raise ValueError(f"the files at {path} have different headers")
+    records = compute_once(file_records(pieces).where("record_no > 0"), fields=split_fields("record"))
+    values = [field_value("fields", F.lit(place)).alias(name) for place, name in enumerate(fields, 1)]
+    return records.select(*values, F.struct("file_name", "record_no").alias("_origin"))
+
+
+def _lines(text_files: DataFrame) -> DataFrame:
+    return text_files.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+    )
+
+
 def _read_pieces(wanted: DataFrame, folder: str) -> DataFrame:
     spark = wanted.sparkSession
     files, is_large = _csv_folder(spark, folder), F.col("_metadata.file_size") > WHOLE_FILE_BYTES
     small_files = _whole_texts(files.where(~is_large))
     if files.where(is_large).isEmpty():
         return small_files
-    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_CSV_NAMES).where(is_large)
-    lines = lines.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-    )
+    lines = _lines(spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_CSV_NAMES).where(is_large))
     dialects = wanted.select("file_name", *dialect_of(wanted)).distinct()
     return small_files.unionByName(pieces_from_lines(join_lookup(lines, dialects, ["file_name"])))
 

@@ -13,6 +13,7 @@ from tallyhouse.plans.complaints import discovery, ingest
 from tallyhouse.plans.complaints.schema import ID
 from tallyhouse.plans.prices.deliveries import Deliveries
 from tallyhouse.sources import csv_files
+from tests import brute_force
 from tests.helpers import assert_same_rows, rows
 from tests.odd_data import HEADER, export_line
 
@@ -101,3 +102,16 @@ def test_large_files_of_unknown_layout_are_cut_in_their_own_dialect(frame, tmp_p
     exports = str(tmp_path) if on_disk else frame("file_id bigint, csv_text string", *enumerate(texts, 1))
     table = discovery.ingest_unknown_layout(exports, warehouse)
     assert_same_rows(table, [(file, n, n, note) for file in (1, 2, 3) for n, note in records])
+
+
+def test_an_outsized_file_with_line_breaks_is_scanned_in_pieces(spark, tmp_path, texts, monkeypatch):
+    monkeypatch.setattr(csv_files, "_PIECEWISE_COST", 0)
+    text = max(texts.values(), key=len)
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    scanned = csv_files.scan_csv(spark, tmp_path, multi_line=True, position="row_pos")
+    assert scanned.columns == ["x", "y", "z", "row_pos"]
+    assert_same_rows(scanned, [(*record, n) for n, record in enumerate(brute_force.parse_csv(text)[1])])
+
+    (tmp_path / "other.csv").write_text("z,y,x\n1,2,3")
+    with pytest.raises(ValueError, match="different headers"):
+        csv_files.scan_csv(spark, tmp_path, multi_line=True)

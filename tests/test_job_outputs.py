@@ -10,6 +10,7 @@ from tallyhouse.plans.complaints import profile, quality, reports
 from tallyhouse.plans.complaints.schema import RECORDED, STORED_SCHEMA, YEAR
 from tallyhouse.plans.mortality import records
 from tallyhouse.plans.mortality.reports import death_totals
+from tallyhouse.plans.mortality.request_log import lookup_records
 from tallyhouse.plans.users import signups
 from tallyhouse.plans.users.reports import user_stats
 from tallyhouse.sources.exports import write_json_lines
@@ -135,3 +136,11 @@ def test_absurd_death_counts_do_not_fail_the_totals(frame):
     table = [(n, district, str(deaths), str(n)) for n, (district, deaths) in enumerate(figures)]
     totals = death_totals(frame(f"{schema}, race_ethnicity string", *table)).where("grain IN ('district', 'total')")
     assert_same_rows(totals.select("district_id", "total_deaths"), [(1, None), (2, 1 - 2**63), (None, 2**63 - 1)])
+
+
+def test_lookups_give_the_same_answers_from_raw_and_published_records(frame, warehouse):
+    raw = frame("row_pos bigint, sex string", (70, "f "), (9, None))
+    requests = frame("request_id int, record_id bigint", *enumerate([1, 1, 0, 2, None]))
+    expected = [(0, 1, True, "Female"), (1, 1, True, "Female"), (2, 0, True, None), (3, 2, False, None)]
+    for source in (raw, records.publish_records(raw, warehouse)):
+        assert_same_rows(lookup_records(source, requests), expected)
