@@ -15,13 +15,12 @@ from tallyhouse.functions.text import BYTE_ORDER_MARK
 
 # In these templates D stands for the delimiter and Q for the quote. A quote has a meaning only at the
 # start of a field, and a carriage return only before a line feed.
-_FIELD = r"(?:Q(?:[^Q]++|QQ)*+Q)?+(?:[^D\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:[D]{_FIELD})*+"
-_TERMINATED_FIELD = rf"\G({_FIELD})[D]"
+_OPENED = r"Q(?:[^Q]+|QQ)*+"
+_RECORD = rf"(?:[^Q\r\n]+|(?<![^D\n]){_OPENED}Q|Q|\r(?!\n))++"
+_TERMINATED_FIELD = rf"\G((?:{_OPENED}Q)?+[^D]*)[D]"
 
 # In part of a file, the last field's quote may still be open.
-_BEGUN_FIELD = r"(?:Q(?:[^Q]++|QQ)*+Q?+)?+[^D\n]*+"
-_BEGUN_RECORD = rf"(?!\r?\n|\z){_BEGUN_FIELD}(?:[D]{_BEGUN_FIELD})*+"
+_BEGUN_RECORD = rf"(?!\r\n)(?:[^Q\n]+|(?<![^D\n]){_OPENED}Q?+|Q)++"
 
 
 def split_records(text: ColumnOrName, delimiter: Column | str = ",", quote: Column | str = '"') -> Column:
@@ -47,12 +46,14 @@ def split_fields(record: ColumnOrName, delimiter: Column | str = ",", quote: Col
         inside = F.substr(field, F.lit(2), length - 2)
         return F.when(enclosed, F.replace(inside, F.concat(mark, mark), mark)).otherwise(field)
 
-    return F.transform(_raw_fields(record, delimiter, quote), unquote)
+    minding_quotes = F.transform(_raw_fields(record, delimiter, quote), unquote)
+    return F.coalesce(F.when(F.contains(record, mark), minding_quotes), _plain_fields(record, delimiter))
 
 
 def field_count(record: ColumnOrName, delimiter: Column | str = ",", quote: Column | str = '"') -> Column:
     """The number of fields in a record."""
-    return F.size(_raw_fields(record, delimiter, quote))
+    minding_quotes = F.when(F.contains(record, F.lit(quote)), _raw_fields(record, delimiter, quote))
+    return F.size(F.coalesce(minding_quotes, _plain_fields(record, delimiter)))
 
 
 def field_value(fields: ColumnOrName, position: Column) -> Column:
@@ -80,10 +81,11 @@ def outline(
 
 
 def _raw_fields(record: ColumnOrName, delimiter: Column | str, quote: Column | str) -> Column:
-    terminated = F.concat(record, F.lit(delimiter))
-    minding_quotes = F.regexp_extract_all(terminated, _pattern(_TERMINATED_FIELD, delimiter, quote))
-    at_every_delimiter = F.split(record, F.concat(F.lit("\\"), F.lit(delimiter)))
-    return F.coalesce(F.when(F.contains(record, F.lit(quote)), minding_quotes), at_every_delimiter)
+    return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), _pattern(_TERMINATED_FIELD, delimiter, quote))
+
+
+def _plain_fields(record: ColumnOrName, delimiter: Column | str) -> Column:
+    return F.split(record, F.concat(F.lit("\\"), F.lit(delimiter)))
 
 
 def _without_mark(text: ColumnOrName) -> Column:

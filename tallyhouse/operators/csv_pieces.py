@@ -25,9 +25,6 @@ PIECE_RECORDS = 2**11
 # A file read line by line is cut about every so many lines.
 BLOCK_LINES = 2**14
 
-# Once every core has this much to read, even a cell of the largest possible size holds nobody up.
-_BALANCED_BYTES_PER_CORE = 2**28
-
 
 def dialect_of(files: DataFrame) -> list[Column]:
     """The files' own delimiter and quote as arguments for the CSV functions; none if they have the usual ones."""
@@ -42,7 +39,7 @@ def first_pieces(files: DataFrame) -> DataFrame:
 def share_out(files: DataFrame) -> DataFrame:
     """Files with a ``file_id``, as pieces that keep all cores equally busy."""
     pieces = files if FIRST_RECORD in files.columns else _cut_cells(files)
-    return spread(pieces, "file_id", FIRST_RECORD, bytes_per_core=_BALANCED_BYTES_PER_CORE)
+    return spread(pieces, "file_id", FIRST_RECORD, uneven_rows=True)
 
 
 def pieces_from_lines(lines: DataFrame) -> DataFrame:

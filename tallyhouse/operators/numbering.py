@@ -19,6 +19,9 @@ from tallyhouse.sources.scratch import pin_partitions
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# Shorter slices are joined, so that a small table is not written as hundreds of files.
+MIN_SLICE_ROWS = 4096
+
 
 def assign_row_id(df: DataFrame, order_by: Sequence[str], name: str = "id", start: int = 0) -> DataFrame:
     """Number rows without gaps in ascending order of ``order_by``, whose columns must identify a row.
@@ -41,9 +44,9 @@ def rows_at_positions(table: DataFrame, position: str, wanted: Sequence[int], na
     starts = sorted(wanted)
     up_to_last = table.where((named(position) <= max(starts, default=0)) | F.isnull(named(position)))
     sizes = dict(_with_slice(up_to_last, position, starts).groupBy("_slice").count().collect())
-    row_id = _rows_before_slice([sizes.get(number, 0) for number in range(len(starts))])
+    ids = _integer_array(list(accumulate(sizes.get(number, 0) for number in range(len(starts)))))
     found = _with_slice(table.where(named(position).isin(starts)), position, starts)
-    return found.select(*map(quoted, table.columns), row_id.alias(name))
+    return found.select(*map(quoted, table.columns), F.get(ids, F.col("_slice") - 1).alias(name))
 
 
 def running_total(df: DataFrame, groups: Sequence[str], order_by: str, weight: str) -> DataFrame:
@@ -64,13 +67,25 @@ def running_total(df: DataFrame, groups: Sequence[str], order_by: str, weight: s
 
 def _slice_by_position(df: DataFrame, position: str) -> DataFrame:
     """The position column alone fixes the slices and their sizes, so rows are shuffled once and not stored."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.select(quoted(position)).repartitionByRange(partitions, quoted(position))
-    slices = sorted(ranged.groupBy(F.spark_partition_id()).agg(F.min(quoted(position)), F.count("*")).collect())
-    starts, sizes = [start for _, start, _ in slices[1:]], [size for _, _, size in slices]
+    starts, rows_before = _slice_starts(df, position)
     in_order = _with_slice(df, position, starts).repartitionById(len(starts) + 1, "_slice")
+    earlier = F.get(_integer_array([0, *rows_before]), "_slice")
     placed = in_order.sortWithinPartitions(quoted(position))
-    return placed.withColumns({"_place": _place_in_partition(), "_earlier": _rows_before_slice(sizes)})
+    return placed.withColumns({"_place": _place_in_partition(), "_earlier": earlier})
+
+
+def _slice_starts(df: DataFrame, position: str) -> tuple[list[int], list[int]]:
+    """The first position of every slice but the first, and the number of rows before each."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select(quoted(position)).repartitionByRange(partitions, quoted(position))
+    ranges = ranged.groupBy(F.spark_partition_id()).agg(F.min(quoted(position)), F.count("*"))
+    starts, rows_before, total = [], [0], 0
+    for _, first, size in sorted(ranges.collect()):
+        if total - rows_before[-1] >= MIN_SLICE_ROWS:
+            starts.append(first)
+            rows_before.append(total)
+        total += size
+    return starts, rows_before[1:]
 
 
 def _slice_by_any_key(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -90,10 +105,6 @@ def _with_slice(df: DataFrame, position: str, starts: Sequence[int]) -> DataFram
     return sliced
 
 
-def _rows_before_slice(sizes: Sequence[int]) -> Column:
-    return F.get(_integer_array(list(accumulate(sizes, initial=0))), "_slice")
-
-
 def _integer_array(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The default of spark.sql.files.openCostInBytes, below which Spark does not cut a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# With this much for every core to read, no row group or single row is large enough to keep the others waiting.
+_PLENTY_BYTES = 256 * 2**20
+
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
@@ -18,12 +21,23 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def spread(df: DataFrame, *unique_key: str, bytes_per_core: int = _SMALLEST_SPLIT_BYTES) -> DataFrame:
-    """Share a small input among all cores ahead of heavy per-row work.
+def spread(df: DataFrame, *keys: str, uneven_rows: bool = False) -> DataFrame:
+    """Share a small input among all cores ahead of heavy per-row work. Large tables are never shuffled.
 
-    A compressed file of a few megabytes is read by one task, however many rows it holds. An input whose
-    estimated size gives every core ``bytes_per_core`` is left alone, so large tables are never shuffled.
+    A compressed file of a few megabytes is read by one task, however many rows it holds, and so is each
+    row group of a larger one. An input of middling size is therefore shuffled if one task would get over
+    twice its share of the rows, or in any case if they are ``uneven_rows``, such as whole files.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, *unique_key) if estimated_bytes < cores * bytes_per_core else df
+    bytes_per_core = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // cores
+    if bytes_per_core >= _PLENTY_BYTES:
+        return df
+    if bytes_per_core < _SMALLEST_SPLIT_BYTES or uneven_rows or _largest_task_share(df) > 2 / cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
+def _largest_task_share(df: DataFrame) -> float:
+    """Of Parquet files this reads only the footers."""
+    tasks = df.groupBy(F.spark_partition_id()).count()
+    return tasks.agg(F.zeroifnull(F.try_divide(F.max("count"), F.sum("count")))).first()[0]

@@ -11,6 +11,7 @@ from tallyhouse.operators.aggregates import average, count_rows
 from tallyhouse.operators.checks import validate_required_fields
 from tallyhouse.operators.ranking import top_k_groups
 from tallyhouse.operators.synonyms import learn_synonyms
+from tallyhouse.operators.tuning import spread
 from tallyhouse.plans.users import reports, signups
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.exports import read_json_lines, write_json_lines
@@ -35,7 +36,7 @@ def register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why each invalid sign-up would be turned down."""
-    invalid = signups.rejected(signups.judge_deliveries(_requests(spark, data_dir)))
+    invalid = signups.rejected(signups.judge_deliveries(spread(_requests(spark, data_dir))))
     return invalid.select("request_id", "reason", "missing_names").distinct()
 
 

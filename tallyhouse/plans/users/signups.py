@@ -60,7 +60,7 @@ def judge_deliveries(requests: DataFrame) -> DataFrame:
 
 def judge_requests(requests: DataFrame) -> DataFrame:
     """:func:`judge_deliveries` with each request once, however often it was delivered."""
-    return judge_deliveries(requests).distinct()
+    return judge_deliveries(requests.distinct())
 
 
 def accepted(judged: DataFrame) -> DataFrame:

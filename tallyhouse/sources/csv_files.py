@@ -19,6 +19,7 @@ from tallyhouse.operators.inference import apply_types, column_types
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.tuning import compute_once
+from tallyhouse.sources.exports import DOUBLED_QUOTES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 
@@ -32,7 +33,7 @@ MISSING_TOKENS = (
 WHOLE_FILE_BYTES = 2**25
 
 # Reading in pieces takes about this many times the work of Spark's own reader.
-_PIECEWISE_COST = 6
+_PIECEWISE_COST = 15
 
 _CSV_NAMES = "*.[cC][sS][vV]"
 
@@ -52,7 +53,7 @@ def scan_csv(
     cores waiting is read in pieces. With ``position``, a column of that name numbers the records by file
     name and then in file order.
     """
-    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
+    options = {"header": True, "multiLine": multi_line, "enforceSchema": False, **DOUBLED_QUOTES}
     with _missing_path_as_error(path):
         rows = spark.read.options(**options).csv(str(path))
     fields = rows.columns

@@ -22,6 +22,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# For reading. Without the second option a NUL character ahead of a quote would be lost.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -36,7 +38,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()) -
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back the files of :func:`write_csv`."""
-    return spark.read.options(**_CSV_DIALECT).csv(path, schema=schema, multiLine=True)
+    return spark.read.options(**_CSV_DIALECT | DOUBLED_QUOTES).csv(path, schema=schema, multiLine=True)
 
 
 def write_json_lines(df: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()) -> None:

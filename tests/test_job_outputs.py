@@ -122,7 +122,8 @@ def test_registering_creates_the_table_and_logs_the_rejected(frame, warehouse, t
     ("filters", "offset", "limit"),
     [({"sex": "Male"}, 2, 3), ({"sex": "Male"}, 2, None), ({}, 2500, 9), ({"id": "7"}, 0, None), ({}, 3000, None)],
 )
-def test_raw_records_are_exported_in_id_order_across_files(spark, tmp_path, filters, offset, limit):
+def test_raw_records_are_exported_in_id_order_across_files(spark, tmp_path, monkeypatch, filters, offset, limit):
+    monkeypatch.setattr("tallyhouse.operators.numbering.MIN_SLICE_ROWS", 500)
     raw = spark.range(3000).selectExpr("id * id AS row_pos", "if(id % 3 = 0, ' m', 'f') AS sex").repartition(4)
     table = [{"sex": "Female" if n % 3 else "Male", "id": str(n)} for n in range(3000)]
     records.list_records(raw, str(tmp_path / "out"), filters, offset, limit, "csv")

@@ -16,7 +16,8 @@ from tests.helpers import assert_same_rows, rows
 
 
 @pytest.fixture
-def many_partitions(configure):
+def many_partitions(configure, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.numbering.MIN_SLICE_ROWS", 1)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import filtering
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators import filtering, tuning
+from tallyhouse.operators.joins import join_by_id, join_lookup
 from tallyhouse.operators.numbering import assign_row_id, running_total
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.plans.complaints.reports import yearly_counts
-from tallyhouse.plans.mortality.records import clean_records
+from tallyhouse.plans.mortality.records import clean_records, find_records
 from tallyhouse.plans.prices.vintages import summarize_vintages
 from tallyhouse.plans.users import signups
 from tallyhouse.sources.datasets import read_dataset
@@ -87,3 +87,28 @@ def test_month_masks_count_keys_exactly(frame):
     keys = [*months, *months[:70], "", "2000:13", "2000:13", "TOTAL"]
     summary = summarize_vintages(frame("v int, dates string, cpi double", *((1, key, None) for key in keys)), "v")
     assert rows(summary) == [(1, len(keys), len(keys), len(set(keys)), len(keys), "", "TOTAL")]
+
+
+def test_a_hot_id_is_split_too(spark, as_if_large):
+    table = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = join_by_id(table, table.groupBy("key").count(), "key")
+    result = joined.groupBy("key").agg(F.max("value").alias("most"), F.max("count").alias("rows")).where("rows > 1")
+    assert [row.rows for row in result.collect()] == [30_000]
+    assert "skew=true" in physical_plan(result)
+
+
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "_SMALLEST_SPLIT_BYTES", 0)
+    cores = spark.sparkContext.defaultParallelism
+    lopsided, balanced = (spark.range(0, 10_000, 1, tasks) for tasks in (1, cores))
+    assert tuning.spread(balanced, "id") is balanced
+    assert cores <= 2 or largest_task_share(tuning.spread(lopsided, "id")) < 2 / cores
+    monkeypatch.setattr(tuning, "_PLENTY_BYTES", 1)
+    assert tuning.spread(lopsided, "id", uneven_rows=True) is lopsided
+
+
+def test_numbering_shuffles_the_rows_once_and_a_short_page_not_at_all(spark, sample_dir):
+    raw = read_dataset(spark, sample_dir, "mortality_records")
+    assert physical_plan(find_records(raw, {"sex": "Male"}, offset=3)).count("Exchange") == 1
+    page = physical_plan(find_records(raw, {"sex": "Male"}, offset=3, limit=2))
+    assert "Exchange" not in page and "PushedFilters: [In(row_pos" in page

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -122,6 +123,12 @@ def test_csv_export_is_ordered_standard_csv(frame, tmp_path, many_files):
     assert_same_rows(back, [(value or None, number) for value, number in records])
 
 
+def test_any_text_survives_a_csv_export(frame, tmp_path):
+    draw, pieces = random.Random(1), ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\0", "\ufeff", "😀"]
+    records = [(n, "".join(draw.choices(pieces, k=draw.randint(1, 4)))) for n in range(5000)]
+    assert_same_rows(exports.emit(frame("id int, text string", *records), str(tmp_path / "out"), [], "csv"), records)
+
+
 @pytest.mark.parametrize("size", [0, 1, 39])
 def test_json_export_is_one_ordered_array(frame, tmp_path, many_files, size):
     records = [(value, number) for number, value in enumerate([None, "", *AWKWARD] * 3)][:size]
