@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.filtering import lookup_by_id
-from tallyhouse.operators.merging import LOAD_METHODS
 from tallyhouse.plans.complaints import ingest, profile, quality, reports
 from tallyhouse.plans.complaints import queries as complaint_queries
 from tallyhouse.plans.complaints.schema import POSITION
@@ -27,6 +26,7 @@ from tallyhouse.plans.users import signups
 from tallyhouse.plans.users.reports import user_stats
 from tallyhouse.session import build_session
 from tallyhouse.sources.exports import emit, json_object
+from tallyhouse.sources.loading import LOAD_METHODS
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming import complaints as complaint_streams
@@ -184,7 +184,7 @@ def query(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge the appends of a table into one folder, and print the folders that are no longer read."""
+    """Fold a table's appends and patches into one folder, and print the folders that are no longer read."""
     table = warehouse.table(args.table)
     table.compact()
     for path in table.superseded_paths():

@@ -1,4 +1,4 @@
-"""Comparing a keyed table with a new snapshot of its data, and loading the snapshot into it."""
+"""Comparing a keyed table with a new snapshot of its data, and merging the two."""
 
 from __future__ import annotations
 
@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment, timestamp_literal
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.checks import enforce_primary_key
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.sources.tables import Table, conform
-
-LOAD_METHODS = ("append", "trunc", "inc")
 
 
 def stamp_lineage(df: DataFrame, vintage: Column | str, loaded_at: Moment | None = None) -> DataFrame:
@@ -32,9 +28,7 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def replace_groups(target: DataFrame, incoming: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """All incoming rows and the target's other groups. Without ``groups`` the table is a single one."""
-    if not groups:
-        return incoming
+    """All incoming rows and the target's other groups."""
     untouched = join_lookup(target, incoming.select(*map(quoted, groups)).distinct(), groups, "left_anti")
     return untouched.unionByName(incoming)
 
@@ -66,42 +60,3 @@ def changed_rows(incoming: DataFrame, target: DataFrame, keys: Sequence[str], va
     paired = incoming.join(target.select(*map(quoted, keys), content.alias("_stored")), list(keys), "left")
     kind = F.when(F.isnull("_stored"), "added").otherwise("revised")
     return paired.where(~F.equal_null(content, "_stored")).withColumn("change_kind", kind).drop("_stored")
-
-
-def require_method(method: str) -> str:
-    """Return the name of a load method, or raise ``ValueError``."""
-    if method not in LOAD_METHODS:
-        raise ValueError(f"{method!r} is no load method; choose from {list(LOAD_METHODS)}")
-    return method
-
-
-def load_table(
-    table: Table,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    method: str,
-    groups: Sequence[str] = (),
-    check_keys: bool = True,
-) -> DataFrame:
-    """Load rows into a keyed table, which keeps its schema, and return the whole table as read back.
-
-    ``append`` adds unseen keys and writes only those. ``trunc`` replaces the rows of every incoming
-    group, or of the whole table. ``inc`` inserts or overwrites and never deletes. The last two write the
-    table anew. Every method can be repeated, and one that fails leaves the table as it was.
-
-    Null or repeated incoming keys raise an error, unless the caller has ruled them out already.
-    """
-    require_method(method)
-    target = table.read() if table.exists() else None
-    if target is not None:
-        incoming = conform(incoming, target.schema)
-    if check_keys:
-        enforce_primary_key(incoming, keys)
-    if target is None:
-        return table.replace(incoming)
-    if method == "trunc":
-        return table.replace(replace_groups(target, incoming, groups))
-    if method == "inc":
-        return table.replace(upsert(target, incoming, keys))
-    table.append(new_keys(incoming, target, keys))
-    return table.read()

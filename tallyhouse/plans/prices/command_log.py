@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import latest_per_key
-from tallyhouse.operators.merging import LOAD_METHODS
 from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.plans.prices.loads import TABLE_OF_METHOD, LoadResult, load_sound_rows, read_tables, series_table
 from tallyhouse.plans.prices.vintages import KEY, Catalog, releases_as_of
 from tallyhouse.session import run_together
+from tallyhouse.sources.loading import LOAD_METHODS
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
@@ -44,7 +44,9 @@ def run_commands(pulls: DataFrame, catalog: Catalog, warehouse: Warehouse) -> Lo
     commands = resolve_commands(pulls, catalog)
 
     def apply(method: str, name: str) -> None:
-        load_sound_rows(series_table(warehouse, name), _net_rows(commands, catalog, method), method)
+        table, rows = series_table(warehouse, name), _net_rows(commands, catalog, method)
+        # A merge with stored rows needs the batch's size and reads it twice.
+        load_sound_rows(table, materialize(rows, "batch") if table.exists() else rows, method)
 
     run_together(warehouse.spark, *(partial(apply, *entry) for entry in TABLE_OF_METHOD.items()))
     refused = commands.where("outcome <> 'loaded'").select(*pulls.columns, "outcome", "finding")

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Moment
-from tallyhouse.operators.merging import changed_rows, compare_snapshots, load_table, require_method, stamp_lineage
+from tallyhouse.operators.merging import changed_rows, compare_snapshots, stamp_lineage
 from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.ranking import tail_summary
 from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA, Snapshot, VintageSource
 from tallyhouse.session import run_together
+from tallyhouse.sources.loading import load_table, require_method
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Table, Warehouse
 

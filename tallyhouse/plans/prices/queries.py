@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import Moment
-from tallyhouse.operators.merging import load_table, new_keys
+from tallyhouse.operators.merging import new_keys
 from tallyhouse.operators.paging import fetch_ordered
 from tallyhouse.operators.ranking import tail_summary
 from tallyhouse.plans.prices import audits, command_log, loads, revisions, trends
@@ -18,6 +18,7 @@ from tallyhouse.plans.prices.deliveries import FILES_SCHEMA, Deliveries, read_de
 from tallyhouse.plans.prices.loads import INITIAL_PULL_DATE, TABLE_OF_METHOD
 from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA, Catalog, releases_as_of
 from tallyhouse.sources.datasets import read_dataset
+from tallyhouse.sources.loading import load_table
 from tallyhouse.sources.tables import Warehouse
 
 PULL_DATE = "2025-02-15"

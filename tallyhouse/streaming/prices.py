@@ -15,9 +15,6 @@ SKIPPED_FILES_TABLE = "cpi_skipped_files"
 ALERTS_TABLE = "cpi_revision_alerts"
 ALERTS_SCHEMA = "file_id bigint, series_id bigint, dates string, stored_cpi double, new_cpi double"
 
-# The merged table is rewritten once this share of its bytes has been appended since the last rewrite.
-REWRITE_SHARE = 0.2
-
 
 def merge_files(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Merge the sound files into one table, record the others with their reason, and return the table.
@@ -33,7 +30,7 @@ def merge_files(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
         batch.append(warehouse.table(SKIPPED_FILES_TABLE, vetted.report.schema), vetted.report.where("outcome <> 'ok'"))
         rows = vetted.rows.selectExpr(*KEY, "cpi", "source_vintage", "arrived_at AS loaded_at", "file_id")
         batch.append(table, rows)
-        if table.appended_share() >= REWRITE_SHARE:
+        if table.is_due_for_rewrite():
             table.replace(_winners(table.read()))
 
     drain(inbox.read(warehouse.spark, FILES_SCHEMA), warehouse, MERGED_TABLE, write)

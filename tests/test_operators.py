@@ -7,11 +7,12 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import aggregates, checks, cleaning, filtering, merging, paging, profiling, ranking
+from tallyhouse.operators import aggregates, checks, cleaning, filtering, paging, profiling, ranking
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import asof_join
 from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.quantiles import exact_median
+from tallyhouse.sources.loading import load_table
 from tests.helpers import assert_same_rows, rows
 
 
@@ -166,10 +167,10 @@ def test_load_methods_are_repeatable_and_refuse_bad_keys(frame, warehouse, metho
     table = warehouse.table("t")
     table.replace(frame("k bigint, v double", (1, 1.0), (2, 2.0)))
     for _ in range(2):
-        merging.load_table(table, frame("v int, k int", (None, 2), (3, 3)), ["k"], method)
+        load_table(table, frame("v int, k int", (None, 2), (3, 3)), ["k"], method)
     for keys in (["4", "04"], [None]):
         with pytest.raises(checks.KeyViolationError):
-            merging.load_table(table, frame("k string, v double", *((key, 0.0) for key in keys)), ["k"], method)
+            load_table(table, frame("k string, v double", *((key, 0.0) for key in keys)), ["k"], method)
     assert_same_rows(table.read(), expected)
 
 
