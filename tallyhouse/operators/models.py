@@ -1,7 +1,7 @@
 """Two classifiers for categorical fields whose models are plain tables.
 
 Both are fitted from counts in one scan, so they need no iterations, give the same result on every run
-and can be read by a person. They are applied with a join, so a field may have any number of values.
+and can be read by a person. They are applied with joins, so a field may have any number of values.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ ANY_ROW = "_any_row"
 # Imagined counterexamples added to every rule, so that a rule seen once is not taken as certain.
 _DOUBT = 2
 
-# Weights are decimals so that their sum does not depend on the order of addition.
-_WEIGHT_TYPE = "decimal(12,8)"
+# Keeps a probability from being stored as exactly 0 or 1.
 _LOG_ODDS_BOUND = 30.0
 
 
@@ -38,11 +37,10 @@ def fit_decision_list(training: DataFrame, features: Sequence[str], label: str)
 
 
 def apply_decision_list(rows: DataFrame, rules: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace the features by the most confident matching rule. The other columns must identify a row."""
-    identity = [name for name in rows.columns if name not in features]
-    best = F.max(F.struct("confidence", "prediction")).alias("_rule")
-    matched = _match(rows, identity, features, rules).groupBy(*identity).agg(best)
-    return matched.select(*identity, "_rule.prediction", "_rule.confidence")
+    """Replace the features by the ``prediction`` and ``confidence`` of the most confident matching rule."""
+    matched = _match(rows, features, rules, F.struct("confidence", "prediction"))
+    best = F.array_max("_entries")
+    return matched.withColumns({"prediction": best["prediction"], "confidence": best["confidence"]}).drop("_entries")
 
 
 def fit_evidence_weights(training: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
@@ -76,16 +74,15 @@ def fit_evidence_weights(training: DataFrame, features: Sequence[str], outcome:
     weight = F.when(F.col("feature") == ANY_ROW, _log_odds(base)).otherwise(_log_odds(shrunk) - _log_odds(base))
     # There is one strength per feature.
     weighted = counts.join(F.broadcast(strengths), "feature")
-    return weighted.select(*counts.columns, "explained", weight.cast(_WEIGHT_TYPE).alias("weight"))
+    return weighted.select(*counts.columns, "explained", weight.alias("weight"))
 
 
 def apply_evidence_weights(rows: DataFrame, weights: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the features by a ``probability`` strictly between 0 and 1. Unseen values add no evidence."""
-    identity = [name for name in rows.columns if name not in features]
-    evidence = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
+    evidence = sum(F.zeroifnull(F.get("_entries", place)) for place in range(len(features) + 1))
     bounded = F.least(F.greatest(evidence, F.lit(-_LOG_ODDS_BOUND)), F.lit(_LOG_ODDS_BOUND))
-    matched = _match(rows, identity, features, weights.select("feature", "value", "weight"))
-    return matched.groupBy(*identity).agg((1 / (1 + F.exp(-bounded))).alias("probability"))
+    matched = _match(rows, features, weights, F.col("weight"))
+    return matched.withColumn("probability", 1 / (1 + F.exp(-bounded))).drop("_entries")
 
 
 def log_loss(outcome: str, probability: str) -> Column:
@@ -99,8 +96,15 @@ def _feature_values(rows: DataFrame, kept: Sequence[str], features: Sequence[str
     return rows.unpivot(list(kept), [*as_text, F.lit("").alias(ANY_ROW)], "feature", "value")
 
 
-def _match(rows: DataFrame, identity: Sequence[str], features: Sequence[str], model: DataFrame) -> DataFrame:
-    return join_lookup(_feature_values(rows, identity, features), model, ["feature", "value"], "left")
+def _match(rows: DataFrame, features: Sequence[str], model: DataFrame, entry: Column) -> DataFrame:
+    """Replace the features by ``_entries``: the model's for any row and for each value, null if that is unseen."""
+    matched = rows
+    for name in features:
+        entries = model.where(F.col("feature") == name).select(F.col("value").alias(name), entry.alias("_entry"))
+        matched = join_lookup(matched.withColumn(name, F.col(name).cast("string")), entries, [name], "left")
+        matched = matched.withColumn(name, F.col("_entry")).drop("_entry")
+    for_any_row = model.where(F.col("feature") == ANY_ROW).select(entry).scalar()
+    return matched.withColumn("_entries", F.array(for_any_row, *features)).drop(*features)
 
 
 def _log_odds(rate: Column) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.sources.scratch import materialize
+
+_CANDIDATES_PER_DRAW = 20
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -34,24 +37,25 @@ def tail_summary(
     df: DataFrame, key: str, groups: Sequence[str] = (), rows: int = 5, count_name: str = "row_count"
 ) -> DataFrame:
     """The rows with the greatest keys, overall or of each group, next to the number of all its rows."""
-    return _top_k_with_size(df, [F.desc(quoted(key))], rows, groups, count_name).drop("place")
+    last = top_k(df, [F.desc(quoted(key))], rows, groups).drop("place")
+    sizes = df.groupBy(*map(quoted, groups)).agg(F.count("*").alias(count_name))
+    return join_lookup(last, sizes, groups) if groups else last.withColumn(count_name, sizes.scalar())
 
 
 def stratified_sample(df: DataFrame, groups: Sequence[str], row_key: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` different rows from each group, as ``draw_no`` 1 and up, next to its ``group_rows``.
 
     The rows whose unique ``row_key`` has the lowest seeded hash are taken, so the draw is uniform and
-    does not depend on partitioning or retries.
+    does not depend on partitioning or retries. Only hashes low enough to stand a chance are sorted; should
+    that leave any group short, all of them are.
     """
-    lottery = [F.xxhash64(F.lit(seed), quoted(row_key)), F.asc(quoted(row_key))]
-    return _top_k_with_size(df, lottery, size, groups, "group_rows").withColumnRenamed("place", "draw_no")
+    sizes = materialize(df.groupBy(*map(quoted, groups)).agg(F.count("*").alias("group_rows")), "sizes")
+    sized, ticket = join_lookup(df, sizes, groups), F.xxhash64(F.lit(seed), quoted(row_key))
 
+    def draw(rows: DataFrame) -> DataFrame:
+        return top_k(rows, [ticket, F.asc(quoted(row_key))], size, groups).withColumnRenamed("place", "draw_no")
 
-def _top_k_with_size(
-    df: DataFrame, order_by: Sequence[Column], k: int, groups: Sequence[str], count_name: str
-) -> DataFrame:
-    first = top_k(df, order_by, k, groups)
-    sizes = df.groupBy(*map(quoted, groups)).agg(F.count("*").alias(count_name))
-    if not groups:
-        return first.withColumn(count_name, sizes.scalar())
-    return join_lookup(first, sizes, groups)
+    expected_place = (ticket / 2.0**64 + 0.5) * F.col("group_rows")
+    drawn = materialize(draw(sized.where(expected_place <= _CANDIDATES_PER_DRAW * (size + 1))), "sample")
+    [due] = sizes.agg(F.zeroifnull(F.sum(F.least("group_rows", F.lit(size))))).first()
+    return drawn if drawn.count() == due else draw(sized)

@@ -21,9 +21,10 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows: close for a scan of files, far too high after most joins."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(df: DataFrame) -> int:
+    """The total size of what a frame reads, as ``explain("cost")`` shows it. An unknown size counts as huge."""
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
 
 
 def spread(df: DataFrame, *keys: str, uneven_rows: bool = False) -> DataFrame:
@@ -34,7 +35,7 @@ def spread(df: DataFrame, *keys: str, uneven_rows: bool = False) -> DataFrame:
     twice its share of the rows, or in any case if they are ``uneven_rows``, such as whole files.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    bytes_per_core = estimated_bytes(df) // cores
+    bytes_per_core = input_bytes(df) // cores
     if bytes_per_core >= _PLENTY_BYTES:
         return df
     if bytes_per_core < _SMALLEST_SPLIT_BYTES or uneven_rows or _largest_task_share(df) > 2 / cores:

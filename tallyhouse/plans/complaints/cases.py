@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import strip_to_null
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.complaints.schema import ID
 from tallyhouse.sources.scratch import materialize
 
@@ -20,18 +21,29 @@ def linked_cases(complaints: DataFrame) -> DataFrame:
     The complaints of an arrest are linked to the first of them rather than to each other, so an arrest
     gives one link per complaint. Most arrests have a single complaint and never enter the graph.
     """
-    ids = complaints.dropna(subset="arrest_id").select(
-        strip_to_null(ID).alias("complaint_id"), strip_to_null("arrest_id").alias("arrest_id")
+    ids = compute_once(
+        complaints.dropna(subset="arrest_id"), complaint_id=strip_to_null(ID), arrest=strip_to_null("arrest_id")
     )
-    pairs = materialize(ids.dropna().where(F.col("complaint_id") != PLACEHOLDER_ID).distinct(), "pairs")
-    firsts = pairs.groupBy("arrest_id").agg(F.min("complaint_id").alias("first_id"))
-    links = materialize(join_lookup(pairs, firsts, ["arrest_id"]).drop("arrest_id"), "arrests")
-    roots = connected_components(links, "complaint_id", "first_id").withColumnRenamed("node", "complaint_id")
-
-    # Each arrest is counted once, at its first complaint.
-    members = links.groupBy("complaint_id").agg(F.expr("count_if(complaint_id = first_id) AS arrests"))
-    members = members.join(roots, "complaint_id", "left").withColumn("case_id", F.coalesce("root", "complaint_id"))
+    pairs = ids.select("complaint_id", "arrest").dropna().where(F.col("complaint_id") != PLACEHOLDER_ID)
+    first, last = F.min("complaint_id"), F.max("complaint_id")
+    arrests = pairs.groupBy("arrest").agg(first.alias("first_id"), (first != last).alias("shared"))
+    arrests = materialize(arrests, "arrests")
+    links = join_lookup(pairs, arrests.where("shared"), ["arrest"])
+    roots = connected_components(links, "complaint_id", "first_id")
+
+    # Each arrest is counted once, at its first complaint. A complaint that is first in none has a root.
+    firsts = arrests.groupBy(F.col("first_id").alias("node")).count()
+    members = firsts.join(roots, "node", "full_outer").selectExpr(
+        "node AS complaint_id", "coalesce(root, node) AS case_id", "coalesce(count, 0) AS arrests"
+    )
+    members = materialize(members, "members")
     sizes = members.groupBy("case_id").agg(
         F.count("*").alias("case_complaints"), F.sum("arrests").alias("case_arrests")
     )
-    return join_lookup(members, sizes, ["case_id"]).select("complaint_id", *sizes.columns)
+    shared_cases = materialize(sizes.where("case_complaints > 1"), "cases")
+    return join_lookup(members, shared_cases, ["case_id"], "left").selectExpr(
+        "complaint_id",
+        "case_id",
+        "coalesce(case_complaints, 1) AS case_complaints",
+        "coalesce(case_arrests, arrests) AS case_arrests",
+    )

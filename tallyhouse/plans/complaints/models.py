@@ -95,11 +95,11 @@ def _category_inputs(complaints: DataFrame) -> DataFrame:
 
 
 def _arrest_inputs(complaints: DataFrame) -> DataFrame:
-    return complaints.select(
-        POSITION,
-        F.isnotnull(strip_to_null("arrest_id")).alias("has_arrest"),
-        strip("offense_description").alias("offense"),
-        strip("bias_motive_description").alias("motive"),
-        precinct(),
-        to_whole_number(MONTH).alias("month"),
-    )
+    inputs = {
+        "has_arrest": F.isnotnull(strip_to_null("arrest_id")),
+        "offense": strip("offense_description"),
+        "motive": strip("bias_motive_description"),
+        "precinct": precinct(),
+        "month": to_whole_number(MONTH),
+    }
+    return compute_once(complaints, **inputs).select(POSITION, *inputs)

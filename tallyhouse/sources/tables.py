@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.names import named, quoted
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.merging import replace_groups, upsert
-from tallyhouse.operators.tuning import estimated_bytes
+from tallyhouse.operators.tuning import input_bytes
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import fresh_path
 
@@ -149,7 +149,7 @@ class Table:
     def _patch_or_rewrite(self, rows: DataFrame, keys: Sequence[str], merge: Callable[..., DataFrame]) -> DataFrame:
         stored = self.read()
         rows = conform(rows, stored.schema)
-        if self.is_due_for_rewrite(estimated_bytes(rows)):
+        if self.is_due_for_rewrite(input_bytes(rows)):
             return self.replace(conform(merge(stored, rows, keys), stored.schema))
         self._write(rows, ".".join([_PATCH, *(str(stored.columns.index(name)) for name in keys)]))
         return self.read()

@@ -102,6 +102,13 @@ def test_samples_are_uniform_and_depend_only_on_the_seed(spark):
     assert all(420 < drawn < 580 for drawn in Counter(position % 100 // 10 for position in sample).values())
 
 
+def test_a_sample_that_runs_short_of_candidates_is_drawn_from_all_rows(spark, monkeypatch):
+    table = spark.range(2000).selectExpr("id % 3 AS g", "id")
+    expected = rows(stratified_sample(table, ["g"], "id", 25, 1))
+    monkeypatch.setattr("tallyhouse.operators.ranking._CANDIDATES_PER_DRAW", 0.5)
+    assert_same_rows(stratified_sample(table, ["g"], "id", 25, 1), expected)
+
+
 def test_imputed_categories_are_as_good_as_the_commonest_per_motive(spark, sample_dir, warehouse):
     by_motive, held_out = defaultdict(Counter), {}
     for row in stored(sample_dir, "complaints"):
