@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,16 +170,10 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     STREAMS[args.job](Inbox(args.inbox), warehouse)
 
 
-def list_queries(_warehouse: Warehouse, _: Namespace) -> None:
-    """Print the name and purpose of everything that the query command can run."""
-    for name, function in QUERIES.items():
-        print(f"{name}: {function.__doc__}")
-
-
 def query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a query on a folder of data sets, and store its result as the table results/NAME."""
     if args.name not in QUERIES:
-        raise ValueError(f"{args.name!r} is no query; see list-queries")
+        raise ValueError(f"{args.name!r} is no query; see query --help")
     result = QUERIES[args.name](warehouse.spark, args.data)
     print(f"{warehouse.table(f'results/{args.name}').replace(result).count()} rows written")
 
@@ -243,8 +238,9 @@ def argument_parser() -> ArgumentParser:
     streams.add_argument("job", choices=STREAMS)
     streams.add_argument("inbox")
 
-    command(list_queries)
-    command(query, "name", "data")
+    queries = command(query, "name", "data")
+    queries.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
+    queries.formatter_class = RawDescriptionHelpFormatter
     command(compact, "table")
     return parser
 
@@ -255,7 +251,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = argument_parser().parse_args(argv)
     try:
         return args.handler(Warehouse(build_session(), args.warehouse), args) or 0
-    except (FileNotFoundError, KeyError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, KeyError, ValueError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return BAD_REQUEST
 

@@ -55,7 +55,7 @@ def running_total(df: DataFrame, groups: Sequence[str], order_by: str, weight: s
     A large group is spread over as many range partitions as it needs. Null group values form groups.
     """
     keys = ["_group", "_slice"]
-    sliced = _sorted_slices(df, [*groups, order_by]).withColumn("_group", F.struct(*groups))
+    sliced = _pin_slices(df.repartitionByRange(*groups, order_by)).withColumn("_group", F.struct(*groups))
     subtotals = sliced.groupBy(*keys).agg(F.sum(weight).alias("count"))
     offsets = subtotals.select(
         *keys, _earlier_slices("_group"), F.sum("count").over(Window.partitionBy("_group")).alias("group_total")
@@ -89,7 +89,9 @@ def _slice_starts(df: DataFrame, position: str) -> tuple[list[int], list[int]]:
 
 
 def _slice_by_any_key(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    placed = _sorted_slices(df, order_by).withColumn("_place", _place_in_partition())
+    order = [quoted(name) for name in order_by]
+    in_order = _pin_slices(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    placed = in_order.withColumn("_place", _place_in_partition())
     offsets = placed.groupBy("_slice").count().select("_slice", _earlier_slices())
     # There is one offset per shuffle partition, whatever the size of the table.
     return placed.join(F.broadcast(offsets), "_slice")
@@ -109,10 +111,8 @@ def _integer_array(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
 
 
-def _sorted_slices(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _pin_slices(ranged: DataFrame) -> DataFrame:
     """Range bounds are sampled and differ between evaluations, so the slices are computed only once."""
-    order = [quoted(name) for name in order_by]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return pin_partitions(ranged.withColumn("_slice", F.spark_partition_id()))
 
 

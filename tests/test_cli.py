@@ -103,8 +103,12 @@ def test_a_named_batch_is_registered_once_even_after_compacting(run, frame, tmp_
     run(*register, "../elsewhere", status=cli.BAD_REQUEST)
 
 
-def test_every_query_has_a_purpose_and_can_be_run_by_name(run, odd_dir, warehouse):
-    assert all(line.endswith(".") for line in run("list-queries"))
+def test_every_query_has_a_purpose_and_can_be_run_by_name(run, odd_dir, warehouse, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    listed = capsys.readouterr().out.splitlines()[-len(cli.QUERIES) :]
+    assert [line.partition(":")[0] for line in listed if line.endswith(".")] == list(cli.QUERIES)
     assert run("query", "users.largest_countries", odd_dir) == ["3 rows written"]
     assert warehouse.table("results/users.largest_countries").read().columns == ["place", "country", "user_count"]
     run("query", "users.unheard_of", odd_dir, status=cli.BAD_REQUEST)
+    run("query", "users.stats", f"{odd_dir}/absent", status=cli.BAD_REQUEST)
