@@ -87,11 +87,11 @@ def normalize_series(df: DataFrame, key: str = "date", value: str = "cpi", key_n
 def coercion_losses(df: DataFrame, parsers: Mapping[str, Callable[[str], Column]], position: str) -> DataFrame:
     """The stored values that each column's parser turns into null, with their count and first position."""
     values = df.unpivot(position, [quoted(name) for name in parsers], "column_name", "raw_value")
-    lost = values.where(F.isnotnull("raw_value") & lost_in_parsing(parsers)).groupBy("column_name", "raw_value")
+    lost = values.where(F.isnotnull("raw_value") & _lost_in_parsing(parsers)).groupBy("column_name", "raw_value")
     return lost.agg(F.count("*").alias("row_count"), F.min(position).alias(f"first_{position}"))
 
 
-def lost_in_parsing(parsers: Mapping[str, Callable[[str], Column]]) -> Column:
+def _lost_in_parsing(parsers: Mapping[str, Callable[[str], Column]]) -> Column:
     """Whether the parser for a row's ``column_name`` gives null for its ``raw_value``."""
     lost = F.lit(False)
     for parse in dict.fromkeys(parsers.values()):

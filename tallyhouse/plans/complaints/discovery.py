@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import field_value, split_fields
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.cleaning import lost_in_parsing
 from tallyhouse.operators.csv_pieces import dialect_of, share_out
 from tallyhouse.operators.csv_records import detect_dialects, detect_headers, file_cells, file_records
 from tallyhouse.operators.inference import LENIENT_PARSERS, apply_types, column_types, guess_dates, infer_types
@@ -20,6 +19,7 @@ from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 DETECTED_TABLE = "complaints_detected"
+UNREADABLE = "unreadable_values"
 
 # Files with more different column names than this do not form one table.
 MAX_COLUMNS = 1_000
@@ -43,9 +43,9 @@ def ingest_unknown_layout(exports: Exports, warehouse: Warehouse, agreement: flo
     """Create one typed table from files of unknown layout, and return it as read back.
 
     Columns are matched across files by name, ignoring case and punctuation. A column gets a type if the
-    ``agreement`` share of its values fits it. Nothing is lost on the way: beside the table go
-    ``_layouts`` with what was detected per file, ``_ragged_records`` with the records of the wrong
-    width, and ``_unreadable_values`` with the text that did not fit its column's type.
+    ``agreement`` share of its values fits it. Nothing is lost on the way: text that does not fit stays in
+    its row, in the JSON object ``unreadable_values``. Beside the table go ``_layouts`` with what was
+    detected per file, and ``_ragged_records`` with the records of the wrong width.
     """
     pieces = share_out(_with_dialects(warehouse, exports))
     layouts = _name_columns(materialize(detect_headers(pieces), "layouts"))
@@ -56,11 +56,10 @@ def ingest_unknown_layout(exports: Exports, warehouse: Warehouse, agreement: flo
     complete = texts.where(F.isnull("_ragged")).drop("_ragged")
     types = column_types(complete.drop(*_ORIGIN), LENIENT_PARSERS, agreement) if names else {}
     ragged = texts.dropna(subset="_ragged").selectExpr(*_ORIGIN, "_ragged AS record")
-    table, _, _ = run_together(
+    table, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.table(DETECTED_TABLE).replace(apply_types(complete, types, LENIENT_PARSERS)),
+        lambda: warehouse.table(DETECTED_TABLE).replace(_typed_table(complete, types)),
         lambda: warehouse.table(f"{DETECTED_TABLE}_ragged_records").replace(ragged),
-        lambda: warehouse.table(f"{DETECTED_TABLE}_unreadable_values").replace(_unreadable(complete, types)),
     )
     return table
 
@@ -85,7 +84,7 @@ def _name_columns(layouts: DataFrame) -> DataFrame:
     named = compute_once(join_lookup(own, usual, ["width"], "left"), _plain=F.transform(header, _plain_name))
 
     def distinct_name(name: Column, index: Column) -> Column:
-        so_far = F.concat(F.lit(_ORIGIN), F.slice("_plain", 1, index + 1))
+        so_far = F.concat(F.lit([*_ORIGIN, UNREADABLE]), F.slice("_plain", 1, index + 1))
         uses = F.size(F.filter(so_far, lambda earlier: earlier == name))
         return F.when(uses > 1, F.concat_ws("__", name, uses)).otherwise(name)
 
@@ -121,7 +120,8 @@ def _text_table(files: DataFrame, layouts: DataFrame, names: list[str]) -> DataF
     )
 
 
-def _unreadable(texts: DataFrame, types: dict[str, str]) -> DataFrame:
-    typed = F.map_from_arrays(F.lit(list(types)), F.array(*map(quoted, types))).cast("map<string,string>")
-    values = texts.select(*_ORIGIN, F.explode(typed).alias("column_name", "raw_value")).dropna(subset="raw_value")
-    return values.where(lost_in_parsing({name: LENIENT_PARSERS[kind] for name, kind in types.items()}))
+def _typed_table(texts: DataFrame, types: dict[str, str]) -> DataFrame:
+    typed = apply_types(texts.withColumn("_texts", F.struct("*")), types, LENIENT_PARSERS)
+    lost = [F.when(F.isnull(quoted(name)), F.col("_texts")[name]).alias(name) for name in sorted(types)]
+    as_json = F.to_json(F.struct(*lost), {"ignoreNullFields": "true"})
+    return typed.withColumn(UNREADABLE, F.nullif(as_json, F.lit("{}"))).drop("_texts")

@@ -111,11 +111,9 @@ def test_one_table_from_files_of_all_layouts(frame, warehouse):
 
     table = discovery.ingest_unknown_layout(frame(FILES, *enumerate(render(*layout) for layout in layouts)), warehouse)
     types = [("case_no", "bigint"), ("score", "double"), ("seen", "timestamp_ntz"), ("note", "string")]
-    assert table.dtypes[2:] == types
-    assert_same_rows(
-        table,
-        [(file, n, n, score, dt.datetime(2025, 1, n), note) for file in range(16) for n, score, _, note in records],
-    )
+    assert table.dtypes[2:] == [*types, ("unreadable_values", "string")]
+    typed = [(n, n, score, dt.datetime(2025, 1, n), note, None) for n, score, _, note in records]
+    assert_same_rows(table, [(file, *record) for file in range(16) for record in typed])
     detected = warehouse.table("complaints_detected_layouts").read().orderBy("file_id")
     assert rows(detected.select("delimiter", "quote", "has_header")) == layouts
 
@@ -123,8 +121,8 @@ def test_one_table_from_files_of_all_layouts(frame, warehouse):
 def test_detection_keeps_what_does_not_fit(frame, warehouse):
     text = "\n".join(["N;n;File ID", *(f"{n};x;y" for n in range(20)), "many;x;y", "ragged"])
     table = discovery.ingest_unknown_layout(frame(FILES, (1, text), (2, None), (3, "")), warehouse)
-    assert table.dtypes[2:] == [("n", "bigint"), ("n__2", "string"), ("file_id__2", "string")]
-    assert rows(warehouse.table("complaints_detected_unreadable_values").read()) == [(1, 21, "n", "many")]
+    assert table.dtypes[2:-1] == [("n", "bigint"), ("n__2", "string"), ("file_id__2", "string")]
+    assert rows(table.dropna(subset="unreadable_values")) == [(1, 21, None, "x", "y", '{"n":"many"}')]
     assert rows(warehouse.table("complaints_detected_ragged_records").read()) == [(1, 22, "ragged")]
 
 

@@ -101,7 +101,7 @@ def test_large_files_of_unknown_layout_are_cut_in_their_own_dialect(frame, tmp_p
         (tmp_path / f"{len(texts)}.csv").write_bytes(texts[-1].encode())
     exports = str(tmp_path) if on_disk else frame("file_id bigint, csv_text string", *enumerate(texts, 1))
     table = discovery.ingest_unknown_layout(exports, warehouse)
-    assert_same_rows(table, [(file, n, n, note) for file in (1, 2, 3) for n, note in records])
+    assert_same_rows(table, [(file, n, n, note, None) for file in (1, 2, 3) for n, note in records])
 
 
 def test_an_outsized_file_with_line_breaks_is_scanned_in_pieces(spark, tmp_path, texts, monkeypatch):
