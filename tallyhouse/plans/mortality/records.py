@@ -13,7 +13,7 @@ from tallyhouse.operators.numbering import assign_row_id, rows_at_positions
 from tallyhouse.operators.paging import is_shallow, paginate
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.exports import emit
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 RECORDS_TABLE = "mortality"
@@ -38,10 +38,11 @@ def number_records(raw: DataFrame) -> DataFrame:
     return clean_records(assign_row_id(raw, [POSITION], ID))
 
 
+@scratch_scope()
 def publish_records(raw: DataFrame | str, warehouse: Warehouse, multi_line: bool = True) -> DataFrame:
     """Replace the records table, from a frame with ``row_pos`` or from CSV files, and return it as read back.
 
-    Clear ``multi_line`` if no field holds a line break, so that a large file is read by many tasks.
+    Clear ``multi_line`` if no field holds a line break, which makes a large file much cheaper to read.
     """
     if not isinstance(raw, DataFrame):
         raw = scan_csv(warehouse.spark, raw, multi_line=multi_line, position=POSITION)

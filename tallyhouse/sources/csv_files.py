@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.sources.exports import DOUBLED_QUOTES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Table
 
 # The texts that spreadsheet and data-frame tools conventionally write for a missing value.
@@ -75,6 +76,7 @@ def scan_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return normalize_series(scan_csv(spark, path, infer_types=False, missing_tokens=()))
 
 
+@scratch_scope()
 def create_table_from_csv(table: Table, path: str, multi_line: bool = False) -> DataFrame:
     """Create or replace a table, schema included, from CSV files, and return it as read back."""
     return table.replace(scan_csv(table.spark, path, missing_tokens=(), multi_line=multi_line))
@@ -82,8 +84,8 @@ def create_table_from_csv(table: Table, path: str, multi_line: bool = False) ->
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every ``*.csv`` file of a folder, including the empty ones that scans skip."""
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in _csv_folder(spark, folder).inputFiles()]
-    return spark.createDataFrame(names, "file_name string")
+    names = [unquote(uri.rpartition("/")[2]) for uri in _csv_folder(spark, folder).inputFiles()]
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
 def with_file_text(wanted: DataFrame, folder: str) -> DataFrame:

@@ -85,6 +85,11 @@ def test_ingesting_a_folder_reports_what_it_left_out_and_can_be_repeated(folder,
     assert rows(warehouse.table(ingest.QUARANTINED_RECORDS_TABLE).read()) == [(1, 4, "too,short", "field_count")]
 
 
+def test_an_empty_folder_gives_an_empty_table(tmp_path, warehouse):
+    (tmp_path / "nothing").mkdir()
+    assert rows(ingest.ingest_exports(str(tmp_path / "nothing"), warehouse)) == []
+
+
 def test_appending_twice_adds_nothing(folder, warehouse, frame):
     ingest.ingest_exports(frame(FILES, (9, f"{HEADER}\n{export_line('0')}")), warehouse)
     assert [ingest.append_new_exports(folder, warehouse).count() for _ in range(2)] == [2, 0]
