@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.language_id import identify_languages, train_dictionaries
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.lm_scoring import score_documents
+from tallyhouse.llm.neighbours import nearest_neighbours
+from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.personal_data import find_personal_data
+from tallyhouse.llm.quality import TextClassifier, score_quality, train_text_classifier
 from tallyhouse.llm.simhash_dedup import near_duplicate_groups
+from tallyhouse.llm.span_labelers import FINDERS
+from tallyhouse.llm.tokenizing import token_pieces
 from tallyhouse.sources.datasets import read_dataset
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+SEQUENCE_TOKENS = 2048
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+# Stored documents have no URL. Their source stands for the host, and their language for its top-level path.
+SITE_COLUMNS = {"host": "source", "path": "lang"}
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones, and how many those were."""
-    shortened = dedup_lines(read_dataset(spark, data_dir, "documents").select("doc_id", "text"), removed_column="n_removed")
-    return shortened
+    return dedup_lines(read_dataset(spark, data_dir, "documents").select("doc_id", "text"), removed_column="n_removed")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    embeddings = read_dataset(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +45,64 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_dataset(spark, data_dir, "documents"))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that fixed rules guarantee."""
+
+    def listing(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    found = find_personal_data(read_dataset(spark, data_dir, "documents"))
+    return found.withColumn("base", F.expr("filter(spans, s -> s.base)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, s -> s.kind = '{f.kind}'))) AS n_{f.kind}") for f in FINDERS if f.base),
+        F.sha2(listing("base"), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
+    )
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it holds."""
+    return find_contamination(read_dataset(spark, data_dir, "documents"), read_dataset(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being fit for training, and whether to keep it."""
+    documents = read_dataset(spark, data_dir, "documents")
+    return score_quality(documents, fitness_classifier(documents, data_dir), **SITE_COLUMNS)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of them so that the rest can measure accuracy."""
+    documents = read_dataset(spark, data_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    return identify_languages(documents, train_dictionaries(documents.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        F.col("margin").alias("score"),
+        F.col("language").alias("lang_accepted"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the least id in its group of near copies."""
     groups = near_duplicate_groups(read_dataset(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in a training sequence."""
+    return packing_manifest(read_dataset(spark, data_dir, "documents"))
+
+
+def fitness_classifier(documents: DataFrame, data_dir: str) -> TextClassifier:
+    """Learn from the stored labels, by which a document is fit if it has good quality and is not marked toxic."""
+    labels = read_dataset(documents.sparkSession, data_dir, "labels")
+    return train_text_classifier(documents, labels.selectExpr("doc_id", "quality = 1 AND NOT toxic <=> 1 AS good"))
+
+
+def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids. The folder defaults to the variable ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, end_id=0, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
