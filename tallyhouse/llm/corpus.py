@@ -26,6 +26,12 @@ from tallyhouse.sources.scratch import materialize
 # Array code over this much text stays within the processor's caches.
 CHUNK_BYTES = 2**19
 
+# A written result no longer needs its shuffle files, and a join need not sort partitions that measure this small.
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def document_key(id_column: str, text_column: str) -> Column:
     """The column ``doc``, which sorts by id, null first."""
@@ -67,8 +73,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the shared checkpoint folder, and have Spark free its shuffle files right afterwards."""
-    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Compute a frame once into the shared checkpoint folder, and return it as read back."""
+    with session_settings(df.sparkSession, _STAGE_SETTINGS):
         return materialize(df, label)
 
 

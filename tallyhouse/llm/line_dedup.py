@@ -23,6 +23,8 @@ from tallyhouse.operators.tuning import compute_once
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _NUMBER = "[0-9]+"
+_NO_NUMBER = r"\A[^0-9]*\z"
+_LANE_BITS = 16
 
 # Two independent 64-bit hashes, which together stand for a normalized line.
 _IDENTITY = ["digest", "fingerprint"]
@@ -100,68 +102,74 @@ def line_words(line: Column, matching: LineMatching) -> Column:
     """
 
     def fold_numbers(words: Column) -> Column:
-        def choose(numbers: Column) -> Column:
-            folded = F.transform(words, lambda word: F.regexp_replace(word, _NUMBER, "0"))
-            return F.when(numbers.between(1, matching.allowed_edits(F.size(words))), folded).otherwise(words)
-
-        return let(F.regexp_count(line, F.lit(_NUMBER)), choose)
+        few = F.regexp_count(line, F.lit(_NUMBER)) <= matching.allowed_edits(F.size(words))
+        folded = F.transform(words, lambda word: F.regexp_replace(word, _NUMBER, "0"))
+        return F.when(~line.rlike(_NO_NUMBER) & few, folded).otherwise(words)
 
     return let(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), fold_numbers)
 
 
-def simhash(words: Column) -> Column:
-    """The bits that are set in the hashes of over half the different words.
+def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each line with a word: the ``line`` as ``doc`` and ``number``, ``digest``, ``fingerprint`` and ``size``.
 
-    Repeats do not count, or the common words of a language would give all its long lines one fingerprint.
+    A fingerprint has the bits that are set in the hashes of over half the line's different words. Repeats do not
+    count, or the common words of a language would give all its long lines one fingerprint.
     """
-
-    def majority(hashes: Column) -> Column:
-        size = F.size(hashes)
-        narrow = F.when(size < 2**7, _majority_bits(hashes, 8)).when(size < 2**15, _majority_bits(hashes, 16))
-        return narrow.otherwise(_majority_bits(hashes, 32))
-
-    return let(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), majority)
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    hashed = lines.withColumn("hashes", F.transform(line_words(F.col("text"), matching), lambda word: F.xxhash64(word)))
+    described = hashed.select(
+        "doc.*",
+        "number",
+        F.xxhash64("hashes").alias("words"),
+        F.size("hashes").alias("size"),
+        let(F.array_distinct("hashes"), _within_lanes).alias("features"),
+    )
+    keys = described.drop("features").columns
+    # Each sum counts four bit positions at once, in lanes that lie so many bits apart.
+    ones = sum(1 << lane for lane in range(0, 64, _LANE_BITS))
+    sums = [F.expr(f"sum(shiftright(feature, {shift}) & {ones}L) AS lanes_{shift}") for shift in range(_LANE_BITS)]
+    tallies = described.select(*keys, F.explode_outer("features").alias("feature")).where("feature IS NOT NULL")
+    tallies = tallies.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
+    # With this head start a majority, and nothing less, carries into a lane's second-highest bit.
+    head_start = f"{ones}L * ({2 ** (_LANE_BITS - 2) - 1} - n div 2)"
+    bits = (f"shiftleft(shiftright(lanes_{n} + {head_start}, {_LANE_BITS - 2}) & {ones}L, {n})" for n in range(_LANE_BITS))
+    return tallies.selectExpr(
+        "struct(struct(id, digest) AS doc, number) AS line", "words AS digest", f"{' | '.join(bits)} AS fingerprint", "size"
+    )
 
 
-def _majority_bits(hashes: Column, width: int) -> Column:
-    """Count several bit positions per addition, in lanes of ``width`` bits.
+def _within_lanes(hashes: Column) -> Column:
+    """The hashes, or their majority alone if they are too many for a lane to count."""
 
-    Each lane starts so high that a majority, and nothing less, carries into its second-highest bit.
-    """
-    ones = F.lit(sum(1 << lane for lane in range(0, 64, width)))
-    start = ones * (2 ** (width - 2) - 1 - F.shiftright(F.size(hashes), 1))
+    def add_bit(bits: Column, place: Column) -> Column:
+        wins = 2 * F.size(F.filter(hashes, lambda value: F.bit_get(value, place) == 1)) > F.size(hashes)
+        return bits.bitwiseOR(F.call_function("shiftleft", wins.cast("long"), place))
 
-    def add_position(bits: Column, shift: Column) -> Column:
-        lanes = F.aggregate(hashes, start, lambda n, h: n + F.call_function("shiftright", h, shift).bitwiseAND(ones))
-        return bits.bitwiseOR(F.call_function("shiftleft", F.shiftright(lanes, width - 2).bitwiseAND(ones), shift))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), F.lit(0).cast("long"), add_position)
+    majority = F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add_bit)
+    return F.when(F.size(hashes) < 2 ** (_LANE_BITS - 1), hashes).otherwise(F.array(majority))
 
 
 def _repeated_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``line``, a struct of ``doc`` and ``number``, that is not the first of its group."""
-    numbered = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    worded = numbered.select(F.struct("doc", "number").alias("line"), line_words(F.col("text"), matching).alias("words"))
-    hashed = worded.select(
-        "line",
-        F.xxhash64("words").alias("digest"),
-        simhash(F.col("words")).alias("fingerprint"),
-        F.size("words").alias("size"),
-    )
-    occurrences = stage(hashed, "occurrences").where("size > 0")
-    different = occurrences.groupBy(*_IDENTITY, "size").agg(F.min("line").alias("first"), F.count("*").alias("times"))
-    different = stage(different, "lines")
-
-    copies = join_lookup(occurrences, different.where("times > 1").drop("size"), _IDENTITY).where("line <> first")
+    """Each ``line`` that is not the first of its group."""
+    # Rows can only repeat if ids do, which is seen without reading a text.
+    if not texts.groupBy("doc.id").count().where("count > 1").isEmpty():
+        texts = stage(texts.distinct(), "texts")
+    occurrences = stage(fingerprint_lines(texts, matching), "occurrences")
+    different = stage(occurrences.groupBy(*_IDENTITY, "size").count(), "lines")
     # A line too short to match even one with a single word more can only have exact copies.
-    editable = different.where(matching.allowed_edits(F.col("size") + 1) > 0)
-    members = stage(_bucket_members(editable, matching), "buckets")
-    spellings = stage(_spellings(texts, members, matching), "spellings")
-    return copies.select("line").union(_near_repeats(members, spellings, matching))
+    crowded = stage(_crowded_buckets(different.where(matching.allowed_edits(F.col("size") + 1) > 0), matching), "buckets")
 
+    involved = different.where("count > 1").select(_IDENTITY).union(crowded.select(_IDENTITY))
+    suspects = stage(join_lookup(occurrences, involved, _IDENTITY, "left_semi"), "suspects")
+    firsts = stage(suspects.groupBy(*_IDENTITY).agg(F.min("line").alias("first")), "firsts")
+    copies = join_lookup(suspects, firsts, _IDENTITY).where("line <> first").select("line")
+    members = join_lookup(crowded, firsts, _IDENTITY).selectExpr("bucket", "fingerprint", "first AS line")
+    members = stage(members, "members")
+    return copies.union(_near_repeats(members, stage(_spellings(texts, members, matching), "spellings"), matching))
 
-def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``bucket``, ``fingerprint`` and ``line`` wherever a line shares a bucket with a candidate.
+
+def _crowded_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``bucket`` in which a line meets a candidate, with that line's identity.
 
     A semi join stops at the first candidate, so a large group of near copies makes no pairs here.
     """
@@ -174,10 +182,7 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     others = entries.toDF(*(f"other_{name}" for name in entries.columns))
     meets = (bucket("") == bucket("other_")) & _close(matching) & (F.col("digest") != F.col("other_digest"))
-    crowded = entries.join(others, meets, "left_semi")
-    return join_lookup(crowded, lines, _IDENTITY).select(
-        bucket("").alias("bucket"), "fingerprint", F.col("first").alias("line")
-    )
+    return entries.join(others, meets, "left_semi").select(bucket("").alias("bucket"), *_IDENTITY)
 
 
 def _spellings(texts: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
@@ -193,7 +198,7 @@ def _spellings(texts: DataFrame, members: DataFrame, matching: LineMatching) ->
     lines = join_lookup(texts, wanted, ["doc"]).select("doc", F.inline(let(F.split("text", "\n"), pick)))
     code_points = F.array_join(F.transform(line_words(F.col("text"), matching), code_point), "")
     spelling = F.decode(F.unhex(code_points), "UTF-32")
-    return lines.select(F.struct("doc", "number").alias("line"), spelling.alias("spelling")).distinct()
+    return lines.select(F.struct("doc", "number").alias("line"), spelling.alias("spelling"))
 
 
 def _near_repeats(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
