@@ -13,18 +13,19 @@ The counts finally return to their blocks, where each word backs off as far as i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.names import named
 from tallyhouse.llm.corpus import session_settings, share_package, stage, text_chunks, texts_of
-from tallyhouse.llm.words import Words, keyed_by_owner, places_within, window_hashes
+from tallyhouse.llm.words import Words, places_within, run_starts, stable_order, window_hashes
 
 
 def score_documents(
@@ -33,7 +34,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 2**22,
-    partition_ngrams: int = 2**19,
+    partition_ngrams: int = 2**18,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -87,17 +88,24 @@ def _tokenized(texts: DataFrame, block_bytes: int) -> DataFrame:
         for block in text_chunks(batches, block_bytes):
             parts = [(words.counts, words.hashes) for words in map(Words, map(texts_of, text_chunks([block])))]
             lengths, hashes = map(np.concatenate, zip(*parts))
-            coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-            lists = {"ids": block["id"], "lengths": lengths, "vocabulary": coded.dictionary, "codes": coded.indices}
-            row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-            yield pa.record_batch(row | {"words": [len(hashes)]})
+            coded = pa.array(hashes).dictionary_encode()
+            yield pa.record_batch(
+                {
+                    "ids": pa.ListArray.from_arrays([0, len(block)], block["id"]),
+                    "words": [len(hashes)],
+                    "lengths": [_packed(lengths)],
+                    "vocabulary": [_packed(coded.dictionary.to_numpy())],
+                    "codes": [_packed(coded.indices.to_numpy())],
+                }
+            )
 
-    fields = StructType.fromDDL("lengths array<bigint>, vocabulary array<bigint>, codes array<int>, words bigint")
-    return texts.mapInArrow(run, StructType([*StructType().add("ids", ArrayType(texts.schema["id"].dataType)), *fields]))
+    ids = StructType().add("ids", ArrayType(texts.schema["id"].dataType))
+    fields = StructType.fromDDL("words bigint, lengths binary, vocabulary binary, codes binary")
+    return texts.mapInArrow(run, StructType([*ids, *fields]))
 
 
 def _counts_elsewhere(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
-    """Per block and partition, which ``slots`` of its n-gram list other blocks hold too, and with what ``counts``."""
+    """Per block and partition, the n-grams of its list that other blocks hold too, with their counts there."""
     lists = blocks.select("block", "counted", "lengths", "vocabulary", "codes").mapInArrow(
         partial(_ngram_lists, size=size, partitions=partitions),
         "block bigint, part int, grams array<bigint>, times array<int>",
@@ -111,33 +119,44 @@ def _counts_elsewhere(blocks: DataFrame, size: int, partitions: int) -> DataFram
     # A block knows its own counts, so it needs no answer about an n-gram that only it has.
     shared = counts.where("blocks > 1").drop("blocks")
     matched = ngrams.join(shared.hint("shuffle_hash"), ["part", "gram"])
-    answers = matched.groupBy("part", "block").agg(F.expr("collect_list(struct(slot, total - times AS count)) AS found"))
-    return answers.selectExpr("block", f"{size} AS size", "part", "found.slot AS slots", "found.count AS counts")
+    answers = matched.selectExpr("block", "part", "slot", "total - times AS count")
+    return answers.mapInArrow(_bundled, "block bigint, part int, answers binary").withColumn("size", F.lit(size))
 
 
 def _ngram_lists(batches: Iterator[pa.RecordBatch], size: int, partitions: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(len(batch)):
-            block = batch.slice(row, 1)
-            hashes, lengths = _unpacked(block)
-            grams, times = np.unique(window_hashes(hashes, size)[places_within(lengths) >= size - 1], return_counts=True)
-            parts, firsts = np.unique(_partition_of(grams, partitions), return_index=True)
-            bounds = np.append(firsts, len(grams)).astype(np.int32)
+        for block in batch.to_pylist():
+            hashes, lengths = _words_of(block)
+            whole = places_within(lengths) >= size - 1
+            grams, times = np.unique(window_hashes(hashes, size)[whole], return_counts=True)
+            parts, sizes = np.unique(_partition_of(grams, partitions), return_counts=True)
+            bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
             yield pa.record_batch(
                 {
-                    "block": np.full(len(parts), block["block"][0].as_py()),
+                    "block": np.full(len(parts), block["block"]),
                     "part": parts,
                     "grams": pa.ListArray.from_arrays(bounds, grams.view(np.int64)),
-                    "times": pa.ListArray.from_arrays(bounds, times.astype(np.int32) * block["counted"][0].as_py()),
+                    "times": pa.ListArray.from_arrays(bounds, times.astype(np.int32) * block["counted"]),
                 }
             )
 
 
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack each run of answers to one list into one value, as steps between slots followed by counts."""
+    for batch in batches:
+        block, part, slot, count = (column.to_numpy() for column in batch.columns)
+        firsts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(part, prepend=-1))
+        steps = np.diff(slot, prepend=0)
+        steps[firsts] = slot[firsts]
+        runs = [_packed(run) for run in np.hsplit(np.stack([steps, count]), firsts)[1:]]
+        yield pa.record_batch({"block": block[firsts], "part": part[firsts], "answers": pa.array(runs, pa.binary())})
+
+
 def _score_block(
     block: pa.Table, counts: pa.Table, order: int, backoff: float, counted_words: int, partitions: int
 ) -> pa.Table:
-    hashes, lengths = _unpacked(block)
-    counted = block["counted"][0].as_py()
+    [row] = block.drop_columns("ids").to_pylist()
+    (hashes, lengths), counted = _words_of(row), row["counted"]
     owners, places = np.repeat(np.arange(len(lengths)), lengths), places_within(lengths)
 
     history = np.maximum(counted_words - counted * lengths, 1)[owners]
@@ -146,8 +165,8 @@ def _score_block(
         whole, seen = places >= size - 1, np.zeros(len(hashes), np.int64)
         answers = counts.filter(pc.equal(counts["size"], size))
         seen[whole] = _counts_outside(window_hashes(hashes, size)[whole], owners[whole], counted, answers, partitions)
-        np.divide(seen, history, out=ratios, where=seen > 0)
-        longest[seen > 0] = size
+        ratios = np.where(seen > 0, seen / history, ratios)
+        longest += seen > 0
         history = np.maximum(np.roll(seen, 1), 1)
 
     backoffs = np.minimum(places + 1, order) - longest
@@ -166,23 +185,40 @@ def _counts_outside(
     grams: np.ndarray, owners: np.ndarray, counted: bool, answers: pa.Table, partitions: int
 ) -> np.ndarray:
     """How often each of a block's n-grams was counted outside the document that it stands in."""
-    different, entries, times = np.unique(grams, return_inverse=True, return_counts=True)
-    firsts = np.searchsorted(_partition_of(different, partitions), answers["part"].to_numpy())
-    slots = np.repeat(firsts, pc.list_value_length(answers["slots"])) + pc.list_flatten(answers["slots"]).to_numpy()
-    elsewhere = np.zeros(len(different), np.int64)
-    elsewhere[slots] = pc.list_flatten(answers["counts"]).to_numpy()
-    if not counted:
-        return elsewhere[entries]
-    _, own_entries, own_times = np.unique(keyed_by_owner(grams, owners), return_inverse=True, return_counts=True)
-    return (elsewhere + times)[entries] - own_times[own_entries]
-
-
-def _unpacked(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes and the document lengths of a block's one row."""
-    vocabulary, codes, lengths = (block[name][0].values.to_numpy() for name in ("vocabulary", "codes", "lengths"))
-    return vocabulary.view(np.uint64)[codes], lengths
+    order = stable_order(grams)
+    grams, owners = grams[order], owners[order]
+    new_gram = run_starts(grams)
+    entries = np.cumsum(new_gram) - 1
+    totals = np.bincount(entries) * counted
+    firsts = np.searchsorted(_partition_of(grams[new_gram], partitions), answers["part"].to_numpy())
+    for first, packed in zip(firsts, answers["answers"].to_pylist()):
+        steps, elsewhere = _unpacked(packed, np.int64).reshape(2, -1)
+        totals[first + np.cumsum(steps)] += elsewhere
+    own_entries = np.cumsum(new_gram | run_starts(owners)) - 1
+    outside = np.empty(len(grams), np.int64)
+    outside[order] = totals[entries] - counted * np.bincount(own_entries)[own_entries]
+    return outside
+
+
+def _words_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A block's word hashes and document lengths."""
+    hashes = _unpacked(block["vocabulary"], np.uint64)[_unpacked(block["codes"], np.int32)]
+    return hashes, _unpacked(block["lengths"], np.int64)
 
 
 def _partition_of(grams: np.ndarray, partitions: int) -> np.ndarray:
     """Partitions own equal ranges of hashes, so a sorted list falls into one run for each."""
     return ((grams >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return _codec()[0].compress(values.tobytes())
+
+
+def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(_codec()[1].decompress(packed), dtype)
+
+
+@cache
+def _codec() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()

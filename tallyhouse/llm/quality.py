@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import ColumnOrName, named
 from tallyhouse.llm.corpus import document_key, drop_documents, map_texts, stage
 from tallyhouse.llm.logistic import LinearModel, bounded_sample, fit_logistic, sigmoid
-from tallyhouse.llm.words import DIGIT, PUNCTUATION, SYMBOL, UPPER, Words, keyed_by_owner, places_within, window_hashes
+from tallyhouse.llm.words import DIGIT, PUNCTUATION, SYMBOL, UPPER, Words, run_starts, stable_order, window_hashes
 from tallyhouse.operators.joins import join_lookup
 
 MAX_CUE_WORDS = 64
@@ -107,14 +107,14 @@ def text_features(texts: list[str], cue_words: np.ndarray) -> np.ndarray:
     """A row per text: shares of character kinds, of short and of repeated words, their roots, and cue words present."""
     words = Words(texts)
     characters = np.maximum([len(text) for text in texts], 1)
-    follows = places_within(words.counts) > 0
+    follows = ~run_starts(words.owners)
 
     def share_of_words(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(words.owners[chosen], minlength=len(texts)) / np.maximum(words.counts, 1)
 
-    repeated_pair = follows.copy()
-    pairs = keyed_by_owner(window_hashes(words.hashes, 2), words.owners)
-    repeated_pair[np.flatnonzero(follows)[np.unique(pairs[follows], return_index=True)[1]]] = False
+    pairs = window_hashes(words.hashes, 2)
+    in_order = np.flatnonzero(follows)[stable_order(pairs[follows])]
+    repeated_pair = in_order[~(run_starts(pairs[in_order]) | run_starts(words.owners[in_order]))]
     lengths = words.ends - words.starts
     shares = [
         *(

@@ -70,9 +70,18 @@ def places_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def keyed_by_owner(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Hashes that are equal only within one text."""
-    return hashes + owners.astype(np.uint64) * np.uint64(_BASE)
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Sorting values is much faster, so the positions first ride along in their low bits."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    nearly = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    return nearly[hashes[nearly].argsort(kind="stable")]
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
 
 
 @cache
