@@ -28,6 +28,18 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Stored documents have no URL. Their source stands for the host, and their language for its top-level path.
 SITE_COLUMNS = {"host": "source", "path": "lang"}
 
+# DuckDB SQL for the true neighbours, against which the recall of embedding_neighbours is measured.
+EXACT_NEIGHBOURS = """
+WITH usable AS (
+  SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+  WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+), scored AS (
+  SELECT q.vec_id AS query_id, c.vec_id, list_cosine_similarity(q.vector, c.vector) AS score
+  FROM usable q JOIN usable c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5"""
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones, and how many those were."""
