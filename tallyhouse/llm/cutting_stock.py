@@ -1,9 +1,10 @@
 """Planning how to fill sequences, from the histogram of piece lengths alone.
 
 The configuration linear program has a variable for every way to fill one sequence, and asks for the fewest sequences
-that cover the histogram. Multiplicative weights solve it without listing the configurations: a length's price decays
-as its demand gets covered, and a knapsack finds the dearest configuration at the current prices. After Plotkin,
-Shmoys and Tardos, "Fast Approximation Algorithms for Fractional Packing and Covering Problems" (1995).
+that cover the histogram. Multiplicative weights solve it without listing the configurations. Every length has a price,
+and a knapsack finds the dearest configurations. Within a sweep over the histogram, a price decays as its demand gets
+covered; between sweeps, it grows if that length ended up in poorly filled sequences. After Plotkin, Shmoys and Tardos,
+"Fast Approximation Algorithms for Fractional Packing and Covering Problems" (1995).
 
 Time and memory depend on the capacity, not on the number of pieces.
 """
@@ -26,7 +27,12 @@ _TOLERANCE = 0.01
 _STEP = 0.5
 _DECAY = 0.02
 
-_ROUNDING_PASSES = 4
+# Sweeps stop early once they exceed the lower bound by no more than a negligible share.
+_SWEEPS = 10
+_LEARNING_RATE = 0.3
+_NEGLIGIBLE_WASTE = 1e-4
+
+_ROUNDING_PASSES = 3
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
@@ -54,13 +60,39 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Confi
 
 def fractional_plan(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
     """Fractional amounts of configurations that cover the histogram exactly, in nearly the fewest sequences."""
+    least = fewest_sequences(histogram, capacity)
+    prices, sweeps = {length: float(length) for length in sorted(histogram, reverse=True)}, []
+    for number in range(1, _SWEEPS + 1):
+        sweeps.append(_sweep(histogram, dict(prices), capacity))
+        if sweeps[-1].total() <= least * (1 + _NEGLIGIBLE_WASTE) + 1:
+            break
+        # The room that a length took up, if each sequence is charged to its pieces by their prices.
+        charged: Counter[int] = Counter()
+        for configuration, amount in sweeps[-1].items():
+            markup = capacity / sum(map(prices.get, configuration))
+            for length in configuration:
+                charged[length] += markup * amount / histogram[length]
+        for length in prices:
+            # Long pieces fit in the fewest places, so the first correction goes to them.
+            prices[length] *= charged[length] ** (_LEARNING_RATE / number) if number > 1 else (length / capacity) ** 0.08
+    return min(sweeps, key=Counter.total)
+
+
+def fewest_sequences(histogram: Mapping[int, int], capacity: int) -> float:
+    """The lower bound of Martello and Toth: ignoring pieces below some size, a smaller gap counts as filled."""
+    lengths, counts = np.array(list(histogram), float), np.array(list(histogram.values()), float)
+    rooms = (np.where(lengths > capacity - size, capacity, lengths * (lengths >= size)) for size in range(capacity // 2 + 1))
+    return max(room @ counts for room in rooms) / capacity
+
+
+def _sweep(histogram: Mapping[int, int], prices: dict[int, float], capacity: int) -> Counter[Configuration]:
     left = {length: float(count) for length, count in histogram.items()}
-    prices = {length: float(length) for length in sorted(histogram, reverse=True)}
     amounts: Counter[Configuration] = Counter()
     while prices:
         worth, choices = _knapsack(prices, capacity)
         bar = (1 - _TOLERANCE) * worth[capacity]
-        for first in sorted(prices, key=lambda length: -round(prices[length] + worth[capacity - length], 6)):
+        offers = {length: round(price + worth[capacity - length], 6) for length, price in prices.items()}
+        for first in sorted((length for length in offers if offers[length] >= bar), key=offers.get, reverse=True):
             lengths, room = [first], capacity - first
             while choices[room]:
                 lengths.append(choices[room])
