@@ -27,16 +27,14 @@ _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 10
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The chance that each labeler is right when it votes, and the share of true spans among those it covers."""
+    """The chance that each labeler is right when it votes. Before the votes, a candidate has even odds."""
 
     accuracies: np.ndarray
-    prior: float
 
     def probability(self, votes: Column) -> Column:
         """The chance that a span is personal data; 0 if no labeler speaks for it."""
         evidence = [votes[place] * float(weight) for place, weight in enumerate(_logit(self.accuracies))]
-        log_odds = sum(evidence, F.lit(float(_logit(self.prior))))
-        return F.when(F.array_contains(votes, 1), sigmoid(log_odds)).otherwise(0.0)
+        return F.when(F.array_contains(votes, 1), sigmoid(sum(evidence, F.lit(0.0)))).otherwise(0.0)
 
 
 def find_personal_data(
@@ -82,17 +80,16 @@ def fit_label_model(candidates: DataFrame) -> LabelModel:
     """
     patterns = sorted(candidates.where(F.array_contains("votes", 1)).groupBy("votes").count().collect())
     if not patterns:
-        return LabelModel(np.empty(0), 0.5)
+        return LabelModel(np.empty(0))
     votes, counts = (np.array(column, float) for column in zip(*patterns))
-    accuracies, prior = np.full(votes.shape[1], _PRIOR_ACCURACY), 0.5
+    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
     for _ in range(200):
-        truth = 1 / (1 + np.exp(-_logit(prior) - votes @ _logit(accuracies)))
+        truth = 1 / (1 + np.exp(-votes @ _logit(accuracies)))
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
         accuracies = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
         # A labeler may turn out useless, but its votes are never read as their opposite.
         accuracies = np.maximum(accuracies, 0.5)
-        prior = (counts @ truth + 1) / (counts.sum() + 2)
-    return LabelModel(accuracies, float(prior))
+    return LabelModel(accuracies)
 
 
 def _with_spans(documents: DataFrame, max_examples: int, id_column: str, text_column: str) -> DataFrame:
@@ -169,5 +166,5 @@ def _voted(candidates: DataFrame) -> DataFrame:
     return voted.select("doc", "start", "end", "kind", (F.col("base") & valid()).alias("base"), "votes", buckets)
 
 
-def _logit(probability: np.ndarray | float) -> np.ndarray:
+def _logit(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))

@@ -32,7 +32,7 @@ SITE_COLUMNS = {"host": "source", "path": "lang"}
 EXACT_NEIGHBOURS = """
 WITH usable AS (
   SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-  WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+  WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
 ), scored AS (
   SELECT q.vec_id AS query_id, c.vec_id, list_cosine_similarity(q.vector, c.vector) AS score
   FROM usable q JOIN usable c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
