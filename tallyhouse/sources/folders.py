@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -27,9 +31,33 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._locate()))
 
-    def bytes_in(self, name: str) -> int:
-        """The total size of the files below an entry."""
-        return self._storage.getContentSummary(self._locate(name)).getLength()
+    def names_holding(self, name: str) -> set[str]:
+        """The names of the subfolders that have an entry of this name, from one request."""
+        return {entry.getPath().getParent().getName() for entry in self._storage.globStatus(self._locate(f"*/{name}"))}
+
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._storage.makeQualified(self._locate()).depth()
 
     def _locate(self, name: str = ""):
         return self._hadoop_path(self.child(name))
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int = 2**16) -> bytes:
+    """The start of a file, unpacked if it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    with closing(path.getFileSystem(settings).open(path)) as stream:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+
+
+@contextmanager
+def missing_path_as_error(path: str) -> Iterator[None]:
+    """Raise ``FileNotFoundError`` if Spark does not find the path within a block."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"no CSV input at {path}") from error
+        raise

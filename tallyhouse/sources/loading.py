@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.checks import enforce_primary_key
-from tallyhouse.operators.merging import new_keys
+from tallyhouse.operators.merging import new_keys, replace_groups, upsert
 from tallyhouse.sources.tables import Table, conform
 
 LOAD_METHODS = ("append", "trunc", "inc")
@@ -31,8 +31,8 @@ def load_table(
     """Load rows into a keyed table, which keeps its schema, and return the whole table as read back.
 
     ``append`` adds unseen keys. ``trunc`` replaces the rows of every incoming group, or of the whole table.
-    ``inc`` inserts or overwrites and never deletes. A load that is small beside the table writes only its
-    own rows. Every method can be repeated, and one that fails leaves the table as it was.
+    ``inc`` inserts or overwrites and never deletes. Only ``append`` gets by without rewriting the
+    table. Every method can be repeated, and one that fails leaves the table as it was.
 
     Null or repeated incoming keys raise an error, unless the caller has ruled them out already.
     """
@@ -45,8 +45,8 @@ def load_table(
     if target is None:
         return table.replace(incoming)
     if method == "trunc":
-        return table.reload(incoming, groups) if groups else table.replace(incoming)
+        return table.replace(replace_groups(target, incoming, groups) if groups else incoming)
     if method == "inc":
-        return table.upsert(incoming, keys)
+        return table.replace(conform(upsert(target, incoming, keys), target.schema))
     table.append(new_keys(incoming, target, keys))
     return table.read()

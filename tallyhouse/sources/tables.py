@@ -4,9 +4,8 @@ Spark's ``overwrite`` mode deletes a table before it writes the new rows, and ``
 of a job that fails while committing. Here every write goes to a new numbered folder, which counts once
 Spark has put its ``_SUCCESS`` marker there::
 
-    cpi_inc/00000001-full/        all rows at that time
-    cpi_inc/00000002-added/       rows appended since
-    cpi_inc/00000003-patch.0.1/   rows that replace the earlier ones equal to them in columns 0 and 1
+    cpi_inc/00000001-full/    all rows at that time
+    cpi_inc/00000002-added/   rows appended since
 
 Nothing is ever deleted, so a job may read the table it replaces and running readers are not disturbed.
 One writer per table is assumed.
@@ -15,27 +14,18 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.names import named, quoted
-from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.merging import replace_groups, upsert
-from tallyhouse.operators.tuning import input_bytes
+from tallyhouse.functions.names import named
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import fresh_path
 
-# Readers of a patched table pay for a join. A table is therefore rewritten instead once the writes since its
-# last full one would reach this share of that one's size, or once it has this many patches.
-REWRITE_SHARE = 0.2
-MAX_PATCHES = 32
-
-_FULL, _ADDED, _PATCH = "full", "added", "patch"
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(?:\.(?P<places>[\d.]+))?(?:-(?P<tag>[\w.-]+))?")
+_FULL, _ADDED = "full", "added"
+_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(?:-(?P<tag>[\w.-]+))?")
 
 
 class Table:
@@ -58,8 +48,6 @@ class Table:
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"no table at {self.path}")
-        if any(write["kind"] == _PATCH for write in writes):
-            return self._read_patched(writes)
         return self._scan(writes, self._schema)
 
     def create_if_absent(self) -> Table:
@@ -84,16 +72,8 @@ class Table:
             return self.replace(rows, tag=tag)
         return self._write(conform(rows, self._schema or self.read().schema), _ADDED, tag)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert rows, or overwrite the stored ones with their keys, and return the whole table as read back."""
-        return self._patch_or_rewrite(rows, keys, upsert)
-
-    def reload(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-        """Replace the stored rows of every group that the rows hold, and return the whole table as read back."""
-        return self._patch_or_rewrite(rows, groups, replace_groups)
-
     def compact(self) -> DataFrame:
-        """Fold any appends and patches into one folder of well-sized files, and return the table as read back."""
+        """Fold any appends into one folder of well-sized files, and return the table as read back."""
         rows = self.read()
         return self.replace(rows.hint("rebalance")) if len(self._current_writes()) > 1 else rows
 
@@ -101,13 +81,6 @@ class Table:
         """Whether a write with this tag took effect, so that a repeated step can be skipped."""
         return any(write["tag"] == tag and self._succeeded(write) for write in self._all_writes())
 
-    def is_due_for_rewrite(self, further_bytes: int = 0) -> bool:
-        """Whether the writes since the last full one, and any further bytes, have outgrown their limits."""
-        writes = self._current_writes()
-        full, *later = (self._folder.bytes_in(write.string) for write in writes)
-        patches = sum(write["kind"] == _PATCH for write in writes)
-        return sum(later) + further_bytes >= full * REWRITE_SHARE or patches >= MAX_PATCHES
-
     def superseded_paths(self) -> list[str]:
         """The folders older than the last replacement, which a retention job may remove.
 
@@ -123,36 +96,9 @@ class Table:
         return self._folder.holds(f"{write.string}/_SUCCESS")
 
     def _current_writes(self) -> list[re.Match]:
-        writes = []
-        for write in filter(self._succeeded, reversed(self._all_writes())):
-            writes.append(write)
-            if write["kind"] == _FULL:
-                break
-        return writes[::-1]
-
-    def _read_patched(self, writes: Sequence[re.Match]) -> DataFrame:
-        """A row stands unless a later patch holds its key. All patches on the same columns share one join."""
-        schema = self._schema or self._scan(writes[:1], None).schema
-
-        def numbered(chosen: Sequence[re.Match]) -> DataFrame:
-            parts = [self._scan([write], schema).withColumn("_write", F.lit(int(write["number"]))) for write in chosen]
-            return reduce(DataFrame.union, parts)
-
-        rows = numbered(writes)
-        for places in sorted({write["places"] for write in writes if write["kind"] == _PATCH}):
-            keys = [schema.names[int(place)] for place in places.split(".")]
-            patches = numbered([write for write in writes if write["places"] == places])
-            latest = patches.groupBy(*map(quoted, keys)).agg(F.max("_write").alias("_latest"))
-            rows = join_lookup(rows, latest, keys, "left").where("_write >= coalesce(_latest, 0)").drop("_latest")
-        return rows.drop("_write")
-
-    def _patch_or_rewrite(self, rows: DataFrame, keys: Sequence[str], merge: Callable[..., DataFrame]) -> DataFrame:
-        stored = self.read()
-        rows = conform(rows, stored.schema)
-        if self.is_due_for_rewrite(input_bytes(rows)):
-            return self.replace(conform(merge(stored, rows, keys), stored.schema))
-        self._write(rows, ".".join([_PATCH, *(str(stored.columns.index(name)) for name in keys)]))
-        return self.read()
+        committed = self._folder.names_holding("_SUCCESS")
+        writes = [write for write in map(_WRITE_NAME.fullmatch, sorted(committed)) if write]
+        return writes[max((place for place, write in enumerate(writes) if write["kind"] == _FULL), default=0) :]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         number = max((int(write["number"]) for write in self._all_writes()), default=0) + 1

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_day
 from tallyhouse.operators.cleaning import require_columns
+from tallyhouse.operators.merging import new_keys
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.complaints.quality import row_rules, with_year_and_month
 from tallyhouse.plans.complaints.schema import FIELDS, ID, RECORDED, STORED_SCHEMA, complaint_year
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.runner import Inbox, drain, first_occurrences
+from tallyhouse.streaming.runner import Inbox, MicroBatch, drain
 
 BY_YEAR_TABLE = "complaints_by_year"
 DAILY_QUALITY_TABLE = "complaints_daily_quality"
@@ -40,11 +42,20 @@ def monitor_daily_quality(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
 
 
 def drop_repeats(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
-    """Append each different record once. The state holds all records seen, as a repeat may come any time."""
-    records = first_occurrences(_arriving(warehouse.spark, inbox).select(*FIELDS))
-    table = warehouse.table(DISTINCT_TABLE, records.schema)
-    drain(records, warehouse, DISTINCT_TABLE, lambda batch: batch.append(table, batch.rows), "update")
-    return table.create_if_absent().read()
+    """Append each different record once, however late a repeat comes.
+
+    There is no streaming state. The table keeps a SHA-256 ``digest`` beside each record, and every batch is checked
+    against that column alone, after its own repeats were combined.
+    """
+    records = _arriving(warehouse.spark, inbox).select(*FIELDS)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*FIELDS)), 256))
+    table = warehouse.table(DISTINCT_TABLE, records.withColumn("digest", digest).schema).create_if_absent()
+
+    def write(batch: MicroBatch) -> None:
+        batch.append(table, new_keys(compute_once(batch.rows.distinct(), digest=digest), table.read(), ["digest"]))
+
+    drain(records, warehouse, DISTINCT_TABLE, write)
+    return table.read().drop("digest")
 
 
 def _arriving(spark: SparkSession, inbox: Inbox) -> DataFrame:

@@ -20,26 +20,19 @@ def merge_files(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Merge the sound files into one table, record the others with their reason, and return the table.
 
     A month keeps the value of the latest release, then of the highest ``file_id``, in whatever order the
-    files come. Rewriting a large table for every small batch would cost more than the batch, so batches
-    are appended, :func:`read_merged` applies the rule, and the table is rewritten when they add up.
+    files come; the table remembers that id. Every batch rewrites the table, so let batches be large.
     """
-    table = _merged_table(warehouse)
+    table = warehouse.table(MERGED_TABLE, f"{SERIES_SCHEMA}, file_id bigint").create_if_absent()
 
     def write(batch: MicroBatch) -> None:
-        vetted = Deliveries(batch.rows).vet()
+        vetted, stored = Deliveries(batch.rows).vet(), table.read()
         batch.append(warehouse.table(SKIPPED_FILES_TABLE, vetted.report.schema), vetted.report.where("outcome <> 'ok'"))
-        rows = vetted.rows.selectExpr(*KEY, "cpi", "source_vintage", "arrived_at AS loaded_at", "file_id")
-        batch.append(table, rows)
-        if table.is_due_for_rewrite():
-            table.replace(_winners(table.read()))
+        arriving = vetted.rows.selectExpr(*KEY, "cpi", "source_vintage", "arrived_at AS loaded_at", "file_id")
+        rivals = arriving.unionByName(stored.join(arriving.select(KEY).distinct(), KEY, "left_semi"))
+        batch.replace(table, upsert(stored, latest_per_key(rivals, KEY, ["source_vintage", "file_id"]), KEY))
 
     drain(inbox.read(warehouse.spark, FILES_SCHEMA), warehouse, MERGED_TABLE, write)
-    return read_merged(warehouse)
-
-
-def read_merged(warehouse: Warehouse) -> DataFrame:
-    """The table of :func:`merge_files`: one row per series and month."""
-    return _winners(_merged_table(warehouse).create_if_absent().read()).drop("file_id")
+    return table.read().drop("file_id")
 
 
 def alert_on_revisions(inbox: Inbox, warehouse: Warehouse, stored: DataFrame) -> DataFrame:
@@ -53,11 +46,3 @@ def alert_on_revisions(inbox: Inbox, warehouse: Warehouse, stored: DataFrame) ->
 
     drain(inbox.read(warehouse.spark, FILES_SCHEMA), warehouse, ALERTS_TABLE, write)
     return alerts.create_if_absent().read()
-
-
-def _merged_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(MERGED_TABLE, f"{SERIES_SCHEMA}, file_id bigint")
-
-
-def _winners(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, KEY, ["source_vintage", "file_id"])

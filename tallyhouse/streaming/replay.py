@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallyhouse.sources.scratch import fresh_path
 from tallyhouse.sources.tables import Warehouse
@@ -25,10 +25,16 @@ def replay(path: str, job: StreamingJob, warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     stored = spark.read.parquet(path)
-    if len(stored.inputFiles()) == 1:
+    first_name, last_name, count = _span(stored)
+    if first_name == last_name and count > 1:
         path = fresh_path(spark, "inbox")
-        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / 2)).parquet(path)
-        stored = spark.read.schema(stored.schema).parquet(path)
-    first_name = unquote(min(stored.inputFiles()).rpartition("/")[2])
-    job(Inbox(path, pattern=glob.escape(first_name)), warehouse)
+        stored.write.option("maxRecordsPerFile", math.ceil(count / 2)).parquet(path)
+        first_name, _, _ = _span(spark.read.schema(stored.schema).parquet(path))
+    if first_name:
+        job(Inbox(path, pattern=glob.escape(unquote(first_name))), warehouse)
     return job(Inbox(path), warehouse)
+
+
+def _span(stored: DataFrame) -> Row:
+    """The first and the last name of a file with rows, and the number of all rows."""
+    return stored.selectExpr("min(_metadata.file_name)", "max(_metadata.file_name)", "count(*)").first()

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
-from tallyhouse.sources import csv_files, exports, scratch, tables
+from tallyhouse.sources import csv_files, exports, scratch
 from tallyhouse.sources.loading import load_table
 from tests.helpers import assert_same_rows, part_texts, rows
 
@@ -54,29 +54,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, write):
     assert_same_rows(table.read(), [(0,), (0,), (1,)])
 
 
-def test_small_loads_write_only_their_rows_and_a_large_one_rewrites_the_table(spark, warehouse):
-    def batch(start, end, value):
-        return scratch.materialize(spark.range(start, end, 1, 1).selectExpr(f"{value} AS v", "id DIV 10 AS g", "id"))
-
-    def writes():
-        return [folder.name.partition("-")[2] for folder in sorted(Path(table.path).iterdir())]
-
-    table = warehouse.table("t")
-    table.replace(batch(0, 20_000, 0))
-    table.upsert(batch(5, 15, 1), ["g", "id"])
-    patched = table.reload(batch(19, 21, 2), ["g"])
-    assert writes() == ["full", "patch.1.2", "patch.1"]
-    expected = [*((int(n >= 5), 0, n) for n in range(10)), (2, 1, 19), (2, 2, 20)]
-    assert_same_rows(patched.where("id < 30"), expected)
-
-    rewritten = table.upsert(batch(10_000, 30_000, 3), ["id"])
-    assert writes()[3:] == ["full"] and rewritten.count() == 30_000 - 18
-    assert_same_rows(rewritten.where("id < 30"), expected)
-
-
-def test_any_series_of_patches_equals_its_loads_applied_in_turn(frame, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "REWRITE_SHARE", float("inf"))
-    monkeypatch.setattr(tables, "MAX_PATCHES", 8)
+def test_any_series_of_loads_leaves_one_row_per_key(frame, warehouse):
     draw, table, expected = random.Random(1), warehouse.table("t"), {}
     for step, method in enumerate(["inc", "append", "trunc"] * 5):
         batch = {key: step for key in draw.sample([(g, k) for g in range(8) for k in range(3)], 4)}

@@ -113,6 +113,7 @@ def test_a_late_old_release_only_fills_gaps(inbox, deliver, warehouse, stop_afte
     deliver(FILES_SCHEMA, file(6, 8, "a,6\nb,6\nc,6"))
     deliver(FILES_SCHEMA, file(4, 9, "a,4"))
     assert_same_rows(prices.merge_files(inbox, warehouse).select("dates", "cpi"), [("a", 5.0), ("b", None), ("c", 6.0)])
+    assert_same_rows(warehouse.table(prices.MERGED_TABLE).read().select("dates", "file_id"), zip("abc", [5, 5, 6]))
     skipped = warehouse.table(prices.SKIPPED_FILES_TABLE).read()
     assert rows(skipped.select("file_id", "outcome")) == [(9, "repeated_key")]
 
