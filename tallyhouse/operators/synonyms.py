@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip_to_null
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.scratch import materialize
 
-# Labels outside these lengths are merged for case and white space only. Among shorter ones a single
-# character makes a different word, and longer text is a note rather than a name.
-NAME_LENGTHS = (5, 200)
 
-
-def learn_synonyms(df: DataFrame, column: str, dominance: float = 5.0) -> DataFrame:
+def learn_synonyms(df: DataFrame, column: str, typo_rate: float = 0.02, dominance: float = 5.0) -> DataFrame:
     """Map every ``spelling`` in a column to its ``canonical`` label, with ``row_count`` and ``match_kind``.
 
-    Spellings that differ in case or white space only are one name, written as its commonest form. A name
-    is a misspelling of the commonest name that is ``dominance`` times as frequent and becomes equal to it
-    once at most one character is dropped from each; that covers a lost, added, wrong or swapped letter.
-    Null and blank spellings map to null.
+    Spellings that differ in case or white space only are one name, written as its commonest form. Two names are
+    neighbours if dropping at most one character from each leaves the same two or more; that covers a lost, added,
+    wrong or swapped letter. A name is a misspelling of its commonest neighbour if that one is ``dominance`` times as
+    frequent and the name's own count is within chance of what ``typo_rate`` would give. So a rare ``Pery`` joins
+    ``Peru``, while ``Iceland`` is too common to be a slip for ``Ireland``. Null and blank spellings map to null.
     """
     if dominance <= 1:
         raise ValueError("dominance must exceed 1, or two names could each be a misspelling of the other")
@@ -32,7 +29,7 @@ def learn_synonyms(df: DataFrame, column: str, dominance: float = 5.0) -> DataFr
     single_case = F.col("form").isin(F.lower("form"), F.upper("form"))
     commonest = F.min_by("form", F.struct(F.negative("uses"), single_case, "form"))
     names = forms.groupBy("name").agg(F.sum("uses").alias("uses"), commonest.alias("canonical"))
-    corrections = _follow_to_end(_closest_dominant(materialize(names, "names"), dominance))
+    corrections = _follow_to_end(_closest_dominant(materialize(names, "names"), typo_rate, dominance))
 
     kind = (
         F.when(F.isnull("name"), "missing")
@@ -44,22 +41,39 @@ def learn_synonyms(df: DataFrame, column: str, dominance: float = 5.0) -> DataFr
     return mapped.select("spelling", "canonical", "row_count", kind.alias("match_kind"))
 
 
-def _closest_dominant(names: DataFrame, dominance: float) -> DataFrame:
+def _closest_dominant(names: DataFrame, typo_rate: float, dominance: float) -> DataFrame:
     """Each name's ``target`` and that target's ``canonical`` form.
 
     Names meet on the hashes of their one-character deletions. Only the commonest name under a hash can
     be anyone's target, so it is found by aggregation and no pairs of names are formed.
     """
-    length = F.length("name")
-    cuts = F.sequence(F.when(length.between(*NAME_LENGTHS), 1).otherwise(length + 1), length + 1)
-    signatures = names.withColumn("cut", F.explode(cuts)).withColumn(
-        "signature", F.md5(F.overlay("name", F.lit(""), "cut", 1))
-    )
-    itself = F.struct("uses", F.col("name").alias("target"), "canonical")
+    keyed, itself = names.withColumn("key", F.md5("name")), F.struct("uses", "key")
+    signatures = _deletion_hashes(keyed)
     leaders = signatures.groupBy("signature").agg(F.max(itself).alias("leader"))
-    rivals = join_lookup(signatures, leaders, ["signature"]).groupBy(*names.columns).agg(F.max("leader").alias("rival"))
-    chosen = F.when(F.col("rival.uses") >= F.col("uses") * dominance, F.col("rival")).otherwise(itself)
-    return rivals.select("name", chosen.alias("chosen")).select("name", "chosen.target", "chosen.canonical")
+    rivals = join_lookup(signatures, leaders, ["signature"]).groupBy("key").agg(F.max("leader").alias("rival"))
+    expected, uses = F.col("rival.uses") * typo_rate, F.col("uses")
+    is_slip = (F.col("rival.uses") >= uses * dominance) & (uses <= expected + 3 * F.sqrt(expected) + 1)
+    target = F.when(is_slip, F.col("rival.key")).otherwise(F.col("key")).alias("key")
+    chosen = keyed.join(rivals, "key", "left").select("name", target)
+    return join_lookup(chosen, keyed.selectExpr("key", "name AS target", "canonical"), ["key"]).drop("key")
+
+
+def _deletion_hashes(names: DataFrame) -> DataFrame:
+    """A ``signature`` for each name as a whole and without each of its characters.
+
+    A text's hash combines one hash per character and position, so running totals from both ends give all
+    deletions in time linear in the length.
+    """
+    characters = F.expr("posexplode(array_append(regexp_extract_all(name, '(?s).', 0), NULL)) AS (place, character)")
+    listed = names.select("key", "uses", F.length("name").alias("length"), characters)
+
+    def total(order: Column, shift: int) -> Column:
+        earlier = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        hashed = F.when(F.isnotnull("character"), F.xxhash64(F.col("place") + shift, "character"))
+        return F.zeroifnull(F.bit_xor(hashed).over(earlier))
+
+    signed = listed.withColumn("signature", total(F.asc("place"), 0).bitwiseXOR(total(F.desc("place"), -1)))
+    return signed.where("length - int(character IS NOT NULL) >= 2").select("key", "uses", "signature")
 
 
 def _follow_to_end(corrections: DataFrame) -> DataFrame:

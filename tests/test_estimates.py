@@ -173,13 +173,16 @@ def test_probabilities_stay_open_when_training_has_one_outcome(frame, warehouse)
 def test_synonyms_merge_rare_variants_but_not_rivals(frame):
     # The misspellings are made up for the test.
     counts = {"Northmark": 200, "Nortmark": 10, "Notmark": 1, "Northmrak": 1, " NORTHMARK": 2, "Sorthmark": 150}
-    counts |= {"Iran": 90, "Iraq": 1, "new  Vale": 1, "New Vale": 3, " ": 1, None: 1}
+    counts |= {"Peru": 500, "Pery": 3, "Pru": 1, "Prue": 1, "Ireland": 5000, "Iceland": 900, "US": 90, "UK": 1}
+    counts |= {"Long" * 99: 20, "Long" * 99 + "s": 1, "new  Vale": 1, "New Vale": 3, " ": 1, None: 1}
     table = frame("country string", *((name,) for name, count in counts.items() for _ in range(count)))
     learned = {row.spelling: row for row in learn_synonyms(table, "country").collect()}
     assert {name: row.row_count for name, row in learned.items()} == counts
     merged = {name: (row.canonical, row.match_kind) for name, row in learned.items() if row.match_kind != "canonical"}
     assert merged == {
         **dict.fromkeys(["Nortmark", "Notmark", "Northmrak"], ("Northmark", "misspelling")),
+        **dict.fromkeys(["Pery", "Pru", "Prue"], ("Peru", "misspelling")),
+        "Long" * 99 + "s": ("Long" * 99, "misspelling"),
         " NORTHMARK": ("Northmark", "case_or_padding"),
         "new  Vale": ("New Vale", "case_or_padding"),
         **dict.fromkeys([" ", None], (None, "missing")),
@@ -195,7 +198,7 @@ def test_country_synonyms_equal_those_from_comparing_all_pairs(spark, sample_dir
 
     def correct(name):
         count, rival = max((uses[other], other) for other in uses if near[name] & near[other])
-        return correct(rival) if count >= 5 * uses[name] else name
+        return correct(rival) if uses[name] <= min(count / 5, count / 50 + 3 * (count / 50) ** 0.5 + 1) else name
 
     assert any(kind == "misspelling" for *_, kind in learned)
     assert [row[1].lower() for row in learned] == [correct(row[0].strip().lower()) for row in learned]
