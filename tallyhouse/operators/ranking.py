@@ -36,10 +36,11 @@ def top_k_groups(df: DataFrame, column: str, k: int = 3, count_name: str = "row_
 def tail_summary(
     df: DataFrame, key: str, groups: Sequence[str] = (), rows: int = 5, count_name: str = "row_count"
 ) -> DataFrame:
-    """The rows with the greatest keys, overall or of each group, next to the number of all its rows."""
+    """The rows with the greatest keys, overall or of each group, in key order and next to its number of rows."""
     last = top_k(df, [F.desc(quoted(key))], rows, groups).drop("place")
     sizes = df.groupBy(*map(quoted, groups)).agg(F.count("*").alias(count_name))
-    return join_lookup(last, sizes, groups) if groups else last.withColumn(count_name, sizes.scalar())
+    counted = join_lookup(last, sizes, groups) if groups else last.withColumn(count_name, sizes.scalar())
+    return counted.orderBy(*map(quoted, [*groups, key]))
 
 
 def stratified_sample(df: DataFrame, groups: Sequence[str], row_key: str, size: int, seed: int) -> DataFrame:

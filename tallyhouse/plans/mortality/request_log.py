@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
@@ -14,6 +14,9 @@ from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.mortality.records import ID, POSITION, records_with_ids
 from tallyhouse.sources.scratch import materialize
 
+# More different filters than this only let more offers through to the join.
+_MOST_FILTER_WORDS = 2**21
+
 
 def lookup_records(records: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request with a ``record_id``: whether it was ``found``, and that record's columns.
@@ -74,10 +77,10 @@ def _read_requests(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _match_masks(records: DataFrame, columns: Sequence[str], filters: DataFrame) -> DataFrame:
     """Per ``filter_id`` and ``block`` of 64 ids: the ``mask`` of the matching records and its number of ``bits``.
 
-    A filter's shape is the set of columns it names, or the id alone if that is among them. A record is
-    offered once for each shape in use, under the combined hash of its values in those columns, and the
-    filters with that hash check the values themselves. The work thus grows with the records, times a
-    number that the table's width bounds, but not with the requests.
+    A filter's shape is the set of columns it names, or the id alone if that is among them, and its signature is
+    the combined hash of its values there. A record works out its own signature for each shape in use, and is offered
+    only under those that a Bloom filter of bounded size says some request has. Equal offers from one block merge into
+    a mask before they meet the filters, which check the values themselves.
     """
 
     def per_column(template: str) -> list[str]:
@@ -92,14 +95,31 @@ def _match_masks(records: DataFrame, columns: Sequence[str], filters: DataFrame)
     )
     texts = records.selectExpr(ID, *per_column("string({column}) AS text_{n}"))
     hashed = compute_once(texts, **{f"hash_{n}": F.xxhash64(F.lit(n), f"text_{n}") for n in range(len(columns))})
-    offers = hashed.withColumn("shape", F.explode(asked.agg(F.collect_set("shape")).scalar())).selectExpr(
-        ID,
-        " ^ ".join(per_column("if(shape & {bit} = 0, 0, hash_{n})")) + " AS signature",
-        *per_column(f"if(shape & ({{bit}} | {id_shape}) = 0, NULL, text_{{n}}) AS text_{{n}}"),
+    shapes = asked.where("shape <> 0").agg(F.collect_set("shape")).scalar()
+    signature = F.expr(" ^ ".join(per_column("if(shape & {bit} = 0, 0, hash_{n})")))
+    signed = hashed.withColumn("shape", F.explode(shapes)).withColumn("signature", signature)
+    offers = signed.where(_may_be_among(asked, "signature")).selectExpr(
+        ID, "signature", *per_column(f"if(shape & ({{bit}} | {id_shape}) = 0, NULL, text_{{n}}) AS text_{{n}}")
     )
+    block, mask = F.expr(f"{ID} DIV 64 AS block"), F.expr(f"bit_or(shiftleft(1L, int({ID} % 64))) AS mask")
     values_agree = " AND ".join(per_column("(wanted[{n}] IS NULL OR wanted[{n}] = text_{n})"))
-    blocks = offers.join(asked, "signature").where(values_agree).groupBy("filter_id", F.expr(f"{ID} DIV 64 AS block"))
-    return blocks.agg(F.expr(f"bit_or(shiftleft(1L, int({ID} % 64))) AS mask")).withColumn("bits", F.bit_count("mask"))
+    merged = offers.groupBy(*offers.drop(ID).columns, block).agg(mask)
+    matching = merged.join(asked, "signature").where(values_agree).select("filter_id", "block", "mask")
+
+    unfiltered = asked.where("shape = 0").select("filter_id").scalar().alias("filter_id")
+    everything = records.groupBy(block).agg(mask).select(unfiltered, "block", "mask").dropna()
+    return matching.union(everything).withColumn("bits", F.bit_count("mask"))
+
+
+def _may_be_among(rows: DataFrame, hash_column: str) -> Column:
+    """A test that every hash of the rows passes, and about one in a thousand others."""
+    words = min(rows.count() + 1, _MOST_FILTER_WORDS)
+    word = F.pmod(F.shiftright(hash_column, 12), words)
+    bits = F.expr(f"shiftleft(1L, int({hash_column} & 63)) | shiftleft(1L, int(shiftright({hash_column}, 6) & 63))")
+    filled = rows.groupBy(word.alias("id")).agg(F.bit_or(bits).alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.zeroifnull("bits").alias("bits"))))["bits"]
+    bloom = rows.sparkSession.range(words).join(filled, "id", "left").agg(in_order).scalar()
+    return F.get(bloom, word.cast("int")).bitwiseAND(bits) == bits
 
 
 def _with_id_at_place(ends: DataFrame, masks: DataFrame) -> DataFrame:
