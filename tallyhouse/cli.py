@@ -20,12 +20,13 @@ from tallyhouse.plans.mortality import records
 from tallyhouse.plans.prices import command_log, loads
 from tallyhouse.plans.prices import queries as price_queries
 from tallyhouse.plans.prices.backfill import backfill
-from tallyhouse.plans.prices.deliveries import Deliveries
+from tallyhouse.plans.prices.deliveries import DeliveryFolder
 from tallyhouse.plans.prices.vintages import Catalog, VintageSource
 from tallyhouse.plans.users import queries as user_queries
 from tallyhouse.plans.users import signups
 from tallyhouse.plans.users.reports import user_stats
 from tallyhouse.session import build_session
+from tallyhouse.sources.delimited import load_folder
 from tallyhouse.sources.exports import emit, json_object
 from tallyhouse.sources.loading import LOAD_METHODS
 from tallyhouse.sources.scratch import scratch_scope
@@ -165,6 +166,12 @@ def prices_show(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{loads.show_table(warehouse, args.table).count()} rows listed")
 
 
+def folder_load(warehouse: Warehouse, args: Namespace) -> None:
+    """Create or replace a typed table from a folder of delimited files on any subject."""
+    print(f"{load_folder(args.folder, warehouse, args.table).count()} rows written")
+    _print_counts(warehouse.table(f"{args.table}_files").read(), "outcome")
+
+
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Process the Parquet files that reached an inbox since the job last ran."""
     STREAMS[args.job](Inbox(args.inbox), warehouse)
@@ -179,7 +186,7 @@ def query(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Fold a table's appends and patches into one folder, and print the folders that are no longer read."""
+    """Fold a table's appends into one folder, and print the folders that are no longer read."""
     table = warehouse.table(args.table)
     table.compact()
     for path in table.superseded_paths():
@@ -229,11 +236,13 @@ def argument_parser() -> ArgumentParser:
         loader.add_argument("--loaded-at", help="the load time to record, instead of now")
         source = loader.add_mutually_exclusive_group(required=True)
         source.add_argument("--catalog", help="a folder with the cpi_releases and cpi_rows data sets")
-        source.add_argument("--deliveries", help="a folder with CSV files and their manifest.csv")
+        source.add_argument("--deliveries", help="a folder with CSV files, and their manifest.csv if there is no map")
+        loader.add_argument("--release-map", help="a CSV file of series_id, release_date and file_name")
     command(prices_run_log, "commands", "catalog")
     command(prices_backfill, "catalog").add_argument("--through", help="the last release date to merge")
     command(prices_show, "table")
 
+    command(folder_load, "folder", "table")
     streams = command(stream)
     streams.add_argument("job", choices=STREAMS)
     streams.add_argument("inbox")
@@ -259,7 +268,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _vintages(warehouse: Warehouse, args: Namespace) -> VintageSource:
     if args.catalog:
         return Catalog.from_folder(warehouse.spark, args.catalog)
-    return Deliveries.from_folder(warehouse.spark, args.deliveries)
+    return DeliveryFolder.announced_in(warehouse.spark, args.deliveries, args.release_map)
 
 
 def _print_records(few_rows: DataFrame) -> None:

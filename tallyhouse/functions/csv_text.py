@@ -19,8 +19,18 @@ _OPENED = r"Q(?:[^Q]+|QQ)*+"
 _RECORD = rf"(?:[^Q\r\n]+|(?<![^D\n]){_OPENED}Q|Q|\r(?!\n))++"
 _TERMINATED_FIELD = rf"\G((?:{_OPENED}Q)?+[^D]*)[D]"
 
-# In part of a file, the last field's quote may still be open.
-_BEGUN_RECORD = rf"(?!\r\n)(?:[^Q\n]+|(?<![^D\n]){_OPENED}Q?+|Q)++"
+# The delimiters that detection tries, the preferred one first.
+DELIMITERS = (",", ";", "\t", "|")
+
+
+def header_delimiter(text: ColumnOrName) -> Column:
+    """The delimiter that is commonest in a file's first line that is not empty."""
+
+    def commonest(line: Column) -> Column:
+        others = [F.length(F.replace(line, F.lit(mark))) for mark in DELIMITERS]
+        return F.get(F.lit(list(DELIMITERS)), F.array_position(F.array(*others), F.least(*others)).cast("int") - 1)
+
+    return F.transform(F.array(F.regexp_extract(_without_mark(text), r"[^\r\n]+", 0)), commonest)[0]
 
 
 def split_records(text: ColumnOrName, delimiter: Column | str = ",", quote: Column | str = '"') -> Column:
@@ -61,25 +71,6 @@ def field_value(fields: ColumnOrName, position: Column) -> Column:
     return F.nullif(F.get(fields, position - 1), F.lit(""))
 
 
-def outline(
-    lines: ColumnOrName, delimiter: Column | str = ",", quote: Column | str = '"', starts_open: bool = False
-) -> Column:
-    """For text that ends in a line feed: the ``records`` begun in it, the ``first_length``, and ``ends_open``.
-
-    ``starts_open`` reads the text as the rest of a quoted field. It ends in an open quote if one more line
-    would not be a record of its own.
-    """
-
-    def describe(begun: Column) -> Column:
-        ends_open = F.element_at(begun, -1) != "next"
-        records = (F.size(begun) - 1 + ends_open.cast("int")).alias("records")
-        return F.struct(records, F.length(begun[0]).alias("first_length"), ends_open.alias("ends_open"))
-
-    extended = F.concat(F.lit(quote if starts_open else ""), lines, F.lit("next"))
-    records = F.regexp_extract_all(extended, _pattern(_BEGUN_RECORD, delimiter, quote), 0)
-    return F.transform(F.array(records), describe)[0]
-
-
 def _raw_fields(record: ColumnOrName, delimiter: Column | str, quote: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), _pattern(_TERMINATED_FIELD, delimiter, quote))
 

@@ -1,51 +1,101 @@
 """Dates held as text.
 
-Text is rearranged into ISO order and cast to a zone-less timestamp. Spark's pattern parser would go
-through the session time zone and shift the times that fall in a daylight-saving gap.
+No reading depends on the session time zone, which would shift the times that fall in a daylight-saving gap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnOrName
-from tallyhouse.functions.text import padded
+from tallyhouse.functions.text import padded, strip
 
 Moment = dt.datetime | dt.date | str
 
 _YEAR = r"(?<year>(?!0000)\d{4})"
-_MONTH = r"(?<month>\d{1,2})"
-_MONTH_NAME = r"(?<month>[A-Za-z]{3})"
-_DAY = r"(?<day>\d{1,2})"
 
-# The formats that can be read. The ISO one may be followed by a space or T and HH:mm:ss.
-DATE_FORMATS = {
-    "M/d/yyyy": f"{_MONTH}/{_DAY}/{_YEAR}",
+# The default formats are read strictly, and much faster than by Spark's pattern parser. The ISO one may be followed
+# by a space or T and HH:mm:ss.
+_STRICT_FORMATS = {
+    "M/d/yyyy": r"(?<month>\d{1,2})/(?<day>\d{1,2})/" + _YEAR,
     "yyyy-MM-dd": _YEAR + r"-(?<month>\d\d)-(?<day>\d\d(?:[ T]\d\d:\d\d:\d\d)?)",
-    "d/M/yyyy": f"{_DAY}/{_MONTH}/{_YEAR}",
-    "yyyy/M/d": f"{_YEAR}/{_MONTH}/{_DAY}",
-    "M-d-yyyy": f"{_MONTH}-{_DAY}-{_YEAR}",
-    "d-M-yyyy": f"{_DAY}-{_MONTH}-{_YEAR}",
-    "d.M.yyyy": rf"{_DAY}\.{_MONTH}\.{_YEAR}",
-    "d MMM yyyy": f"{_DAY} {_MONTH_NAME} {_YEAR}",
-    "MMM d, yyyy": f"{_MONTH_NAME} {_DAY}, {_YEAR}",
 }
-DEFAULT_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
+DEFAULT_DATE_FORMATS = tuple(_STRICT_FORMATS)
+
+_MONTH_NAMES = "january february march april may june july august september october november december".split()
+
+# Three parts of a date with their two separators, then optionally a time with its own parts.
+_ANY_DATE = padded(
+    r"(\d{4}|\d{1,2}|[A-Za-z]{3,9})([-/.]|,? )(\d{1,2}|[A-Za-z]{3,9})([-/.]|,? )(\d{4}|\d{1,2})"
+    r"(?:(T|,? )(\d{1,2}):(\d\d)(?::([0-5]\d)(\.\d{1,9})?)?( ?[AaPp][Mm])?)?"
+)
 
 
 def to_timestamp(text: ColumnOrName, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
-    """The zone-less timestamp under the first format that gives an existing day and time, else null."""
-    unknown = [name for name in formats if name not in DATE_FORMATS]
-    if unknown:
-        raise ValueError(f"unknown date formats {unknown}; choose from {list(DATE_FORMATS)}")
+    """The zone-less timestamp under the first of Spark's datetime patterns that fits the stripped text, else null."""
     shortcut = [_parse_fixed_width(text)] if formats[0] == "M/d/yyyy" else []
     return F.coalesce(*shortcut, *(_parse(text, name) for name in formats))
 
 
+def guess_timestamp(text: ColumnOrName, day_first: bool = False) -> Column:
+    """The timestamp of :func:`date_readings` in the preferred order, or in the other if only that gives one."""
+    preferred = int(day_first)
+    readings = F.array(date_readings(text)["time"])
+    return F.transform(readings, lambda times: F.coalesce(times[preferred], times[1 - preferred]))[0]
+
+
+def looks_like_date(text: ColumnOrName) -> Column:
+    """A cheap test that all text with any of the :func:`date_readings` passes."""
+    return F.rlike(text, F.lit(_ANY_DATE))
+
+
+def date_readings(text: ColumnOrName) -> Column:
+    """Two structs of ``format`` and ``time``: with the month before the day, and the other way round.
+
+    Both are the same if the year comes first or the month has an English name. A time may lack seconds, or have a
+    fraction, AM or PM. ``time`` is null if there is no such day or time, and the array if the text is no date at all.
+    """
+
+    def read(parts: Column) -> Column:
+        first, mark, second, next_mark, third, gap, hour, minute, seconds, fraction, half = (parts[n] for n in range(11))
+        twelve_hours, clock_hour = half != "", F.zeroifnull(hour.try_cast("int"))
+        afternoon = F.upper(half).endswith("PM").cast("int")
+        hours = F.when(~twelve_hours, clock_hour).when(clock_hour.between(1, 12), clock_hour % 12 + 12 * afternoon)
+        clock = F.concat(F.lit(" "), hours, F.lit(":"), F.lpad(minute, 2, "0"), F.lit(":"), F.lpad(seconds, 2, "0"), fraction)
+        clock_format = F.concat(
+            F.replace(gap, F.lit("T"), F.lit("'T'")),
+            F.when(hour == "", "").when(twelve_hours, "h:mm").otherwise("H:mm"),
+            F.when(seconds == "", "").otherwise(":ss"),
+            F.regexp_replace(fraction, r"\d", "S"),
+            F.regexp_replace(half, r"\w+", "a"),
+        )
+
+        def reading(order: str) -> Column:
+            year, month, day = ((first, second, third)[order.index(letter)] for letter in "yMd")
+            named = F.array_position(F.lit([*_MONTH_NAMES, *(name[:3] for name in _MONTH_NAMES)]), F.lower(month))
+            number = F.when(month < "A", month).when(named > 0, ((named - 1) % 12 + 1).cast("string"))
+            iso = F.when(year.rlike(r"(?!0000)\d{4}"), F.concat(year, F.lit("-"), number, F.lit("-"), day, clock))
+            month_letters = F.when(month < "A", "M").when(F.length(month) == 3, "MMM").otherwise("MMMM")
+            one, two, three = ({"y": F.lit("yyyy"), "M": month_letters, "d": F.lit("d")}[letter] for letter in order)
+            written = F.concat(one, mark, two, next_mark, three, clock_format)
+            return F.struct(written.alias("format"), iso.try_cast("timestamp_ntz").alias("time"))
+
+        return (
+            F.when(first >= "A", F.array_repeat(reading("Mdy"), 2))
+            .when(F.length(first) == 4, F.array_repeat(reading("yMd"), 2))
+            .when(second >= "A", F.array_repeat(reading("dMy"), 2))
+            .otherwise(F.array(reading("Mdy"), reading("dMy")))
+        )
+
+    parts = F.split(F.regexp_replace(text, _ANY_DATE, ";".join(f"${group}" for group in range(2, 13))), ";")
+    return F.when(looks_like_date(text), F.transform(F.array(parts), read)[0])
+
+
 def to_day(text: ColumnOrName, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """The calendar day of :func:`to_timestamp`."""
     return to_timestamp(text, formats).cast("date")
@@ -71,12 +121,15 @@ def day_literal(moment: Moment) -> Column:
     return F.lit(as_datetime(moment).date().isoformat()).cast("date")
 
 
-def _parse(text: ColumnOrName, format_name: str) -> Column:
-    pattern = F.lit(padded(DATE_FORMATS[format_name]))
-    rearranged = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    if "MMM" in format_name:
-        rearranged = F.try_to_date(rearranged, "yyyy-MMM-d")
-    return F.when(F.rlike(text, pattern), rearranged.try_cast("timestamp_ntz"))
+def _parse(text: ColumnOrName, pattern: str) -> Column:
+    if pattern in _STRICT_FORMATS:
+        strict = F.lit(padded(_STRICT_FORMATS[pattern]))
+        rearranged = F.regexp_replace(text, strict, "${year}-${month}-${day}")
+        return F.when(F.rlike(text, strict), rearranged.try_cast("timestamp_ntz"))
+    # A time without an offset of its own is read in UTC, which has no gaps.
+    zoned = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
+    instant = F.try_to_timestamp(F.concat(strip(text), F.lit("" if zoned else " Z")), F.lit(pattern + ("" if zoned else " X")))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def _parse_fixed_width(text: ColumnOrName) -> Column:

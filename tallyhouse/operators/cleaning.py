@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DEFAULT_DATE_FORMATS, to_timestamp
+from tallyhouse.functions.dates import DEFAULT_DATE_FORMATS, guess_timestamp, to_timestamp
 from tallyhouse.functions.names import named, quoted
 from tallyhouse.functions.numbers import to_number, to_whole_number
 from tallyhouse.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, canonical_label, strip
@@ -58,15 +58,19 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str], whole: bool = False) -
 
 
 def coerce_timestamp(
-    df: DataFrame, columns: Sequence[str], formats: Sequence[str] = DEFAULT_DATE_FORMATS
+    df: DataFrame, columns: Sequence[str], formats: Sequence[str] | None = DEFAULT_DATE_FORMATS
 ) -> DataFrame:
-    """Read columns as zone-less timestamps. Unreadable values become null."""
+    """Read columns as zone-less timestamps, by any of Spark's datetime patterns. Unreadable values become null.
+
+    With ``formats=None`` each value's format is guessed, taking the month first where that is possible.
+    """
     types = dict(df.dtypes)
 
     def parse(name: str) -> Column:
         if types[name] in TIME_TYPES:
             return named(name).cast("timestamp_ntz")
-        return to_timestamp(named(name).cast("string"), formats)
+        text = named(name).cast("string")
+        return to_timestamp(text, formats) if formats else guess_timestamp(text)
 
     return df.withColumns({name: parse(name) for name in columns})
 
@@ -78,10 +82,12 @@ def clean_typed_columns(
     return coerce_timestamp(coerce_numeric(coerce_numeric(df, whole_numbers, whole=True), numbers), timestamps)
 
 
-def normalize_series(df: DataFrame, key: str = "date", value: str = "cpi", key_name: str = "dates") -> DataFrame:
-    """Reduce a delivered series to its stripped key, renamed to ``key_name``, and its numeric value."""
+def normalize_series(
+    df: DataFrame, key: str = "date", value: str = "cpi", names: Sequence[str] = ("dates", "cpi")
+) -> DataFrame:
+    """Reduce a delivered series to two columns with the given ``names``: its stripped key and its numeric value."""
     tidy = require_columns(normalize_headers(df), [key, value])
-    return coerce_numeric(tidy, [value]).select(strip(quoted(key)).alias(key_name), quoted(value))
+    return coerce_numeric(tidy, [value]).select(strip(quoted(key)), quoted(value)).toDF(*names)
 
 
 def coercion_losses(df: DataFrame, parsers: Mapping[str, Callable[[str], Column]], position: str) -> DataFrame:

@@ -1,36 +1,62 @@
-"""From CSV files or pieces of them, one per row in ``csv_text``, to their records and layouts."""
+"""From CSV files, one per row in ``csv_text``, to their layouts and records. Nothing here shuffles or joins a text.
+
+Files use commas and double quotes, unless they come with ``delimiter`` and ``quote`` columns.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import field_count, first_record, split_fields, split_records
-from tallyhouse.operators.csv_pieces import DIALECT, FIRST_RECORD, dialect_of
-from tallyhouse.operators.inference import is_typed
-from tallyhouse.operators.tuning import compute_once
-
-# The dialects that detection tries, the preferred one first.
-DELIMITERS = (",", ";", "\t", "|")
+from tallyhouse.functions.csv_text import (
+    DELIMITERS,
+    field_count,
+    field_value,
+    first_record,
+    split_fields,
+    split_records,
+)
+from tallyhouse.operators.tuning import compute_once, spread
+
+# The quotes that detection tries, the preferred one first.
 QUOTES = ('"', "'")
 
 
+def share_out(files: DataFrame) -> DataFrame:
+    """Files with a ``file_id``, dealt out so that a small table of them keeps all cores busy."""
+    return spread(files, "file_id", uneven_rows=True)
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the fields of each file's first record; null for a file without records."""
-    dialect = dialect_of(files)
+    dialect = _dialect_of(files)
     return compute_once(files, header=split_fields(first_record("csv_text", *dialect), *dialect))
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """Replace each file by its records: ``record_no``, with the first at 0, and the raw ``record``."""
-    listed = F.posexplode(split_records("csv_text", *dialect_of(files))).alias("record_no", "record")
-    records = files.select("*", listed).drop("csv_text")
-    if FIRST_RECORD not in files.columns:
-        return records
-    own = records.where(f"record_no > 0 OR {FIRST_RECORD} = 0")
-    return own.withColumn("record_no", F.expr(f"record_no + greatest({FIRST_RECORD} - 1, 0)")).drop(FIRST_RECORD)
+    listed = F.posexplode(split_records("csv_text", *_dialect_of(files))).alias("record_no", "record")
+    return files.select("*", listed).drop("csv_text").withColumn("record_no", F.col("record_no").cast("bigint"))
+
+
+def with_records(files: DataFrame) -> DataFrame:
+    """Replace the text of files that have a ``header`` by the array of all their ``records``, that one included.
+
+    A record as wide as the header has its ``fields``; any other has its raw text as ``ragged``.
+    """
+    dialect = _dialect_of(files)
+
+    def describe(record: Column) -> Column:
+        def checked(fields: Column) -> Column:
+            complete = F.size(fields) == F.size("header")
+            return F.struct(F.when(complete, fields).alias("fields"), F.when(~complete, record).alias("ragged"))
+
+        return F.transform(F.array(split_fields(record, *dialect)), checked)[0]
+
+    return compute_once(files, records=F.transform(split_records("csv_text", *dialect), describe)).drop("csv_text")
 
 
 def file_cells(files: DataFrame) -> DataFrame:
@@ -41,7 +67,7 @@ def file_cells(files: DataFrame) -> DataFrame:
     """
     records = compute_once(file_records(with_header(files)), _fields=split_fields("record"))
     complete = records.where(F.size("_fields") == F.size("header"))
-    carried = files.drop("csv_text", FIRST_RECORD).columns
+    carried = files.drop("csv_text").columns
     listed = complete.select(*carried, "record_no", F.posexplode(F.arrays_zip("header", "_fields")))
     return listed.selectExpr(
         *carried,
@@ -52,57 +78,55 @@ def file_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def detect_dialects(files: DataFrame) -> DataFrame:
-    """Replace each file's text by its ``delimiter`` and ``quote``.
+def with_dialect(files: DataFrame) -> DataFrame:
+    """Add each file's ``delimiter`` and ``quote``.
 
-    Every dialect is tried on the whole file. The best one splits the first record at all, and gives most
-    records that same width; ties go to the one that opens more fields with its quote, then to the wider.
+    Only dialects that split the first record, and whose quote opens some field, are in the running. If that leaves
+    a choice, the best one gives most of all records the width of the first; ties go to the one that opens more
+    fields with its quote, then to the wider.
     """
-    identity = files.drop("csv_text", FIRST_RECORD).columns
-    ratings = [_rate_dialect(-rank, *dialect) for rank, dialect in enumerate(product(DELIMITERS, QUOTES))]
-    rated = files.select(*identity, F.inline(F.array(*ratings))).dropna(subset="delimiter")
-    totals = rated.groupBy(*identity, *DIALECT, "preference").agg(
-        F.expr("struct(max(width) > 1, try_divide(sum(regular), sum(records)), sum(quoted), max(width)) AS fit")
-    )
-    best = F.max_by(F.struct(*DIALECT), F.struct("fit", "preference")).alias("_best")
-    return totals.groupBy(*identity).agg(best).select(*identity, "_best.*")
+    dialects = list(product(DELIMITERS, QUOTES))
 
+    def opened(delimiter: str, quote: str) -> Column:
+        return F.regexp_count("csv_text", F.lit(rf"(?:\A|[{delimiter}\n]){quote}"))
 
-def detect_headers(files: DataFrame) -> DataFrame:
-    """Replace each file's text by its first record, as ``header``, and ``has_header``.
+    def possible(delimiter: str, quote: str) -> Column:
+        splits = F.contains("csv_text", F.lit(delimiter)) & first_record("csv_text", delimiter, quote).contains(delimiter)
+        return splits if quote == QUOTES[0] else F.col("csv_text").contains(quote) & splits & (opened(delimiter, quote) > 0)
 
-    The first record is a header if it holds no number or date and none of its fields recurs below it,
-    other than in a repeat of the whole record.
-    """
-    dialect = dialect_of(files)
-
-    def repeats_a_name(record: Column) -> Column:
-        fields = split_fields(record, *dialect)
-        same = F.zip_with(fields, "header", lambda field, name: F.nullif(name, F.lit("")) == field)
-        return F.size(F.array_intersect(same, F.lit([True, False]))) == 2
-
-    holds_data = F.exists("header", is_typed) | F.exists(split_records("csv_text", *dialect), repeats_a_name)
-    pieces = compute_once(with_header(files), has_header=~holds_data)
-    whole_files = pieces.groupBy(*files.drop("csv_text", FIRST_RECORD).columns, "header")
-    return whole_files.agg(F.bool_and("has_header").alias("has_header"))
-
-
-def _rate_dialect(preference: int, delimiter: str, quote: str) -> Column:
-    """A struct of the counts that show how well the dialect fits, or null if it is plainly not the one."""
-
-    def rate(widths: Column) -> Column:
-        first = F.get(widths, 0)
-        return F.struct(
-            F.lit(delimiter).alias("delimiter"),
-            F.lit(quote).alias("quote"),
-            F.lit(preference).alias("preference"),
-            first.alias("width"),
-            F.size(widths).alias("records"),
-            (F.size(widths) - F.size(F.array_remove(widths, first))).alias("regular"),
-            F.regexp_count("csv_text", F.lit(rf"(?:\A|[{delimiter}\n]){quote}")).alias("quoted"),
-        )
-
-    records = split_records("csv_text", delimiter, quote)
-    rating = F.transform(F.array(F.transform(records, lambda r: field_count(r, delimiter, quote))), rate)[0]
-    in_header = F.contains(first_record("csv_text", delimiter, quote), F.lit(delimiter))
-    return rating if delimiter == DELIMITERS[0] else F.when(in_header, rating)
+    def fit(delimiter: str, quote: str) -> Column:
+        def rate(widths: Column) -> Column:
+            irregular = F.size(F.array_remove(widths, widths[0])) / F.size(widths)
+            return F.array((widths[0] > 1).cast("double"), -irregular, opened(delimiter, quote), widths[0])
+
+        widths = F.transform(split_records("csv_text", delimiter, quote), lambda r: field_count(r, delimiter, quote))
+        return F.when(F.size(F.array_remove("_possible", False)) > 1, F.transform(F.array(widths), rate)[0])
+
+    def rating(rank: int, delimiter: str, quote: str) -> Column:
+        parts = {"fit": fit(delimiter, quote), "preference": -rank, "delimiter": delimiter, "quote": quote}
+        return F.when(F.col("_possible")[rank], F.struct(*(F.lit(value).alias(name) for name, value in parts.items())))
+
+    screened = compute_once(files, _possible=F.array(*(possible(*dialect) for dialect in dialects)))
+    rated = compute_once(screened, _best=F.greatest(*(rating(rank, *dialect) for rank, dialect in enumerate(dialects))))
+    usual = {"delimiter": DELIMITERS[0], "quote": QUOTES[0]}
+    chosen = {name: F.coalesce(F.col("_best")[name], F.lit(mark)) for name, mark in usual.items()}
+    return rated.withColumns(chosen).drop("_possible", "_best")
+
+
+def united_names(files: DataFrame) -> list[str]:
+    """The ``column_names`` of all files, in the order of their mean position. They make a table's schema."""
+    positions = files.select(F.posexplode("column_names")).groupBy("col").agg(F.avg("pos").alias("pos"))
+    return [name for _, name in sorted(positions.select("pos", "col").collect())]
+
+
+def united_records(files: DataFrame, names: Sequence[str], records: Column, *origin: Column) -> DataFrame:
+    """A row per complete record: the ``origin``, which may use its ``place`` from 1, and a text column per name."""
+    positions = F.transform(F.lit(list(names)).cast("array<string>"), lambda n: F.array_position("column_names", n))
+    placed = compute_once(files, _positions=positions.cast("array<int>"))
+    listed = placed.select("*", F.posexplode(records)).withColumn("place", (F.col("pos") + 1).cast("bigint"))
+    values = [field_value("col.fields", F.get("_positions", place)).alias(name) for place, name in enumerate(names)]
+    return listed.where("col.fields IS NOT NULL").select(*origin, *values)
+
+
+def _dialect_of(files: DataFrame) -> list[Column]:
+    return [F.col(name) for name in ("delimiter", "quote") if name in files.columns]

@@ -1,4 +1,4 @@
-"""Inferring the types and date formats of text values from all of them, never from a sample."""
+"""Inferring the types of text values from all of them, never from a sample."""
 
 from __future__ import annotations
 
@@ -7,14 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DATE_FORMATS, to_timestamp
+from tallyhouse.functions.dates import to_timestamp
 from tallyhouse.functions.names import ColumnOrName, quoted
 from tallyhouse.functions.numbers import to_integer, to_number, to_whole_number
-from tallyhouse.functions.text import strip_to_null
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.profiling import cells
-from tallyhouse.operators.tuning import compute_once
-from tallyhouse.sources.scratch import materialize
 
 Parsers = Mapping[str, Callable[[ColumnOrName], Column]]
 
@@ -22,15 +18,8 @@ Parsers = Mapping[str, Callable[[ColumnOrName], Column]]
 STRICT_PARSERS: Parsers = {"integer": to_integer, "number": to_number, "timestamp": to_timestamp}
 LENIENT_PARSERS: Parsers = {**STRICT_PARSERS, "integer": to_whole_number}
 
-# Cheap tests that spare most text the parsers.
+# A cheap test that spares most text the parsers.
 _STARTS_LIKE_NUMBER = r"\A\p{IsWhite_Space}*+[-+.\d]"
-_HAS_YEAR = r"(?<!\d)\d{4}(?!\d)"
-
-# Formats that read the same text differently, month first and day first. A column uses one of each pair.
-_RIVAL_FORMATS = (("M/d/yyyy", "d/M/yyyy"), ("M-d-yyyy", "d-M-yyyy"))
-
-# Just over one vote: files that nearly all agree overrule a single value, which may be a typing error.
-_POOLED_WEIGHT = 1.25
 
 
 def is_typed(text: ColumnOrName) -> Column:
@@ -59,46 +48,3 @@ def column_types(df: DataFrame, parsers: Parsers = STRICT_PARSERS, agreement: fl
 def apply_types(df: DataFrame, types: Mapping[str, str], parsers: Parsers = STRICT_PARSERS) -> DataFrame:
     """Convert text columns to the types of :func:`column_types`."""
     return df.withColumns({name: parsers[kind](quoted(name)) for name, kind in types.items()})
-
-
-def guess_dates(values: DataFrame, column_keys: Sequence[str], name: str, value: str) -> DataFrame:
-    """Keep the values of date columns, and add the ``date_format`` and ``parsed_at`` of each.
-
-    ``column_keys`` identify one column of one file, and ``name`` is what such columns share across files.
-    A column holds dates if most of its non-blank values are dates, or most of those under its name.
-
-    A value such as ``03/04/2025`` has two readings, but a column has one order of day and month. Its
-    values with a single reading vote on it, all columns of the name together cast one more vote, and
-    month first wins a tie. Values without a reading stay, with nulls.
-    """
-    parsed = F.struct(*(to_timestamp(value, [each]).alias(each) for each in DATE_FORMATS))
-    readings = F.when(F.rlike(value, F.lit(_HAS_YEAR)), parsed)
-    reading = {each: F.col(f"_readings.{quoted(each)}") for each in DATE_FORMATS}
-    month_first, day_first = (F.coalesce(*map(reading.get, side)) for side in zip(*_RIVAL_FORMATS))
-    vote = F.isnotnull(day_first).cast("int") - F.isnotnull(month_first).cast("int")
-
-    own = compute_once(values, _readings=readings).groupBy(*column_keys, name).agg(
-        (F.count(F.coalesce(*reading.values())) * 2 - F.count(strip_to_null(value))).alias("_date_lead"),
-        F.sum(vote).alias("_day_lead"),
-        F.sum(F.abs(vote)).alias("_votes"),
-    )
-    own = materialize(own, "votes")
-    pooled = own.groupBy(name).agg(
-        F.sum("_date_lead").alias("_pooled_date_lead"),
-        F.zeroifnull(F.try_divide(F.sum("_day_lead"), F.sum("_votes"))).alias("_pooled_vote"),
-    )
-    date_columns = (
-        join_lookup(own, pooled, [name])
-        .where("_date_lead > 0 OR _pooled_date_lead > 0")
-        .selectExpr(*column_keys, f"_day_lead + {_POOLED_WEIGHT} * _pooled_vote > 0 AS _day_first")
-    )
-
-    for month_format, day_format in _RIVAL_FORMATS:
-        reading[month_format] = F.when(~F.col("_day_first"), reading[month_format])
-        reading[day_format] = F.when(F.col("_day_first"), reading[day_format])
-    dates = join_lookup(values, materialize(date_columns, "columns"), column_keys)
-    return compute_once(dates, _readings=readings).select(
-        *map(quoted, values.columns),
-        F.coalesce(*(F.when(F.isnotnull(time), each) for each, time in reading.items())).alias("date_format"),
-        F.coalesce(*reading.values()).alias("parsed_at"),
-    )

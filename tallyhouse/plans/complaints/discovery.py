@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import field_value, split_fields
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.csv_pieces import dialect_of, share_out
-from tallyhouse.operators.csv_records import detect_dialects, detect_headers, file_cells, file_records
-from tallyhouse.operators.inference import LENIENT_PARSERS, apply_types, column_types, guess_dates, infer_types
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.csv_records import (
+    file_cells,
+    share_out,
+    united_names,
+    united_records,
+    with_dialect,
+    with_header,
+    with_records,
+)
+from tallyhouse.operators.date_columns import guess_dates
+from tallyhouse.operators.inference import LENIENT_PARSERS, apply_types, column_types, infer_types, is_typed
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.complaints.ingest import Exports, open_exports
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_files import with_file_text
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
 
 DETECTED_TABLE = "complaints_detected"
 UNREADABLE = "unreadable_values"
 
-# Files with more different column names than this do not form one table.
-MAX_COLUMNS = 1_000
-
 _ORIGIN = ["file_id", "record_no"]
 
 
@@ -34,8 +36,7 @@ def infer_export_types(files: DataFrame) -> DataFrame:
 
 def parse_export_dates(files: DataFrame) -> DataFrame:
     """Every value of every file's date columns, with the format guessed for it and its time."""
-    values = file_cells(share_out(files)).dropna(subset="raw_value")
-    return guess_dates(values, ["file_id", "col_position"], "column_name", "raw_value")
+    return guess_dates(_parsed(files))
 
 
 @scratch_scope()
@@ -47,29 +48,41 @@ def ingest_unknown_layout(exports: Exports, warehouse: Warehouse, agreement: flo
     its row, in the JSON object ``unreadable_values``. Beside the table go ``_layouts`` with what was
     detected per file, and ``_ragged_records`` with the records of the wrong width.
     """
-    pieces = share_out(_with_dialects(warehouse, exports))
-    layouts = _name_columns(materialize(detect_headers(pieces), "layouts"))
-    layouts = warehouse.table(f"{DETECTED_TABLE}_layouts").replace(layouts)
-    names = _table_columns(layouts)
-    texts = materialize(_text_table(pieces, layouts, names), "texts")
-
-    complete = texts.where(F.isnull("_ragged")).drop("_ragged")
-    types = column_types(complete.drop(*_ORIGIN), LENIENT_PARSERS, agreement) if names else {}
-    ragged = texts.dropna(subset="_ragged").selectExpr(*_ORIGIN, "_ragged AS record")
-    table, _ = run_together(
+    files = _with_header_verdict(_parsed(open_exports(warehouse.spark, exports)))
+    files = _name_columns(materialize(files, "files"))
+    names = united_names(files)
+    below_header = F.expr("slice(records, if(has_header, 2, 1), size(records))")
+    texts = united_records(files, names, below_header, F.col("file_id"), F.col("place").alias("record_no"))
+    types = column_types(texts.drop(*_ORIGIN), LENIENT_PARSERS, agreement) if names else {}
+
+    ragged = files.select("file_id", F.posexplode(below_header["ragged"])).where("col IS NOT NULL")
+    ragged = ragged.selectExpr("file_id", "pos + 1L AS record_no", "col AS record")
+    table, *_ = run_together(
         warehouse.spark,
-        lambda: warehouse.table(DETECTED_TABLE).replace(_typed_table(complete, types)),
+        lambda: warehouse.table(DETECTED_TABLE).replace(_typed_table(texts, types)),
+        lambda: warehouse.table(f"{DETECTED_TABLE}_layouts").replace(files.drop("records")),
         lambda: warehouse.table(f"{DETECTED_TABLE}_ragged_records").replace(ragged),
     )
     return table
 
 
-def _with_dialects(warehouse: Warehouse, exports: Exports) -> DataFrame:
-    """For detection, large files are cut as if they had the usual dialect. They are then opened anew in their own."""
-    dialects = materialize(detect_dialects(share_out(open_exports(warehouse.spark, exports))), "dialects")
-    if isinstance(exports, DataFrame):
-        return exports.select("file_id", "csv_text").join(dialects, "file_id")
-    return with_file_text(dialects, exports)
+def _parsed(files: DataFrame) -> DataFrame:
+    return with_records(with_header(with_dialect(share_out(files))))
+
+
+def _with_header_verdict(files: DataFrame) -> DataFrame:
+    """Add ``has_header``.
+
+    The first record is a header if it holds no number or date and none of its fields recurs below it, other than in
+    a repeat of the whole record.
+    """
+
+    def repeats_a_name(record: Column) -> Column:
+        same = F.zip_with(record.fields, "header", lambda field, name: F.when(name != "", name == field))
+        return F.size(F.array_intersect(same, F.lit([True, False]))) == 2
+
+    recurs = F.coalesce(F.exists("records", repeats_a_name), F.lit(False))
+    return files.withColumn("has_header", ~(F.exists("header", is_typed) | recurs))
 
 
 def _name_columns(layouts: DataFrame) -> DataFrame:
@@ -79,9 +92,11 @@ def _name_columns(layouts: DataFrame) -> DataFrame:
     """
     own = layouts.withColumns({"width": F.array_size("header"), "header": F.when(F.col("has_header"), F.col("header"))})
     headers = own.dropna(subset="header").groupBy("width", "header").count()
-    usual = headers.groupBy("width").agg(F.min_by("header", F.struct(F.negative("count"), "header")).alias("usual"))
-    header = F.coalesce("header", "usual", F.array_repeat(F.lit(""), F.col("width")))
-    named = compute_once(join_lookup(own, usual, ["width"], "left"), _plain=F.transform(header, _plain_name))
+    usual = headers.groupBy("width").agg(F.min_by("header", F.struct(F.negative("count"), "header")).alias("header"))
+    # There is at most one header for each width that the table's own allows.
+    by_width = usual.agg(F.map_from_entries(F.collect_list(F.struct("width", "header")))).scalar()
+    header = F.coalesce("header", F.try_element_at(by_width, "width"), F.array_repeat(F.lit(""), F.col("width")))
+    named = compute_once(compute_once(own, usual=header), _plain=F.transform("usual", _plain_name))
 
     def distinct_name(name: Column, index: Column) -> Column:
         so_far = F.concat(F.lit([*_ORIGIN, UNREADABLE]), F.slice("_plain", 1, index + 1))
@@ -96,30 +111,6 @@ def _plain_name(field: Column, index: Column) -> Column:
     return F.coalesce(F.nullif(words, F.lit("")), F.concat_ws("_", F.lit("column"), index + 1))
 
 
-def _table_columns(layouts: DataFrame) -> list[str]:
-    """All column names, in the order of their mean position in the files."""
-    positions = layouts.select(F.posexplode("column_names")).groupBy("col").agg(F.avg("pos").alias("pos"))
-    names = [row.col for row in positions.orderBy("pos", "col").take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files have over {MAX_COLUMNS} different columns and do not form one table")
-    return names
-
-
-def _text_table(files: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
-    """One text column per name. ``_ragged`` holds the raw record if its width is wrong."""
-    wanted = F.lit(names).cast("array<string>")
-    positions = F.transform(wanted, lambda name: F.array_position("column_names", name).cast("int"))
-    shapes = layouts.select("file_id", "has_header", "width", "column_names")
-    described = compute_once(join_lookup(files, shapes, ["file_id"]), positions=positions)
-    records = file_records(described).where("record_no > 0 OR NOT has_header")
-    return compute_once(records, fields=split_fields("record", *dialect_of(files))).select(
-        "file_id",
-        F.expr("record_no + if(has_header, 0, 1) AS record_no"),
-        F.expr("if(size(fields) = width, NULL, record) AS _ragged"),
-        *(field_value("fields", F.get("positions", place)).alias(name) for place, name in enumerate(names)),
-    )
-
-
 def _typed_table(texts: DataFrame, types: dict[str, str]) -> DataFrame:
     typed = apply_types(texts.withColumn("_texts", F.struct("*")), types, LENIENT_PARSERS)
     lost = [F.when(F.isnull(quoted(name)), F.col("_texts")[name]).alias(name) for name in sorted(types)]

@@ -6,24 +6,24 @@ has as many fields as its header. Every job records both next to its result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import split_fields
-from tallyhouse.operators.csv_pieces import FIRST_RECORD, first_pieces, share_out
-from tallyhouse.operators.csv_records import file_records, with_header
+from tallyhouse.functions.csv_text import split_fields, split_records
+from tallyhouse.operators.csv_records import file_records, share_out, with_header
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.tuning import compute_once
-from tallyhouse.plans.complaints.schema import FIELDS, ID, POSITION, REQUIRED_HEADERS, complaint_year
+from tallyhouse.plans.complaints.schema import FIELDS, ID, POSITION, REQUIRED_HEADERS, YEAR, complaint_year
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_files import list_files, with_file_text
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.text_files import TextFolder
 
 COMPLAINTS_TABLE = "complaints"
+ORIGINS_TABLE = "complaints_origins"
 REFUSED_FILES_TABLE = "complaints_refused_files"
 QUARANTINED_RECORDS_TABLE = "complaints_quarantined_records"
 SUMMARY_TABLE = "complaints_export_summary"
@@ -31,14 +31,16 @@ SUMMARY_CHECK_TABLE = "complaints_export_summary_check"
 
 Exports = DataFrame | str
 
+_ORIGIN = ["file_id", "record_no"]
 _POSITIONS_PER_FILE = 2**36
 
+# Numbers this high were not reached by counting, and may leave no room to count on.
+_SENTINELS = 2**62
+
 
 def open_exports(spark: SparkSession, exports: Exports, first_id: int = 1) -> DataFrame:
     """The exports as a frame. The files of a folder keep their ``file_name`` and are numbered by it."""
-    if isinstance(exports, DataFrame):
-        return exports
-    return with_file_text(assign_row_id(list_files(spark, exports), ["file_name"], "file_id", first_id), exports)
+    return exports if isinstance(exports, DataFrame) else TextFolder(spark, exports).numbered(first_id)
 
 
 def stored_complaints(warehouse: Warehouse) -> DataFrame:
@@ -51,7 +53,7 @@ def stored_complaints(warehouse: Warehouse) -> DataFrame:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Per file: ``column_count``, the sorted ``missing_columns``, ``extra_count`` and whether it ``passed``."""
-    return _with_verdict(first_pieces(files)).drop("csv_text", "header")
+    return _with_verdict(files).drop("csv_text", "header")
 
 
 def resent_files(files: DataFrame) -> DataFrame:
@@ -73,38 +75,41 @@ def resent_files(files: DataFrame) -> DataFrame:
 @scratch_scope()
 def ingest_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Create or replace the complaints table from the exports and return it as read back."""
-    files = open_exports(warehouse.spark, exports)
-    records = _parse(files)
-    accepted = records.where("complete").select("file_id", "record_no", *FIELDS)
-    return _with_reports(lambda: warehouse.table(COMPLAINTS_TABLE).replace(accepted), files, records, warehouse)
+    parsed = _parse(open_exports(warehouse.spark, exports))
+    return _with_reports(lambda: warehouse.table(COMPLAINTS_TABLE).replace(_accepted(parsed)), parsed, warehouse)
 
 
 @scratch_scope()
 def append_new_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
-    """Append all records whose id the complaints table lacks, and return them as read back.
+    """Append all records whose id the complaints table lacks, and return them as read back, with their origin.
 
-    A record without an id could not be recognized in a second run, so it is set aside too. The
-    files of a folder are numbered on from the stored ones.
+    A record without an id could not be recognized in a second run, so it is set aside too. New rows arrive after
+    all stored ones: they are numbered on from the highest ``row_pos``, and ``complaints_origins`` says which file
+    each came from. In a table built by :func:`ingest_exports`, the files of a folder are numbered on instead.
     """
     table = warehouse.table(COMPLAINTS_TABLE)
     stored = table.read()
-    last_id = None if isinstance(exports, DataFrame) else stored.agg(F.max("file_id")).first()[0]
-    files = open_exports(warehouse.spark, exports, (last_id or 0) + 1)
-    records = _parse(files)
-    identified = records.where(f"complete AND {ID} IS NOT NULL").select("file_id", "record_no", *FIELDS)
-    unseen = join_lookup(identified, stored.select(ID).distinct(), [ID], "left_anti")
-    new_rows = stored.limit(0).unionByName(unseen, allowMissingColumns=True)
-    return _with_reports(lambda: table.append(new_rows), files, records, warehouse, require_id=True)
+    positioned = POSITION in stored.columns
+    counter = F.col(POSITION if positioned else "file_id")
+    [last] = stored.where(counter < _SENTINELS).agg(F.zeroifnull(F.max(counter))).first()
+    parsed = _parse(open_exports(warehouse.spark, exports, 1 if positioned else last + 1), require_id=True)
+    unseen = join_lookup(_accepted(parsed), stored.select(ID).distinct(), [ID], "left_anti")
+
+    def append_with_positions() -> DataFrame:
+        placed = assign_row_id(unseen, _ORIGIN, POSITION, last + 1)
+        appended = table.append(stored.limit(0).unionByName(placed, allowMissingColumns=True)).drop(*_ORIGIN)
+        return warehouse.table(ORIGINS_TABLE).append(placed.select(POSITION, *_ORIGIN)).join(appended, POSITION)
+
+    return _with_reports(append_with_positions if positioned else lambda: table.append(unseen), parsed, warehouse)
 
 
 @scratch_scope()
 def summarize_exports(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Write the complaint counts per known year, and whether they add up to the accepted records."""
-    files = open_exports(warehouse.spark, exports)
-    records = _parse(files)
+    parsed = _parse(open_exports(warehouse.spark, exports), [ID, YEAR])
     counts = [F.count(ID).alias("complaint_count"), F.count("*").alias("records")]
-    by_year = records.where("complete").groupBy(complaint_year()).agg(*counts)
-    by_year = _with_reports(lambda: materialize(by_year, "years"), files, records, warehouse)
+    by_year = _accepted(parsed).groupBy(complaint_year()).agg(*counts)
+    by_year = _with_reports(lambda: materialize(by_year, "years"), parsed, warehouse)
 
     summary = by_year.dropna(subset="complaint_year").drop("records").orderBy("complaint_year")
     check = by_year.selectExpr(
@@ -133,30 +138,34 @@ def _with_verdict(files: DataFrame) -> DataFrame:
     return with_header(files).withColumns(verdict)
 
 
-def _parse(files: DataFrame) -> DataFrame:
-    """Every record of the accepted files: its raw text, whether it is ``complete``, and its fields by name."""
+def _parse(files: DataFrame, wanted: Sequence[str] = FIELDS, require_id: bool = False) -> DataFrame:
+    """Parse every file once, and store a row for each record and for each ``refused`` file.
+
+    A record has its wanted fields and, if it is set aside, a ``reason`` and its raw text.
+    """
     positions = F.transform(F.lit(list(REQUIRED_HEADERS)), lambda name: F.array_position("header", name).cast("int"))
-    accepted = compute_once(_with_verdict(share_out(files)).where("passed"), positions=positions)
-    records = file_records(accepted.select("file_id", FIRST_RECORD, "column_count", "positions", "csv_text"))
-    values = [f"nullif(get(fields, positions[{place}] - 1), '') AS {name}" for place, name in enumerate(FIELDS)]
-    return compute_once(records.where("record_no > 0"), fields=split_fields("record")).selectExpr(
-        "file_id", "record_no", "record", "size(fields) = column_count AS complete", *values
-    )
+    judged = _with_verdict(share_out(files))
+    refused = F.when(~F.col("passed"), F.struct(*judged.drop("csv_text", "header", "passed").columns))
+    listed = F.posexplode_outer(F.when(F.col("passed"), split_records("csv_text"))).alias("record_no", "record")
+    records = compute_once(judged, positions=positions, refused=refused)
+    records = records.select("file_id", "refused", "column_count", "positions", listed).where("NOT record_no <=> 0")
+    values = {name: F.expr(f"nullif(get(fields, positions[{FIELDS.index(name)}] - 1), '')") for name in wanted}
+    reason = F.when(F.size("fields") != F.col("column_count"), "field_count")
+    if require_id:
+        reason = reason.when(F.isnotnull("record") & F.isnull(ID), "id_missing")
+    parsed = compute_once(records, fields=split_fields("record")).withColumns(values).withColumn("reason", reason)
+    kept = ["file_id", "bigint(record_no) AS record_no", *wanted, "refused", "nvl2(reason, record, NULL) AS record"]
+    return materialize(parsed.selectExpr(*kept, "reason"), "records")
+
 
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where("record_no IS NOT NULL AND reason IS NULL").drop("refused", "record", "reason")
 
-def _with_reports(
-    action: Callable[[], DataFrame],
-    files: DataFrame,
-    records: DataFrame,
-    warehouse: Warehouse,
-    require_id: bool = False,
-) -> DataFrame:
+
+def _with_reports(action: Callable[[], DataFrame], parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Run a job's main action while writing its refused files and quarantined records."""
-    refused = check_headers(files).where("NOT passed").drop("passed")
-    reason = F.when(~F.col("complete"), "field_count")
-    if require_id:
-        reason = reason.when(F.isnull(ID), "id_missing")
-    set_aside = records.select("file_id", "record_no", "record", reason.alias("reason")).dropna(subset="reason")
+    refused = parsed.where("record_no IS NULL").select("refused.*")
+    set_aside = parsed.where("reason IS NOT NULL").select(*_ORIGIN, "record", "reason")
     result, _, _ = run_together(
         warehouse.spark,
         action,

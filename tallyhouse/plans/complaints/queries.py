@@ -52,8 +52,7 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up a copy of the stored complaints with the exported records of unseen ids; return those."""
     warehouse = Warehouse.scratch(spark)
-    stored = _complaints(spark, data_dir).selectExpr("*", "bigint(NULL) AS file_id", "bigint(NULL) AS record_no")
-    warehouse.table(ingest.COMPLAINTS_TABLE).replace(stored)
+    warehouse.table(ingest.COMPLAINTS_TABLE).replace(_complaints(spark, data_dir))
     return ingest.append_new_exports(_exports(spark, data_dir), warehouse).select("file_id", *FIELDS)
 
 
@@ -72,6 +71,11 @@ def guess_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.parse_export_dates(_exports(spark, data_dir))
 
 
+def office_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the dates in the exports of other offices, each of which has its own delimiter and date format."""
+    return discovery.parse_export_dates(read_dataset(spark, data_dir, "office_files"))
+
+
 def ingest_unknown_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a typed table from the exports, detecting delimiter, quoting, header and types."""
     return discovery.ingest_unknown_layout(_exports(spark, data_dir), Warehouse.scratch(spark))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import normalize_category, trim_strings
+from tallyhouse.functions.names import quoted
+from tallyhouse.operators.cleaning import coerce_numeric, normalize_category, trim_strings
 from tallyhouse.operators.filtering import filter_any_column, matches_texts
+from tallyhouse.operators.inference import column_types
 from tallyhouse.operators.numbering import assign_row_id, rows_at_positions
 from tallyhouse.operators.paging import is_shallow, paginate
 from tallyhouse.sources.csv_files import scan_csv
@@ -20,6 +23,9 @@ RECORDS_TABLE = "mortality"
 POSITION = "row_pos"
 ID = "id"
 
+INTEGER_COLUMNS = (POSITION, "district_id", "report_year")
+TEXT_COLUMNS = ("leading_cause", "sex", "race_ethnicity", "deaths", "death_rate", "age_adjusted_death_rate")
+
 # The abbreviations of the sex column, matched in any case.
 SEX_SYNONYMS = {"M": "Male", "F": "Female"}
 
@@ -42,11 +48,18 @@ def number_records(raw: DataFrame) -> DataFrame:
 def publish_records(raw: DataFrame | str, warehouse: Warehouse, multi_line: bool = True) -> DataFrame:
     """Replace the records table, from a frame with ``row_pos`` or from CSV files, and return it as read back.
 
-    Clear ``multi_line`` if no field holds a line break, which makes a large file much cheaper to read.
+    CSV text is kept as delivered, so ``07`` and ``NA`` stay what they are. Files without a ``row_pos`` are numbered
+    in their own order. Clear ``multi_line`` if no field holds a line break, so that a large file can be split.
     """
-    if not isinstance(raw, DataFrame):
-        raw = scan_csv(warehouse.spark, raw, multi_line=multi_line, position=POSITION)
-    return warehouse.table(RECORDS_TABLE).replace(number_records(raw))
+    if isinstance(raw, DataFrame):
+        return warehouse.table(RECORDS_TABLE).replace(number_records(raw))
+    scan = partial(scan_csv, warehouse.spark, raw, infer_types=False, missing_tokens=(), multi_line=multi_line)
+    texts = scan()
+    if POSITION in texts.columns:
+        numbered = number_records(_with_integers(texts))
+    else:
+        numbered = clean_records(_with_integers(scan(position=POSITION))).withColumn(ID, F.col(POSITION))
+    return warehouse.table(RECORDS_TABLE).replace(numbered)
 
 
 def records_with_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
@@ -92,6 +105,14 @@ def list_records(
     return emit(find_records(records, filters, offset, limit), output, [ID], output_format, sorted_by_numbering)
 
 
+def _with_integers(texts: DataFrame) -> DataFrame:
+    """Type the known integer columns, and any unknown one whose every value is an integer in its plainest form."""
+    unknown = [name for name in texts.columns if name not in (*INTEGER_COLUMNS, *TEXT_COLUMNS)]
+    plain = {"integer": lambda text: F.when(F.col(text).try_cast("bigint").cast("string") == F.col(text), True)}
+    inferred = column_types(texts.select(*map(quoted, unknown)), plain) if unknown else {}
+    return coerce_numeric(texts, [name for name in texts.columns if name in (*INTEGER_COLUMNS, *inferred)], whole=True)
+
+
 def _number_matches(raw: DataFrame, wanted: Mapping[str, object], first: int | None, last: int | None) -> DataFrame:
     """The matching raw records between two positions, with ids. Of all others only the position is shuffled."""
     cleaned = clean_records(raw.withColumn("_raw", F.struct("*")))

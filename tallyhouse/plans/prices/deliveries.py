@@ -1,32 +1,29 @@
-"""Vintages delivered as whole CSV files.
-
-A delivery folder holds the files and a ``manifest.csv`` that announces them, with the columns
-``file_id``, ``series_id``, ``release_date``, ``arrived_at`` and ``file_name``.
-"""
+"""Vintages delivered as whole CSV files, in a folder or as the rows of a table."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import field_value, split_fields
-from tallyhouse.functions.dates import Moment, day_literal
+from tallyhouse.functions.csv_text import split_fields, split_records
+from tallyhouse.functions.dates import Moment, as_datetime, day_literal
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import header_name, strip
-from tallyhouse.operators.csv_pieces import FIRST_RECORD, first_pieces, share_out
-from tallyhouse.operators.csv_records import file_records, with_header
-from tallyhouse.operators.joins import join_by_id
-from tallyhouse.operators.tuning import compute_once
-from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_finding, summarize_vintages, vintage_label
-from tallyhouse.sources.csv_files import with_file_text
+from tallyhouse.operators.csv_records import with_header
+from tallyhouse.operators.tuning import compute_once, spread
+from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_finding, vintage_label
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.text_files import TextFolder
 
 UNREADABLE_FILES_TABLE = "cpi_unreadable_files"
 
 MANIFEST_NAME = "manifest.csv"
+RELEASE_MAP_SCHEMA = "series_id bigint, release_date date, file_name string"
 _ANNOUNCED = "file_id bigint, series_id bigint, release_date date, arrived_at timestamp_ntz"
 MANIFEST_SCHEMA = f"{_ANNOUNCED}, file_name string"
 FILES_SCHEMA = f"{_ANNOUNCED}, csv_text string"
@@ -34,63 +31,104 @@ FILES_SCHEMA = f"{_ANNOUNCED}, csv_text string"
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Vintage files or their pieces, one per row, with a null ``csv_text`` for a file that is missing."""
+    """Vintage files, one per row, with a null ``csv_text`` for a file that is missing."""
 
     files: DataFrame
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Deliveries:
-        """The files that a folder's manifest announces, under their ``file_name``."""
-        manifest = spark.read.csv(
-            f"{folder}/{MANIFEST_NAME}", MANIFEST_SCHEMA, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-        )
-        return cls(with_file_text(manifest, folder))
-
-    @property
-    def _file_columns(self) -> list[str]:
-        return self.files.drop("csv_text", FIRST_RECORD).columns
-
     def headers(self) -> DataFrame:
         """Each file's normalized ``header_names`` and the ``outcome``: ``ok``, or why it cannot be read."""
-        checked = _check_header(first_pieces(self.files)).withColumn("header_names", F.array_join("names", ","))
+        checked = _check_header(self.files).withColumn("header_names", F.array_join("names", ","))
         return checked.drop("csv_text", "names")
 
+    def parsed(self) -> DataFrame:
+        """Each file with the ``outcome`` of its header and, in place of its text, the array of its ``lines``."""
+
+        def line(fields: Column) -> Column:
+            month, value = (F.get(fields, F.col(f"{name}_at") - 1) for name in ("date", "cpi"))
+            return F.struct(F.when(month != "", strip(month)).alias("dates"), to_number(value).alias("cpi"))
+
+        positions = {f"{name}_at": F.array_position("names", name).cast("int") for name in ("date", "cpi")}
+        checked = compute_once(_check_header(spread(self.files, uneven_rows=True)), **positions)
+        records = F.filter(split_records("csv_text"), lambda _, place: place > 0)
+        lines = F.when(F.col("outcome") == "ok", F.transform(F.transform(records, lambda r: split_fields(r)), line))
+        return compute_once(checked, lines=lines).drop("csv_text", "names", *positions)
+
     def lines(self) -> DataFrame:
         """``dates`` and ``cpi`` of every line of the readable files, with the file's other columns."""
-        positions = {f"{name}_at": F.array_position("names", name).cast("int") for name in ("date", "cpi")}
-        checked = _check_header(share_out(self.files))
-        readable = compute_once(checked.where("outcome = 'ok'"), **positions)
-        records = compute_once(file_records(readable).where("record_no > 0"), fields=split_fields("record"))
-        return records.select(
-            *self._file_columns,
-            strip(field_value("fields", F.col("date_at"))).alias("dates"),
-            to_number(field_value("fields", F.col("cpi_at"))).alias("cpi"),
-        )
+        return _lines_of(self.parsed())
 
     def vet(self) -> Snapshot:
-        """Judge every file by its header and keys: the lines of the sound ones, and an outcome per file."""
-        lines = materialize(self.lines(), "lines")
-        outcome = F.when(F.col("outcome") == "ok", key_finding()).otherwise(F.col("outcome"))
-        report = self.headers().join(summarize_vintages(lines, "file_id"), "file_id", "left")
-        report = report.select(*self._file_columns, vintage_label(), outcome.alias("outcome"))
-        report = materialize(report, "files")
-        sound = join_by_id(lines, report.where("outcome <> 'ok'"), "file_id", "left_anti")
-        return Snapshot(sound.select("*", vintage_label()), report)
+        """Judge every file by its header and keys, within its own row: the sound files' lines, and all outcomes."""
+        counts = {
+            "line_count": F.size("lines"),
+            "filled_keys": F.size(F.array_compact("lines.dates")),
+            "distinct_keys": F.size(F.array_distinct("lines.dates")),
+        }
+        outcome = F.when(F.col("outcome") == "ok", key_finding()).otherwise(F.col("outcome")).alias("outcome")
+        files = self.parsed().withColumns(counts)
+        files = materialize(files.select(*self.files.drop("csv_text").columns, vintage_label(), outcome, "lines"), "files")
+        return Snapshot(_lines_of(files), files.drop("lines"))
 
     def as_of(self, pull_date: Moment) -> Snapshot:
         """Of two files for one release the higher ``file_id`` counts. Only the chosen files are parsed."""
-        released = F.when(F.col("release_date") <= day_literal(pull_date), F.struct("release_date", "file_id"))
-        chosen = self.files.groupBy("series_id").agg(F.max(released)["file_id"].alias("file_id"))
-        vetted = Deliveries(self.files.join(chosen, "file_id", "left_semi")).vet()
-        unreleased = chosen.where(F.isnull("file_id")).withColumn("outcome", F.lit("no_release"))
-        report = vetted.report.unionByName(unreleased, allowMissingColumns=True)
-        return Snapshot(vetted.rows.select(*KEY, "cpi", "source_vintage"), report)
+        chosen = _latest_files(self.files.select("series_id", "release_date", "file_id"), pull_date)
+        return _snapshot(chosen, Deliveries(self.files.join(chosen, "file_id", "left_semi")))
+
+
+@dataclass(frozen=True)
+class DeliveryFolder:
+    """A folder of vintage files, and ``releases`` with the ``series_id``, ``release_date`` and ``file_name`` of each."""
+
+    path: str
+    releases: DataFrame
+
+    @classmethod
+    def of_series(cls, spark: SparkSession, path: str, names: Mapping[Moment, str], series_id: int = 1) -> DeliveryFolder:
+        """The files of a single series, by release date."""
+        days = [as_datetime(day).date() for day in names]
+        releases = pa.table({"series_id": [series_id] * len(days), "release_date": days, "file_name": [*names.values()]})
+        return cls(path, spark.createDataFrame(releases, RELEASE_MAP_SCHEMA))
+
+    @classmethod
+    def announced_in(cls, spark: SparkSession, path: str, release_map: str | None = None) -> DeliveryFolder:
+        """The files that a CSV release map names, or else the folder's ``manifest.csv``, which adds ids and arrivals."""
+        listing, schema = (release_map, RELEASE_MAP_SCHEMA) if release_map else (f"{path}/{MANIFEST_NAME}", MANIFEST_SCHEMA)
+        return cls(path, spark.read.csv(listing, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST"))
+
+    def open(self, releases: DataFrame | None = None) -> Deliveries:
+        """The files of some releases, or of all."""
+        wanted = self.releases if releases is None else releases
+        return Deliveries(TextFolder(wanted.sparkSession, self.path).with_texts(wanted))
+
+    def as_of(self, pull_date: Moment) -> Snapshot:
+        """The choice is made from the releases alone, and no other file is opened."""
+        chosen = _latest_files(self.releases, pull_date)
+        return _snapshot(chosen, self.open(chosen.dropna(subset="release_date")))
 
 
 def read_deliveries(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Record the files that are missing or have an unusable header, and return the lines of the others."""
-    warehouse.table(UNREADABLE_FILES_TABLE).replace(deliveries.headers().where("outcome <> 'ok'"))
-    return deliveries.lines()
+    parsed = materialize(deliveries.parsed(), "files")
+    warehouse.table(UNREADABLE_FILES_TABLE).replace(parsed.where("outcome <> 'ok'").drop("lines"))
+    return _lines_of(parsed)
+
+
+def _lines_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where("outcome = 'ok'").select("*", F.inline("lines")).drop("outcome", "lines")
+
+
+def _latest_files(releases: DataFrame, pull_date: Moment) -> DataFrame:
+    """Each series' row with the latest release by the day, then with the greatest other values; nulls if it has none."""
+    details = F.struct("release_date", *releases.drop("series_id", "release_date").columns)
+    latest = F.max(F.when(F.col("release_date") <= day_literal(pull_date), details)).alias("latest")
+    return releases.groupBy("series_id").agg(latest).select("series_id", "latest.*")
+
+
+def _snapshot(chosen: DataFrame, deliveries: Deliveries) -> Snapshot:
+    vetted = deliveries.vet()
+    unreleased = chosen.where(F.isnull("release_date")).withColumn("outcome", F.lit("no_release"))
+    report = vetted.report.unionByName(unreleased, allowMissingColumns=True)
+    return Snapshot(vetted.rows.select(*KEY, "cpi", "source_vintage"), report)
 
 
 def _check_header(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Moment
+from tallyhouse.functions.dates import Moment, as_datetime
 from tallyhouse.operators.merging import changed_rows, compare_snapshots, stamp_lineage
 from tallyhouse.operators.numbering import assign_row_id
 from tallyhouse.operators.ranking import tail_summary
@@ -83,10 +83,16 @@ def load(
     ``append`` never revises a stored month, ``trunc`` makes each series equal its vintage, and ``inc``
     overwrites the months of the vintage but keeps withdrawn ones.
     """
-    name = TABLE_OF_METHOD[require_method(method)]
-    snapshot = _pull(source, pull_date)
-    rows = load_sound_rows(series_table(warehouse, name), snapshot.stamped(loaded_at), method)
-    return LoadResult(rows, warehouse.table(f"{name}_report").replace(snapshot.report))
+    return _load_snapshot(require_method(method), _pull(source, pull_date), warehouse, loaded_at)
+
+
+@scratch_scope()
+def load_all(source: VintageSource, warehouse: Warehouse, pull_date: Moment, loaded_at: Moment | None = None) -> LoadResult:
+    """Read the current vintages once, and :func:`load` them into all three tables, each by its own method."""
+    snapshot, moment = _pull(source, pull_date), as_datetime(loaded_at)
+    jobs = [partial(_load_snapshot, method, snapshot, warehouse, moment) for method in TABLE_OF_METHOD]
+    first, *_ = run_together(warehouse.spark, *jobs)
+    return LoadResult(read_tables(warehouse), first.report)
 
 
 @scratch_scope()
@@ -143,6 +149,12 @@ def show_table(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.table(f"{name}_listing").replace(listing)
 
 
+def _load_snapshot(method: str, snapshot: Snapshot, warehouse: Warehouse, loaded_at: Moment | None) -> LoadResult:
+    name = TABLE_OF_METHOD[method]
+    rows = load_sound_rows(series_table(warehouse, name), snapshot.stamped(loaded_at), method)
+    return LoadResult(rows, warehouse.table(f"{name}_report").replace(snapshot.report))
+
+
 def _pull(source: VintageSource, pull_date: Moment) -> Snapshot:
     snapshot = source.as_of(pull_date)
     if snapshot.report.where("outcome <> 'no_release'").isEmpty():

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import Moment
+from tallyhouse.operators.cleaning import normalize_series
 from tallyhouse.operators.merging import new_keys
 from tallyhouse.operators.paging import fetch_ordered
 from tallyhouse.operators.ranking import tail_summary
@@ -210,13 +211,12 @@ def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading the delivered files, hold the first new value in each against the stored series' trend."""
-    delivered = _deliveries(spark, data_dir).lines().select("file_id", *KEY, "cpi")
-    return trends.check_against_forecast(_store(spark, data_dir), delivered)
+    return trends.check_against_forecast(_store(spark, data_dir), _deliveries(spark, data_dir).parsed())
 
 
 def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line with its month stripped and its value as a number."""
-    return _catalog(spark, data_dir).lines()
+    """Every delivered line reduced to its stripped month and its value as a number."""
+    return normalize_series(_catalog(spark, data_dir).raw_lines, key="date_text", value="cpi_text")
 
 
 def current_vintages(spark: SparkSession, data_dir: str, pull_date: Moment = PULL_DATE) -> DataFrame:

@@ -248,7 +248,7 @@ SELECT series_id, count(*) AS point_count, exp(regr_slope(ln(cpi), month)) AS mo
        exp(regr_intercept(ln(cpi), month) + regr_slope(ln(cpi), month) * (max(month) + 1)) AS forecast_cpi
 FROM positive GROUP BY series_id HAVING count(*) >= 3"""
 
-NORMALIZED_LINES = f"WITH {_VINTAGES} SELECT * FROM lines"
+NORMALIZED_LINES = f"WITH {_VINTAGES} SELECT dates, cpi FROM lines"
 
 CURRENT_VINTAGES = f"WITH {_SNAPSHOTS} SELECT * FROM new"
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import is_period, month_index, period_text
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.prices.vintages import KEY
 
 MIN_TREND_POINTS = 3
@@ -61,15 +62,35 @@ def trend_forecast(stored: DataFrame) -> DataFrame:
     )
 
 
-def check_against_forecast(stored: DataFrame, delivered: DataFrame, tolerance_percent: float = 5.0) -> DataFrame:
-    """The delivered lines for each stored series' next month, with their distance from its forecast.
+def check_against_forecast(stored: DataFrame, files: DataFrame, tolerance_percent: float = 5.0) -> DataFrame:
+    """Hold each parsed file's first month after its stored series against a forecast, and give a ``verdict``.
 
-    A value that is missing or further off than the tolerance is not ``plausible``: it may be rebased or mistyped.
+    The forecast carries the last stored value on at the series' fitted growth, and the tolerance widens with the root
+    of the months in between. A value beyond it is ``implausible``: it may be rebased or mistyped. Every file gets a
+    row; the other verdicts are ``plausible``, ``no_value``, ``no_new_month``, ``no_history`` and ``unreadable``.
     """
-    forecasts = trend_forecast(stored).selectExpr("series_id", "next_dates AS dates", "forecast_cpi")
-    off_percent = (F.try_divide("cpi", "forecast_cpi") - 1) * 100
-    plausible = F.coalesce(F.abs(off_percent) <= tolerance_percent, F.lit(False))
-    return join_lookup(delivered, forecasts, KEY).withColumns({"off_percent": off_percent, "plausible": plausible})
+    anchors = _positive_values(stored).groupBy("series_id").agg(
+        F.max("month").alias("last_month"),
+        F.max_by("cpi", "month").alias("last_cpi"),
+        F.zeroifnull(F.regr_slope(F.log("cpi"), "month")).alias("slope"),
+    )
+    later = F.filter("lines", lambda line: is_period(line.dates) & (line.dates > period_text(F.col("last_month"))))
+    firsts = compute_once(join_lookup(files, anchors, ["series_id"], "left"), first=F.array_min(later))
+    months_ahead = month_index("dates") - F.col("last_month")
+    verdict = (
+        F.when(F.isnull("lines"), "unreadable")
+        .when(F.isnull("last_month"), "no_history")
+        .when(F.isnull("dates"), "no_new_month")
+        .when(F.isnull("cpi"), "no_value")
+        .when(F.abs("off_percent") <= tolerance_percent * F.sqrt(months_ahead), "plausible")
+        .otherwise("implausible")
+    )
+    return (
+        firsts.select("*", "first.*")
+        .withColumn("forecast_cpi", F.col("last_cpi") * F.exp(F.col("slope") * months_ahead))
+        .withColumn("off_percent", (F.try_divide("cpi", "forecast_cpi") - 1) * 100)
+        .select("file_id", *KEY, "cpi", "forecast_cpi", "off_percent", verdict.alias("verdict"))
+    )
 
 
 def _monthly(stored: DataFrame) -> DataFrame:

@@ -1,27 +1,22 @@
-"""Reading CSV files: as one table when they share a header, or one by one when each needs a verdict."""
+"""Reading CSV files that share a header as one table, with Spark's own streaming reader at every size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import unquote
+import re
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.csv_text import field_value, split_fields
+from tallyhouse.functions.csv_text import header_delimiter
 from tallyhouse.functions.names import named, quoted
 from tallyhouse.operators.cleaning import normalize_series
-from tallyhouse.operators.csv_pieces import FIRST_RECORD, dialect_of, first_pieces, pieces_from_lines
-from tallyhouse.operators.csv_records import file_records, with_header
 from tallyhouse.operators.inference import apply_types, column_types
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.numbering import assign_row_id
-from tallyhouse.operators.tuning import compute_once
 from tallyhouse.sources.exports import DOUBLED_QUOTES
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.folders import first_bytes, missing_path_as_error
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Table
 
 # The texts that spreadsheet and data-frame tools conventionally write for a missing value.
@@ -30,40 +25,36 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Files up to this size are read whole, by one task and without a shuffle.
-WHOLE_FILE_BYTES = 2**25
-
-# Reading in pieces takes about this many times the work of Spark's own reader.
-_PIECEWISE_COST = 15
-
-_CSV_NAMES = "*.[cC][sS][vV]"
-
 
 def scan_csv(
     spark: SparkSession,
     path: str,
     infer_types: bool = True,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = False,
+    multi_line: bool = True,
     position: str | None = None,
+    delimiter: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as a table.
 
-    Empty fields and ``missing_tokens`` are null. Inferring types takes one more scan. Set ``multi_line``
-    if quoted fields hold line breaks; Spark then cannot split a file, so one that would keep the other
-    cores waiting is read in pieces. With ``position``, a column of that name numbers the records by file
-    name and then in file order.
+    Empty fields and ``missing_tokens`` are null, and the ``delimiter`` defaults to the header's commonest one.
+    Inferring types takes one more scan. Clear ``multi_line`` if no quoted field holds a line break, so that Spark
+    can split a large file. With ``position``, a column of that name numbers the records by path and then in file
+    order, unless the files have such a column already.
     """
-    options = {"header": True, "multiLine": multi_line, "enforceSchema": False, **DOUBLED_QUOTES}
-    with _missing_path_as_error(path):
-        rows = spark.read.options(**options).csv(str(path))
-    fields = rows.columns
-    if multi_line and _has_outsized_file(spark, path):
-        rows = _scan_in_pieces(spark, path, fields)
-    elif position:
-        origin = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-        rows = rows.withColumn("_origin", F.expr(origin))
-    rows = (assign_row_id(rows, ["_origin"], position) if position else rows).drop("_origin")
+    with missing_path_as_error(path):
+        lines = spark.read.text(str(path)).where("value <> ''")
+    first = lines.select(header_delimiter("value"), "_metadata.file_path").first()
+    if first is None:
+        raise ValueError(f"the CSV input at {path} has no header")
+    options = {"sep": delimiter or first[0], "multiLine": multi_line, **DOUBLED_QUOTES}
+    rows = spark.read.options(**options).csv(str(path), header=True, enforceSchema=False)
+    fields = [name for name in rows.columns if name not in lines.columns[1:]]
+    if multi_line and not _has_only_carriage_returns(first_bytes(spark, first[1])):
+        rows = _scan_by_line_feed(spark, str(path), fields, options)
+    if position and position not in rows.columns:
+        origin = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())")
+        rows = assign_row_id(rows.withColumn("_origin", origin), ["_origin"], position).drop("_origin")
     if missing_tokens:
         rows = rows.withColumns({name: F.when(~named(name).isin(*missing_tokens), named(name)) for name in fields})
     if infer_types:
@@ -77,83 +68,39 @@ def scan_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 @scratch_scope()
-def create_table_from_csv(table: Table, path: str, multi_line: bool = False) -> DataFrame:
+def create_table_from_csv(table: Table, path: str, multi_line: bool = True) -> DataFrame:
     """Create or replace a table, schema included, from CSV files, and return it as read back."""
     return table.replace(scan_csv(table.spark, path, missing_tokens=(), multi_line=multi_line))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every ``*.csv`` file of a folder, including the empty ones that scans skip."""
-    names = [unquote(uri.rpartition("/")[2]) for uri in _csv_folder(spark, folder).inputFiles()]
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def _has_only_carriage_returns(start: bytes) -> bool:
+    """Whether a file's first line break outside quotes is a lone carriage return."""
+    return bool(re.match(rb"[^\r\n]*\r(?!\n)", re.sub(rb'"[^"]*"', b"", start)))
 
 
-def with_file_text(wanted: DataFrame, folder: str) -> DataFrame:
-    """Add the ``csv_text`` of each row's ``file_name``: empty for an empty file, null for a missing one.
+def _scan_by_line_feed(spark: SparkSession, path: str, fields: Sequence[str], options: dict) -> DataFrame:
+    """End records at line feeds, and take a carriage return off each one's last field.
 
-    A large file is read by many tasks and gives a row for each of its pieces.
+    Left to itself, Spark expects every record of a file to end as its first does, and runs the others together.
     """
-    spark = wanted.sparkSession
-    # Once its size is known, a short list reaches the texts without their being shuffled.
-    wanted = materialize(wanted, "wanted")
-    texts = _read_pieces(wanted, folder)
-    present = list_files(spark, folder).withColumn("csv_text", F.lit(""))
-    without_text = wanted.join(first_pieces(texts), "file_name", "left_anti").join(present, "file_name", "left")
-    files = join_lookup(texts, wanted, ["file_name"]).unionByName(without_text.withColumn(FIRST_RECORD, F.lit(0)))
-    return files.select(*wanted.columns, "csv_text", FIRST_RECORD)
-
-
-def _has_outsized_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(str(path))
-    largest, total = files.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
-    return largest > max(WHOLE_FILE_BYTES, _PIECEWISE_COST * total / spark.sparkContext.defaultParallelism)
+    schema = StructType([StructField(name, StringType()) for name in fields])
+
+    def read(header: bool) -> DataFrame:
+        rows = spark.read.options(**options).csv(path, schema, header=header, lineSep="\n")
+        following = [*map(named, fields[1:]), F.lit(None)]
+        trimmed = {
+            name: F.when(named(name).endswith("\r") & after.isNull(), _without_last(name)).otherwise(named(name))
+            for name, after in zip(fields, following)
+        }
+        return rows.where(~(named(fields[0]).eqNullSafe("\r") & following[0].isNull())).withColumns(trimmed)
+
+    # Spark's own header check would take the carriage return for part of the last name.
+    header = F.min_by(F.xxhash64(*(F.lower(named(name)) for name in fields)), "_line")
+    headers = read(header=False).withColumn("_line", F.monotonically_increasing_id()).groupBy("_metadata.file_path")
+    if headers.agg(header.alias("header")).select("header").distinct().count() > 1:
+        raise ValueError(f"the files at {path} have different headers")
+    return read(header=True)
 
 
-def _scan_in_pieces(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    pieces = pieces_from_lines(_lines(spark.read.text(str(path), lineSep="\n")))
-    if with_header(first_pieces(pieces)).select("header").distinct().count() > 1:
-        raise ValueError(f"the files at {path} have different headers")
-    records = compute_once(file_records(pieces).where("record_no > 0"), fields=split_fields("record"))
-    values = [field_value("fields", F.lit(place)).alias(name) for place, name in enumerate(fields, 1)]
-    return records.select(*values, F.struct("file_name", "record_no").alias("_origin"))
-
-
-def _lines(text_files: DataFrame) -> DataFrame:
-    return text_files.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-    )
-
-
-def _read_pieces(wanted: DataFrame, folder: str) -> DataFrame:
-    spark = wanted.sparkSession
-    files, is_large = _csv_folder(spark, folder), F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    small_files = _whole_texts(files.where(~is_large))
-    if files.where(is_large).isEmpty():
-        return small_files
-    lines = _lines(spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_CSV_NAMES).where(is_large))
-    dialects = wanted.select("file_name", *dialect_of(wanted)).distinct()
-    return small_files.unionByName(pieces_from_lines(join_lookup(lines, dialects, ["file_name"])))
-
-
-def _whole_texts(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", f"0L AS {FIRST_RECORD}", "string(content) AS csv_text"
-    )
-
-
-def _csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    with _missing_path_as_error(folder):
-        return spark.read.format("binaryFile").load(str(folder), pathGlobFilter=_CSV_NAMES)
-
-
-@contextmanager
-def _missing_path_as_error(path: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"no CSV input at {path}") from error
-        raise
+def _without_last(name: str) -> Column:
+    return F.nullif(F.left(named(name), F.length(named(name)) - 1), F.lit(""))

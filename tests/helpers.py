@@ -1,5 +1,6 @@
 """Building frames and comparing their rows."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -56,3 +57,9 @@ def part_texts(folder):
 def physical_plan(df):
     """The plan as text; after an action on the frame, the one that adaptive execution ended with."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(df):
+    """The names of the columns that any shuffle in the frame's plan carries."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))

@@ -8,12 +8,13 @@ from collections import Counter
 import pytest
 
 from tallyhouse.plans.complaints import discovery, ingest, queries
-from tallyhouse.plans.complaints.schema import ID, REQUIRED_HEADERS
+from tallyhouse.plans.complaints.schema import ID, REQUIRED_HEADERS, STORED_SCHEMA
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows, stored
-from tests.odd_data import HEADER, export_line
+from tests.helpers import assert_same_rows, rows, shuffled_columns, stored
+from tests.odd_data import HEADER, complaint, export_line
 
 FILES = "file_id bigint, csv_text string"
+ALL_HEADERS = ",".join(sorted(REQUIRED_HEADERS))
 
 
 @pytest.fixture
@@ -80,7 +81,7 @@ def test_ingesting_a_folder_reports_what_it_left_out_and_can_be_repeated(folder,
     assert_same_rows(table.select("file_id", "record_no", ID), [(1, 1, "1"), (1, 2, "1"), (1, 3, None)])
     assert_same_rows(
         warehouse.table(ingest.REFUSED_FILES_TABLE).read().select("file_name", "missing_columns"),
-        [("b_empty.csv", ",".join(sorted(REQUIRED_HEADERS))), ("c_renamed.csv", "Arrest Id,County")],
+        [("b_empty.csv", ALL_HEADERS), ("c_renamed.csv", "Arrest Id,County"), ("notes.txt", ALL_HEADERS)],
     )
     assert rows(warehouse.table(ingest.QUARANTINED_RECORDS_TABLE).read()) == [(1, 4, "too,short", "field_count")]
 
@@ -98,6 +99,15 @@ def test_appending_twice_adds_nothing(folder, warehouse, frame):
     assert_same_rows(set_aside.select("record_no", "reason"), [(3, "id_missing"), (4, "field_count")])
 
 
+def test_a_folder_appends_to_a_plain_copy_after_its_last_position(folder, warehouse, frame):
+    table, original = warehouse.table(ingest.COMPLAINTS_TABLE), frame(STORED_SCHEMA, complaint(40, full_complaint_id="0"))
+    table.replace(original)
+    appended = [rows(ingest.append_new_exports(folder, warehouse).select("row_pos", "file_id", ID)) for _ in range(2)]
+    assert [sorted(run) for run in appended] == [[(41, 1, "1"), (42, 1, "1")], []]
+    assert table.read().dtypes == original.dtypes
+    assert_same_rows(ingest.stored_complaints(warehouse).select("row_pos", ID), [(40, "0"), (41, "1"), (42, "1")])
+
+
 def test_summary_says_whether_it_adds_up(folder, warehouse):
     assert rows(ingest.summarize_exports(folder, warehouse)) == [(2025, 2)]
     assert rows(warehouse.table(ingest.SUMMARY_CHECK_TABLE).read()) == [(3, 2, False)]
@@ -165,6 +175,26 @@ def test_ambiguous_dates_follow_their_column_then_their_name(frame):
     )
 
 
+def test_dates_in_any_delimiter_and_form(frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    forms = {
+        "01/31/2020 12:00:00 AM": ("M/d/yyyy h:mm:ss a", dt.datetime(2020, 1, 31)),
+        "January 31, 2020": ("MMMM d, yyyy", dt.datetime(2020, 1, 31)),
+        "2020-01-31 10:00": ("yyyy-M-d H:mm", dt.datetime(2020, 1, 31, 10)),
+        "2020-01-31T10:00:05.25": ("yyyy-M-d'T'H:mm:ss.SS", dt.datetime(2020, 1, 31, 10, 0, 5, 250000)),
+        "03.04.2020": ("d.M.yyyy", dt.datetime(2020, 4, 3)),
+    }
+    files = [(n, "note;when\n" + f"plain, text;{value}\n" * 5) for n, value in enumerate(forms)]
+    # The first column settles the order of day and month for the second.
+    files.append((9, "sent|read\n25-04-2020|05-06-2020"))
+    forms |= {"25-04-2020": ("d-M-yyyy", dt.datetime(2020, 4, 25)), "05-06-2020": ("d-M-yyyy", dt.datetime(2020, 6, 5))}
+    parsed = discovery.parse_export_dates(frame(FILES, *files))
+    assert {row.raw_value: (row.date_format, row.parsed_at) for row in parsed.collect()} == forms
+    assert not {"csv_text", "records"} & shuffled_columns(parsed)
+    joined = parsed.sparkSession.read.parquet(*parsed.inputFiles())
+    assert {row.column_name for row in joined.collect()} == {"when", "sent", "read"}
+
+
 def test_guessed_dates_of_the_exports_equal_those_read_in_the_known_formats(spark, sample_dir):
     guessed = queries.guess_date_formats(spark, sample_dir).collect()
     assert {row.column_name.strip().lower() for row in guessed} == {"record create date", "arrest date"}

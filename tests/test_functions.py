@@ -68,11 +68,26 @@ def test_dates(evaluate):
 
 def test_other_date_formats(evaluate):
     texts = ["31/1/2020", "2020/1/31", "1-31-2020", "31-01-2020", "31.1.2020", "31 JAN 2020", "Jan 31, 2020"]
-    formats = list(dates.DATE_FORMATS)
-    parsed = evaluate(lambda value: dates.to_timestamp(value, formats), [*texts, "30 Feb 2020", "1 Foo 2020"])
-    assert parsed == {**dict.fromkeys(texts, dt.datetime(2020, 1, 31)), "30 Feb 2020": None, "1 Foo 2020": None}
-    with pytest.raises(ValueError, match="unknown date formats"):
-        dates.to_timestamp("value", ["yy"])
+    formats = ["d/M/yyyy", "yyyy/M/d", "M-d-yyyy", "d-M-yyyy", "d.M.yyyy", "d MMM yyyy", "MMM d, yyyy"]
+    expected = {**dict.fromkeys(texts, dt.datetime(2020, 1, 31)), "30 Feb 2020": None, "1 Foo 2020": None}
+    assert evaluate(lambda value: dates.to_timestamp(value, formats), list(expected)) == expected
+    assert evaluate(dates.guess_timestamp, list(expected)) == expected
+
+
+def test_times_of_day_by_pattern_and_by_guess(evaluate):
+    # The first falls in a daylight-saving gap of the session's time zone.
+    expected = {
+        " 3/9/2025 2:30:00 AM": dt.datetime(2025, 3, 9, 2, 30),
+        "01/31/2020 12:00:01 am": dt.datetime(2020, 1, 31, 0, 0, 1),
+        "01/31/2020 12:00:01 PM": dt.datetime(2020, 1, 31, 12, 0, 1),
+        "September 3, 2020": dt.datetime(2020, 9, 3),
+        "2020-01-31 23:59": dt.datetime(2020, 1, 31, 23, 59),
+        "2020-01-31T10:00:00.123": dt.datetime(2020, 1, 31, 10, 0, 0, 123000),
+        **dict.fromkeys(["01/31/2020 13:00:00 PM", "2020-01-31 10:60", "1.2.3", "Marching 3, 2020", None]),
+    }
+    formats = ["M/d/yyyy h:mm:ss a", "MMMM d, yyyy", "yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm:ss.SSS"]
+    assert evaluate(lambda value: dates.to_timestamp(value, formats), list(expected)) == expected
+    assert evaluate(dates.guess_timestamp, list(expected)) == expected
 
 
 def test_zoned_arguments_are_taken_in_utc():

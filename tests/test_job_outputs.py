@@ -90,7 +90,7 @@ def test_records_published_from_csv_can_be_paged_in_both_formats(warehouse, tmp_
 
     records.list_records(published, str(tmp_path / "json"), {"Sex": "Female"}, offset=1)
     assert [json.loads(text) for text in part_texts(tmp_path / "json")] == [
-        [{"Year": 2021, "Leading Cause": None, "Sex": "Female", "id": 2}]
+        [{"Year": 2021, "Leading Cause": "NA", "Sex": "Female", "id": 2}]
     ]
     records.list_records(published, str(tmp_path / "csv"), limit=2, output_format="CSV")
     assert part_texts(tmp_path / "csv") == [
@@ -98,6 +98,12 @@ def test_records_published_from_csv_can_be_paged_in_both_formats(warehouse, tmp_
     ]
 
 
+def test_records_from_csv_keep_their_positions_and_their_figures_as_text(warehouse, tmp_path):
+    (tmp_path / "deaths.csv").write_text("row_pos,report_year,deaths,death_rate,code\n10,2021,07,1.50,01\n9,,8,2,2\n")
+    published = records.publish_records(str(tmp_path / "deaths.csv"), warehouse)
+    assert_same_rows(published, [(9, None, "8", "2", "2", 0), (10, 2021, "07", "1.50", "01", 1)])
+
+
 def test_records_need_no_sex_column(frame, warehouse):
     assert rows(records.publish_records(frame("row_pos bigint, note string", (7, " m ")), warehouse)) == [(7, "m", 0)]
 

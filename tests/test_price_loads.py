@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.prices import backfill, command_log, loads, queries, revisions, trends
-from tallyhouse.plans.prices.deliveries import UNREADABLE_FILES_TABLE, Deliveries, read_deliveries
+from tallyhouse.plans.prices.deliveries import UNREADABLE_FILES_TABLE, Deliveries, DeliveryFolder, read_deliveries
 from tallyhouse.plans.prices.vintages import LINES_SCHEMA, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog
 from tallyhouse.sources.tables import Table, Warehouse
 from tests import brute_force
@@ -170,9 +170,9 @@ def test_a_delivery_folder_reports_its_missing_and_unusable_files_by_name(spark,
         if text is not None:
             (folder / name).write_text(text, encoding="utf-8")
 
-    deliveries = Deliveries.from_folder(spark, str(folder))
+    deliveries = DeliveryFolder.announced_in(spark, str(folder))
     unreadable = [("empty.csv", "no_header"), ("lost.csv", "missing_file")]
-    assert read_deliveries(deliveries, warehouse).count() == 3
+    assert read_deliveries(deliveries.open(), warehouse).count() == 3
     assert_same_rows(warehouse.table(UNREADABLE_FILES_TABLE).read().select("file_name", "outcome"), unreadable)
     result = loads.load("inc", deliveries, warehouse, NEW)
     assert first_series(result.rows) == [(3.9, OLD)] and result.rows.count() == 1
@@ -180,20 +180,34 @@ def test_a_delivery_folder_reports_its_missing_and_unusable_files_by_name(spark,
     assert_same_rows(result.report.select("file_name", "outcome"), outcomes)
 
 
-def test_forecast_check(spark, data_dir):
-    forecasts = {(row[0], row[3]): row[4] for row in rows(queries.trend_forecast(spark, data_dir))}
-    expected = []
-    for file in stored(data_dir, "cpi_files"):
-        for month, value in brute_force.vintage_lines(file["csv_text"]):
-            if forecast := forecasts.get((file["series_id"], month)):
-                off = None if value is None else (value / forecast - 1) * 100
-                plausible = off is not None and abs(off) <= 5
-                expected.append((file["file_id"], file["series_id"], month, value, forecast, off, plausible))
-    assert_same_rows(queries.forecast_check(spark, data_dir), expected)
-
-
-def test_a_rebased_or_missing_value_is_implausible(frame):
-    table = frame(SERIES_SCHEMA, *((1, f"2023:{month}", 2.0**month) for month in (10, 11, 12)))
-    lines = [(1, "2023:12", 1.0), (1, "2024:01", 8200.0), (1, "2024:01", 100.0), (1, "2024:01", None)]
-    checked = trends.check_against_forecast(table, frame(SERIES_SCHEMA, *lines))
-    assert_same_rows(checked.select("cpi", "plausible"), [(8200.0, True), (100.0, False), (None, False)])
+def test_a_plain_folder_needs_only_a_map_and_only_chosen_files_are_opened(spark, warehouse, tmp_path):
+    names = {OLD: "old.csv", "2024-06-01": "skipped.csv.gz", NEW: "new.csv"}
+    texts = ["date,cpi\na,1\nb,2", "this is no archive, so opening it fails", "date,cpi\nb,3\nc,4"]
+    (tmp_path / "vintages").mkdir()
+    for name, text in zip(names.values(), texts):
+        (tmp_path / "vintages" / name).write_text(text)
+    source = DeliveryFolder.of_series(spark, str(tmp_path / "vintages"), names)
+    with pytest.raises(ValueError, match="no series has a release"):
+        loads.initialize_tables(source, warehouse, "2023-12-31")
+    loads.initialize_tables(source, warehouse, OLD)
+    tables = loads.load_all(source, warehouse, NEW).rows.select("table_name", "cpi")
+    values = {"cpi_append": [1.0, 2.0, 4.0], "cpi_trunc": [3.0, 4.0], "cpi_inc": [1.0, 3.0, 4.0]}
+    assert_same_rows(tables, [(name, value) for name in values for value in values[name]])
+
+
+def test_every_file_is_held_against_its_last_stored_value(frame):
+    # The fitted growth is a doubling per month, but the last value lies below the fitted line.
+    table = frame(SERIES_SCHEMA, (1, "2023:10", 100.0), (1, "2023:11", 300.0), (1, "2023:12", 400.0))
+    cases = [
+        (1, "2024:02,1\n2023:12,1\n2024:01,820", "2024:01", 800.0, "plausible"),
+        (1, "2024:04,7000", "2024:04", 6400.0, "plausible"),
+        (1, "2024:01,875", "2024:01", 800.0, "implausible"),
+        (1, "2024:01,.", "2024:01", 800.0, "no_value"),
+        (1, "2023:12,400\nTOTAL,1", None, None, "no_new_month"),
+        (2, "2024:01,1", None, None, "no_history"),
+        (1, None, None, None, "unreadable"),
+    ]
+    files = [(n, series, lines and f"date,cpi\n{lines}") for n, (series, lines, *_) in enumerate(cases)]
+    parsed = Deliveries(frame("file_id bigint, series_id bigint, csv_text string", *files)).parsed()
+    checked = trends.check_against_forecast(table, parsed).select("file_id", "dates", "forecast_cpi", "verdict")
+    assert_same_rows(checked, [(n, *case[2:]) for n, case in enumerate(cases)])
