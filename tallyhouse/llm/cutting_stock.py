@@ -30,6 +30,7 @@ _DECAY = 0.02
 # Sweeps stop early once they exceed the lower bound by no more than a negligible share.
 _SWEEPS = 10
 _LEARNING_RATE = 0.3
+_LENGTH_PREMIUM = 0.08
 _NEGLIGIBLE_WASTE = 1e-4
 
 _ROUNDING_PASSES = 3
@@ -66,25 +67,35 @@ def fractional_plan(histogram: Mapping[int, int], capacity: int) -> Counter[Conf
         sweeps.append(_sweep(histogram, dict(prices), capacity))
         if sweeps[-1].total() <= least * (1 + _NEGLIGIBLE_WASTE) + 1:
             break
-        # The room that a length took up, if each sequence is charged to its pieces by their prices.
-        charged: Counter[int] = Counter()
-        for configuration, amount in sweeps[-1].items():
-            markup = capacity / sum(map(prices.get, configuration))
-            for length in configuration:
-                charged[length] += markup * amount / histogram[length]
-        for length in prices:
+        if number == 1:
             # Long pieces fit in the fewest places, so the first correction goes to them.
-            prices[length] *= charged[length] ** (_LEARNING_RATE / number) if number > 1 else (length / capacity) ** 0.08
+            prices = {length: price * (length / capacity) ** _LENGTH_PREMIUM for length, price in prices.items()}
+        else:
+            markups = _markups(sweeps[-1], prices, histogram, capacity)
+            prices = {length: price * markups[length] ** (_LEARNING_RATE / number) for length, price in prices.items()}
     return min(sweeps, key=Counter.total)
 
 
 def fewest_sequences(histogram: Mapping[int, int], capacity: int) -> float:
     """The lower bound of Martello and Toth: ignoring pieces below some size, a smaller gap counts as filled."""
     lengths, counts = np.array(list(histogram), float), np.array(list(histogram.values()), float)
-    rooms = (np.where(lengths > capacity - size, capacity, lengths * (lengths >= size)) for size in range(capacity // 2 + 1))
+    sizes = range(capacity // 2 + 1)
+    rooms = (np.where(lengths > capacity - size, capacity, lengths * (lengths >= size)) for size in sizes)
     return max(room @ counts for room in rooms) / capacity
 
 
+def _markups(
+    amounts: Mapping[Configuration, float], prices: Mapping[int, float], histogram: Mapping[int, int], capacity: int
+) -> Counter[int]:
+    """The room that each length took up per unit of price, if a sequence is charged to its pieces by their prices."""
+    markups: Counter[int] = Counter()
+    for configuration, amount in amounts.items():
+        markup = capacity / sum(map(prices.get, configuration))
+        for length in configuration:
+            markups[length] += markup * amount / histogram[length]
+    return markups
+
+
 def _sweep(histogram: Mapping[int, int], prices: dict[int, float], capacity: int) -> Counter[Configuration]:
     left = {length: float(count) for length, count in histogram.items()}
     amounts: Counter[Configuration] = Counter()

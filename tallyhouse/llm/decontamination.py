@@ -124,7 +124,8 @@ def _matched_items(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) ->
         F.expr(f"size({union('zip_with(fillers, doc_fillers, (a, b) -> xxhash64(a, b))')}) AS substitutions"),
     )
     consistent = passages.where(F.expr("slots - substitutions") >= overlap.min_consistency * F.expr("slots - values"))
-    readings = consistent.groupBy("doc", "item", "templated", "tokens").agg(F.expr(f"size({union('places')}) AS covered"))
+    covered = F.expr(f"size({union('places')}) AS covered")
+    readings = consistent.groupBy("doc", "item", "templated", "tokens").agg(covered)
     enough = readings.where(F.col("covered") >= F.least("tokens", F.lit(overlap.min_tokens)))
     return enough.groupBy("doc", "item").agg(F.max("covered").alias("covered"), F.min("templated").alias("templated"))
 

@@ -132,10 +132,10 @@ def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     tallies = tallies.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
     # With this head start a majority, and nothing less, carries into a lane's second-highest bit.
     head_start = f"{ones}L * ({2 ** (_LANE_BITS - 2) - 1} - n div 2)"
-    bits = (f"shiftleft(shiftright(lanes_{n} + {head_start}, {_LANE_BITS - 2}) & {ones}L, {n})" for n in range(_LANE_BITS))
-    return tallies.selectExpr(
-        "struct(struct(id, digest) AS doc, number) AS line", "words AS digest", f"{' | '.join(bits)} AS fingerprint", "size"
-    )
+    carries = (f"shiftright(lanes_{shift} + {head_start}, {_LANE_BITS - 2}) & {ones}L" for shift in range(_LANE_BITS))
+    fingerprint = " | ".join(f"shiftleft({carry}, {shift})" for shift, carry in enumerate(carries))
+    line = "struct(struct(id, digest) AS doc, number) AS line"
+    return tallies.selectExpr(line, "words AS digest", f"{fingerprint} AS fingerprint", "size")
 
 
 def _within_lanes(hashes: Column) -> Column:
@@ -157,7 +157,8 @@ def _repeated_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     occurrences = stage(fingerprint_lines(texts, matching), "occurrences")
     different = stage(occurrences.groupBy(*_IDENTITY, "size").count(), "lines")
     # A line too short to match even one with a single word more can only have exact copies.
-    crowded = stage(_crowded_buckets(different.where(matching.allowed_edits(F.col("size") + 1) > 0), matching), "buckets")
+    editable = different.where(matching.allowed_edits(F.col("size") + 1) > 0)
+    crowded = stage(_crowded_buckets(editable, matching), "buckets")
 
     involved = different.where("count > 1").select(_IDENTITY).union(crowded.select(_IDENTITY))
     suspects = stage(join_lookup(occurrences, involved, _IDENTITY, "left_semi"), "suspects")
@@ -219,8 +220,8 @@ def _near_repeats(members: DataFrame, spellings: DataFrame, matching: LineMatchi
     grouped = join_lookup(followers, united.withColumnRenamed("node", "line"), ["line"], "left")
     grouped = grouped.selectExpr("bucket", "fingerprint", "line", "coalesce(root, line) AS root")
     sizes = grouped.groupBy("bucket", "root").count()
-    divided = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n"))
-    open_members = stage(join_lookup(grouped, divided.where("n > 1").drop("n"), ["bucket"]), "divided")
+    buckets = sizes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"), F.count("*").alias("n"))
+    open_members = stage(join_lookup(grouped, buckets.where("n > 1").drop("n"), ["bucket"]), "divided")
 
     others = open_members.select("bucket", *(F.col(n).alias(f"other_{n}") for n in ("fingerprint", "line", "root")))
     crossing = open_members.where("root <> largest").join(others, "bucket")

@@ -77,8 +77,8 @@ def score_documents(
     if corpus is not None:
         counts = counts.join(wanted.select("block"), "block", "left_semi")
     scores = wanted.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score_block, schema)
-    perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words"))
-    return scores.select(F.col("id").alias(id_column), "n_words", "log_score", perplexity.alias("perplexity"), "n_backoffs")
+    perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words")).alias("perplexity")
+    return scores.select(F.col("id").alias(id_column), "n_words", "log_score", perplexity, "n_backoffs")
 
 
 def _tokenized(texts: DataFrame, block_bytes: int) -> DataFrame:

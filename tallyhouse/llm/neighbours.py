@@ -115,8 +115,8 @@ class BlockIndex:
             collisions = self._collisions(centres, radius)
             fresh = np.flatnonzero(unseen & (collisions >= self._threshold))
             unseen[fresh] = False
-            verified = np.append(verified, fresh)
-            cosines = np.append(cosines, np.einsum("ij,j->i", self._vectors[fresh], query) / (self._norms[fresh] * norm))
+            products = np.einsum("ij,j->i", self._vectors[fresh], query)
+            verified, cosines = np.append(verified, fresh), np.append(cosines, products / (self._norms[fresh] * norm))
             if len(cosines) >= k:
                 needed = math.sqrt(max(0.0, 2 - 2 * np.partition(cosines, -k)[-k]))
                 if needed <= radius:

@@ -99,7 +99,8 @@ def _with_spans(documents: DataFrame, max_examples: int, id_column: str, text_co
 
     scored = candidates.withColumn("probability", classifier.probability(F.col("buckets")))
     span = F.struct("start", "end", "kind", "base", "probability").alias("span")
-    in_order = F.sort_array(F.collect_list(F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)))
+    kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", kind_order, span)))
     spans = scored.where("base OR probability > 0.5").groupBy("doc").agg(in_order["span"].alias("spans"))
     found = join_findings(documents, spans, id_column, text_column, "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))

@@ -57,7 +57,9 @@ def train_url_model(
     return fit_hashed(examples, max_examples)
 
 
-def judge_urls(pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] = (), url_column: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] = (), url_column: str = "url"
+) -> DataFrame:
     """Add to every row, or overwrite, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
     The longest rule that fits decides, and of equally long ones the first listed. Otherwise ``rule`` is null and
@@ -74,7 +76,8 @@ def judge_urls(pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] =
     learned = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     return (
         pages.withColumns({"host": url_host, "path": url_path})
-        .withColumns({"rule": ruled[0], "verdict": ruled[1], "block_probability": model.probability(_buckets(host, path))})
+        .withColumns({"rule": ruled[0], "verdict": ruled[1]})
+        .withColumn("block_probability", model.probability(_buckets(host, path)))
         .withColumn("verdict", F.coalesce("verdict", learned))
     )
 
@@ -93,7 +96,8 @@ def _ngrams(prefix: str, text: Column) -> Column:
     """All separators read as one space, so a word looks the same wherever it stands."""
 
     def of_size(spaced: Column, size: int) -> Column:
-        starts = F.when(F.length(spaced) >= size, F.sequence(F.lit(1), F.length(spaced) - size + 1)).otherwise(F.array())
+        last_start = F.length(spaced) - size + 1
+        starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start)).otherwise(F.array())
         return F.transform(starts, lambda start: F.concat(F.lit(prefix.encode()), F.substring(spaced, start, size)))
 
     # Slices of bytes take constant time, while Spark finds a character by counting from the start of its text.

@@ -7,7 +7,8 @@ from tests.llm.helpers import DOCUMENTS, prose
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = (
-    "{} walks {} to school and {} cycles there. How much longer does {} need than {} if {} leaves home at the same time?"
+    "{} walks {} to school and {} cycles there. "
+    "How much longer does {} need than {} if {} leaves home at the same time?"
 )
 ITEMS = [
     (1, QUESTION.format("Tom", "3 miles", "Ann", "Tom", "Ann", "he")),

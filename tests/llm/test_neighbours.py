@@ -16,7 +16,8 @@ VECTORS = "vec_id bigint, embedding array<double>"
 def test_recall_and_exact_scores(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-        exact = {(query, vector): score for query, _, vector, score in connection.sql(queries.EXACT_NEIGHBOURS).fetchall()}
+        ranked = connection.sql(queries.EXACT_NEIGHBOURS).fetchall()
+    exact = {(query, vector): score for query, _, vector, score in ranked}
     embeddings = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
     in_blocks = nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), block_rows=100)
     for result in (queries.embedding_neighbours(spark, sample_dir), in_blocks):
@@ -36,7 +37,8 @@ def test_few_vectors_are_verified():
 def test_ties_odd_vectors_and_few_candidates(frame):
     usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1e200, 0.0]), *[(4, [-3.0, 4.0])] * 2, (5, [1.0, 0.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    vectors = frame(f"{VECTORS}, size int", *((*row, 1) for row in [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]))
+    everything = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]
+    vectors = frame(f"{VECTORS}, size int", *((*row, 1) for row in everything))
     found = nearest_neighbours(vectors, vectors.where("vec_id IS NULL OR vec_id NOT IN (3, 4, 7)"), block_rows=4)
     assert_same_rows(found, [(0, 1, 3, 1.0), (0, 2, 7, 1.0), (0, 3, 4, -0.6)])
 

@@ -36,7 +36,7 @@ def test_documents_can_be_read_back_from_the_sequences(frame, name, by_word):
     texts = [*ODD_TEXTS, prose(0, 5000), *(prose(seed, seed) for seed in range(40))]
     pieces = token_pieces(frame(DOCUMENTS, *enumerate(texts)), tokenizer_path(name), 64, end_id=7, by_word=by_word)
     packed = pack_pieces(pieces, 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in rows(assemble_sequences(packed))}
     read_back = [[] for _ in texts]
     for piece in packed.orderBy("doc_id", "piece").collect():
         assert piece.start == len(read_back[piece.doc_id]) == 64 * piece.piece
@@ -73,7 +73,8 @@ def test_plan_places_every_piece_and_wastes_next_to_nothing(most):
 
 def test_odd_pieces_and_clashing_columns(frame):
     pieces = frame("row int, length int, offset string", *[(1, 5, "x")] * 2, (None, None, "x"), (2, 0, "x"))
-    assert_same_rows(pack_pieces(pieces, 10), [(1, 5, 0, 0), (1, 5, 5, 0), (None, None, None, None), (2, 0, None, None)])
+    expected = [(1, 5, 0, 0), (1, 5, 5, 0), (None, None, None, None), (2, 0, None, None)]
+    assert_same_rows(pack_pieces(pieces, 10), expected)
     with pytest.raises(ValueError):
         pack_pieces(pieces, 4)
 

@@ -53,8 +53,8 @@ def test_classifier_adds_spans_and_redaction_keeps_the_rest(frame):
         "ship to 12 Quince Street": "ship to [ADDRESS]",
         "from 1.2.3.4@example.org": "from [EMAIL]",
     }
-    clean = [f"commit {key} of 2020-01-31", "the General Public License", "order 1234567890123456", "Der Der Der", "", None]
-    expected |= dict(zip(clean, clean))
+    clean = [f"commit {key} of 2020-01-31", "the General Public License", "order 1234567890123456", "Der Der Der"]
+    expected |= {text: text for text in [*clean, "", None]}
     documents = [(None if place == 2 else place % 3, text) for place, text in enumerate(expected)] * 2
     table = frame(f"{DOCUMENTS}, spans int", *((*row, 5) for row in documents))
     assert_same_rows(redact_personal_data(table), [(doc_id, expected[text], 5) for doc_id, text in documents])

@@ -42,7 +42,8 @@ def test_classifier_judges_unseen_sites_unless_a_rule_fits(frame):
         "https://gardening.example.io/play": "allow",
         "https://casino.example.org/history": "allow",
     }
-    assert dict(rows(judge_urls(frame("url string", *zip(expected)), model, RULES).select("url", "verdict"))) == expected
+    judged = judge_urls(frame("url string", *zip(expected)), model, RULES)
+    assert dict(rows(judged.select("url", "verdict"))) == expected
     assert rows(judge_urls(frame("url string"), model)) == []
 
 
