@@ -62,18 +62,8 @@ def date_readings(text: ColumnOrName) -> Column:
     """
 
     def read(parts: Column) -> Column:
-        first, mark, second, next_mark, third, gap, hour, minute, seconds, fraction, half = (parts[n] for n in range(11))
-        twelve_hours, clock_hour = half != "", F.zeroifnull(hour.try_cast("int"))
-        afternoon = F.upper(half).endswith("PM").cast("int")
-        hours = F.when(~twelve_hours, clock_hour).when(clock_hour.between(1, 12), clock_hour % 12 + 12 * afternoon)
-        clock = F.concat(F.lit(" "), hours, F.lit(":"), F.lpad(minute, 2, "0"), F.lit(":"), F.lpad(seconds, 2, "0"), fraction)
-        clock_format = F.concat(
-            F.replace(gap, F.lit("T"), F.lit("'T'")),
-            F.when(hour == "", "").when(twelve_hours, "h:mm").otherwise("H:mm"),
-            F.when(seconds == "", "").otherwise(":ss"),
-            F.regexp_replace(fraction, r"\d", "S"),
-            F.regexp_replace(half, r"\w+", "a"),
-        )
+        first, mark, second, next_mark, third, *time_parts = (parts[place] for place in range(11))
+        clock, clock_format = _time_of_day(*time_parts)
 
         def reading(order: str) -> Column:
             year, month, day = ((first, second, third)[order.index(letter)] for letter in "yMd")
@@ -121,14 +111,34 @@ def day_literal(moment: Moment) -> Column:
     return F.lit(as_datetime(moment).date().isoformat()).cast("date")
 
 
+def _time_of_day(
+    gap: Column, hour: Column, minute: Column, second: Column, fraction: Column, half: Column
+) -> tuple[Column, Column]:
+    """A time on the 24-hour clock, midnight if all parts are empty, and the pattern it was written in."""
+    twelve_hours, written_hour = half != "", F.zeroifnull(hour.try_cast("int"))
+    afternoon = F.upper(half).endswith("PM").cast("int")
+    hours = F.when(~twelve_hours, written_hour).when(written_hour.between(1, 12), written_hour % 12 + 12 * afternoon)
+    rest = F.concat_ws(":", F.lit(""), F.lpad(minute, 2, "0"), F.lpad(second, 2, "0"))
+    pattern = F.concat(
+        F.replace(gap, F.lit("T"), F.lit("'T'")),
+        F.when(hour == "", "").when(twelve_hours, "h:mm").otherwise("H:mm"),
+        F.when(second == "", "").otherwise(":ss"),
+        F.regexp_replace(fraction, r"\d", "S"),
+        F.regexp_replace(half, r"\w+", "a"),
+    )
+    return F.concat(F.lit(" "), hours, rest, fraction), pattern
+
+
 def _parse(text: ColumnOrName, pattern: str) -> Column:
     if pattern in _STRICT_FORMATS:
         strict = F.lit(padded(_STRICT_FORMATS[pattern]))
         rearranged = F.regexp_replace(text, strict, "${year}-${month}-${day}")
         return F.when(F.rlike(text, strict), rearranged.try_cast("timestamp_ntz"))
     # A time without an offset of its own is read in UTC, which has no gaps.
-    zoned = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
-    instant = F.try_to_timestamp(F.concat(strip(text), F.lit("" if zoned else " Z")), F.lit(pattern + ("" if zoned else " X")))
+    value = strip(text)
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        value, pattern = F.concat(value, F.lit(" Z")), f"{pattern} X"
+    instant = F.try_to_timestamp(value, F.lit(pattern))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 

@@ -91,8 +91,9 @@ def with_dialect(files: DataFrame) -> DataFrame:
         return F.regexp_count("csv_text", F.lit(rf"(?:\A|[{delimiter}\n]){quote}"))
 
     def possible(delimiter: str, quote: str) -> Column:
-        splits = F.contains("csv_text", F.lit(delimiter)) & first_record("csv_text", delimiter, quote).contains(delimiter)
-        return splits if quote == QUOTES[0] else F.col("csv_text").contains(quote) & splits & (opened(delimiter, quote) > 0)
+        text = F.col("csv_text")
+        splits = text.contains(delimiter) & first_record(text, delimiter, quote).contains(delimiter)
+        return splits if quote == QUOTES[0] else text.contains(quote) & splits & (opened(delimiter, quote) > 0)
 
     def fit(delimiter: str, quote: str) -> Column:
         def rate(widths: Column) -> Column:

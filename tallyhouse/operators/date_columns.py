@@ -35,7 +35,7 @@ def guess_dates(files: DataFrame) -> DataFrame:
     columns = columns.select("file_id", "file_votes", F.inline("columns")).withColumns(
         {
             "votes": _votes(F.col("cells")),
-            "lead": _lead(F.col("cells"), lambda cell: F.coalesce(cell.month_first.time, cell.day_first.time).isNotNull()),
+            "lead": _lead(F.col("cells"), _has_reading),
             "dotted": _lead(F.col("cells"), lambda cell: cell.day_first.format.startswith("d.")) > 0,
         }
     )
@@ -70,13 +70,17 @@ def _parsed_if_promising(name: Column, place: Column) -> Column:
 
     def describe(cells: Column) -> Column:
         promising = _lead(cells, lambda cell: looks_like_date(cell.raw_value)) + _NAME_CREDIT >= 0
-        parts = {"col_position": place + 1, "column_name": F.when(name != "", name), "cells": F.transform(cells, parsed)}
-        return F.when(promising, F.struct(*(value.alias(part) for part, value in parts.items())))
+        labels = (place + 1).alias("col_position"), F.when(name != "", name).alias("column_name")
+        return F.when(promising, F.struct(*labels, F.transform(cells, parsed).alias("cells")))
 
     filled = F.filter(F.transform("records", cell), lambda cell: (cell.record_no > 0) & (cell.raw_value != ""))
     return F.transform(F.array(filled), describe)[0]
 
 
+def _has_reading(cell: Column) -> Column:
+    return cell.month_first.time.isNotNull() | cell.day_first.time.isNotNull()
+
+
 def _lead(cells: Column, counts: Callable[[Column], Column]) -> Column:
     """By how many the cells that count outnumber the other non-blank ones."""
     return 2 * F.size(F.filter(cells, counts)) - F.size(F.filter(cells, lambda cell: strip(cell.raw_value) != ""))

@@ -65,8 +65,8 @@ class Deliveries:
             "distinct_keys": F.size(F.array_distinct("lines.dates")),
         }
         outcome = F.when(F.col("outcome") == "ok", key_finding()).otherwise(F.col("outcome")).alias("outcome")
-        files = self.parsed().withColumns(counts)
-        files = materialize(files.select(*self.files.drop("csv_text").columns, vintage_label(), outcome, "lines"), "files")
+        kept = [*self.files.drop("csv_text").columns, vintage_label(), outcome, "lines"]
+        files = materialize(self.parsed().withColumns(counts).select(kept), "files")
         return Snapshot(_lines_of(files), files.drop("lines"))
 
     def as_of(self, pull_date: Moment) -> Snapshot:
@@ -77,22 +77,23 @@ class Deliveries:
 
 @dataclass(frozen=True)
 class DeliveryFolder:
-    """A folder of vintage files, and ``releases`` with the ``series_id``, ``release_date`` and ``file_name`` of each."""
+    """A folder of vintage files, and its ``releases``: ``series_id``, ``release_date`` and ``file_name``."""
 
     path: str
     releases: DataFrame
 
     @classmethod
-    def of_series(cls, spark: SparkSession, path: str, names: Mapping[Moment, str], series_id: int = 1) -> DeliveryFolder:
+    def of_series(cls, spark: SparkSession, path: str, names: Mapping[Moment, str], series: int = 1) -> DeliveryFolder:
         """The files of a single series, by release date."""
         days = [as_datetime(day).date() for day in names]
-        releases = pa.table({"series_id": [series_id] * len(days), "release_date": days, "file_name": [*names.values()]})
+        releases = pa.table({"series_id": [series] * len(days), "release_date": days, "file_name": [*names.values()]})
         return cls(path, spark.createDataFrame(releases, RELEASE_MAP_SCHEMA))
 
     @classmethod
     def announced_in(cls, spark: SparkSession, path: str, release_map: str | None = None) -> DeliveryFolder:
-        """The files that a CSV release map names, or else the folder's ``manifest.csv``, which adds ids and arrivals."""
-        listing, schema = (release_map, RELEASE_MAP_SCHEMA) if release_map else (f"{path}/{MANIFEST_NAME}", MANIFEST_SCHEMA)
+        """The files that a CSV release map names, or else the folder's own ``manifest.csv``."""
+        listing = release_map or f"{path}/{MANIFEST_NAME}"
+        schema = RELEASE_MAP_SCHEMA if release_map else MANIFEST_SCHEMA
         return cls(path, spark.read.csv(listing, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST"))
 
     def open(self, releases: DataFrame | None = None) -> Deliveries:
@@ -118,7 +119,7 @@ def _lines_of(parsed: DataFrame) -> DataFrame:
 
 
 def _latest_files(releases: DataFrame, pull_date: Moment) -> DataFrame:
-    """Each series' row with the latest release by the day, then with the greatest other values; nulls if it has none."""
+    """Each series' row with the latest release by the day, then with the greatest other values; else nulls."""
     details = F.struct("release_date", *releases.drop("series_id", "release_date").columns)
     latest = F.max(F.when(F.col("release_date") <= day_literal(pull_date), details)).alias("latest")
     return releases.groupBy("series_id").agg(latest).select("series_id", "latest.*")

@@ -87,7 +87,9 @@ def load(
 
 
 @scratch_scope()
-def load_all(source: VintageSource, warehouse: Warehouse, pull_date: Moment, loaded_at: Moment | None = None) -> LoadResult:
+def load_all(
+    source: VintageSource, warehouse: Warehouse, pull_date: Moment, loaded_at: Moment | None = None
+) -> LoadResult:
     """Read the current vintages once, and :func:`load` them into all three tables, each by its own method."""
     snapshot, moment = _pull(source, pull_date), as_datetime(loaded_at)
     jobs = [partial(_load_snapshot, method, snapshot, warehouse, moment) for method in TABLE_OF_METHOD]

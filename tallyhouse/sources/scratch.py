@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -31,14 +33,15 @@ _stages_in_scope: ContextVar[list[_Stage]] = ContextVar("stages_in_scope")
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A single-machine session without the setting gets a temporary folder. On a cluster such a folder
-    would be a different one on every machine, so there the setting is required.
+    A single-machine session without the setting gets a temporary folder until Python exits. On a
+    cluster such a folder would be a different one on every machine, so there the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
         spark.conf.set(CHECKPOINT_SETTING, root)
     return root.rstrip("/")
 

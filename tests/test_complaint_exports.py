@@ -100,7 +100,8 @@ def test_appending_twice_adds_nothing(folder, warehouse, frame):
 
 
 def test_a_folder_appends_to_a_plain_copy_after_its_last_position(folder, warehouse, frame):
-    table, original = warehouse.table(ingest.COMPLAINTS_TABLE), frame(STORED_SCHEMA, complaint(40, full_complaint_id="0"))
+    table = warehouse.table(ingest.COMPLAINTS_TABLE)
+    original = frame(STORED_SCHEMA, complaint(40, full_complaint_id="0"))
     table.replace(original)
     appended = [rows(ingest.append_new_exports(folder, warehouse).select("row_pos", "file_id", ID)) for _ in range(2)]
     assert [sorted(run) for run in appended] == [[(41, 1, "1"), (42, 1, "1")], []]

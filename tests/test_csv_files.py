@@ -38,7 +38,7 @@ def awkward_records(count, ends=("\n", "\r\n", "\n\n", "\r\n\r\n")):
 
 
 def test_mixed_line_ends_equal_names_and_partition_folders(spark, folder):
-    texts = {"p=1/a.csv": "﻿x,y,z\r\n" + awkward_records(300), "p=2/a.csv": "x,y,z\n" + awkward_records(200) + "1,2,3"}
+    texts = {"p=1/a.csv": "\ufeffx,y,z\r\n" + awkward_records(300), "p=2/a.csv": "x,y,z\n" + awkward_records(200) + "1,2,3"}
     scanned = csv_files.scan_csv(spark, folder(texts), position="row_pos")
     assert scanned.columns == ["x", "y", "z", "p", "row_pos"]
     expected = [(*record, p) for p, text in enumerate(texts.values(), 1) for record in brute_force.parse_csv(text)[1]]
@@ -66,7 +66,7 @@ def test_whole_files_reach_their_rows_without_a_shuffle(spark, frame, folder, mo
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(text_files, "FILES_PER_SCAN", 2)
     texts = {
-        "a b+c%20é'.csv": "﻿x,y,z\n" + awkward_records(150),
+        "a b+c%20é'.csv": "\ufeffx,y,z\n" + awkward_records(150),
         "sub/late_header.txt": "\n" * 7 + '"x\n\n",y,z\r\n' + awkward_records(40) + "last,without,break",
         "packed.csv.gz": "n\n1",
         "empty.csv": "",
@@ -78,7 +78,7 @@ def test_whole_files_reach_their_rows_without_a_shuffle(spark, frame, folder, mo
 
     expected = []
     for name, text in texts.items():
-        lines = [line for line in csv.reader(io.StringIO(text.lstrip("﻿"), newline="")) if line]
+        lines = [line for line in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if line]
         expected += [(name, lines[0], number, line) for number, line in enumerate(lines)]
     records = file_records(with_header(files))
     assert_same_rows(records.select("file_name", "header", "record_no", split_fields("record")), expected)
@@ -99,7 +99,7 @@ def test_files_of_unknown_layout_are_loaded_whatever_their_extension(folder, war
 def test_a_folder_on_any_subject_becomes_one_typed_table(folder, warehouse):
     load_folder(folder({"old.csv": "gone\n1"}, "earlier"), warehouse, "t")
     texts = {
-        "a.dat": "﻿ N ;Level;Seen;Record_No\r\n07;1;2020-01-31; x,y \nshort\n\n2;;;NA",
+        "a.dat": "\ufeff N ;Level;Seen;Record_No\r\n07;1;2020-01-31; x,y \nshort\n\n2;;;NA",
         "b.tsv": "level\tn\tus.day\n1e1\t\t1/31/2020",
         "c.csv": "a,A\n1,2",
         "d.csv": "a|\n1|2",

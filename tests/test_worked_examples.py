@@ -1,6 +1,7 @@
 """Small cases whose results were worked out by hand."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 
@@ -18,7 +19,8 @@ def catalog(frame):
     """February is unsound. March revises a, withdraws b and adds c; April restores a and b."""
     vintages = {JAN: "a=1 b=2 n=.", FEB: "a=8 a=9", MAR: "a=1.5 c=3 n=.", APR: "a=1.0 b=2 c=3 n=."}
     releases = [(number, 1, day) for number, day in enumerate(vintages)]
-    lines = [(n, no, *line.split("=")) for n, text in enumerate(vintages.values()) for no, line in enumerate(text.split())]
+    files = enumerate(text.split() for text in vintages.values())
+    lines = [(number, place, *line.split("=")) for number, file in files for place, line in enumerate(file)]
     return Catalog(frame(RELEASES_SCHEMA, *releases), frame(LINES_SCHEMA, *lines))
 
 
@@ -45,8 +47,8 @@ def test_load_journal(frame, catalog):
         ("trunc", dt.date(2024, 12, 31), "no_release", None, 0, 0, 0),
         ("INC", APR, "unknown_method", None, 0, 0, 0),
     ]
-    issued = dt.datetime(2025, 6, 1)
-    pulls = [(n, 1, method, dt.datetime.combine(day, dt.time(9)), issued) for n, (method, day, *_) in enumerate(commands)]
+    issued, at_nine = dt.datetime(2025, 6, 1), partial(dt.datetime.combine, time=dt.time(9))
+    pulls = [(n, 1, method, at_nine(day), issued) for n, (method, day, *_) in enumerate(commands)]
     journal = command_log.load_journal(frame(command_log.PULLS_SCHEMA, *pulls), catalog)
     assert_same_rows(journal, [(n, *command[2:]) for n, command in enumerate(commands)])
 
@@ -92,7 +94,8 @@ def test_page_requests(frame, monkeypatch, filter_words):
         ([], -1, -1, "bad_offset", None, None, None),
     ]
     schema = "request_id bigint, record_id bigint, filters array<struct<col_name string, wanted string>>"
-    requests = frame(f"{schema}, page_limit bigint, page_offset bigint", *((n, None, *p[:3]) for n, p in enumerate(pages)))
+    schema += ", page_limit bigint, page_offset bigint"
+    requests = frame(schema, *((n, None, *page[:3]) for n, page in enumerate(pages)))
     assert_same_rows(request_log.resolve_pages(records, requests), [(n, *page[3:]) for n, page in enumerate(pages)])
 
 
