@@ -27,13 +27,20 @@ from tallyhouse.functions.names import named
 from tallyhouse.llm.corpus import session_settings, share_package, stage, text_chunks, texts_of
 from tallyhouse.llm.words import Words, places_within, run_starts, stable_order, window_hashes
 
+# Blocks grow with the session's shuffle partitions, within these bounds, so that their lists stay long.
+_BLOCK_BYTES = (2**22, 2**25)
+_BYTES_PER_LIST = 2**10
+
+# A partition with up to this many n-grams is joined in memory, and a larger one by sorting.
+_HASH_JOIN_NGRAMS = 2**22
+
 
 def score_documents(
     documents: DataFrame,
     corpus: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = 2**22,
+    block_bytes: int | None = None,
     partition_ngrams: int = 2**18,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -54,6 +61,8 @@ def score_documents(
         raise ValueError("order must be positive, and backoff above 0 and at most 1")
     spark = documents.sparkSession
     share_package(spark)
+    most_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _BLOCK_BYTES[0] // _BYTES_PER_LIST)
+    block_bytes = block_bytes or min(most_partitions * _BYTES_PER_LIST, _BLOCK_BYTES[1])
     texts = documents.select(named(id_column).alias("id"), named(text_column).alias("text"))
     id_type = texts.schema["id"].dataType
     blocks = _tokenized(texts, block_bytes).withColumns({"scored": F.lit(True), "counted": F.lit(corpus is None)})
@@ -63,10 +72,11 @@ def score_documents(
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
     all_words, counted_words = blocks.selectExpr("sum(words)", "sum(words) FILTER (WHERE counted)").na.fill(0).first()
-    partitions = max(all_words // partition_ngrams + 1, spark.sparkContext.defaultParallelism)
+    partitions = min(max(all_words // partition_ngrams, spark.sparkContext.defaultParallelism), most_partitions)
+    join = "shuffle_hash" if all_words <= partitions * _HASH_JOIN_NGRAMS else "merge"
     # The join's keys include the partition number, so the rows need not be shuffled again by both keys.
     with session_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        found = [stage(_counts_elsewhere(blocks, size, partitions), "counts") for size in range(1, order + 1)]
+        found = [stage(_counts_elsewhere(blocks, size, partitions, join), "counts") for size in range(1, order + 1)]
 
     def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, backoff, counted_words, partitions)
@@ -104,7 +114,7 @@ def _tokenized(texts: DataFrame, block_bytes: int) -> DataFrame:
     return texts.mapInArrow(run, StructType([*ids, *fields]))
 
 
-def _counts_elsewhere(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
+def _counts_elsewhere(blocks: DataFrame, size: int, partitions: int, join: str) -> DataFrame:
     """Per block and partition, the n-grams of its list that other blocks hold too, with their counts there."""
     lists = blocks.select("block", "counted", "lengths", "vocabulary", "codes").mapInArrow(
         partial(_ngram_lists, size=size, partitions=partitions),
@@ -118,7 +128,7 @@ def _counts_elsewhere(blocks: DataFrame, size: int, partitions: int) -> DataFram
     counts = ngrams.groupBy("part", "gram").agg(F.sum("times").alias("total"), F.count("block").alias("blocks"))
     # A block knows its own counts, so it needs no answer about an n-gram that only it has.
     shared = counts.where("blocks > 1").drop("blocks")
-    matched = ngrams.join(shared.hint("shuffle_hash"), ["part", "gram"])
+    matched = ngrams.join(shared.hint(join), ["part", "gram"])
     answers = matched.selectExpr("block", "part", "slot", "total - times AS count")
     return answers.mapInArrow(_bundled, "block bigint, part int, answers binary").withColumn("size", F.lit(size))
 

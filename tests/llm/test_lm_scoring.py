@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+from tallyhouse.llm import lm_scoring
 from tallyhouse.llm.lm_scoring import score_documents
 from tests.helpers import assert_same_rows, rows
 from tests.llm.helpers import DOCUMENTS, prose
@@ -43,7 +44,8 @@ def test_each_document_is_scored_by_all_the_others(frame):
     assert_same_rows(score_documents(table, block_bytes=600, partition_ngrams=9000), expected)
 
 
-def test_scores_under_another_corpus(frame):
+def test_scores_under_another_corpus_with_a_sorting_join(frame, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_HASH_JOIN_NGRAMS", 0)
     corpus = frame("text string", ("the cat sat",), ("the dog sat down",), (None,))
     documents = frame(DOCUMENTS, (1, "The cat down, unheard unheard"))
     # the: 2/7; cat after the: 1/2; down backs off once to 1/7; each unknown word backs off twice.
