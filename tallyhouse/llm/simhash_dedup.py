@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.corpus import join_findings, keyed_texts, map_texts, stage
+from tallyhouse.llm.corpus import drop_documents, join_findings, keyed_texts, map_texts, stage
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_by_id
 
@@ -56,17 +56,16 @@ def drop_near_duplicates(
     It is the one with the least id, null last. Of rows that are equal in id and text, any one stays.
     """
     grouped = _grouped(keyed_texts(documents, id_column, text_column), shingle_words, max_distance)
-    counted = grouped.groupBy("root", "doc").count()
-    first = F.min(F.struct(F.isnull("doc.id"), "doc", "count")).alias("first")
-    keepers = stage(counted.groupBy("root").agg(first).select("first.doc", "first.count"), "keepers")
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return join_findings(documents, chosen.select("doc"), id_column, text_column, "left_semi")
-
-    kept, repeated = rows_of(keepers.where("count = 1")), keepers.where("count > 1")
-    if not repeated.isEmpty():
-        kept = kept.union(rows_of(repeated).dropDuplicates(["doc"]))
-    return kept.select("row.*")
+    counted = stage(grouped.groupBy("root", "doc").count(), "members")
+    firsts = counted.groupBy("root").agg(F.min(F.struct(F.isnull("doc.id"), "doc"))["doc"].alias("first"))
+    surplus = join_by_id(counted, firsts, "root").selectExpr("doc", "doc = first AS is_first", "count")
+    surplus = stage(surplus.where("NOT is_first OR count > 1"), "surplus")
+
+    kept, repeated_firsts = drop_documents(documents, surplus, id_column, text_column), surplus.where("is_first")
+    if repeated_firsts.isEmpty():
+        return kept
+    repeats = join_findings(documents, repeated_firsts, id_column, text_column, "left_semi")
+    return kept.union(repeats.dropDuplicates(["doc"]).select("row.*"))
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
