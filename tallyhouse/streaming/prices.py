@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.aggregates import latest_per_key
+from tallyhouse.operators.merging import upsert
 from tallyhouse.plans.prices.deliveries import FILES_SCHEMA, Deliveries
 from tallyhouse.plans.prices.vintages import KEY, SERIES_SCHEMA
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import Inbox, MicroBatch, drain
 
 MERGED_TABLE = "cpi_merged"

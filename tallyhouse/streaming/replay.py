@@ -26,7 +26,7 @@ def replay(path: str, job: StreamingJob, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     stored = spark.read.parquet(path)
     first_name, last_name, count = _span(stored)
-    if first_name == last_name and count > 1:
+    if first_name == last_name:
         path = fresh_path(spark, "inbox")
         stored.write.option("maxRecordsPerFile", math.ceil(count / 2)).parquet(path)
         first_name, _, _ = _span(spark.read.schema(stored.schema).parquet(path))

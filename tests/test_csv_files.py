@@ -38,7 +38,10 @@ def awkward_records(count, ends=("\n", "\r\n", "\n\n", "\r\n\r\n")):
 
 
 def test_mixed_line_ends_equal_names_and_partition_folders(spark, folder):
-    texts = {"p=1/a.csv": "\ufeffx,y,z\r\n" + awkward_records(300), "p=2/a.csv": "x,y,z\n" + awkward_records(200) + "1,2,3"}
+    texts = {
+        "p=1/a.csv": "\ufeffx,y,z\r\n" + awkward_records(300),
+        "p=2/a.csv": "x,y,z\n" + awkward_records(200) + "1,2,3",
+    }
     scanned = csv_files.scan_csv(spark, folder(texts), position="row_pos")
     assert scanned.columns == ["x", "y", "z", "p", "row_pos"]
     expected = [(*record, p) for p, text in enumerate(texts.values(), 1) for record in brute_force.parse_csv(text)[1]]
