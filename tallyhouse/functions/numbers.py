@@ -39,16 +39,15 @@ def to_whole_number(text: ColumnOrName) -> Column:
     """A stripped decimal literal of integral 64-bit value (``+7``, ``07``, ``7.0``, ``7e0``) as a bigint.
 
     The test is exact at any length: a value is integral when it has the same significant digits as
-    the nearest integer. Going through a double would accept ``7.0000000000000001``. Each step is used
-    once, to keep the generated code small enough for the JVM to compile.
+    the nearest integer. Going through a double would accept ``7.0000000000000001``.
     """
     literal = _literal(text)
     at_least_one = F.when(_matches(text, _NUMBER), F.abs(literal.try_cast("double")) >= 1)
     nearest = literal.try_cast("decimal(19,0)").cast("string")
-    own_digits = F.concat(F.lit(r"\A-?"), _significant_digits(text), F.lit(r"0*\z"))
+    integral = F.btrim(nearest, F.lit("-0")) == _significant_digits(text)
     digits = F.coalesce(
         F.when(_matches(text, _PLAIN_INTEGER), F.trim(text)),
-        F.when(at_least_one, F.get(F.regexp_extract_all(nearest, own_digits, 0), 0)),
+        F.when(at_least_one, F.when(integral, nearest)),
         F.when(_matches(text, _ZERO), "0"),
     )
     return digits.try_cast("bigint")

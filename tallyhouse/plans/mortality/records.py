@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +52,9 @@ def publish_records(raw: DataFrame | str, warehouse: Warehouse, multi_line: bool
     """
     if isinstance(raw, DataFrame):
         return warehouse.table(RECORDS_TABLE).replace(number_records(raw))
-    scan = partial(scan_csv, warehouse.spark, raw, infer_types=False, missing_tokens=(), multi_line=multi_line)
-    texts = scan()
-    if POSITION in texts.columns:
-        numbered = number_records(_with_integers(texts))
-    else:
-        numbered = clean_records(_with_integers(scan(position=POSITION))).withColumn(ID, F.col(POSITION))
+    texts = scan_csv(warehouse.spark, raw, False, missing_tokens=(), multi_line=multi_line, position=POSITION)
+    delivered_positions, typed = (POSITION, "string") in texts.dtypes, _with_integers(texts)
+    numbered = number_records(typed) if delivered_positions else clean_records(typed).withColumn(ID, F.col(POSITION))
     return warehouse.table(RECORDS_TABLE).replace(numbered)
 
 

@@ -97,7 +97,8 @@ def _scan_by_line_feed(spark: SparkSession, path: str, fields: Sequence[str], op
     # Spark's own header check would take the carriage return for part of the last name.
     header = F.min_by(F.xxhash64(*(F.lower(named(name)) for name in fields)), "_line")
     headers = read(header=False).withColumn("_line", F.monotonically_increasing_id()).groupBy("_metadata.file_path")
-    if headers.agg(header.alias("header")).select("header").distinct().count() > 1:
+    several_files = spark.read.load(path, "binaryFile").count() > 1
+    if several_files and headers.agg(header.alias("header")).select("header").distinct().count() > 1:
         raise ValueError(f"the files at {path} have different headers")
     return read(header=True)
 
