@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
 
+# A Bloom filter takes a 64-bit word per row up to this many. Beyond that it only lets more strangers through.
+_MOST_FILTER_WORDS = 2**21
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may have very many, to a lookup with one row per key. Null matches null.
@@ -31,6 +34,21 @@ def join_by_id(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
     return rows.join(lookup.withColumnRenamed(key, "_lookup_id"), matches, how).drop("_lookup_id")
 
 
+def may_be_among(rows: DataFrame, key_hash: Column) -> Column:
+    """A test on a 64-bit hash that all of ``rows`` pass, and about one in a thousand others.
+
+    It thins out a large table within its own tasks, so that an exact join has little left to shuffle.
+    """
+    words = min(rows.count() + 1, _MOST_FILTER_WORDS)
+    word, one = F.pmod(F.shiftright(key_hash, 12), words), F.lit(1).cast("bigint")
+    low, high = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    bits = F.call_function("shiftleft", one, low).bitwiseOR(F.call_function("shiftleft", one, high))
+    filled = rows.groupBy(word.alias("id")).agg(F.bit_or(bits).alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.zeroifnull("bits").alias("bits"))))["bits"]
+    bloom = rows.sparkSession.range(words).join(filled, "id", "left").agg(in_order).scalar()
+    return F.get(bloom, word.cast("int")).bitwiseAND(bits) == bits
+
+
 def asof_join(probes: DataFrame, releases: DataFrame, keys: Sequence[str], day: str, released: str) -> DataFrame:
     """Add to every probe the columns of its key's latest release on or before its day, or nulls.
 

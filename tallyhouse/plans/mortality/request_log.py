@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.joins import join_by_id, join_lookup
+from tallyhouse.operators.joins import join_by_id, join_lookup, may_be_among
 from tallyhouse.operators.numbering import running_total
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.mortality.records import ID, POSITION, records_with_ids
 from tallyhouse.sources.scratch import materialize
 
-# More different filters than this only let more offers through to the join.
-_MOST_FILTER_WORDS = 2**21
-
 
 def lookup_records(records: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request with a ``record_id``: whether it was ``found``, and that record's columns.
@@ -98,7 +95,7 @@ def _match_masks(records: DataFrame, columns: Sequence[str], filters: DataFrame)
     shapes = asked.where("shape <> 0").agg(F.collect_set("shape")).scalar()
     signature = F.expr(" ^ ".join(per_column("if(shape & {bit} = 0, 0, hash_{n})")))
     signed = hashed.withColumn("shape", F.explode(shapes)).withColumn("signature", signature)
-    offers = signed.where(_may_be_among(asked, "signature")).selectExpr(
+    offers = signed.where(may_be_among(asked, F.col("signature"))).selectExpr(
         ID, "signature", *per_column(f"if(shape & ({{bit}} | {id_shape}) = 0, NULL, text_{{n}}) AS text_{{n}}")
     )
     block, mask = F.expr(f"{ID} DIV 64 AS block"), F.expr(f"bit_or(shiftleft(1L, int({ID} % 64))) AS mask")
@@ -111,17 +108,6 @@ def _match_masks(records: DataFrame, columns: Sequence[str], filters: DataFrame)
     return matching.union(everything).withColumn("bits", F.bit_count("mask"))
 
 
-def _may_be_among(rows: DataFrame, hash_column: str) -> Column:
-    """A test that every hash of the rows passes, and about one in a thousand others."""
-    words = min(rows.count() + 1, _MOST_FILTER_WORDS)
-    word = F.pmod(F.shiftright(hash_column, 12), words)
-    bits = F.expr(f"shiftleft(1L, int({hash_column} & 63)) | shiftleft(1L, int(shiftright({hash_column}, 6) & 63))")
-    filled = rows.groupBy(word.alias("id")).agg(F.bit_or(bits).alias("bits"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", F.zeroifnull("bits").alias("bits"))))["bits"]
-    bloom = rows.sparkSession.range(words).join(filled, "id", "left").agg(in_order).scalar()
-    return F.get(bloom, word.cast("int")).bitwiseAND(bits) == bits
-
-
 def _with_id_at_place(ends: DataFrame, masks: DataFrame) -> DataFrame:
     """Add the id of the match that has each row's ``place``, from 0, among those of its ``filter_id``.
 

@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import Moment, as_datetime, day_literal
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import header_name, strip
 from tallyhouse.operators.csv_records import with_header
+from tallyhouse.operators.joins import join_by_id, may_be_among
 from tallyhouse.operators.tuning import compute_once, spread
 from tallyhouse.plans.prices.vintages import KEY, Snapshot, key_finding, vintage_label
 from tallyhouse.sources.scratch import materialize
@@ -70,9 +71,12 @@ class Deliveries:
         return Snapshot(_lines_of(files), files.drop("lines"))
 
     def as_of(self, pull_date: Moment) -> Snapshot:
-        """Of two files for one release the higher ``file_id`` counts. Only the chosen files are parsed."""
-        chosen = _latest_files(self.files.select("series_id", "release_date", "file_id"), pull_date)
-        return _snapshot(chosen, Deliveries(self.files.join(chosen, "file_id", "left_semi")))
+        """Of two files for one release the higher ``file_id`` counts. Texts are filtered, never joined."""
+        chosen = materialize(_latest_files(self.files.select("series_id", "release_date", "file_id"), pull_date))
+        vetted = Deliveries(self.files.where(may_be_among(chosen, F.xxhash64("file_id")))).vet()
+        strangers = vetted.report.join(chosen, "file_id", "left_anti")
+        rows, report = (join_by_id(part, strangers, "file_id", "left_anti") for part in (vetted.rows, vetted.report))
+        return _with_unreleased(Snapshot(rows, report), chosen)
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,7 @@ class DeliveryFolder:
     def as_of(self, pull_date: Moment) -> Snapshot:
         """The choice is made from the releases alone, and no other file is opened."""
         chosen = _latest_files(self.releases, pull_date)
-        return _snapshot(chosen, self.open(chosen.dropna(subset="release_date")))
+        return _with_unreleased(self.open(chosen.dropna(subset="release_date")).vet(), chosen)
 
 
 def read_deliveries(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
@@ -125,8 +129,7 @@ def _latest_files(releases: DataFrame, pull_date: Moment) -> DataFrame:
     return releases.groupBy("series_id").agg(latest).select("series_id", "latest.*")
 
 
-def _snapshot(chosen: DataFrame, deliveries: Deliveries) -> Snapshot:
-    vetted = deliveries.vet()
+def _with_unreleased(vetted: Snapshot, chosen: DataFrame) -> Snapshot:
     unreleased = chosen.where(F.isnull("release_date")).withColumn("outcome", F.lit("no_release"))
     report = vetted.report.unionByName(unreleased, allowMissingColumns=True)
     return Snapshot(vetted.rows.select(*KEY, "cpi", "source_vintage"), report)

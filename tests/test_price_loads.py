@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.plans.prices import backfill, command_log, loads, queries, revisions, trends
 from tallyhouse.plans.prices.deliveries import UNREADABLE_FILES_TABLE, Deliveries, DeliveryFolder, read_deliveries
 from tallyhouse.plans.prices.vintages import LINES_SCHEMA, RELEASES_SCHEMA, SERIES_SCHEMA, Catalog
@@ -145,7 +146,9 @@ def test_read_files(spark, data_dir):
     assert_same_rows(queries.read_files(spark, data_dir), expected)
 
 
-def test_load_from_files(spark, odd_dir):
+@pytest.mark.parametrize("filter_words", [1, 2**21])
+def test_load_from_files(spark, odd_dir, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_MOST_FILTER_WORDS", filter_words)
     pulled = dt.datetime(2025, 11, 15)
     in_order = sorted(stored(odd_dir, "cpi_files"), key=lambda file: (file["release_date"], file["file_id"]))
     table = {(row["series_id"], row["dates"]): tuple(row.values()) for row in stored(odd_dir, "cpi_store")}

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.ranking import tail_summary
 from tallyhouse.plans.mortality import request_log
 from tallyhouse.plans.prices import audits, command_log, queries, revisions, trends
@@ -80,7 +81,7 @@ def test_gaps_and_inflation(frame):
 
 @pytest.mark.parametrize("filter_words", [1, 2**21])
 def test_page_requests(frame, monkeypatch, filter_words):
-    monkeypatch.setattr(request_log, "_MOST_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(joins, "_MOST_FILTER_WORDS", filter_words)
     records = frame("id bigint, sex string, year bigint", *((n, "FM"[n % 2], 2020 + n % 5) for n in range(200)))
     pages = [
         (None, None, None, "ok", 200, 0, 199),
