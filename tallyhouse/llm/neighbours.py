@@ -23,10 +23,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.names import named
 from tallyhouse.llm.corpus import share_package
+from tallyhouse.llm.words import places_within
 from tallyhouse.operators.ranking import top_k
 
-_FIRST_RADIUS = 0.5
-_LEAST_GROWTH, _MOST_GROWTH = 1.15, 4.0
+_FIRST_RADIUS = 1 / 32
+_LEAST_GROWTH, _MOST_GROWTH = 1.15, 16.0
+
+# Windows that hold more than this share of a block are counted faster from each vector's places in the arrays.
+_WIDE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,7 @@ def nearest_neighbours(
     A query is not its own neighbour, ties go to the smaller id, and with fewer candidates all are returned. Only
     vectors of one length are compared. A row takes no part if its id is null or its vector is null, empty, zero,
     or holds a null or non-finite number. Repeated rows count once; queries that share an id share one ranking.
+    Other columns are ignored, and without queries or vectors there are no rows.
     """
     spark = vectors.sparkSession
     share_package(spark)
@@ -98,8 +103,8 @@ class BlockIndex:
         self._half_width, self._threshold = hashing.half_width, hashing.threshold()
         self._directions = np.random.default_rng(hashing.seed).standard_normal((hashing.projections, vectors.shape[1]))
         projected = self._directions @ (vectors / self._norms[:, None]).T
-        order = projected.argsort(axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        order = projected.argsort(axis=1).astype(np.min_scalar_type(len(vectors)))
+        self._members, self._places = order.ravel(), np.empty_like(order)
         np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
         # Each array is shifted into a range of its own, so that one binary search serves all of them.
         self._extent = np.abs(projected).max() + 1
@@ -134,8 +139,12 @@ class BlockIndex:
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         ends = np.clip(centres[:, None] + np.array([-1, 1]) * self._half_width * radius, -self._extent, self._extent)
-        array_starts = np.arange(0, len(self._sorted), len(self._vectors))
-        first, beyond = (np.searchsorted(self._sorted, ends + self._shifts).T - array_starts).astype(self._places.dtype)
+        bounds = np.searchsorted(self._sorted, ends + self._shifts).T
+        widths = bounds[1] - bounds[0]
+        if widths.sum() <= _WIDE_SHARE * len(self._sorted):
+            members = self._members[np.repeat(bounds[0], widths) + places_within(widths)]
+            return np.bincount(members, minlength=len(self._vectors)).astype(np.uint8)
+        first, beyond = (bounds - np.arange(0, len(self._sorted), len(self._vectors))).astype(self._places.dtype)
         # Places before the window wrap around to large unsigned numbers.
         inside = self._places - first[:, None] < (beyond - first)[:, None]
         return inside.view(np.uint8).sum(axis=0, dtype=np.uint8)

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import neighbours, queries
 from tallyhouse.llm.neighbours import BlockIndex, CollisionCounting, nearest_neighbours
 from tests.helpers import assert_same_rows, rows
 
@@ -34,6 +34,14 @@ def test_few_vectors_are_verified():
     assert 5 <= len(verified) and set(verified) <= set(range(1, 10))
 
 
+def test_narrow_and_wide_windows_are_counted_alike(monkeypatch):
+    vectors, found = np.random.default_rng(0).normal(size=(500, 16)), []
+    for share in (0, 1):
+        monkeypatch.setattr(neighbours, "_WIDE_SHARE", share)
+        found.append(BlockIndex(vectors, CollisionCounting()).search(vectors[0], 5, np.arange(500) == 0)[0].tolist())
+    assert found[0] == found[1]
+
+
 def test_ties_odd_vectors_and_few_candidates(frame):
     usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1e200, 0.0]), *[(4, [-3.0, 4.0])] * 2, (5, [1.0, 0.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
