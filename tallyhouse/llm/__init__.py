@@ -1,4 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
+Every operator reads whole texts, however long, and gives no rows for no rows. Columns that it is not told about are
+ignored, or passed through where it returns the documents, so their names cannot clash with its own. Each one's
+docstring says what becomes of nulls, empty texts, ties and repeated rows.
+
 Nothing else in the library depends on this package.
 """

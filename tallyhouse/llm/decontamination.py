@@ -72,7 +72,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Case, spacing and punctuation are ignored. ``matched_tokens`` is the
     largest part of any one item, and ``reparameterised`` says that some item was found only with other values in its
     slots. Null and empty texts match nothing, on either side. A null id is an id like any other, and repeated
-    documents are repeated in the result.
+    documents are repeated in the result, while a repeated item counts once. Texts of any length are searched whole,
+    other columns are ignored, and an empty benchmark contaminates nothing.
     """
     matches = _matched_items(keyed_texts(documents, id_column, text_column), benchmark, overlap)
     findings = matches.groupBy("doc").agg(

@@ -69,7 +69,8 @@ def identify_languages(
     ``margin``, from 0 to 1, is the share of the runner-up's bytes that the closest language saves, and 1 if there is
     no other. Below ``min_margin`` the ``language`` is ``und``. Ties go to the first language in sort order. A null
     text, a text without a letter, and any text if there are no dictionaries, is ``und`` in both columns with margin
-    0. Each row is judged alone, and ids are only passed through.
+    0. Each row is judged alone and on its whole text, ids are only passed through, other columns are ignored, and no
+    rows give no rows.
     """
     model = documents.sparkSession.sparkContext.broadcast(tuple(sorted(dictionaries.items())))
 

@@ -53,7 +53,8 @@ def score_documents(
 
     Counts come from the texts of ``corpus``. Without one, each document is scored by the counts of all the
     others, since its own would vouch for anything it says; a repeated row is another document. A null or
-    wordless text has ``log_score`` 0 and a null ``perplexity``. Ids are only passed through.
+    wordless text has ``log_score`` 0 and a null ``perplexity``. Ids are only passed through. Texts of any length
+    count whole, other columns are ignored, and no rows give no rows.
 
     ``block_bytes`` and ``partition_ngrams`` size the tasks and do not affect the result.
     """

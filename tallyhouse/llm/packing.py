@@ -26,7 +26,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_column: str = "l
 
     A row whose length is null or not positive takes no room and gets nulls; one longer than ``capacity`` raises
     ``ValueError``. Repeated rows are separate pieces. Pieces of one length are dealt out by a hash of their rows, so
-    the result does not depend on partitioning and neighbours in the input are not packed together.
+    the result does not depend on partitioning and neighbours in the input are not packed together. No rows give no
+    rows.
     """
     sized = pieces.select(F.struct("*").alias("row"), named(length_column).cast("long").alias("length"))
     sized = stage(sized.withColumns({"draw": F.xxhash64("row"), "tie": F.monotonically_increasing_id()}), "pieces")

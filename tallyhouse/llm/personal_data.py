@@ -46,7 +46,8 @@ def find_personal_data(
     spans are valid e-mail addresses, IP addresses, card numbers and international phone numbers, which are always
     reported; the classifier adds the others. Reliabilities are estimated from all candidates, and the classifier is
     fitted on at most ``max_examples`` of them. Null and empty texts have no spans. Repeated rows are repeated in the
-    result but count once in learning, and a null id is an id like any other.
+    result but count once in learning, and a null id is an id like any other. Texts of any length are searched whole,
+    other columns are ignored, and no rows give no rows.
     """
     found = _with_spans(documents, max_examples, id_column, text_column)
     return found.select(F.col("doc.id").alias(id_column), "spans")

@@ -84,7 +84,8 @@ def score_quality(
 
     ``quality`` is the probability of a good document, which is kept from one half on. ``host`` and ``path`` are
     columns or expressions; null is a site like any other. The rates leave the row itself out. A null text is judged
-    as an empty one, each repeated row counts, and ids are only passed through.
+    as an empty one, each repeated row counts, and ids are only passed through. Texts of any length count whole, other
+    columns are ignored, and no rows give no rows.
     """
     scored = _scored(documents, classifier, host, path, id_column, text_column)
     return scored.select(F.col("doc.id").alias(id_column), "keep", "quality", "text_quality", "host_rate", "path_rate")

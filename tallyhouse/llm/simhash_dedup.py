@@ -37,7 +37,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is
     the least id that can be reached through links; it is null only if all those ids are. Null and blank texts
-    have fingerprint 0 and are linked like any other. Repeated rows are repeated in the result.
+    have fingerprint 0 and are linked like any other. Repeated rows are repeated in the result. Texts of any length
+    count whole, other columns are ignored, and no rows give no rows.
     """
     grouped = _grouped(keyed_texts(documents, id_column, text_column), shingle_words, max_distance)
     least = grouped.groupBy("root").agg(F.min("doc.id").alias("component_id"))

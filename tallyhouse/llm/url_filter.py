@@ -64,7 +64,8 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones the first listed. Otherwise ``rule`` is null and
     the URL is blocked if its probability exceeds one half. A null URL, or one without ``://``, has an empty host
-    and path, which leaves the model only its intercept.
+    and path, which leaves the model only its intercept. Each row is judged alone and on its whole URL, so repeated
+    rows stay and no rows give no rows.
     """
     url_host, url_path = host_and_path(named(url_column))
     host, path = F.col("host"), F.col("path")

@@ -1,5 +1,7 @@
 """The whole corpus pipeline on planted cases."""
 
+import textwrap
+
 import pytest
 
 import corpus_pipeline
@@ -31,7 +33,8 @@ def test_every_stage_takes_effect(spark, folder):
     junk = [document(doc_id, prose(doc_id, 80).replace(" ", "$$$ ")) for doc_id in range(30, 40)]
     planted = [
         document(40, prose(40, 3000)),
-        document(41, prose(40, 3000).replace(" wl", "\nwl")),
+        # Other line breaks hide this copy from line dedup, but not from its fingerprint.
+        document(41, textwrap.fill(prose(40, 3000), 300)),
         document(42, f"{prose(42, 60)} {LEAK}"),
         document(43, None),
         document(44, clean[3][1]),
