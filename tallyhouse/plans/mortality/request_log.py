@@ -90,6 +90,7 @@ def _match_masks(records: DataFrame, columns: Sequence[str], filters: DataFrame)
         f"nvl2(wanted[{id_place}], {id_shape}, {named_columns}) AS shape",
         " ^ ".join(per_column("if(shape & {bit} = 0, 0, xxhash64({n}, wanted[{n}]))")) + " AS signature",
     )
+    asked = materialize(asked, "signatures")
     texts = records.selectExpr(ID, *per_column("string({column}) AS text_{n}"))
     hashed = compute_once(texts, **{f"hash_{n}": F.xxhash64(F.lit(n), f"text_{n}") for n in range(len(columns))})
     shapes = asked.where("shape <> 0").agg(F.collect_set("shape")).scalar()
