@@ -44,7 +44,8 @@ def scan_csv(
     """
     with missing_path_as_error(path):
         lines = spark.read.text(str(path)).where("value <> ''")
-    first = lines.select(header_delimiter("value"), "_metadata.file_path").first()
+    unquoted = F.regexp_replace("value", '"[^"]*"?', "")
+    first = lines.select(header_delimiter(unquoted), "_metadata.file_path").first()
     if first is None:
         raise ValueError(f"the CSV input at {path} has no header")
     options = {"sep": delimiter or first[0], "multiLine": multi_line, **DOUBLED_QUOTES}

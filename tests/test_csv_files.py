@@ -55,6 +55,10 @@ def test_any_line_end_and_delimiter(warehouse, folder, text, multi_line):
     assert (table.columns, rows(table)) == (["k", "v"], [(1, "a"), (2, "b")])
 
 
+def test_delimiters_within_quoted_names_do_not_count(spark, folder):
+    assert csv_files.scan_csv(spark, folder({"a.csv": '"a;b;c",d\n1,2'})).columns == ["a;b;c", "d"]
+
+
 def test_different_headers_are_refused(spark, folder):
     with pytest.raises(ValueError, match="different headers"):
         csv_files.scan_csv(spark, folder({"a.csv": "x,y\n1,2", "b.csv": "y,x\n1,2"}))
