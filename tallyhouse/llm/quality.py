@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from tallyhouse.llm.logistic import LinearModel, bounded_sample, fit_logistic, s
 from tallyhouse.llm.words import DIGIT, PUNCTUATION, SYMBOL, UPPER, Words, run_starts, stable_order, window_hashes
 from tallyhouse.operators.joins import join_lookup
 
-MAX_CUE_WORDS = 64
+# Only the clearest cue words occur in enough examples for a weight of their own. All of them are also counted.
+MAX_CUE_WORDS = 4096
+_WEIGHTED_CUES = 32
 
 # A cue word's link to the bad label must reach this G statistic, which chance gives one word in 100,000.
 _MIN_CUE_EVIDENCE = 20
@@ -128,14 +131,15 @@ def text_features(texts: list[str], cue_words: np.ndarray) -> np.ndarray:
         share_of_words(repeated_pair),
         1 / (words.counts + 1),
     ]
-    cues = np.zeros((len(texts), len(cue_words)))
-    is_cue = np.isin(words.hashes, cue_words)
-    cues[words.owners[is_cue], np.searchsorted(cue_words, words.hashes[is_cue])] = 1
-    return np.column_stack([*shares, *np.sqrt(shares), cues])
+    ranks = pc.index_in(words.hashes, pa.array(cue_words)).fill_null(-1).to_numpy()
+    cues = np.zeros((len(texts), len(cue_words)), bool)
+    cues[words.owners[ranks >= 0], ranks[ranks >= 0]] = True
+    shares.append(share_of_words(ranks >= 0))
+    return np.column_stack([*shares, *np.sqrt(shares), np.log1p(cues.sum(axis=1)), cues[:, :_WEIGHTED_CUES]])
 
 
 def _cue_words(examples: DataFrame, total: int, good: int) -> np.ndarray:
-    """The sorted hashes of the words that most clearly mark bad examples."""
+    """The hashes of the words that mark bad examples, the clearest first."""
 
     def different_words(chunk: list[str]) -> dict:
         words = Words(chunk)
@@ -147,7 +151,7 @@ def _cue_words(examples: DataFrame, total: int, good: int) -> np.ndarray:
     divergence = F.zeroifnull(rate * F.log(rate / usual)) + (1 - rate) * F.log((1 - rate) / (1 - usual))
     cues = tallies.where(rate < usual / 4).withColumn("evidence", 2 * F.col("n") * divergence)
     best = cues.where(F.col("evidence") >= _MIN_CUE_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(MAX_CUE_WORDS)
-    return np.sort(np.array([row.word for row in best.collect()], np.int64).view(np.uint64))
+    return np.array([row.word for row in best.collect()], np.int64).view(np.uint64)
 
 
 def _scored(
