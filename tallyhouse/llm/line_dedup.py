@@ -76,7 +76,7 @@ def dedup_lines(
     All rows and columns are returned; ``removed_column`` adds or overwrites one with the number of lines lost.
     Lines end at line feeds, and those without a word always stay. A null text stays null, and a text that loses
     all its lines becomes empty. A null id comes first. Rows equal in id and text count as one document and all
-    get its result.
+    get its result. Lines of any length are compared whole, and no rows give no rows.
     """
     repeats = _repeated_lines(keyed_texts(documents, id_column, text_column), matching)
     removals = repeats.groupBy("line.doc").agg(F.collect_set("line.number").alias("removed"))
@@ -179,11 +179,13 @@ def _crowded_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     entries = lines.select(*_IDENTITY, tables.alias("table"))
 
     def bucket(side: str) -> Column:
-        return F.xxhash64(f"{side}table", F.col(f"{side}fingerprint").bitwiseAND(masks[F.col(f"{side}table")]))
+        return F.xxhash64(f"{side}.table", F.col(f"{side}.fingerprint").bitwiseAND(masks[F.col(f"{side}.table")]))
 
-    others = entries.toDF(*(f"other_{name}" for name in entries.columns))
-    meets = (bucket("") == bucket("other_")) & _close(matching) & (F.col("digest") != F.col("other_digest"))
-    return entries.join(others, meets, "left_semi").select(bucket("").alias("bucket"), *_IDENTITY)
+    # Both sides are the same plan, so they share one shuffle.
+    candidate = _close(matching, "own.", "other.") & F.expr("own.digest <> other.digest")
+    meets = (bucket("own") == bucket("other")) & candidate
+    crowded = entries.alias("own").join(entries.alias("other"), meets, "left_semi")
+    return crowded.select(bucket("own").alias("bucket"), *_IDENTITY)
 
 
 def _spellings(texts: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
@@ -230,8 +232,8 @@ def _near_repeats(members: DataFrame, spellings: DataFrame, matching: LineMatchi
     return united.union(connected_components(bridges, "root", "other_root")).select(F.col("node").alias("line"))
 
 
-def _close(matching: LineMatching) -> Column:
-    return F.expr("bit_count(fingerprint ^ other_fingerprint)") <= matching.screen_distance
+def _close(matching: LineMatching, own: str = "", other: str = "other_") -> Column:
+    return F.expr(f"bit_count({own}fingerprint ^ {other}fingerprint)") <= matching.screen_distance
 
 
 def _verified(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
