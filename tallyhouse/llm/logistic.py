@@ -6,7 +6,6 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +45,11 @@ def fit_hashed(examples: DataFrame, max_examples: int, penalty: float = 1.0) ->
     Rows with the same features are averaged first, and at most ``max_examples`` of those are collected.
     """
     different = examples.groupBy("buckets").agg(F.avg("target").alias("target"))
-    sample = bounded_sample(different, max_examples, "buckets").toArrow()
-    rows, columns = (find(sample["buckets"]).to_numpy() for find in (pc.list_parent_indices, pc.list_flatten))
-    return fit_logistic(rows, columns, np.ones(len(rows)), sample["target"].to_numpy(), BUCKETS, penalty)
+    sample = bounded_sample(different, max_examples, "buckets").collect()
+    rows = np.array([row for row, example in enumerate(sample) for _ in example.buckets], np.intp)
+    columns = np.array([bucket for example in sample for bucket in example.buckets], np.intp)
+    targets = np.array([example.target for example in sample])
+    return fit_logistic(rows, columns, np.ones(len(rows)), targets, BUCKETS, penalty)
 
 
 def fit_logistic(
