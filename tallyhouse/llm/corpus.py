@@ -1,4 +1,4 @@
-"""How the corpus operators name documents, store intermediate results and reach their Python workers.
+"""How the corpus operators name documents and store intermediate results.
 
 A document is named by its id together with a digest of its text. A null id is therefore an id like any other,
 rows that share an id but differ in text are judged separately, and rows that agree in both share one verdict.
@@ -6,26 +6,16 @@ rows that share an id but differ in text are judged separately, and rows that ag
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.names import named
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.scratch import materialize
 
-# Array code over this much text stays within the processor's caches.
-CHUNK_BYTES = 2**19
-
 # A written result no longer needs its shuffle files, and a join need not sort partitions that measure this small.
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -76,39 +66,3 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder, and return it as read back."""
     with session_settings(df.sparkSession, _STAGE_SETTINGS):
         return materialize(df, label)
-
-
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it lies here, in case it is not installed for them."""
-    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, home]))
-
-
-def text_chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into chunks with at most ``size`` bytes of ``text`` before their last row."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, firsts, lengths = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True, return_counts=True)
-        yield from map(batch.slice, firsts, lengths)
-
-
-def texts_of(chunk: pa.RecordBatch) -> list[str]:
-    """The column ``text``, with null read as empty."""
-    return chunk["text"].fill_null("").to_pylist()
-
-
-def map_texts(rows: DataFrame, describe: Callable[[list[str]], Mapping[str, object]], fields: str) -> DataFrame:
-    """Replace ``text`` by the ``fields`` that ``describe`` computes from a list of texts, one value per text."""
-    share_package(rows.sparkSession)
-    added = StructType.fromDDL(fields)
-    arrow_fields = to_arrow_schema(added)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            values, described = describe(texts_of(chunk)), chunk.drop_columns("text")
-            for field in arrow_fields:
-                described = described.append_column(field, pa.array(values[field.name], field.type))
-            yield described
-
-    return rows.mapInArrow(run, StructType([*rows.drop("text").schema, *added]))

@@ -20,17 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.corpus import (
-    drop_documents,
-    join_findings,
-    keyed_texts,
-    share_package,
-    stage,
-    text_chunks,
-    texts_of,
-)
+from tallyhouse.llm.corpus import drop_documents, join_findings, keyed_texts, stage
 from tallyhouse.llm.templates import Reading, template, verbatim
 from tallyhouse.llm.words import Words, window_hashes
+from tallyhouse.llm.workers import share_package, text_chunks, texts_of
 
 # A benchmark too large for this many bits lets more windows through to the join, with the same result.
 _MOST_FILTER_BITS = 2**28

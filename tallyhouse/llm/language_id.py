@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import named
-from tallyhouse.llm.corpus import map_texts
+from tallyhouse.llm.workers import map_texts
 from tallyhouse.operators.ranking import top_k
 
 UNDETERMINED = "und"

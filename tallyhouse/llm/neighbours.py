@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.names import named
-from tallyhouse.llm.corpus import share_package
 from tallyhouse.llm.words import places_within
+from tallyhouse.llm.workers import share_package
 from tallyhouse.operators.ranking import top_k
 
 _FIRST_RADIUS = 1 / 32

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import ColumnOrName, named
-from tallyhouse.llm.corpus import document_key, drop_documents, map_texts, stage
+from tallyhouse.llm.corpus import document_key, drop_documents, stage
 from tallyhouse.llm.logistic import LinearModel, bounded_sample, fit_logistic, sigmoid
 from tallyhouse.llm.words import DIGIT, PUNCTUATION, SYMBOL, UPPER, Words, run_starts, stable_order, window_hashes
+from tallyhouse.llm.workers import map_texts
 from tallyhouse.operators.joins import join_lookup
 
 # Only the clearest cue words occur in enough examples for a weight of their own. All of them are also counted.

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.corpus import drop_documents, join_findings, keyed_texts, map_texts, stage
+from tallyhouse.llm.corpus import drop_documents, join_findings, keyed_texts, stage
+from tallyhouse.llm.workers import map_texts
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_by_id
 

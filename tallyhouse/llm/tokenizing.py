@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tallyhouse.functions.names import named
-from tallyhouse.llm.corpus import share_package, text_chunks, texts_of
+from tallyhouse.llm.workers import share_package, text_chunks, texts_of
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
