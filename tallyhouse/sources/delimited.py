@@ -39,7 +39,7 @@ def load_folder(folder: str, warehouse: Warehouse, name: str) -> DataFrame:
     from: the file's name, and its number among that file's rows. ``NAME_files`` gives every file's ``outcome``, and
     ``NAME_ragged_records`` holds the records that were left out for their number of fields.
     """
-    files = TextFolder(warehouse.spark, folder).numbered().withColumn("delimiter", header_delimiter("csv_text"))
+    files = TextFolder(warehouse.spark, folder).everything().withColumn("delimiter", header_delimiter("csv_text"))
     files = compute_once(with_header(files), column_names=F.transform("header", lambda field: F.lower(strip(field))))
     files = materialize(with_records(files).withColumn("outcome", F.expr(_OUTCOME)), "files")
 

@@ -12,7 +12,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,6 +38,10 @@ class TextFolder:
         paths = (unquote(urlsplit(uri).path) for uri in self._texts.inputFiles())
         return pa.array(sorted(path.split("/", self._depth + 1)[-1] for path in paths), pa.string())
 
+    def everything(self) -> DataFrame:
+        """Every file, from one scan whose texts meet no join."""
+        return self._named_texts().unionByName(self._unscanned(pa.table({"file_name": self._names})))
+
     def numbered(self, first_id: int = 1) -> DataFrame:
         """Every file, with a ``file_id`` that counts up in name order."""
         ids = pa.array(range(first_id, first_id + len(self._names)), pa.int64())
@@ -48,21 +52,28 @@ class TextFolder:
         return self._with_texts(wanted.toArrow())
 
     def _with_texts(self, wanted: pa.Table) -> DataFrame:
-        # A file's URI without scheme, host and the folder's own path.
-        below = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{self._depth}}}/"
-        name = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", below, ""), F.lit("+"), F.lit("%2B")))
-        texts = self._texts.select(name.alias("file_name"), F.make_valid_utf8("value").alias("csv_text"))
-
         def read(rows: pa.Table) -> DataFrame:
             names = rows["file_name"].drop_null().to_pylist()
             listed = ", ".join(f"'{each.encode().hex().upper()}'" for each in ["", *names])
-            return texts.where(f"hex(file_name) IN ({listed})").join(F.broadcast(self._frame(rows)), "file_name")
+            texts = self._named_texts().where(f"hex(file_name) IN ({listed})")
+            return texts.join(F.broadcast(self._frame(rows)), "file_name")
 
-        unread = self._frame(wanted.append_column("_present", pc.is_in(wanted["file_name"], self._names)))
-        unread = unread.join(self._sizes.select(name.alias("file_name")), "file_name", "left_anti")
-        unread = unread.withColumn("csv_text", F.when(F.col("_present"), "")).drop("_present")
         scans = (read(wanted.slice(first, FILES_PER_SCAN)) for first in range(0, len(wanted), FILES_PER_SCAN))
-        return reduce(DataFrame.unionByName, scans, unread)
+        return reduce(DataFrame.unionByName, scans, self._unscanned(wanted))
+
+    def _named_texts(self) -> DataFrame:
+        return self._texts.select(self._file_name(), F.make_valid_utf8("value").alias("csv_text"))
+
+    def _unscanned(self, wanted: pa.Table) -> DataFrame:
+        """The rows that no scan returns: with an empty text for an empty file, and with null for a missing one."""
+        rows = self._frame(wanted.append_column("_present", pc.is_in(wanted["file_name"], self._names)))
+        rows = rows.join(self._sizes.select(self._file_name()), "file_name", "left_anti")
+        return rows.withColumn("csv_text", F.when(F.col("_present"), "")).drop("_present")
+
+    def _file_name(self) -> Column:
+        """A file's URI without scheme, host and the folder's own path."""
+        below = F.regexp_replace("_metadata.file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{self._depth}}}/", "")
+        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
     def _frame(self, rows: pa.Table) -> DataFrame:
         return self._spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
