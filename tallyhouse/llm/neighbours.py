@@ -5,12 +5,15 @@ random projection keeps the vectors in a sorted array. A query opens a window ar
 array, and a vector that falls into enough windows is verified exactly. Widening the windows stands in for
 rehashing at a larger radius, and goes on until the radius covers the neighbours found.
 
-Every vector is indexed, in blocks of bounded size, and every block of queries visits every block of vectors.
+Every vector is indexed, in blocks of bounded size, and every block of queries visits every block of vectors. The
+blocks are searched in growing waves. The neighbours found so far set each query's radius for the next wave, so its
+windows narrow as it goes, and a block sends back only the vectors that improve on them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -22,13 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.names import named
+from tallyhouse.llm.corpus import stage
 from tallyhouse.llm.words import places_within
 from tallyhouse.llm.workers import share_package
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ranking import top_k
 
 _FIRST_RADIUS = 1 / 32
 _LEAST_GROWTH, _MOST_GROWTH = 1.15, 16.0
 
+# Even a copy of the query is projected a rounding error away from it.
+_LEAST_RADIUS = 1e-6
+
+# Each wave multiplies the number of blocks searched so far by this.
+_WAVE_GROWTH = 16
+
 # Windows that hold more than this share of a block are counted faster from each vector's places in the arrays.
 _WIDE_SHARE = 0.05
 
@@ -75,23 +86,30 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     share_package(spark)
-    vector_blocks = vectors.count() // block_rows + 1
-    query_blocks = max(queries.count() // block_rows, spark.sparkContext.defaultParallelism // vector_blocks) + 1
-
-    def cells(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        usable = _usable(rows.select(named(id_column).alias("id"), named(vector_column).alias("vector")))
-        placed = usable.withColumns({own: F.pmod(F.hash("id", "vector"), own_blocks), "size": F.size("vector")})
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return copies.groupBy("vector_block", "query_block", "size")
-
-    def search(indexed: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_cell(indexed, asked, k, hashing)
-
-    schema = StructType().add("query_id", queries.select(named(id_column)).schema[0].dataType)
-    schema = schema.add("id", vectors.select(named(id_column)).schema[0].dataType).add("score", "double")
-    indexed = cells(vectors, "vector_block", vector_blocks, "query_block", query_blocks)
-    asked = cells(queries, "query_block", query_blocks, "vector_block", vector_blocks)
-    best = top_k(indexed.cogroup(asked).applyInArrow(search, schema), [F.desc("score"), F.asc("id")], k, ["query_id"])
+    vector_blocks, full_query_blocks = vectors.count() // block_rows + 1, queries.count() // block_rows
+    indexed, asked = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
+    schema = StructType().add("query_id", asked.schema["id"].dataType)
+    schema = schema.add("id", indexed.schema["id"].dataType).add("score", "double")
+
+    def search_cell(cell_vectors: pa.Table, cell_queries: pa.Table) -> pa.Table:
+        return _search_cell(cell_vectors, cell_queries, k, hashing)
+
+    def search(wave: range, floored: DataFrame) -> DataFrame:
+        query_blocks = max(full_query_blocks, spark.sparkContext.defaultParallelism // len(wave)) + 1
+        left = _in_cells(indexed, "vector_block", vector_blocks, "query_block", range(query_blocks))
+        left = left.where(F.col("vector_block").between(wave[0], wave[-1]))
+        right = _in_cells(floored, "query_block", query_blocks, "vector_block", wave)
+        cell = "vector_block", "query_block", "size"
+        return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(search_cell, schema)
+
+    def nearest(found: DataFrame) -> DataFrame:
+        return top_k(found, [F.desc("score"), F.asc("id")], k, ["query_id"])
+
+    best = nearest(search(range(1), asked.withColumn("floor", F.lit(None).cast("double"))))
+    for wave in _later_waves(vector_blocks):
+        best = stage(best, "neighbours")
+        floors = best.where(F.col("place") == k).selectExpr("query_id AS id", "score AS floor")
+        best = nearest(best.drop("place").union(search(wave, join_lookup(asked, floors, ["id"], "left"))))
     return best.toDF("query_id", "rank", id_column, "score")
 
 
@@ -111,10 +129,15 @@ class BlockIndex:
         self._shifts = 3 * self._extent * np.arange(hashing.projections)[:, None]
         self._sorted = (np.take_along_axis(projected, order, axis=1) + self._shifts).ravel()
 
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and cosines of all vectors that were verified in finding the ``k`` nearest."""
-        norm = np.linalg.norm(query)
-        centres, radius, unseen = self._directions @ (query / norm), _FIRST_RADIUS, ~excluded
+    def search(
+        self, query: np.ndarray, k: int, excluded: np.ndarray, floor: float | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and cosines of all vectors that were verified in finding the ``k`` nearest.
+
+        A ``floor`` is a cosine that ``k`` vectors of other blocks reach. It tells the final radius in advance.
+        """
+        norm, radius = np.linalg.norm(query), _FIRST_RADIUS if floor is None else _radius_of(floor)
+        centres, unseen = self._directions @ (query / norm), ~excluded
         verified, cosines = np.empty(0, np.intp), np.empty(0)
         while unseen.any():
             collisions = self._collisions(centres, radius)
@@ -122,8 +145,10 @@ class BlockIndex:
             unseen[fresh] = False
             products = np.einsum("ij,j->i", self._vectors[fresh], query)
             verified, cosines = np.append(verified, fresh), np.append(cosines, products / (self._norms[fresh] * norm))
+            if floor is not None:
+                break
             if len(cosines) >= k:
-                needed = math.sqrt(max(0.0, 2 - 2 * np.partition(cosines, -k)[-k]))
+                needed = _radius_of(np.partition(cosines, -k)[-k])
                 if needed <= radius:
                     break
                 radius = needed
@@ -150,19 +175,42 @@ class BlockIndex:
         return inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _radius_of(cosine: float) -> float:
+    """The distance between two unit vectors."""
+    return math.sqrt(max(2 - 2 * cosine, _LEAST_RADIUS**2))
+
+
+def _later_waves(blocks: int) -> Iterator[range]:
+    """The numbers of all blocks but the first, in ever longer runs."""
+    first = 1
+    while first < blocks:
+        yield range(first, min(first * _WAVE_GROWTH, blocks))
+        first *= _WAVE_GROWTH
+
+
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    rows = rows.select(named(id_column).alias("id"), named(vector_column).alias("vector"))
     finite = "forall(vector, x -> abs(x) < double('inf'))"
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)").distinct()
 
 
+def _in_cells(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: range) -> DataFrame:
+    """Each row with its ``own`` block, drawn by hash, once for every block of the ``other`` side."""
+    placed = rows.withColumns({own: F.pmod(F.hash("id", "vector"), own_blocks), "size": F.size("vector")})
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(other_blocks[0]), F.lit(other_blocks[-1]))))
+
+
 def _search_cell(indexed: pa.Table, asked: pa.Table, k: int, hashing: CollisionCounting) -> pa.Table:
     indexed = indexed.sort_by("id")
     askers, neighbours, scores = [], [], []
     if len(indexed) and len(asked):
         index, ids = BlockIndex(_matrix(indexed), hashing), indexed["id"].to_numpy()
-        for row, (query_id, query) in enumerate(zip(asked["id"].to_numpy(), _matrix(asked))):
-            verified, cosines = index.search(query, k, ids == query_id)
+        floors = asked["floor"].to_pylist()
+        for row, (query_id, query, floor) in enumerate(zip(asked["id"].to_numpy(), _matrix(asked), floors)):
+            verified, cosines = index.search(query, k, ids == query_id, floor)
             best = np.lexsort((verified, -cosines))[:k]
+            if floor is not None:
+                best = best[cosines[best] >= floor]
             askers += [row] * len(best)
             neighbours += verified[best].tolist()
             scores += cosines[best].tolist()

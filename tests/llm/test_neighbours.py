@@ -34,6 +34,26 @@ def test_few_vectors_are_verified():
     assert 5 <= len(verified) and set(verified) <= set(range(1, 10))
 
 
+@pytest.mark.parametrize("clusters", [40, 3000])
+def test_recall_over_three_waves(frame, clusters):
+    generator = np.random.default_rng(1)
+    centres = generator.normal(size=(clusters, 32))
+    matrix = centres[generator.integers(clusters, size=3000)] + 0.2 * generator.normal(size=(3000, 32))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    exact = {(query, other) for query in range(0, 3000, 25) for other in np.argsort(-units @ units[query])[1:6]}
+    vectors = frame(VECTORS, *enumerate(matrix.tolist()))
+    found = rows(nearest_neighbours(vectors, vectors.where("vec_id % 25 = 0"), block_rows=100))
+    assert len(found) == len(exact)
+    assert len({(query, other) for query, _, other, _ in found} & exact) >= 0.9 * len(exact)
+
+
+def test_near_neighbours_elsewhere_spare_a_block_its_verifications():
+    vectors = np.random.default_rng(0).normal(size=(3000, 32))
+    index, nothing = BlockIndex(vectors, CollisionCounting()), np.zeros(3000, bool)
+    assert len(index.search(vectors[7], 5, nothing)[0]) >= 5
+    assert [index.search(vectors[7], 5, nothing, floor)[0].tolist() for floor in (0.95, 1.0)] == [[7], [7]]
+
+
 def test_narrow_and_wide_windows_are_counted_alike(monkeypatch):
     vectors, found = np.random.default_rng(0).normal(size=(500, 16)), []
     for share in (0, 1):
