@@ -21,11 +21,16 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.tuning import compute_once
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Whatever is neither a space nor part of a word. Naming a to z first spares most characters a table lookup.
+_SIGNS = r"[^a-z \p{L}\p{M}\p{N}]"
 _NUMBER = "[0-9]+"
 _NO_NUMBER = r"\A[^0-9]*\z"
 _LANE_BITS = 16
 
+# The lowest bit of every hexadecimal digit, and how many such bits can be added without reaching the sign.
+_DIGIT_ONES = 0x1111_1111_1111_1111
+_BATCH = 7
+
 # Two independent 64-bit hashes, which together stand for a normalized line.
 _IDENTITY = ["digest", "fingerprint"]
 
@@ -100,13 +105,8 @@ def line_words(line: Column, matching: LineMatching) -> Column:
     Numbers all read as 0 if they are so few that changing each would leave the line similar enough. Dated
     notices then agree exactly, while the rows of a table of figures stay apart.
     """
-
-    def fold_numbers(words: Column) -> Column:
-        few = F.regexp_count(line, F.lit(_NUMBER)) <= matching.allowed_edits(F.size(words))
-        folded = F.transform(words, lambda word: F.regexp_replace(word, _NUMBER, "0"))
-        return F.when(~line.rlike(_NO_NUMBER) & few, folded).otherwise(words)
-
-    return let(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), fold_numbers)
+    few = F.regexp_count(line, F.lit(_NUMBER)) <= matching.allowed_edits(F.size(_words(line)))
+    return _words(F.when(~line.rlike(_NO_NUMBER) & few, F.regexp_replace(line, _NUMBER, "0")).otherwise(line))
 
 
 def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -122,14 +122,14 @@ def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
         "number",
         F.xxhash64("hashes").alias("words"),
         F.size("hashes").alias("size"),
-        let(F.array_distinct("hashes"), _within_lanes).alias("features"),
+        _within_lanes(F.col("hashes")).alias("features"),
     )
     keys = described.drop("features").columns
     # Each sum counts four bit positions at once, in lanes that lie so many bits apart.
     ones = sum(1 << lane for lane in range(0, 64, _LANE_BITS))
-    sums = [F.expr(f"sum(shiftright(feature, {shift}) & {ones}L) AS lanes_{shift}") for shift in range(_LANE_BITS)]
-    tallies = described.select(*keys, F.explode_outer("features").alias("feature")).where("feature IS NOT NULL")
-    tallies = tallies.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
+    digits = (f"shiftright(digits_{shift % 4}, {shift - shift % 4}) & {15 * ones}L" for shift in range(_LANE_BITS))
+    sums = [F.expr(f"sum({counts}) AS lanes_{shift}") for shift, counts in enumerate(digits)]
+    tallies = _batch_counts(described).groupBy(*keys, "n").agg(*sums)
     # With this head start a majority, and nothing less, carries into a lane's second-highest bit.
     head_start = f"{ones}L * ({2 ** (_LANE_BITS - 2) - 1} - n div 2)"
     carries = (f"shiftright(lanes_{shift} + {head_start}, {_LANE_BITS - 2}) & {ones}L" for shift in range(_LANE_BITS))
@@ -138,15 +138,35 @@ def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     return tallies.selectExpr(line, "words AS digest", f"{fingerprint} AS fingerprint", "size")
 
 
+def _words(line: Column) -> Column:
+    """Splitting at spaces costs far less than a pattern match per word."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _SIGNS, " "), " "), "")
+
+
+def _batch_counts(lines: DataFrame) -> DataFrame:
+    """A row for each batch of a line's ``n`` features, which leaves the aggregation a fraction of the rows.
+
+    Each hexadecimal digit of ``digits_k`` counts the batch's features that have bit k of that digit set.
+    """
+    firsts = F.expr(f"explode_outer(if(n > 0, sequence(0, n - 1, {_BATCH}), NULL)) AS first")
+    batches = lines.withColumn("n", F.size("features")).select("*", firsts).where("first IS NOT NULL")
+    members = {f"feature_{place}": F.expr(f"coalesce(get(features, first + {place}), 0L)") for place in range(_BATCH)}
+    counts = (" + ".join(f"(shiftright({name}, {bit}) & {_DIGIT_ONES}L)" for name in members) for bit in range(4))
+    return batches.withColumns(members).withColumns({f"digits_{bit}": F.expr(each) for bit, each in enumerate(counts)})
+
+
 def _within_lanes(hashes: Column) -> Column:
-    """The hashes, or their majority alone if they are too many for a lane to count."""
+    """The different hashes, or their majority alone if they may be too many for a lane to count."""
+
+    def majority(values: Column) -> Column:
+        def add_bit(bits: Column, place: Column) -> Column:
+            wins = 2 * F.size(F.filter(values, lambda value: F.bit_get(value, place) == 1)) > F.size(values)
+            return bits.bitwiseOR(F.call_function("shiftleft", wins.cast("long"), place))
 
-    def add_bit(bits: Column, place: Column) -> Column:
-        wins = 2 * F.size(F.filter(hashes, lambda value: F.bit_get(value, place) == 1)) > F.size(hashes)
-        return bits.bitwiseOR(F.call_function("shiftleft", wins.cast("long"), place))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add_bit)
 
-    majority = F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add_bit)
-    return F.when(F.size(hashes) < 2 ** (_LANE_BITS - 1), hashes).otherwise(F.array(majority))
+    different = F.array_distinct(hashes)
+    return F.when(F.size(hashes) < 2 ** (_LANE_BITS - 1), different).otherwise(F.array(let(different, majority)))
 
 
 def _repeated_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
