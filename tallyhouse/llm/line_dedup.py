@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import quoted
 from tallyhouse.llm.corpus import join_findings, keyed_texts, let, stage
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_lookup, may_be_among
 from tallyhouse.operators.tuning import compute_once
 
 # Whatever is neither a space nor part of a word. Naming a to z first spares most characters a table lookup.
@@ -115,7 +115,7 @@ def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     A fingerprint has the bits that are set in the hashes of over half the line's different words. Repeats do not
     count, or the common words of a language would give all its long lines one fingerprint.
     """
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    lines = _lines(texts)
     hashed = lines.withColumn("hashes", F.transform(line_words(F.col("text"), matching), lambda word: F.xxhash64(word)))
     described = hashed.select(
         "doc.*",
@@ -138,6 +138,10 @@ def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     return tallies.selectExpr(line, "words AS digest", f"{fingerprint} AS fingerprint", "size")
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+
+
 def _words(line: Column) -> Column:
     """Splitting at spaces costs far less than a pattern match per word."""
     return F.array_remove(F.split(F.regexp_replace(F.lower(line), _SIGNS, " "), " "), "")
@@ -209,19 +213,20 @@ def _crowded_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _spellings(texts: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each member ``line`` with one character per word, drawn by hash from a million, for ``levenshtein``."""
-    wanted = members.groupBy("line.doc").agg(F.collect_set("line.number").alias("numbers"))
+    """Each member ``line`` with one character per word, drawn by hash from a million, for ``levenshtein``.
 
-    def pick(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("text")))
+    A Bloom filter of bounded size keeps most other lines out of the shuffle.
+    """
 
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(2**20 - 1) + 2**16), 8, "0")
 
-    lines = join_lookup(texts, wanted, ["doc"]).select("doc", F.inline(let(F.split("text", "\n"), pick)))
+    wanted = stage(members.select("line").distinct(), "wanted")
+    lines = _lines(texts).select(F.struct("doc", "number").alias("line"), "text")
+    lines = join_lookup(lines.where(may_be_among(wanted, F.xxhash64("line"))), wanted, ["line"], "left_semi")
     code_points = F.array_join(F.transform(line_words(F.col("text"), matching), code_point), "")
     spelling = F.decode(F.unhex(code_points), "UTF-32")
-    return lines.select(F.struct("doc", "number").alias("line"), spelling.alias("spelling"))
+    return lines.select("line", spelling.alias("spelling"))
 
 
 def _near_repeats(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
