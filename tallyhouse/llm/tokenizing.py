@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, filterfalse, pairwise
@@ -22,6 +23,15 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_BYTES = 64
 
+# In UTF-8: a full stop or comma right after a lower-case letter of Latin-1, and the same with a space before it.
+_ATTACHED_MARKS = [
+    (re.compile(re.escape(mark) + rb"(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))"), b" " + mark)
+    for mark in (b".", b",")
+]
+
+# Case matters in special tokens, and for whether a letter composes with a combining mark. These bytes start those.
+_CASE_SENSITIVE = (b"<", b"[", b"\xcc", b"\xcd")
+
 
 def token_pieces(
     documents: DataFrame,
@@ -38,7 +48,8 @@ def token_pieces(
     ``piece_tokens`` is cut. Each row is a document of its own, and ids are only passed through.
 
     ``tokenizer_path`` is a ``tokenizers`` JSON file, which is sent to the workers. Set ``by_word`` if that tokenizer
-    drops white space and no token spans it. Common words are then encoded only once, which is several times faster.
+    lower-cases, drops white space, and ends tokens at white space and where punctuation follows a letter. Common words
+    are then encoded only once, which is several times faster.
     """
     spark = documents.sparkSession
     share_package(spark)
@@ -85,7 +96,7 @@ class _Encoder:
         return [np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, ID_TYPE).tobytes() for t in texts]
 
     def by_word(self, texts: Sequence[str]) -> list[bytes]:
-        known, split = self._known, [text.encode().split() for text in texts]
+        known, split = self._known, [_plain_words(text) for text in texts]
         new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(split))))
         for first in range(0, len(new), 256):
             self._learn(new[first : first + 256])
@@ -106,6 +117,16 @@ class _Encoder:
         self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
 
 
+def _plain_words(text: str) -> list[bytes]:
+    """Words that encode as the text does, with ``Word``, ``word,`` and ``word.`` all brought to one spelling."""
+    plain = text.encode()
+    if not any(map(plain.__contains__, _CASE_SENSITIVE)):
+        plain = plain.lower()
+    for attached, detached in _ATTACHED_MARKS:
+        plain = attached.sub(detached, plain)
+    return plain.split()
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)

@@ -55,6 +55,14 @@ def test_forgetting_words_changes_no_ids(monkeypatch):
         assert encoder.by_word([prose(seed, 300, 60)]) == encoder.whole([prose(seed, 300, 60)])
 
 
+def test_sharing_spellings_changes_no_ids():
+    encoder = tokenizing._Encoder(Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")).to_str())
+    parts = [*"aZJéÉß×÷ΣİK7.,.,)!' \n\u030c\u0301\u1ab0", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    generator = np.random.default_rng(0)
+    texts = ["".join(generator.choice(parts, 6)) for _ in range(10_000)]
+    assert encoder.by_word(texts) == encoder.whole(texts)
+
+
 def test_plan_beats_best_fit_on_its_worst_case():
     # Placing the longest first takes 11 sequences for every 9 that are needed.
     histogram = {510: 6000, 270: 6000, 260: 6000, 230: 12000}
