@@ -1,18 +1,18 @@
 """Fuzzy line deduplication, in Spark's own expressions.
 
-Lines are normalized to their lower-cased words and given a 64-bit SimHash. Lines whose fingerprints share a
-pigeonhole bucket are linked if their word-level edit similarity is high enough, and each connected group keeps
-its first occurrence. After Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007).
+Lines are normalized to their lower-cased words and linked if their word-level edit similarity is high enough. Each
+connected group keeps its first occurrence.
 
-Only hashes and positions take part in the search. Words are fetched for the lines that have a candidate.
+The search misses no link. A line is cut into segments, of which an edit spoils at most one. Of any k + 1 segments,
+one therefore stands unchanged, and near its own place, in every line within k edits. After Li et al., "Pass-Join:
+A Partition-based Method for Similarity Joins" (2011).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
@@ -25,44 +25,30 @@ from tallyhouse.operators.tuning import compute_once
 _SIGNS = r"[^a-z \p{L}\p{M}\p{N}]"
 _NUMBER = "[0-9]+"
 _NO_NUMBER = r"\A[^0-9]*\z"
-_LANE_BITS = 16
 
-# The lowest bit of every hexadecimal digit, and how many such bits can be added without reaching the sign.
-_DIGIT_ONES = 0x1111_1111_1111_1111
-_BATCH = 7
+# So many words in a row seldom agree by chance. The number affects only speed.
+_SEGMENT_WORDS = 4
 
 # Two independent 64-bit hashes, which together stand for a normalized line.
-_IDENTITY = ["digest", "fingerprint"]
+_IDENTITY = ["digest", "second_digest"]
+
+# A line in a bucket, the range of its offsets there, and whether the bucket is one of its keys.
+_MEMBER = ["line", "size", "low", "high", "key"]
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two different lines count as the same.
 
-    Fingerprints are cut into ``max_distance + key_blocks`` blocks. Lines are compared if they agree in
-    ``key_blocks`` whole blocks, as all do that differ in at most ``max_distance`` bits, unless they differ in
-    more than ``screen_distance`` bits. They are linked if one minus their edit distance in words, as a share
-    of the longer line, reaches ``min_similarity``. More key blocks make more but smaller buckets: 2 gives each
-    line 10 keys of 25 bits, 3 gives 20 of 32 bits, and 4 gives 35 of 36 bits. Keys should have about as many
-    values as there are different lines.
+    They are linked if one minus their edit distance in words, as a share of the longer line, reaches
+    ``min_similarity``. At 0.75 and below, segments get shorter and far more lines have to be compared.
     """
 
     min_similarity: float = 0.8
-    max_distance: int = 3
-    key_blocks: int = 2
-    screen_distance: int = 10
 
     def __post_init__(self):
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must lie above 0 and be at most 1")
-        if self.key_blocks < 1 or not 0 <= self.max_distance <= self.screen_distance:
-            raise ValueError("key_blocks must be positive, and max_distance between 0 and screen_distance")
-
-    def masks(self) -> list[int]:
-        """The bits of every choice of key blocks, as signed 64-bit numbers."""
-        count = self.max_distance + self.key_blocks
-        blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-        return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, self.key_blocks)]
 
     def allowed_edits(self, words: Column) -> Column:
         """The greatest edit distance at which a line of so many words still matches one that is no longer."""
@@ -109,68 +95,25 @@ def line_words(line: Column, matching: LineMatching) -> Column:
     return _words(F.when(~line.rlike(_NO_NUMBER) & few, F.regexp_replace(line, _NUMBER, "0")).otherwise(line))
 
 
-def fingerprint_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each line with a word: the ``line`` as ``doc`` and ``number``, ``digest``, ``fingerprint`` and ``size``.
-
-    A fingerprint has the bits that are set in the hashes of over half the line's different words. Repeats do not
-    count, or the common words of a language would give all its long lines one fingerprint.
-    """
-    lines = _lines(texts)
-    hashed = lines.withColumn("hashes", F.transform(line_words(F.col("text"), matching), lambda word: F.xxhash64(word)))
-    described = hashed.select(
-        "doc.*",
-        "number",
-        F.xxhash64("hashes").alias("words"),
-        F.size("hashes").alias("size"),
-        _within_lanes(F.col("hashes")).alias("features"),
-    )
-    keys = described.drop("features").columns
-    # Each sum counts four bit positions at once, in lanes that lie so many bits apart.
-    ones = sum(1 << lane for lane in range(0, 64, _LANE_BITS))
-    digits = (f"shiftright(digits_{shift % 4}, {shift - shift % 4}) & {15 * ones}L" for shift in range(_LANE_BITS))
-    sums = [F.expr(f"sum({counts}) AS lanes_{shift}") for shift, counts in enumerate(digits)]
-    tallies = _batch_counts(described).groupBy(*keys, "n").agg(*sums)
-    # With this head start a majority, and nothing less, carries into a lane's second-highest bit.
-    head_start = f"{ones}L * ({2 ** (_LANE_BITS - 2) - 1} - n div 2)"
-    carries = (f"shiftright(lanes_{shift} + {head_start}, {_LANE_BITS - 2}) & {ones}L" for shift in range(_LANE_BITS))
-    fingerprint = " | ".join(f"shiftleft({carry}, {shift})" for shift, carry in enumerate(carries))
-    line = "struct(struct(id, digest) AS doc, number) AS line"
-    return tallies.selectExpr(line, "words AS digest", f"{fingerprint} AS fingerprint", "size")
-
-
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-
-
 def _words(line: Column) -> Column:
     """Splitting at spaces costs far less than a pattern match per word."""
     return F.array_remove(F.split(F.regexp_replace(F.lower(line), _SIGNS, " "), " "), "")
 
 
-def _batch_counts(lines: DataFrame) -> DataFrame:
-    """A row for each batch of a line's ``n`` features, which leaves the aggregation a fraction of the rows.
+def _coded_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each line with a word: the ``line`` as ``doc`` and ``number``, its identity, ``size`` and ``codes``.
 
-    Each hexadecimal digit of ``digits_k`` counts the batch's features that have bit k of that digit set.
+    A word's code is drawn by hash from a million, so that it fits into one character for ``levenshtein``.
     """
-    firsts = F.expr(f"explode_outer(if(n > 0, sequence(0, n - 1, {_BATCH}), NULL)) AS first")
-    batches = lines.withColumn("n", F.size("features")).select("*", firsts).where("first IS NOT NULL")
-    members = {f"feature_{place}": F.expr(f"coalesce(get(features, first + {place}), 0L)") for place in range(_BATCH)}
-    counts = (" + ".join(f"(shiftright({name}, {bit}) & {_DIGIT_ONES}L)" for name in members) for bit in range(4))
-    return batches.withColumns(members).withColumns({f"digits_{bit}": F.expr(each) for bit, each in enumerate(counts)})
-
-
-def _within_lanes(hashes: Column) -> Column:
-    """The different hashes, or their majority alone if they may be too many for a lane to count."""
-
-    def majority(values: Column) -> Column:
-        def add_bit(bits: Column, place: Column) -> Column:
-            wins = 2 * F.size(F.filter(values, lambda value: F.bit_get(value, place) == 1)) > F.size(values)
-            return bits.bitwiseOR(F.call_function("shiftleft", wins.cast("long"), place))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add_bit)
-
-    different = F.array_distinct(hashes)
-    return F.when(F.size(hashes) < 2 ** (_LANE_BITS - 1), different).otherwise(F.array(let(different, majority)))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    lines = compute_once(lines, words=line_words(F.col("text"), matching)).where(F.size("words") > 0)
+    return lines.select(
+        F.struct("doc", "number").alias("line"),
+        F.xxhash64("words").alias("digest"),
+        F.xxhash64(F.size("words"), "words").alias("second_digest"),
+        F.size("words").alias("size"),
+        F.transform("words", lambda word: F.xxhash64(word).bitwiseAND(2**20 - 1).cast("int")).alias("codes"),
+    )
 
 
 def _repeated_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -178,91 +121,121 @@ def _repeated_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     # Rows can only repeat if ids do, which is seen without reading a text.
     if not texts.groupBy("doc.id").count().where("count > 1").isEmpty():
         texts = stage(texts.distinct(), "texts")
-    occurrences = stage(fingerprint_lines(texts, matching), "occurrences")
-    different = stage(occurrences.groupBy(*_IDENTITY, "size").count(), "lines")
-    # A line too short to match even one with a single word more can only have exact copies.
-    editable = different.where(matching.allowed_edits(F.col("size") + 1) > 0)
-    crowded = stage(_crowded_buckets(editable, matching), "buckets")
+    occurrences = stage(_coded_lines(texts, matching), "occurrences")
+    firsts = occurrences.groupBy(*_IDENTITY).agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stage(join_lookup(occurrences, firsts, _IDENTITY).where("line <> first").select("line"), "copies")
+    suspect = may_be_among(copies, F.xxhash64("line"))
+    cleared = stage(join_lookup(occurrences.where(suspect), copies, ["line"], "left_anti"), "cleared")
+    different = occurrences.where(~suspect).union(cleared)
+    runs = _shared_runs(_runs(different, matching), _segments(occurrences, matching))
+    members = stage(_bucket_members(runs, matching), "members")
+    return copies.union(_near_repeats(members, occurrences, matching))
 
-    involved = different.where("count > 1").select(_IDENTITY).union(crowded.select(_IDENTITY))
-    suspects = stage(join_lookup(occurrences, involved, _IDENTITY, "left_semi"), "suspects")
-    firsts = stage(suspects.groupBy(*_IDENTITY).agg(F.min("line").alias("first")), "firsts")
-    copies = join_lookup(suspects, firsts, _IDENTITY).where("line <> first").select("line")
-    members = join_lookup(crowded, firsts, _IDENTITY).selectExpr("bucket", "fingerprint", "first AS line")
-    members = stage(members, "members")
-    return copies.union(_near_repeats(members, stage(_spellings(texts, members, matching), "spellings"), matching))
 
+def _segment_width(size: Column, matching: LineMatching) -> Column:
+    """A number of words per segment that gives a line more segments than it is allowed edits."""
+    return F.least(F.floor(size / (matching.allowed_edits(size) + 1)).cast("int"), F.lit(_SEGMENT_WORDS))
 
-def _crowded_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``bucket`` in which a line meets a candidate, with that line's identity.
-
-    A semi join stops at the first candidate, so a large group of near copies makes no pairs here.
-    """
-    masks = F.array(*(F.lit(mask).cast("long") for mask in matching.masks()))
-    tables = F.explode(F.sequence(F.lit(0), F.size(masks) - 1))
-    entries = lines.select(*_IDENTITY, tables.alias("table"))
 
-    def bucket(side: str) -> Column:
-        return F.xxhash64(f"{side}.table", F.col(f"{side}.fingerprint").bitwiseAND(masks[F.col(f"{side}.table")]))
+def _segments(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``bucket`` of every segment."""
+    return _hashed(compute_once(lines, width=_segment_width(F.col("size"), matching)), F.col("width")).select("bucket")
 
-    # Both sides are the same plan, so they share one shuffle.
-    candidate = _close(matching, "own.", "other.") & F.expr("own.digest <> other.digest")
-    meets = (bucket("own") == bucket("other")) & candidate
-    crowded = entries.alias("own").join(entries.alias("other"), meets, "left_semi")
-    return crowded.select(bucket("own").alias("bucket"), *_IDENTITY)
 
+def _runs(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each run of ``width`` words that could be a segment of a matching line at least as long, and its ``bucket``.
 
-def _spellings(texts: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each member ``line`` with one character per word, drawn by hash from a million, for ``levenshtein``.
-
-    A Bloom filter of bounded size keeps most other lines out of the shuffle.
+    ``segment`` marks the line's own segments. ``offset`` is the number of words before a run less those from it on.
+    """
+    size, width, place = F.col("size"), F.col("width"), F.col("place")
+    sizes = F.sequence(size, F.ceil(size / matching.min_similarity).cast("int"))
+    sizes = F.filter(sizes, lambda longer: matching.allowed_edits(longer) >= F.greatest(longer - size, F.lit(1)))
+    widths = F.array_distinct(F.transform(sizes, lambda longer: _segment_width(longer, matching)))
+    # Once this holds, it holds for all greater sizes, and they need not be tried one by one.
+    all_full = size > _SEGMENT_WORDS * (size * (1 - matching.min_similarity) + 1) + 1
+    runs = lines.withColumn("width", F.explode(F.when(all_full, F.array(F.lit(_SEGMENT_WORDS))).otherwise(widths)))
+    runs = _hashed(compute_once(runs, own_width=width == _segment_width(size, matching)), F.lit(1))
+    segment = F.col("own_width") & (place % width == 0)
+    return runs.select("bucket", "line", "size", "width", segment.alias("segment"), (2 * place - size).alias("offset"))
+
+
+def _hashed(lines: DataFrame, stride: Column) -> DataFrame:
+    """A row for each ``place`` at this stride, with the hash of the ``width`` words from there on as ``bucket``."""
+    runs = lines.withColumn("place", F.explode(F.sequence(F.lit(0), F.expr("size - width"), stride)))
+    codes = (F.expr(f"if(width > {step}, get(codes, place + {step}), NULL)") for step in range(_SEGMENT_WORDS))
+    # The generator keeps the hash from being copied into filters, and needs no struct per row.
+    return runs.withColumn("bucket", F.explode(F.array(F.xxhash64(*codes))))
+
+
+def _shared_runs(runs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The runs of the buckets in which a segment is not alone, with the bucket's number of runs as ``crowd``.
+
+    Only hashes are counted, and Bloom filters of bounded size keep most other runs out of the shuffles.
     """
+    bucket = F.col("bucket")
+    likely = runs.where(F.col("segment") | may_be_among(segments, bucket))
+    tallies = likely.groupBy("bucket").agg(F.count("*").alias("crowd"), F.bool_or("segment").alias("segment"))
+    shared = stage(tallies.where("segment AND crowd > 1").drop("segment"), "buckets")
+    return stage(join_lookup(runs.where(may_be_among(shared, bucket)), shared, ["bucket"]), "runs")
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(2**20 - 1) + 2**16), 8, "0")
 
-    wanted = stage(members.select("line").distinct(), "wanted")
-    lines = _lines(texts).select(F.struct("doc", "number").alias("line"), "text")
-    lines = join_lookup(lines.where(may_be_among(wanted, F.xxhash64("line"))), wanted, ["line"], "left_semi")
-    code_points = F.array_join(F.transform(line_words(F.col("text"), matching), code_point), "")
-    spelling = F.decode(F.unhex(code_points), "UTF-32")
-    return lines.select("line", spelling.alias("spelling"))
+def _bucket_members(runs: DataFrame, matching: LineMatching) -> DataFrame:
+    """One row per line in each ``bucket`` that is some line's key.
+
+    A line needs one key more than it is allowed edits. It spares its most crowded segments, such as stock phrases.
+    """
+    spare = F.expr("size div width") - matching.allowed_edits(F.col("size")) - 1
+    rank = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("crowd"), "offset"))
+    keys = stage(runs.where("segment").withColumn("key", rank > spare).where("key"), "keys")
+    met = join_lookup(runs, keys.select("bucket").distinct(), ["bucket"], "left_semi").withColumn("key", F.lit(False))
+    members = keys.unionByName(met).groupBy("bucket", "line", "size")
+    return members.agg(F.min("offset").alias("low"), F.max("offset").alias("high"), F.bool_or("key").alias("key"))
 
 
-def _near_repeats(members: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that are connected to an earlier one, as if all candidates had been compared.
+def _near_repeats(members: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines that are connected to an earlier one, as if all pairs had been compared.
 
     Comparing each member with one leader of its bucket already unites most of a group, at linear cost. Only the
     members left outside their bucket's largest group are then compared with those of other groups.
     """
-    draw = F.struct(F.xxhash64("bucket", "line"), "fingerprint", "line")
-    leaders = members.groupBy("bucket").agg(F.min(draw).alias("leader"))
-    leaders = leaders.selectExpr("bucket", "leader.fingerprint AS other_fingerprint", "leader.line AS other_line")
+    leaders = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("line"), *_MEMBER)).alias("leader"))
+    leaders = leaders.selectExpr("bucket", *(f"leader.{name} AS other_{name}" for name in _MEMBER))
     followers = stage(join_lookup(members, leaders, ["bucket"]).where("line <> other_line"), "followers")
-    spokes = followers.where(_close(matching)).selectExpr(
-        "greatest(line, other_line) AS line", "least(line, other_line) AS other_line"
-    )
-    united = connected_components(_verified(spokes, spellings, matching), "line", "other_line")
+    spokes = followers.where(_close(matching)).select("line", "other_line")
+    united = connected_components(_verified(spokes, lines, matching), "line", "other_line")
 
     grouped = join_lookup(followers, united.withColumnRenamed("node", "line"), ["line"], "left")
-    grouped = grouped.selectExpr("bucket", "fingerprint", "line", "coalesce(root, line) AS root")
+    grouped = grouped.select("bucket", *_MEMBER, F.coalesce("root", "line").alias("root"))
     sizes = grouped.groupBy("bucket", "root").count()
     buckets = sizes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"), F.count("*").alias("n"))
     open_members = stage(join_lookup(grouped, buckets.where("n > 1").drop("n"), ["bucket"]), "divided")
 
-    others = open_members.select("bucket", *(F.col(n).alias(f"other_{n}") for n in ("fingerprint", "line", "root")))
+    others = open_members.select("bucket", *(F.col(name).alias(f"other_{name}") for name in (*_MEMBER, "root")))
     crossing = open_members.where("root <> largest").join(others, "bucket")
-    crossing = crossing.where(_close(matching) & F.expr("other_root = largest OR other_root < root"))
-    bridges = _verified(crossing.select("line", "other_line", "root", "other_root"), spellings, matching)
+    keyed = F.expr("key AND size >= other_size OR other_key AND other_size >= size")
+    crossing = crossing.where(keyed & _close(matching) & F.expr("other_root = largest OR other_root < root"))
+    bridges = _verified(crossing.select("line", "other_line", "root", "other_root"), lines, matching)
     return united.union(connected_components(bridges, "root", "other_root")).select(F.col("node").alias("line"))
 
 
-def _close(matching: LineMatching, own: str = "", other: str = "other_") -> Column:
-    return F.expr(f"bit_count({own}fingerprint ^ {other}fingerprint)") <= matching.screen_distance
+def _close(matching: LineMatching) -> Column:
+    """An edit changes a line's size, and the offset of a run that it leaves whole, by one at most."""
+    least_edits = F.expr("greatest(abs(size - other_size), low - other_high, other_low - high)")
+    return least_edits <= matching.allowed_edits(F.greatest("size", "other_size"))
+
+
+def _spellings(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``line`` of a pair with one character per word. A Bloom filter keeps most others out of the shuffle."""
+    wanted = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
+    lines = join_lookup(lines.where(may_be_among(wanted, F.xxhash64("line"))), wanted, ["line"], "left_semi")
+    code_points = F.array_join(F.transform("codes", lambda code: F.lpad(F.hex(code + 2**16), 8, "0")), "")
+    return lines.select("line", F.decode(F.unhex(code_points), "UTF-32").alias("spelling"))
 
 
-def _verified(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
-    spelled = join_lookup(pairs.distinct(), spellings, ["line"])
+def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    pairs = stage(pairs.distinct(), "pairs")
+    spellings = stage(_spellings(lines, pairs), "spellings")
+    spelled = join_lookup(pairs, spellings, ["line"])
     spelled = join_lookup(spelled, spellings.toDF("other_line", "other_spelling"), ["other_line"])
     allowed = matching.allowed_edits(F.greatest(F.length("spelling"), F.length("other_spelling")))
     edits = F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), allowed)

@@ -4,10 +4,8 @@ import random
 import re
 
 import pytest
-from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.corpus import keyed_texts
-from tallyhouse.llm.line_dedup import LineMatching, dedup_lines, fingerprint_lines
+from tallyhouse.llm.line_dedup import LineMatching, dedup_lines
 from tests.helpers import assert_same_rows, rows
 from tests.llm.helpers import DOCUMENTS, changed, least_reachable, prose, runs_python
 
@@ -16,11 +14,6 @@ def words_of(line):
     return re.findall(r"[^\W_]+", line.lower())
 
 
-def simhash(words):
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(words)]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def edit_distance(first, second):
     previous = range(len(second) + 1)
     for place, word in enumerate(first, 1):
@@ -33,12 +26,10 @@ def edit_distance(first, second):
 
 def by_all_pairs(documents, matching):
     lines = {(doc_id, n): words_of(line) for doc_id, text in documents for n, line in enumerate(text.split("\n"))}
-    prints, masks = {place: simhash(words) for place, words in lines.items()}, matching.masks()
 
     def linked(one, other):
-        difference, longer = prints[one] ^ prints[other], max(len(lines[one]), len(lines[other]))
-        compared = difference.bit_count() <= matching.screen_distance and not all(difference & mask for mask in masks)
-        return compared and 1 - edit_distance(lines[one], lines[other]) / longer >= matching.min_similarity - 1e-9
+        longer = max(len(lines[one]), len(lines[other]))
+        return 1 - edit_distance(lines[one], lines[other]) / longer >= matching.min_similarity - 1e-9
 
     kept = set(least_reachable(list(lines), linked).values())
     return [
@@ -47,11 +38,11 @@ def by_all_pairs(documents, matching):
     ]
 
 
-def test_groups_are_those_of_all_candidate_pairs(frame):
+def test_groups_are_those_of_all_pairs(frame):
     chooser, lines = random.Random(1), [prose(seed, 30) for seed in range(100, 140)]
     for seed in range(4):
         base = prose(seed, 60)
-        # The same words in other orders share every bucket with the line, yet form groups of their own.
+        # The same words in other orders form groups of their own.
         for line in (base, " ".join(sorted(base.split())), " ".join(reversed(base.split()))):
             lines += [line, *(changed(line, *chooser.sample(range(60), chooser.randint(1, 3))) for _ in range(15))]
     chooser.shuffle(lines)
@@ -81,24 +72,43 @@ def test_odd_rows_and_clashing_columns(frame):
     assert_same_rows(dedup_lines(documents, removed_column="lost"), expected)
 
 
-def test_fingerprints_of_lines_of_any_length(frame):
-    lines = [prose(size, size, vocabulary=10**9) for size in (1, 2, 255, 2**15 - 1, 2**15 + 1)]
-    texts = keyed_texts(frame(DOCUMENTS, (1, "\n".join(lines))), "doc_id", "text")
-    found = rows(fingerprint_lines(texts, LineMatching()).orderBy("line").select("fingerprint"))
-    assert [value % 2**64 for (value,) in found] == [simhash(line.split()) for line in lines]
+@pytest.mark.parametrize("min_similarity", [0.8, 0.6])
+def test_edits_of_every_kind_on_both_sides_of_the_threshold(frame, min_similarity):
+    chooser, lines = random.Random(2), []
+    for size in [*range(1, 27), 30, 41]:
+        # Made-up lines with random edits. Those of few different words also meet by chance.
+        base = prose(size, size, vocabulary=chooser.choice([3, 5000]))
+        lines.append(base)
+        for beyond in (0, 0, 1, 1):
+            words = base.split()
+            for _ in range(int(size * (1 - min_similarity) + 1e-9) + beyond):
+                place, (lost, added) = chooser.randrange(len(words)), chooser.choice([(1, 1), (1, 0), (0, 1)])
+                words[place : place + lost] = prose(chooser.random(), added).split()
+            lines.append(" ".join(words) or base)
+    chooser.shuffle(lines)
+    documents, matching = list(enumerate(lines)), LineMatching(min_similarity)
+    assert_same_rows(dedup_lines(frame(DOCUMENTS, *documents), matching), by_all_pairs(documents, matching))
 
 
-def test_close_fingerprints_always_share_a_key():
-    chooser, masks = random.Random(0), LineMatching().masks()
-    for _ in range(2000):
-        difference = sum(1 << bit for bit in chooser.sample(range(64), 3))
-        assert not all(difference & mask for mask in masks)
+def test_evenly_spread_edits_in_lines_of_any_length(frame):
+    kept, near = [], []
+    for size in (*range(5, 61), 255, 2**15 + 1):
+        base = prose(size, size, vocabulary=10**9)
+        places = range(0, 4 * (size // 5), 4)
+        kept.append(base)
+        near.append(changed(base, *places))
+        if size <= 255:
+            near.append(" ".join(word for place, word in enumerate(base.split()) if place - 1 not in places))
+            kept.append(changed(base, *range(size - size // 5 - 1, size), tag="y"))
+    result = dedup_lines(frame(DOCUMENTS, (1, "\n".join(kept)), (2, "\n".join(near))), removed_column="lost")
+    assert_same_rows(result.select("doc_id", "lost"), [(1, 0), (2, len(near))])
 
 
 def test_no_documents(frame):
     assert rows(dedup_lines(frame(DOCUMENTS))) == []
 
 
-def test_impossible_settings():
+@pytest.mark.parametrize("min_similarity", [0, 1.2])
+def test_impossible_settings(min_similarity):
     with pytest.raises(ValueError):
-        LineMatching(max_distance=12, screen_distance=4)
+        LineMatching(min_similarity)
