@@ -1,12 +1,13 @@
 """The whole corpus pipeline on planted cases."""
 
+import random
 import textwrap
 
 import pytest
 
 import corpus_pipeline
 from tests.helpers import rows
-from tests.llm.helpers import prose
+from tests.llm.helpers import changed, prose
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, length string"
 LEAK, FOOTER = prose(900, 30), prose(901, 12)
@@ -56,5 +57,17 @@ def test_every_stage_takes_effect(spark, folder):
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()} == set(after_leaks)
 
 
+def test_lightly_edited_lines_are_gone_after_line_dedup(spark, frame):
+    chooser, originals, edited = random.Random(0), [], []
+    for size in range(20, 101, 20):
+        for percent in (5, 10, 15, 20):
+            # Made-up lines, and copies with this share of their words changed.
+            originals.append(prose(100 * size + percent, size))
+            edited.append(changed(originals[-1], *chooser.sample(range(size), size * percent // 100)))
+    first, copy = document(1, "\n".join(originals)), document(2, "\n".join([*edited, FOOTER]))
+    result = dict(corpus_pipeline.STAGES)["line_dedup"](spark, frame(DOCUMENTS, first, copy), "")
+    assert rows(result.orderBy("doc_id")) == [first, document(2, FOOTER)]
+
+
 def test_no_documents(spark, folder):
     assert rows(corpus_pipeline.run(spark, folder([], []))) == []
