@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tallyhouse.llm import line_dedup
 from tallyhouse.llm.line_dedup import LineMatching, dedup_lines
 from tests.helpers import assert_same_rows, rows
 from tests.llm.helpers import DOCUMENTS, changed, least_reachable, prose, runs_python
@@ -104,6 +105,42 @@ def test_evenly_spread_edits_in_lines_of_any_length(frame):
     assert_same_rows(result.select("doc_id", "lost"), [(1, 0), (2, len(near))])
 
 
+def test_lines_that_only_share_a_passage_are_not_compared_in_pairs(frame, monkeypatch):
+    compared, verify = [], line_dedup._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    # Made-up lines that are half one quotation, and near copies of the first.
+    quoting = [f"{prose(0, 30)} {prose(seed, 30)}" for seed in range(1, 301)]
+    near = [changed(quoting[0], place % 60, tag="x" * (place // 60 + 1)) for place in range(200)]
+    result = dedup_lines(frame(DOCUMENTS, *enumerate(quoting + near)))
+    assert_same_rows(result, enumerate(quoting + [""] * len(near)))
+    assert sum(compared) < 10 * len(quoting + near)
+
+
+@pytest.mark.parametrize("crowd, min_similarity", [(1, 0.6), (3, 0.8)])
+def test_crowded_buckets_and_several_passes_lose_no_link(frame, monkeypatch, crowd, min_similarity):
+    chooser, lines = random.Random(crowd), []
+    for size in (3, 5, 7, 10, 16, 20, 24, 42):
+        # Made-up chains of lines, each with random edits to an earlier one.
+        chain = [prose(size, size, vocabulary=chooser.choice([4, 5000])).split()]
+        for _ in range(14):
+            words = list(chooser.choice(chain))
+            for _ in range(int(size * (1 - min_similarity)) + chooser.randrange(3)):
+                place, (lost, added) = chooser.randrange(len(words) + 1), chooser.choice([(1, 1), (1, 0), (0, 1)])
+                words[place : place + lost] = prose(chooser.random(), added).split()
+            chain.append(words or chain[0])
+        lines += map(" ".join, chain)
+    chooser.shuffle(lines)
+    monkeypatch.setattr(line_dedup, "_CROWD", crowd)
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_PASS", len(" ".join(lines).split()))
+    documents, matching = list(enumerate(lines)), LineMatching(min_similarity)
+    assert_same_rows(dedup_lines(frame(DOCUMENTS, *documents), matching), by_all_pairs(documents, matching))
+
+
 def test_no_documents(frame):
     assert rows(dedup_lines(frame(DOCUMENTS))) == []
 
