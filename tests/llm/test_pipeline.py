@@ -6,6 +6,7 @@ import textwrap
 import pytest
 
 import corpus_pipeline
+from tallyhouse.sources import scratch
 from tests.helpers import rows
 from tests.llm.helpers import changed, prose
 
@@ -69,5 +70,13 @@ def test_lightly_edited_lines_are_gone_after_line_dedup(spark, frame):
     assert rows(result.orderBy("doc_id")) == [first, document(2, FOOTER)]
 
 
+def test_line_dedup_leaves_later_stages_only_its_list_of_removals(spark, frame, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    docs = frame(DOCUMENTS, document(1, LEAK), document(2, f"{changed(LEAK, 3)}\n{FOOTER}"))
+    result = dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, "")
+    assert [path.name.split("-")[0] for path in tmp_path.iterdir()] == ["removals"]
+    assert rows(result.orderBy("doc_id")) == [document(1, LEAK), document(2, FOOTER)]
+
+
 def test_no_documents(spark, folder):
     assert rows(corpus_pipeline.run(spark, folder([], []))) == []
