@@ -6,14 +6,14 @@ rows that share an id but differ in text are judged separately, and rows that ag
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import named
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.session import session_settings
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
 # A written result no longer needs its shuffle files, and a join need not sort partitions that measure this small.
@@ -49,19 +49,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the jobs that run within a block."""
-    earlier = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder, and return it as read back."""
     with session_settings(df.sparkSession, _STAGE_SETTINGS):

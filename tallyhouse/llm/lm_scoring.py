@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.names import named
-from tallyhouse.llm.corpus import session_settings, stage
+from tallyhouse.llm.corpus import stage
 from tallyhouse.llm.words import Words, places_within, run_starts, stable_order, window_hashes
 from tallyhouse.llm.workers import share_package, text_chunks, texts_of
+from tallyhouse.session import session_settings
 
 # Blocks grow with the session's shuffle partitions, within these bounds, so that their lists stay long.
 _BLOCK_BYTES = (2**22, 2**25)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from itertools import compress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -43,6 +46,39 @@ class Folder:
         return self._hadoop_path(self.child(name))
 
 
+class Storage(Folder):
+    """What a path or pattern matches, explored without listing a whole tree. Entries go by their absolute paths.
+
+    A mounted file system is asked directly, which spares several calls to the JVM per file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        matches = self._storage.globStatus(self._locate()) or []
+        self.folders = [entry.getPath().toUri().getPath() for entry in matches if entry.isDirectory()]
+        self.files = {entry.getPath().toUri().getPath() for entry in matches if not entry.isDirectory()}
+        address = self._storage.makeQualified(self._locate()).toUri()
+        self.origin = f"{address.getScheme()}://{address.getAuthority() or ''}"
+        self._mounted = address.getScheme() == "file"
+
+    def entries(self, folder: str) -> Iterator[str]:
+        """The files and folders directly within a folder, as the storage hands them out."""
+        if self._mounted:
+            with os.scandir(folder) as listing:
+                yield from (entry.path for entry in listing)
+        else:
+            listing = self._storage.listStatusIterator(self._hadoop_path(folder))
+            while listing.hasNext():
+                yield listing.next().getPath().toUri().getPath()
+
+    def files_among(self, paths: Sequence[str]) -> list[str]:
+        """The paths at which there is a file."""
+        if self._mounted:
+            return list(filter(os.path.isfile, paths))
+        with ThreadPoolExecutor() as pool:
+            return list(compress(paths, pool.map(lambda path: self._storage.isFile(self._hadoop_path(path)), paths)))
+
+
 def first_bytes(spark: SparkSession, uri: str, count: int = 2**16) -> bytes:
     """The start of a file, unpacked if it is compressed."""
     hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()

@@ -7,68 +7,126 @@ file must fit in one task's memory; read larger ones with :func:`tallyhouse.sour
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain, islice
+from threading import Lock
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.sources.folders import Folder, missing_path_as_error
+from tallyhouse.session import session_settings
+from tallyhouse.sources.folders import Storage
+from tallyhouse.sources.scratch import materialize
 
-# What is known about the files is broadcast to their texts, this many rows to each scan.
-FILES_PER_SCAN = 100_000
+# Spark keeps the listing of a scan in one process's memory, so folders are read about this many files at a time.
+FILES_PER_SCAN = 20_000
+
+# So few subfolders are opened before they are dealt out to scans, since each may hold very many files.
+_FEW_FOLDERS = 1_000
+
+# A path with a name that Spark's listings leave out, or with an empty one.
+_HIDDEN = re.compile(r"(?:\A|/)(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_|)(?:/|\Z)")
+_PATTERN_SIGN = re.compile(r"[{}\[\]*?\\]")
+
+# A scan changes session settings, which two threads must not do at once.
+_scanning = Lock()
 
 
 class TextFolder:
-    """A folder of text files, listed once."""
+    """A folder of text files. Each is read once, and the texts are kept in the checkpoint folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        with missing_path_as_error(path):
-            self._texts = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
-            self._sizes = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
-        self._depth = Folder(spark, path).depth()
-
-    @cached_property
-    def _names(self) -> pa.Array:
-        """Spark's own listing, which unlike its scans includes the empty files."""
-        paths = (unquote(urlsplit(uri).path) for uri in self._texts.inputFiles())
-        return pa.array(sorted(path.split("/", self._depth + 1)[-1] for path in paths), pa.string())
+        self._storage = Storage(spark, path)
+        if not self._storage.folders and not self._storage.files:
+            raise FileNotFoundError(f"no CSV input at {path}")
+        self._depth = self._storage.depth()
 
     def everything(self) -> DataFrame:
-        """Every file, from one scan whose texts meet no join."""
-        return self._named_texts().unionByName(self._unscanned(pa.table({"file_name": self._names})))
+        """Every file. The texts meet no join."""
+        scanned = reduce(DataFrame.union, map(self._scan, self._portions()))
+        return _completed(scanned, scanned.where("_present").select("file_name"))
 
     def numbered(self, first_id: int = 1) -> DataFrame:
         """Every file, with a ``file_id`` that counts up in name order."""
-        ids = pa.array(range(first_id, first_id + len(self._names)), pa.int64())
-        return self._with_texts(pa.table({"file_name": self._names, "file_id": ids}))
+        with _scanning, session_settings(self._spark, self._scan_settings()):
+            listed = [self._names_in(self._reader(paths)) for paths in self._portions() if paths]
+        names = pa.chunked_array(listed, pa.string()).sort()
+        ids = pa.array(range(first_id, first_id + len(names)), pa.int64())
+        return self.with_texts(self._frame(pa.table({"file_name": names, "file_id": ids})))
 
     def with_texts(self, wanted: DataFrame) -> DataFrame:
-        """Add the text of each row's ``file_name``, or null if that is missing. No other file is opened."""
-        return self._with_texts(wanted.toArrow())
-
-    def _with_texts(self, wanted: pa.Table) -> DataFrame:
-        def read(rows: pa.Table) -> DataFrame:
-            names = rows["file_name"].drop_null().to_pylist()
-            listed = ", ".join(f"'{each.encode().hex().upper()}'" for each in ["", *names])
-            texts = self._named_texts().where(f"hex(file_name) IN ({listed})")
-            return texts.join(F.broadcast(self._frame(rows)), "file_name")
-
-        scans = (read(wanted.slice(first, FILES_PER_SCAN)) for first in range(0, len(wanted), FILES_PER_SCAN))
-        return reduce(DataFrame.unionByName, scans, self._unscanned(wanted))
-
-    def _named_texts(self) -> DataFrame:
-        return self._texts.select(self._file_name(), F.make_valid_utf8("value").alias("csv_text"))
-
-    def _unscanned(self, wanted: pa.Table) -> DataFrame:
-        """The rows that no scan returns: with an empty text for an empty file, and with null for a missing one."""
-        rows = self._frame(wanted.append_column("_present", pc.is_in(wanted["file_name"], self._names)))
-        rows = rows.join(self._sizes.select(self._file_name()), "file_name", "left_anti")
-        return rows.withColumn("csv_text", F.when(F.col("_present"), "")).drop("_present")
+        """Add the text of each row's ``file_name``, or null if that is missing. No other file is listed or opened."""
+        wanted = materialize(wanted, "wanted")
+        scans = wanted.count() // FILES_PER_SCAN + 1
+
+        def read(number: int) -> DataFrame:
+            rows = wanted.where(F.pmod(F.hash("file_name"), F.lit(scans)) == number)
+            names = rows.select("file_name").toArrow()["file_name"].drop_null().unique().to_pylist()
+            return self._scan(self._paths_of(names), rows)
+
+        return _completed(reduce(DataFrame.union, map(read, range(scans))), wanted)
+
+    def _paths_of(self, names: Sequence[str]) -> list[str]:
+        """The absolute paths of the files that go by these names."""
+        visible = {name for name in names if not _HIDDEN.search(name)}
+        below = [f"{folder}/{name}" for folder in self._storage.folders for name in sorted(visible)]
+        return self._storage.files_among(below) + [path for path in self._storage.files if _last_name(path) in visible]
+
+    def _portions(self) -> Iterator[list[str]]:
+        """For each scan, of which there is at least one, the paths of its files and subfolders."""
+        portions = _batches(chain(_visible(self._storage.files), self._entries(self._storage.folders)))
+        return chain([next(portions, [])], portions)
+
+    def _entries(self, folders: Sequence[str]) -> Iterator[str]:
+        for paths in _batches(_visible(chain.from_iterable(map(self._storage.entries, folders)))):
+            files = self._storage.files_among(paths)
+            subfolders = sorted({*paths} - {*files})
+            yield from files
+            yield from self._entries(subfolders) if len(subfolders) <= _FEW_FOLDERS else subfolders
+
+    def _scan(self, paths: Sequence[str], rows: DataFrame | None = None) -> DataFrame:
+        """The texts at or below the paths, each with its ``rows``.
+
+        Scans skip empty files, so every file also gets a row that says no more than that it is ``_present``.
+        """
+        with _scanning, session_settings(self._spark, self._scan_settings()):
+            if paths:
+                reader = self._reader(paths)
+                names = self._names_in(reader)
+                texts = reader.select(self._file_name(), F.make_valid_utf8("value").alias("csv_text"))
+            else:
+                names = pa.array([], pa.string())
+                texts = self._frame(pa.table({"file_name": names, "csv_text": names}))
+            if rows is not None:
+                texts = texts.join(F.broadcast(rows), "file_name")
+            listed = self._frame(pa.table({"file_name": names})).coalesce(1).withColumn("_present", F.lit(True))
+            return materialize(texts.unionByName(listed, allowMissingColumns=True), "texts")
+
+    def _scan_settings(self) -> dict[str, str]:
+        """Spark's defaults would cache every listing, list each path in a task of its own and read 32 files a task."""
+        tasks = self._spark.sparkContext.defaultParallelism
+        return {
+            "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+            "spark.sql.files.openCostInBytes": "32k",
+        }
+
+    def _reader(self, paths: Sequence[str]) -> DataFrame:
+        literal = [self._storage.origin + _PATTERN_SIGN.sub(r"\\\g<0>", path) for path in paths]
+        return self._spark.read.text(literal, wholetext=True, recursiveFileLookup=True)
+
+    def _names_in(self, reader: DataFrame) -> pa.Array:
+        """Spark's own listing, which unlike its scans includes the empty files."""
+        # DataFrame.inputFiles would fetch the URIs from the JVM one by one.
+        uris = self._spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", reader._jdf.inputFiles())
+        paths = (unquote(urlsplit(uri).path) for uri in uris.split(" ") if uri)
+        return pa.array([path.split("/", self._depth + 1)[-1] for path in paths], pa.string())
 
     def _file_name(self) -> Column:
         """A file's URI without scheme, host and the folder's own path."""
@@ -77,3 +135,23 @@ class TextFolder:
 
     def _frame(self, rows: pa.Table) -> DataFrame:
         return self._spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
+
+
+def _completed(scanned: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The scanned texts and all other wanted rows: with an empty text for an empty file, and null for a missing one."""
+    texts = scanned.where("_present IS NULL").drop("_present")
+    rest = wanted.join(texts.select("file_name"), "file_name", "left_anti")
+    rest = rest.join(scanned.where("_present").select("file_name", "_present").distinct(), "file_name", "left")
+    return texts.unionByName(rest.withColumn("csv_text", F.when(F.col("_present"), "")).drop("_present"))
+
+
+def _batches(paths: Iterator[str]) -> Iterator[list[str]]:
+    return iter(lambda: list(islice(paths, FILES_PER_SCAN)), [])
+
+
+def _visible(paths: Iterable[str]) -> Iterator[str]:
+    return (path for path in paths if not _HIDDEN.search(_last_name(path)))
+
+
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -126,3 +126,34 @@ def test_a_folder_on_any_subject_becomes_one_typed_table(folder, warehouse):
     outcomes = zip(texts, ["ok", "ok", "repeated_name", "blank_name", "empty"])
     assert_same_rows(warehouse.table("t_files").read().select("file_name", "outcome"), outcomes)
     assert rows(warehouse.table("t_ragged_records").read()) == [("a.dat", 2, "short")]
+
+
+@pytest.fixture
+def listings(spark, monkeypatch):
+    """The number of files in each text scan that is set up during a test."""
+    sizes, read_text = [], type(spark.read).text
+
+    def counting(*arguments, **options):
+        scan = read_text(*arguments, **options)
+        sizes.append(len(scan.inputFiles()))
+        return scan
+
+    monkeypatch.setattr(type(spark.read), "text", counting)
+    return sizes
+
+
+@pytest.fixture(params=["mounted", "remote"])
+def address(request, configure, tmp_path):
+    """A path as it is, or by a scheme that only Hadoop can open."""
+    store = f"store{abs(hash(tmp_path))}"
+    configure({f"fs.viewfs.mounttable.{store}.link./in": tmp_path.as_uri()})
+    return lambda path: path if request.param == "mounted" else path.replace(str(tmp_path), f"viewfs://{store}/in")
+
+
+def test_only_wanted_files_are_listed(spark, frame, folder, listings, address):
+    texts = {"a[1]{x,y}*.csv": "a", "sub/b.csv": "b", "empty.csv": ""}
+    path = folder({**texts, "_notes.csv": "n", **{f"other/{number}.csv": "x" for number in range(40)}})
+    missing = ["lost.csv", "sub", "_notes.csv", "sub/../sub/b.csv", "other/*", ""]
+    files = TextFolder(spark, address(path)).with_texts(frame("file_name string", *zip([*texts, *texts, *missing])))
+    assert_same_rows(files, [*texts.items(), *texts.items(), *((name, None) for name in missing)])
+    assert listings == [len(texts)]
