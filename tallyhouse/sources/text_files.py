@@ -7,9 +7,10 @@ file must fit in one task's memory; read larger ones with :func:`tallyhouse.sour
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, islice
 from threading import Lock
 from urllib.parse import unquote, urlsplit
@@ -19,13 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.session import session_settings
+from tallyhouse.session import run_together, session_settings
 from tallyhouse.sources.folders import Storage
 from tallyhouse.sources.scratch import materialize
 
 # Spark keeps the listing of a scan in one process's memory, so folders are read about this many files at a time.
 FILES_PER_SCAN = 20_000
 
+# For every file, the tasks of one reader wait their turn to copy its Hadoop settings. A scan has several readers.
+_PATHS_PER_READER = 2_500
+
 # So few subfolders are opened before they are dealt out to scans, since each may hold very many files.
 _FEW_FOLDERS = 1_000
 
@@ -95,11 +99,13 @@ class TextFolder:
 
         Scans skip empty files, so every file also gets a row that says no more than that it is ``_present``.
         """
-        with _scanning, session_settings(self._spark, self._scan_settings()):
-            if paths:
-                reader = self._reader(paths)
-                names = self._names_in(reader)
-                texts = reader.select(self._file_name(), F.make_valid_utf8("value").alias("csv_text"))
+        parts = [paths[first : first + _PATHS_PER_READER] for first in range(0, len(paths), _PATHS_PER_READER)]
+        with _scanning, session_settings(self._spark, self._scan_settings(len(parts) or 1)):
+            if parts:
+                readers = run_together(self._spark, *(partial(self._reader, part) for part in parts))
+                names = pa.concat_arrays([self._names_in(reader) for reader in readers])
+                columns = self._file_name(), F.make_valid_utf8("value").alias("csv_text")
+                texts = reduce(DataFrame.union, (reader.select(*columns) for reader in readers))
             else:
                 names = pa.array([], pa.string())
                 texts = self._frame(pa.table({"file_name": names, "csv_text": names}))
@@ -108,13 +114,14 @@ class TextFolder:
             listed = self._frame(pa.table({"file_name": names})).coalesce(1).withColumn("_present", F.lit(True))
             return materialize(texts.unionByName(listed, allowMissingColumns=True), "texts")
 
-    def _scan_settings(self) -> dict[str, str]:
+    def _scan_settings(self, readers: int = 1) -> dict[str, str]:
         """Spark's defaults would cache every listing, list each path in a task of its own and read 32 files a task."""
         tasks = self._spark.sparkContext.defaultParallelism
         return {
             "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
             "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.files.minPartitionNum": str(math.ceil(tasks / readers)),
         }
 
     def _reader(self, paths: Sequence[str]) -> DataFrame:

@@ -157,3 +157,16 @@ def test_only_wanted_files_are_listed(spark, frame, folder, listings, address):
     files = TextFolder(spark, address(path)).with_texts(frame("file_name string", *zip([*texts, *texts, *missing])))
     assert_same_rows(files, [*texts.items(), *texts.items(), *((name, None) for name in missing)])
     assert listings == [len(texts)]
+
+
+def test_many_small_files_are_listed_in_portions_and_read_by_few_tasks(spark, folder, listings, address, monkeypatch):
+    monkeypatch.setattr(text_files, "FILES_PER_SCAN", 250)
+    monkeypatch.setattr(text_files, "_FEW_FOLDERS", 5, raising=False)
+    texts = {f"year/{number}/part.txt": "x" * (number % 7) for number in range(600)}
+    path, tracker = address(folder({**texts, "_SUCCESS": "", ".hidden/a.txt": "x"})), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert_same_rows(TextFolder(spark, path).everything(), texts.items())
+    assert listings == [250, 250, 100]
+    stages = [stage for job in {*tracker.getJobIdsForGroup()} - earlier for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism + 8
