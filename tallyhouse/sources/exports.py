@@ -30,10 +30,14 @@ _EXACT_TIMES = {
 }
 _JSON_DIALECT = {"ignoreNullFields": "false", **_EXACT_TIMES}
 
+# A CSV file whose fields may hold line breaks cannot be split, so one task reads all of it.
+ROWS_PER_CSV_FILE = 200_000
+
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()) -> None:
-    """Write UTF-8 CSV files, each with a header. Null and empty text both give an empty field."""
-    _ordered(df, order_by).write.options(**_CSV_DIALECT, **_EXACT_TIMES).csv(path, emptyValue="")
+    """Write UTF-8 CSV files of bounded length, each with a header. Null and empty text both give an empty field."""
+    writer = _ordered(df, order_by).write.options(**_CSV_DIALECT, **_EXACT_TIMES, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    writer.csv(path, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

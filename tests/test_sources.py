@@ -163,3 +163,12 @@ def test_json_lines_keep_nulls_and_microseconds(spark, frame, tmp_path):
 def test_an_export_never_overwrites(spark, tmp_path):
     with pytest.raises(AnalysisException):
         exports.write_csv(spark.range(1), str(tmp_path))
+
+
+def test_a_long_csv_export_from_one_task_is_read_back_by_several(spark, tmp_path):
+    table = spark.range(0, 450_000, 1, 1).withColumn("note", F.lit("two\nlines"))
+    back = exports.emit(table, str(tmp_path / "out"), [], "csv")
+    per_task = [count for _, count in rows(back.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 450_000 and max(per_task) <= 250_000
+    records = [record for text in part_texts(tmp_path / "out") for record in csv.DictReader(io.StringIO(text))]
+    assert records == [{"id": str(number), "note": "two\nlines"} for number in range(450_000)]
