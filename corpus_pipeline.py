@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import stage_steps
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.quality import drop_low_quality
@@ -18,7 +19,6 @@ from tallyhouse.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, SITE_COLUMNS
 from tallyhouse.llm.simhash_dedup import drop_near_duplicates
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import read_dataset
-from tallyhouse.sources.scratch import fresh_path, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the checkpoint folder and read back."""
-    docs = read_dataset(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        path = fresh_path(spark, name)
-        with scratch_scope():
-            apply(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    """Apply the stages to ``documents``. Each one's result stays in the checkpoint folder until the next is written."""
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_dataset(spark, sf_dir, "documents")
+        *earlier, (name, apply) = stages
+        return stage_steps(spark, lambda: apply(spark, result_of(earlier), sf_dir), name)
+
+    return result_of(STAGES)
 
 
 if __name__ == "__main__":

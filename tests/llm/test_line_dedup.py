@@ -141,6 +141,62 @@ def test_crowded_buckets_and_several_passes_lose_no_link(frame, monkeypatch, cro
     assert_same_rows(dedup_lines(frame(DOCUMENTS, *documents), matching), by_all_pairs(documents, matching))
 
 
+def test_a_short_stock_phrase_does_not_send_lines_to_the_search_by_rare_words(frame, monkeypatch):
+    searched, describe = [], line_dedup._with_rare_words
+
+    def counting(lines, wanted, *rest):
+        searched.append(wanted.count())
+        return describe(lines, wanted, *rest)
+
+    monkeypatch.setattr(line_dedup, "_with_rare_words", counting)
+    # Made-up lines with one phrase of ten words, at every place in turn.
+    lines = [f"{prose(seed, seed)} {prose(0, 10)} {prose(100 + seed, 100 - seed)}" for seed in range(1, 100)]
+    assert_same_rows(dedup_lines(frame(DOCUMENTS, *enumerate(lines))), enumerate(lines))
+    assert sum(searched) == 0
+
+
+def test_many_look_alikes_are_compared_within_the_disk_of_a_pass(frame, monkeypatch):
+    carried, join = [], line_dedup.join_by_id
+
+    def counting(pairs, lookup, *rest):
+        if "other_line" in lookup.columns:
+            carried.append(20 * pairs.count())
+        return join(pairs, lookup, *rest)
+
+    monkeypatch.setattr(line_dedup, "join_by_id", counting)
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_PASS", 20_000)
+    # Made-up lines of the same 20 words, half of them shuffled.
+    endings = [random.Random(seed).sample(prose(1, 10).split(), 10) for seed in range(80)]
+    documents = list(enumerate(" ".join([prose(0, 10), *ending]) for ending in endings))
+    assert_same_rows(dedup_lines(frame(DOCUMENTS, *documents)), by_all_pairs(documents, LineMatching()))
+    assert sum(carried) > 50_000 and max(carried) < 25_000
+
+
+def test_crowded_buckets_too_many_to_broadcast(frame, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MOST_BROADCAST_BUCKETS", 0)
+    # Made-up near copies of a long line. The last but one has every fifth word changed, the last one word more.
+    base = prose(0, 600)
+    near = [changed(base, place) for place in range(100)] + [changed(base, *range(0, 600, 5), tag="y")]
+    distant = changed(base, 1, *range(2, 600, 5), tag="z")
+    result = dedup_lines(frame(DOCUMENTS, *enumerate([base, *near, distant])))
+    assert_same_rows(result, enumerate([base, *[""] * len(near), distant]))
+
+
+def test_what_is_gathered_on_one_machine_does_not_grow_with_the_corpus(frame, monkeypatch):
+    kind = type(frame(DOCUMENTS))
+    gathered, scalar = {}, kind.scalar
+
+    def measuring(table):
+        gathered[lines] += len(table.first()[0])
+        return scalar(table)
+
+    monkeypatch.setattr(kind, "scalar", measuring)
+    for lines in (10, 200):
+        gathered[lines], documents = 0, [(seed, prose(seed, 40)) for seed in range(lines)]
+        assert_same_rows(dedup_lines(frame(DOCUMENTS, *documents)), documents)
+    assert gathered[200] == gathered[10]
+
+
 def test_no_documents(frame):
     assert rows(dedup_lines(frame(DOCUMENTS))) == []
 

@@ -78,5 +78,21 @@ def test_line_dedup_leaves_later_stages_only_its_list_of_removals(spark, frame,
     assert rows(result.orderBy("doc_id")) == [document(1, LEAK), document(2, FOOTER)]
 
 
+def test_a_stage_result_is_removed_once_the_next_is_written(spark, folder, monkeypatch, tmp_path_factory):
+    shared, found = tmp_path_factory.mktemp("shared"), []
+
+    def stored():
+        return [path.name.split("-")[0] for path in shared.iterdir()]
+
+    def look(spark, docs, data_dir):
+        found.append(stored())
+        return docs
+
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(shared))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, look) for name in ("first", "second", "third")])
+    assert rows(corpus_pipeline.run(spark, folder([document(1, LEAK)], []))) == [document(1, LEAK)]
+    assert [*found, stored()] == [[], ["first"], ["second"], ["third"]]
+
+
 def test_no_documents(spark, folder):
     assert rows(corpus_pipeline.run(spark, folder([], []))) == []
