@@ -4,9 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import line_dedup
-from tallyhouse.llm.line_dedup import LineMatching, dedup_lines
+from tallyhouse.llm.line_dedup import LineMatching, dedup_lines, line_words
 from tests.helpers import assert_same_rows, rows
 from tests.llm.helpers import DOCUMENTS, changed, least_reachable, prose, runs_python
 
@@ -197,6 +198,26 @@ def test_what_is_gathered_on_one_machine_does_not_grow_with_the_corpus(frame, mo
     assert gathered[200] == gathered[10]
 
 
+def test_more_passes_do_not_list_the_rarest_words_more_often(spark, frame, monkeypatch):
+    listed, members = spark.sparkContext.accumulator(0), line_dedup._members
+    counted = F.udf(lambda words: listed.add(len(words)) or words, "array<int>").asNondeterministic()
+    monkeypatch.setattr(line_dedup, "_members", lambda lines: members(lines.withColumn("rarest", counted("rarest"))))
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_PASS", 1)
+    # Made-up lines that are half one quotation. Each is allowed 12 edits, and so has 13 rarest words.
+    documents = [(seed, f"{prose(0, 30)} {prose(seed, 30)}") for seed in range(1, 101)]
+    assert_same_rows(dedup_lines(frame(DOCUMENTS, *documents)), documents)
+    assert 0 < listed.value <= 3 * 13 * len(documents)
+
+
+def test_plain_prose_has_the_same_words_as_prose_with_other_signs(frame):
+    signs = [sign for sign in [*map(chr, range(256)), *"—Ж語𐐀😀"] if not sign.isdecimal()]
+    lines = [f" Ab{sign}cd, Éf.{sign}ß. " for sign in signs]
+    lines += [f"({line})" for line in lines]
+    words = F.array_join(line_words(F.col("text"), LineMatching()), "|")
+    result = frame(DOCUMENTS, *enumerate(lines)).select("doc_id", words)
+    assert_same_rows(result, enumerate("|".join(words_of(line)) for line in lines))
+
+
 def test_no_documents(frame):
     assert rows(dedup_lines(frame(DOCUMENTS))) == []
 
