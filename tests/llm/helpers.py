@@ -34,3 +34,18 @@ def least_reachable(nodes, linked):
 def runs_python(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Pandas", "Arrow"))
+
+
+def shuffled_rows(df):
+    """Run a frame, and count the rows that it writes to shuffles."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import line_dedup
 from tallyhouse.llm.line_dedup import LineMatching, dedup_lines, line_words
 from tests.helpers import assert_same_rows, rows
-from tests.llm.helpers import DOCUMENTS, changed, least_reachable, prose, runs_python
+from tests.llm.helpers import DOCUMENTS, changed, least_reachable, prose, runs_python, shuffled_rows
 
 
 def words_of(line):
@@ -209,6 +209,49 @@ def test_more_passes_do_not_list_the_rarest_words_more_often(spark, frame, monke
     assert 0 < listed.value <= 3 * 13 * len(documents)
 
 
+def test_the_search_by_segments_does_not_shuffle_a_row_per_word(frame, monkeypatch):
+    shuffled, search = [], line_dedup._meetings
+
+    def counting(*arguments):
+        shuffled.append(shuffled_rows(search(*arguments)))
+        return search(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_meetings", counting)
+    lines = [prose(seed, 100) for seed in range(500)]
+    result = dedup_lines(frame(DOCUMENTS, *enumerate([*lines, changed(lines[0], 7)])))
+    assert_same_rows(result, enumerate([*lines, ""]))
+    assert 0 < sum(shuffled) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_a_passage_too_common_for_one_bin_is_spread_and_loses_no_link(frame, monkeypatch, most_broadcast):
+    largest, neighbours = [], line_dedup._neighbours
+
+    def measuring(runs, packing):
+        largest.append(packing.pack(runs).groupBy("bin").count().agg(F.max("count")).first()[0])
+        return neighbours(runs, packing)
+
+    monkeypatch.setattr(line_dedup, "_neighbours", measuring)
+    monkeypatch.setattr(line_dedup, "_BIN_RUNS", 256)
+    monkeypatch.setattr(line_dedup, "_MOST_BROADCAST_BUCKETS", most_broadcast)
+    # Made-up lines that are one passage and one word of their own.
+    lines = [f"{prose(0, 11)} {prose(seed, 1, vocabulary=10**9)}" for seed in range(2000)]
+    assert_same_rows(dedup_lines(frame(DOCUMENTS, *enumerate(lines))), enumerate([lines[0], *[""] * 1999]))
+    assert max(largest) < 400
+
+
+def test_matches_among_and_across_short_and_long_lines(frame):
+    kept, near = [], []
+    for size in (254, 255, 256, 257, 318, 320, 700):
+        # Made-up lines without their first fifth, and without one word more.
+        for lost, versions in ((size // 5, near), (size // 5 + 1, kept)):
+            words = prose(size * 1000 + lost, size).split()
+            kept.append(" ".join(words))
+            versions.append(" ".join(words[lost:]))
+    result = dedup_lines(frame(DOCUMENTS, *enumerate(kept + near)))
+    assert_same_rows(result, enumerate(kept + [""] * len(near)))
+
+
 def test_plain_prose_has_the_same_words_as_prose_with_other_signs(frame):
     signs = [sign for sign in [*map(chr, range(256)), *"—Ж語𐐀😀"] if not sign.isdecimal()]
     lines = [f" Ab{sign}cd, Éf.{sign}ß. " for sign in signs]
