stream_complaints_drop_repeats: shuffle whole records only if they may repeat

Symptom: Dropping repeats from 2 M streamed complaints, 32 MB of input, shuffled 467 MB.
Evidence: Every record crossed a shuffle with all 14 fields to combine its batch (216 MB), and in the second batch another to meet the stored digests (242 MB), although only 4% of the rows are repeats.
Fix: Stage each batch once with its digests and shuffle a 64-bit hash of them. Records whose hash is unique go straight to the table; Bloom filters of bounded size send the others through the same exact distinct and anti join.
Effect: at 1 GB of input CPU 671 -> 670 s, shuffle 2.21 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 4.54 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 3117 -> 2681 s, shuffle 11.93 -> 2.21 GB, spill 8.93 -> 0.00 GB, read 4.18 -> 27.15 GB, longest task 61 -> 36 s, peak JVM execution memory of a task 1476 -> 570 MB; with hot keys, at 1 GB of input CPU 598 -> 637 s, shuffle 2.24 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 4.55 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_day
 from tallyhouse.operators.cleaning import require_columns
+from tallyhouse.operators.joins import may_be_among
 from tallyhouse.operators.merging import new_keys
 from tallyhouse.operators.tuning import compute_once
 from tallyhouse.plans.complaints.quality import row_rules, with_year_and_month
 from tallyhouse.plans.complaints.schema import FIELDS, ID, RECORDED, STORED_SCHEMA, complaint_year
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import Inbox, MicroBatch, drain
 
@@ -52,12 +54,37 @@ def drop_repeats(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(DISTINCT_TABLE, records.withColumn("digest", digest).schema).create_if_absent()
 
     def write(batch: MicroBatch) -> None:
-        batch.append(table, new_keys(compute_once(batch.rows.distinct(), digest=digest), table.read(), ["digest"]))
+        batch.append(table, _unseen_records(batch.rows, table.read(), digest))
 
     drain(records, warehouse, DISTINCT_TABLE, write)
     return table.read().drop("digest")
 
 
+def _unseen_records(records: DataFrame, stored: DataFrame, digest: Column) -> DataFrame:
+    """Each different record whose ``digest`` is not stored yet, with that digest.
+
+    Of most records only a 64-bit hash of the digest is shuffled: if no other row has it, the record is new. Bloom
+    filters of bounded size pick out the others, to be combined, and of those the ones to look up in the table. Both
+    steps are exact, so a hash shared by chance or a full filter costs shuffle, but never a record.
+    """
+    short_hash = F.xxhash64("digest").alias("hash")
+    arrived = materialize(compute_once(records, digest=digest), "batch").select("*", short_hash)
+    digests = stored.select("digest", short_hash)
+    hashes = arrived.selectExpr("hash", "false AS stored").union(digests.selectExpr("hash", "true AS stored"))
+    counted = hashes.groupBy("hash").agg(F.count("*").alias("uses"), F.bool_or("stored").alias("stored"))
+    shared = materialize(counted.where("uses > 1").drop("uses"), "hashes")
+    may_repeat = may_be_among(shared, F.col("hash"))
+    may_be_stored = may_be_among(shared.where("stored"), F.col("hash"))
+
+    def combined(condition: Column) -> DataFrame:
+        return compute_once(arrived.where(condition).select(records.columns).distinct(), digest=digest)
+
+    unique = arrived.where(~may_repeat).drop("hash")
+    repeated_in_batch = combined(may_repeat & ~may_be_stored)
+    looked_up = new_keys(combined(may_repeat & may_be_stored), digests.where(may_be_stored), ["digest"])
+    return unique.unionByName(repeated_in_batch).unionByName(looked_up)
+
+
 def _arriving(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """Under a declared schema an absent column would read as nulls, so the files' own is checked first."""
     try:

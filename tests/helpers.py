@@ -63,3 +63,19 @@ def shuffled_columns(df):
     """The names of the columns that any shuffle in the frame's plan carries."""
     plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
+def shuffled_values(df, column):
+    """Run a frame, and count the rows with that column that it writes to shuffles."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())

@@ -9,15 +9,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators import joins
 from tallyhouse.plans.complaints.schema import STORED_SCHEMA
 from tallyhouse.plans.prices.deliveries import FILES_SCHEMA
 from tallyhouse.plans.users.signups import REJECTED_TABLE, REQUESTS_SCHEMA
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import complaints, prices, queries, users
 from tallyhouse.streaming.replay import replay
-from tallyhouse.streaming.runner import Inbox
+from tallyhouse.streaming.runner import Inbox, MicroBatch
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows, stored
+from tests.helpers import assert_same_rows, rows, shuffled_values, stored
 from tests.odd_data import NOON, complaint
 
 
@@ -86,6 +87,31 @@ def test_repeats_are_dropped_across_batches_and_a_stop(inbox, deliver, warehouse
     assert_same_rows(complaints.drop_repeats(inbox, warehouse).select("county"), zip([None, "a", "a ", ""]))
 
 
+def test_only_records_that_repeat_are_shuffled_whole(inbox, deliver, warehouse, configure, monkeypatch):
+    shuffled, append = [], MicroBatch.append
+
+    def counting(batch, table, records):
+        shuffled.append(shuffled_values(records, "county"))
+        append(batch, table, records)
+
+    monkeypatch.setattr(MicroBatch, "append", counting)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for ids in (range(1_000), [*range(990, 2_000), *range(1_990, 2_000)]):
+        deliver(STORED_SCHEMA, *(complaint(n, full_complaint_id=str(n)) for n in ids))
+    assert_same_rows(complaints.drop_repeats(inbox, warehouse).select("full_complaint_id"), zip(map(str, range(2_000))))
+    assert 0 < sum(shuffled) < 100
+
+
+@pytest.mark.parametrize("filter_words", [1, joins._MOST_FILTER_WORDS])
+def test_odd_records_pass_once_however_full_the_filters_are(inbox, deliver, warehouse, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_MOST_FILTER_WORDS", filter_words)
+    texts = [None, "", " ", "a", "A", "a ", "null", '","']
+    records = [complaint(0, full_complaint_id=a, county=b, arrest_id=c) for a in texts for b in texts for c in texts]
+    for delivery in ([], records[:300] + records[:1] * 200, records[150:] + records[400:], records):
+        deliver(STORED_SCHEMA, *delivery)
+    assert_same_rows(complaints.drop_repeats(inbox, warehouse), [record[1:] for record in records])
+
+
 def test_a_stop_between_two_tables_loses_and_doubles_nothing(inbox, deliver, warehouse, stop_after_first_write):
     deliver(REQUESTS_SCHEMA, signup(1, 30), signup(2, None))
     with stop_after_first_write():
