complaints_duplicate_conflicts: shuffle only the rows of repeated ids, and only once

Symptom: Comparing the rows of repeated ids among 2 M complaints, 32 MB of input, shuffled 351 MB.
Evidence: All rows were shuffled whole (202 MB) for a semi join that keeps about a quarter, and those crossed two more shuffles, by variant (48 MB) and by id (85 MB).
Fix: A Bloom filter of bounded size drops rows of single ids in the scan, and the rest are shuffled once by id and compared in one sort. Ids with over 4,096 rows keep the two-step aggregation that spreads them over tasks.
Effect: at 1 GB of input CPU 454 -> 368 s, shuffle 3.65 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.63 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 329 -> 185 MB; at 6 GB of input CPU 1583 -> 963 s, shuffle 22.13 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 3.76 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 778 -> 705 MB; with hot keys, at 1 GB of input CPU 383 -> 320 s, shuffle 3.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.62 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -12,10 +12,13 @@ from tallyhouse.functions.names import named, quoted
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.checks import key_violations
 from tallyhouse.operators.cleaning import TIME_TYPES
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_lookup, may_be_among
 from tallyhouse.operators.ranking import top_k, top_k_groups
 from tallyhouse.sources.scratch import materialize
 
+# One task compares the rows of a key up to this many, which is what a Spark window buffers in memory by default.
+_MOST_ROWS_TOGETHER = 4096
+
 
 def cells(df: DataFrame) -> DataFrame:
     """One row per non-null value of a table: ``column_name`` and ``column_value`` as text."""
@@ -117,22 +120,54 @@ def profile_key_duplicates(df: DataFrame, key: str) -> DataFrame:
 def key_conflicts(df: DataFrame, key: str) -> DataFrame:
     """For each repeated non-null key: its rows, its different rows and the columns on which they differ.
 
-    The key column alone shows which keys repeat, and only their rows are compared. A column differs if
-    its extremes do or if it is null in only some rows, which takes constant space for any number of rows.
+    The key column alone shows which keys repeat, and a Bloom filter of bounded size drops most other rows as they
+    are read. The rest are shuffled once, by key, but for those of hot keys, which are spread over the tasks.
+    """
+    repeated = key_violations(df, [key]).where("violation = 'repeated_key'").select(quoted(key), "row_count")
+    repeated = materialize(repeated, "keys")
+    hot = materialize(repeated.where(F.col("row_count") > _MOST_ROWS_TOGETHER).select(quoted(key)), "hot-keys")
+    candidates = df.where(F.isnotnull(quoted(key)) & may_be_among(repeated, F.xxhash64(quoted(key))))
+    usual_rows, hot_rows = (join_lookup(candidates, hot, [key], how) for how in ("left_anti", "left_semi"))
+    return _conflicts_by_neighbours(usual_rows, key).union(_conflicts_by_extremes(hot_rows, key))
+
+
+def _conflicts_by_neighbours(rows: DataFrame, key: str) -> DataFrame:
+    """Sort each key's rows and compare each with the one before. A key with a single row has none to compare.
+
+    The totals are windows too, read off the key's second row: grouping would hold hash tables beside the sort.
+    """
+    fields = [name for name in rows.columns if name != key]
+    of_key = Window.partitionBy(quoted(key))
+    in_order = of_key.orderBy(*map(quoted, rows.columns))
+    changed = [(~F.equal_null(named(name), F.lag(quoted(name)).over(in_order))).alias(name) for name in fields]
+    changes = rows.select(quoted(key), *changed, F.row_number().over(in_order).alias("_place")).where("_place > 1")
+    any_change = F.array_contains(F.array(F.lit(False), *map(quoted, fields)), True)
+    differing = [F.when(F.bool_or(quoted(name)).over(of_key), name) for name in fields]
+    totals = changes.select(
+        quoted(key),
+        "_place",
+        (F.count("*").over(of_key) + 1).alias("row_count"),
+        (F.count_if(any_change).over(of_key) + 1).alias("variant_count"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
+    )
+    return totals.where("_place = 2").drop("_place")
+
+
+def _conflicts_by_extremes(rows: DataFrame, key: str) -> DataFrame:
+    """Compare the rows of repeated keys without bringing those of a key together.
+
+    A column differs if its extremes do or if it is null in only some rows, which takes constant space for any
+    number of rows.
     """
-    fields = [name for name in df.columns if name != key]
-    repeated = materialize(key_violations(df, [key]).where("violation = 'repeated_key'").select(quoted(key)), "keys")
-    their_rows = join_lookup(df, repeated, [key], "left_semi")
-    variants = their_rows.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_rows"))
+    variants = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_rows"))
     variant_count = F.count("*")
 
     def if_differing(name: str) -> Column:
         partly_null = F.count(quoted(name)).between(1, variant_count - 1)
         return F.when((F.min(quoted(name)) != F.max(quoted(name))) | partly_null, name)
 
-    conflicts = variants.groupBy(quoted(key)).agg(
+    return variants.groupBy(quoted(key)).agg(
         F.sum("_rows").alias("row_count"),
         variant_count.alias("variant_count"),
-        F.concat_ws(",", *map(if_differing, fields)).alias("differing_columns"),
+        F.concat_ws(",", *(if_differing(name) for name in rows.columns if name != key)).alias("differing_columns"),
     )
-    return conflicts.where("row_count > 1")
